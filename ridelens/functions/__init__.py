@@ -7,7 +7,7 @@ from ridelens.functions.bands import (
     eligibility_band,
     onboard_age_band,
 )
-from ridelens.functions.dates import days_between, month_start, to_date, week_start
+from ridelens.functions.dates import days_between, month_start, seconds_between, to_date, week_start
 from ridelens.functions.fares import (
     DEFAULT_TARIFF,
     Tariff,
@@ -35,6 +35,7 @@ __all__ = [
     "month_start",
     "onboard_age_band",
     "surge_fare",
+    "seconds_between",
     "surge_multiplier",
     "to_date",
     "unbounded_surge_fare",

@@ -35,6 +35,9 @@ def days_between(end: Column | str, start: Column | str) -> Column:
 
 
 def seconds_between(end: Column | str, start: Column | str) -> Column:
-    """Signed difference of two timestamps in seconds with microsecond fractions."""
-    micros = F.unix_micros(_col(end).cast("timestamp")) - F.unix_micros(_col(start).cast("timestamp"))
-    return micros / F.lit(1_000_000.0)
+    """Signed wall-clock difference of two timestamps in seconds, microsecond fractions kept.
+
+    Computed on the wall-clock values directly, so a daylight-saving change
+    in the session time zone never adds or removes an hour.
+    """
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000.0)

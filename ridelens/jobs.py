@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.plans import reports
+from ridelens.plans import cohorts, quality, reports, revenue
+from ridelens.plans import drivers as drivers_plans
+from ridelens.plans import rides as rides_plans
 from ridelens.sources.tables import load_tables
 
 
@@ -42,3 +44,195 @@ def driver_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
 def driver_eligibility(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return reports.driver_eligibility(t.drivers, t.rides, t.ride_events)
+
+def priced_rides(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return rides_plans.priced_rides(t.rides)
+
+def priced_rides_base(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return rides_plans.priced_rides_base(t.rides)
+
+def ride_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return rides_plans.lifecycle(t.rides, t.ride_events)
+
+def ride_lifecycle_observed(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return rides_plans.lifecycle_observed(t.rides, t.ride_events)
+
+def ride_roster_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return rides_plans.ride_roster_reconciliation(t.drivers, t.rides, t.ride_events)
+
+def activity_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return rides_plans.activity_calendar(t.ride_events)
+
+def eligible_driver_days(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return rides_plans.eligible_driver_days(t.drivers, t.ride_events)
+
+def driver_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return rides_plans.driver_daily_rollup(t.rides, t.ride_events)
+
+def driver_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return rides_plans.driver_activity_summary(t.drivers, t.rides, t.ride_events)
+
+def driver_observation_window(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return rides_plans.driver_observation_window(t.drivers, t.ride_events)
+
+def cohort_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return rides_plans.cohort_sizes(t.drivers, t.rides, t.ride_events)
+
+def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return revenue.daily_revenue(t.rides, t.ride_events)
+
+def weekly_surge_mix(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return revenue.weekly_surge_mix(t.rides, t.ride_events)
+
+def fare_component_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return revenue.fare_component_breakdown(t.rides, t.ride_events)
+
+def hourly_demand_profile(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return revenue.hourly_demand_profile(t.rides, t.ride_events)
+
+def hourly_surge_profile(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return revenue.hourly_surge_profile(t.rides, t.ride_events)
+
+def ride_lifecycle_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return revenue.ride_lifecycle_funnel(t.rides, t.ride_events)
+
+def monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return revenue.monthly_activity(t.drivers, t.rides, t.ride_events)
+
+def driver_weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return revenue.driver_weekly_activity(t.rides, t.ride_events)
+
+def weekly_top_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return revenue.weekly_top_drivers(t.rides, t.ride_events)
+
+def week_over_week_growth(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return revenue.week_over_week_growth(t.rides, t.ride_events)
+
+def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return revenue.revenue_concentration(t.rides)
+
+def driver_activation(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return drivers_plans.driver_activation(t.drivers, t.rides, t.ride_events)
+
+def driver_activity_rhythm(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return drivers_plans.driver_activity_rhythm(t.rides, t.ride_events)
+
+def driver_churn_status(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return drivers_plans.driver_churn_status(t.drivers, t.rides, t.ride_events)
+
+def driver_first_week_profile(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return drivers_plans.driver_first_week_profile(t.drivers, t.rides, t.ride_events)
+
+def driver_shift_span(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return drivers_plans.driver_shift_span(t.rides, t.ride_events)
+
+def driver_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return drivers_plans.driver_scorecard(t.drivers, t.rides, t.ride_events)
+
+def rolling_active_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return drivers_plans.rolling_active_drivers(t.rides, t.ride_events)
+
+def weekly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return cohorts.weekly_cohort_retention(t.drivers, t.rides, t.ride_events)
+
+def onboarding_funnel_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return cohorts.onboarding_funnel_weekly(t.drivers, t.rides, t.ride_events)
+
+def retention_curve_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return cohorts.retention_curve_by_cohort(t.drivers, t.rides, t.ride_events)
+
+def eligibility_band_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return cohorts.eligibility_band_summary(t.drivers, t.rides, t.ride_events)
+
+def weekly_onboard_age_mix(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return cohorts.weekly_onboard_age_mix(t.drivers, t.rides, t.ride_events)
+
+def fare_clamp_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return cohorts.fare_clamp_summary(t.rides)
+
+def roster_uniqueness_check(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return quality.roster_uniqueness_check(t.drivers)
+
+def ride_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return quality.ride_attribute_conflicts(t.rides)
+
+def unknown_event_names(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return quality.unknown_event_names(t.ride_events)
+
+def orphan_event_rides(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return quality.orphan_event_rides(t.rides, t.ride_events)
+
+def rides_without_events(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return quality.rides_without_events(t.rides, t.ride_events)
+
+def unrostered_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return quality.unrostered_drivers(t.drivers, t.rides, t.ride_events)
+
+def drivers_without_rides(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return quality.drivers_without_rides(t.drivers, t.rides)
+
+def busiest_event_ride_ids(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return quality.busiest_event_ride_ids(t.rides, t.ride_events)
+
+def milestone_order_violations(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return quality.milestone_order_violations(t.ride_events)
+
+def repeated_acceptances(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return quality.repeated_acceptances(t.ride_events)
+
+def duplicate_event_rows(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return quality.duplicate_event_rows(t.ride_events)
+
+def rides_before_onboarding(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return quality.rides_before_onboarding(t.drivers, t.rides, t.ride_events)
+
+def ride_milestone_durations(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return quality.ride_milestone_durations(t.ride_events)
