@@ -37,7 +37,15 @@ def days_between(end: Column | str, start: Column | str) -> Column:
 def seconds_between(end: Column | str, start: Column | str) -> Column:
     """Signed wall-clock difference of two timestamps in seconds, microsecond fractions kept.
 
-    Computed on the wall-clock values directly, so a daylight-saving change
-    in the session time zone never adds or removes an hour.
+    The difference of two zone-less timestamps is a day-time interval taken
+    on the wall-clock values, so a daylight-saving change in the session time
+    zone (such as a time that does not exist locally) never adds or removes
+    an hour; the interval's fields are then summed into seconds.
     """
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000.0)
+    gap = _col(end) - _col(start)
+    seconds = (
+        F.extract(F.lit("DAY"), gap).cast("bigint") * F.lit(86400)
+        + F.extract(F.lit("HOUR"), gap).cast("bigint") * F.lit(3600)
+        + F.extract(F.lit("MINUTE"), gap).cast("bigint") * F.lit(60)
+    )
+    return seconds.cast("double") + F.extract(F.lit("SECOND"), gap).cast("double")

@@ -124,7 +124,7 @@ def driver_shift_span(rides: DataFrame, ride_events: DataFrame) -> DataFrame:
     return joined.groupBy("driver_id", to_date(ACCEPTED).alias("activity_date")).agg(
         F.countDistinct("ride_id").alias("rides"),
         F.sum(seconds_between("dropped_off_at", "picked_up_at")).alias("on_trip_s"),
-        seconds_between(F.min(ACCEPTED), F.max("dropped_off_at")).alias("span_s"),
+        seconds_between(F.max("dropped_off_at"), F.min(ACCEPTED)).alias("span_s"),
     )
 
 
