@@ -10,10 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.plans import cohorts, quality, reports, revenue
+from ridelens.plans import approx, churn, cohorts, groups, quality, refresh, reports, revenue
 from ridelens.plans import drivers as drivers_plans
 from ridelens.plans import rides as rides_plans
-from ridelens.sources.tables import load_tables
+from ridelens.sources import loaders
+from ridelens.sources.storage import new_version_name, output_root, read_latest
+from ridelens.sources.tables import load_tables, read_rides, table_path
+from ridelens.streaming import merge, streams
+
+
+def _run_root(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a job under the session's output root."""
+    return f"{output_root(spark)}/{name}/{new_version_name()}"
 
 
 def weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,3 +244,100 @@ def rides_before_onboarding(spark: SparkSession, folder: str) -> DataFrame:
 def ride_milestone_durations(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return quality.ride_milestone_durations(t.ride_events)
+
+
+def shared_ride_driver_groups(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return groups.shared_ride_driver_groups(t.rides)
+
+
+def approx_weekly_active_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return approx.approx_weekly_active_drivers(t.rides, t.ride_events)
+
+
+def approx_weekly_fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return approx.approx_weekly_fare_quantiles(t.rides, t.ride_events)
+
+
+def approx_accept_wait_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return approx.approx_accept_wait_quantiles(t.rides, t.ride_events)
+
+
+def driver_churn_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return churn.driver_churn_model(t.drivers, t.rides, t.ride_events)
+
+
+def load_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return loaders.load_drivers(spark, table_path(folder, "drivers"), _run_root(spark, "drivers"))
+
+
+def load_rides(spark: SparkSession, folder: str) -> DataFrame:
+    return loaders.load_rides(spark, table_path(folder, "rides"), _run_root(spark, "rides"))
+
+
+def load_ride_events(spark: SparkSession, folder: str) -> DataFrame:
+    return loaders.load_ride_events(spark, table_path(folder, "ride_events"), _run_root(spark, "ride_events"))
+
+
+def compact_ride_events(spark: SparkSession, folder: str) -> DataFrame:
+    return loaders.compact_ride_events(spark, table_path(folder, "ride_events"), _run_root(spark, "ride_events_compact"))
+
+
+def dedup_rides(spark: SparkSession, folder: str) -> DataFrame:
+    return loaders.dedup_rides(spark, table_path(folder, "rides"), _run_root(spark, "rides_dedup"))
+
+
+def ride_facts(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    root = _run_root(spark, "ride_facts")
+    facts = rides_plans.ride_facts(t.drivers, t.rides, t.ride_events)
+    loaders.write_ride_facts(facts, root)
+    return read_latest(spark, root).select(*facts.columns)
+
+
+def refresh_all_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.refresh_all_reports(spark, load_tables(spark, folder), _run_root(spark, "reports"))
+
+
+def stream_ride_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_ride_lifecycle(spark, table_path(folder, "ride_events"), _run_root(spark, "stream_ride_lifecycle"))
+
+
+def stream_daily_acceptances(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_daily_acceptances(
+        spark, table_path(folder, "ride_events"), _run_root(spark, "stream_daily_acceptances")
+    )
+
+
+def stream_event_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_event_quality(spark, table_path(folder, "ride_events"), _run_root(spark, "stream_event_quality"))
+
+
+def stream_driver_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    rides = read_rides(spark, table_path(folder, "rides"))
+    return streams.stream_driver_daily_rollup(
+        spark, rides, table_path(folder, "ride_events"), _run_root(spark, "stream_driver_daily_rollup")
+    )
+
+
+def stream_weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    root = _run_root(spark, "stream_weekly_activity")
+    return streams.stream_weekly_activity(
+        spark, t.drivers, t.rides, table_path(folder, "ride_events"), root, f"{root}/report"
+    )
+
+
+def upsert_ride_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    batches = merge.event_batches(spark, table_path(folder, "ride_events"))
+    return merge.upsert_ride_lifecycle(spark, batches, _run_root(spark, "ride_lifecycle_table"))
+
+
+def upsert_driver_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    rides = read_rides(spark, table_path(folder, "rides"))
+    batches = merge.event_batches(spark, table_path(folder, "ride_events"))
+    return merge.upsert_driver_daily_rollup(spark, rides, batches, _run_root(spark, "driver_daily_rollup_table"))

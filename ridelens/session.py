@@ -34,8 +34,17 @@ def build_session(master: str | None = None, app_name: str = "ridelens", **conf:
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
+    """The shared checkpoint folder the cluster names, if any.
+
+    When the session names ``spark.checkpoint.dir`` but the context has no
+    checkpoint folder yet, the context is pointed at it, so that
+    ``DataFrame.checkpoint`` writes there.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
+        spark.sparkContext.setCheckpointDir(value)
+        return spark.sparkContext.getCheckpointDir()
+    return None
