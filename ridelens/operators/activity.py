@@ -38,16 +38,13 @@ def driver_days(activity: DataFrame) -> DataFrame:
     )
 
 
-def driver_lifetime(activity: DataFrame) -> DataFrame:
-    """Per driver_id: last activity date, active days, distinct rides, exact fare sum.
+def driver_day_totals(activity: DataFrame) -> DataFrame:
+    """Per (driver_id, activity_date), null date included: distinct rides and exact sums.
 
     ``revenue_exact`` stays a decimal so callers can sum it further before
     rounding.
     """
     aggs = [
-        F.max("activity_date").alias("max_accepted_at"),
-        F.min("activity_date").alias("min_accepted_at"),
-        F.countDistinct("activity_date").alias("active_days"),
         F.countDistinct("ride_id").alias("distinct_rides"),
         F.sum(money("ride_cost")).alias("revenue_exact"),
         F.sum("ride_distance").alias("total_distance"),
@@ -55,7 +52,31 @@ def driver_lifetime(activity: DataFrame) -> DataFrame:
     ]
     if "ride_prime_time" in activity.columns:
         aggs.append(F.sum("ride_prime_time").alias("total_prime_time"))
-    return activity.groupBy("driver_id").agg(*aggs)
+    return activity.groupBy("driver_id", "activity_date").agg(*aggs)
+
+
+def driver_lifetime(activity: DataFrame) -> DataFrame:
+    """Per driver_id: first and last activity date, active days, distinct rides, exact sums.
+
+    A ride's activity date is a function of its ride_id, so the rides of
+    one driver on different dates are disjoint and per-day distinct counts
+    add up.  Aggregating to driver-days first therefore needs a single
+    distinct count on the large input (no row expansion for several
+    distinct counts); the second step only sees driver-days.
+    """
+    daily = driver_day_totals(activity)
+    aggs = [
+        F.max("activity_date").alias("max_accepted_at"),
+        F.min("activity_date").alias("min_accepted_at"),
+        F.count("activity_date").alias("active_days"),
+        F.sum("distinct_rides").alias("distinct_rides"),
+        F.sum("revenue_exact").alias("revenue_exact"),
+        F.sum("total_distance").alias("total_distance"),
+        F.sum("total_duration").alias("total_duration"),
+    ]
+    if "total_prime_time" in daily.columns:
+        aggs.append(F.sum("total_prime_time").alias("total_prime_time"))
+    return daily.groupBy("driver_id").agg(*aggs)
 
 
 def tenure_days(last_date: str, onboard_date: str):
