@@ -341,3 +341,8 @@ def upsert_driver_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     rides = read_rides(spark, table_path(folder, "rides"))
     batches = merge.event_batches(spark, table_path(folder, "ride_events"))
     return merge.upsert_driver_daily_rollup(spark, rides, batches, _run_root(spark, "driver_daily_rollup_table"))
+
+
+def driver_reactivation(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return drivers_plans.driver_reactivation(t.rides, t.ride_events)
