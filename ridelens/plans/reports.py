@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.bands import active_days_cohort, eligibility_band
 from ridelens.functions.dates import days_between, week_start
 from ridelens.functions.fares import DEFAULT_TARIFF, Tariff, miles, minutes, money, round_money
-from ridelens.operators.activity import driver_lifetime, ranked_active_days, tenure_days
+from ridelens.operators.activity import driver_day_totals, driver_lifetime, ranked_active_days, tenure_days
 from ridelens.operators.calendar import activity_calendar, with_log_end
 from ridelens.operators.lifecycle import ride_activity
 from ridelens.operators.roster import ON_ROSTER, attach_roster, drivers_without_rides, rostered
@@ -41,34 +41,76 @@ def weekly_activity(
     Rides without an acceptance fall in the null week; roster drivers
     without rides add one row each to the null week with a null ride side,
     so together they contribute one empty driver-day key.
+
+    Only the first step touches ride rows: they are reduced to driver-days
+    (a ride's date is a function of its ride id, so a driver's per-day ride
+    counts add up).  The roster flag, the distinct counts and the sums then
+    work on driver-days.  Summing per-driver ride counts counts a ride twice
+    when it was exported under two drivers of the same roster status; those
+    rare rides are found per ride id and subtracted.
     """
     act = ride_activity(rides, ride_events, surge=True, keep_surge=False, tariff=tariff)
-    flagged = attach_roster(act, drivers).select(
+    days = driver_day_totals(act).select("driver_id", "activity_date", "distinct_rides", "revenue_exact")
+    flagged = attach_roster(days, drivers).select(
         week_start("activity_date").alias("weekly"),
         "onboard_data_flag",
         "driver_id",
-        "ride_id",
-        "ride_cost",
+        "distinct_rides",
+        "revenue_exact",
         F.concat_ws("", F.col("activity_date").cast("string"), F.col("driver_id")).alias("day_key"),
     )
     lonely = drivers_without_rides(drivers, rides).select(
         F.lit(None).cast("date").alias("weekly"),
         F.lit(ON_ROSTER).alias("onboard_data_flag"),
         F.lit(None).cast("string").alias("driver_id"),
-        F.lit(None).cast("string").alias("ride_id"),
-        F.lit(None).cast("double").alias("ride_cost"),
+        F.lit(0).cast("bigint").alias("distinct_rides"),
+        F.lit(None).cast(flagged.schema["revenue_exact"].dataType).alias("revenue_exact"),
         F.lit("").alias("day_key"),
     )
-    return (
+    totals = (
         flagged.unionByName(lonely)
         .groupBy("weekly", "onboard_data_flag")
         .agg(
             F.countDistinct("driver_id").alias("active_drivers"),
-            F.countDistinct("ride_id").alias("total_rides"),
-            round_money(F.sum(money("ride_cost"))).alias("total_cost"),
+            F.sum("distinct_rides").alias("ride_sum"),
+            round_money(F.sum("revenue_exact")).alias("total_cost"),
             F.countDistinct("day_key").alias("agg_active_days"),
         )
     )
+    repeats = _rides_counted_twice(act, drivers).withColumnRenamed("weekly", "repeat_week").withColumnRenamed(
+        "onboard_data_flag", "repeat_flag"
+    )
+    same_group = totals["weekly"].eqNullSafe(repeats["repeat_week"]) & (
+        totals["onboard_data_flag"] == repeats["repeat_flag"]
+    )
+    return totals.join(repeats, same_group, "left").select(
+        "weekly",
+        "onboard_data_flag",
+        "active_drivers",
+        (F.col("ride_sum") - F.coalesce("extra", F.lit(0))).cast("bigint").alias("total_rides"),
+        "total_cost",
+        "agg_active_days",
+    )
+
+
+def _rides_counted_twice(act: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Per (week, roster status): extra counts of rides exported under several drivers of that status.
+
+    A null driver counts as its own driver.  Rides are grouped by ride_id,
+    where the rides already sit after the lifecycle join, and only rides
+    with two or more drivers go on.
+    """
+    pairs = act.select("ride_id", "driver_id", "activity_date").distinct()
+    shared = pairs.groupBy("ride_id").agg(F.count(F.lit(1)).alias("holders")).filter(F.col("holders") > 1)
+    multi = pairs.join(shared, "ride_id", "left_semi")
+    per_status = (
+        attach_roster(multi, drivers)
+        .groupBy(week_start("activity_date").alias("weekly"), "onboard_data_flag", "ride_id")
+        .agg(F.count(F.lit(1)).alias("holders"))
+    )
+    return per_status.groupBy("weekly", "onboard_data_flag").agg(
+        F.sum(F.col("holders") - F.lit(1)).alias("extra")
+    )
 
 
 def driver_tenure(
