@@ -109,3 +109,38 @@ def ranked_active_days(daily: DataFrame, date_col: str = "accepted_at") -> DataF
     return daily.withColumn("day_date_ranked", F.dense_rank().over(ordered).cast("bigint")).withColumn(
         "active_days", F.count(date_col).over(by_driver)
     )
+
+
+def shared_ride_rows(activity: DataFrame) -> DataFrame:
+    """(ride_id, driver_id, activity_date) of rides found under two or more drivers.
+
+    A null driver_id counts as a driver of its own.  These rides are the
+    only ones that per-driver ride counts count more than once; they are
+    rare, and grouping by ride_id reuses the partitioning of the ride
+    lifecycle join.
+    """
+    pairs = activity.select("ride_id", "driver_id", "activity_date").distinct()
+    shared = pairs.groupBy("ride_id").agg(F.count(F.lit(1)).alias("holders")).filter(F.col("holders") > 1)
+    return pairs.join(shared, "ride_id", "left_semi")
+
+
+def excess_ride_counts(labelled_shared: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Per group: how many times summing per-driver ride counts over-counts shared rides."""
+    per_ride = labelled_shared.groupBy(*group_cols, "ride_id").agg(F.count(F.lit(1)).alias("holders"))
+    return per_ride.groupBy(*group_cols).agg(F.sum(F.col("holders") - F.lit(1)).alias("excess"))
+
+
+def subtract_excess(totals: DataFrame, excess: DataFrame, group_cols: list[str], ride_sum: str, out: str) -> DataFrame:
+    """Replace ``ride_sum`` by ``ride_sum`` minus the group's excess, matching null group keys too."""
+    renamed = excess
+    cond = None
+    for c in group_cols:
+        renamed = renamed.withColumnRenamed(c, f"_excess_{c}")
+    for c in group_cols:
+        term = totals[c].eqNullSafe(renamed[f"_excess_{c}"])
+        cond = term if cond is None else cond & term
+    joined = totals.join(renamed, cond, "left")
+    keep = [c for c in totals.columns if c != ride_sum]
+    return joined.select(
+        *keep, (F.col(ride_sum) - F.coalesce("excess", F.lit(0))).cast("bigint").alias(out)
+    )

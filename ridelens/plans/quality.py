@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.dates import days_between, seconds_between, to_date
+from ridelens.operators.activity import driver_lifetime
 from ridelens.operators.lifecycle import ACCEPTED, MILESTONES, milestone_pivot, ride_activity
 from ridelens.operators.roster import drivers_without_rides as _drivers_without_rides
 from ridelens.operators.roster import roster_duplicates
@@ -72,9 +73,9 @@ def rides_without_events(rides: DataFrame, ride_events: DataFrame) -> DataFrame:
 def unrostered_drivers(drivers: DataFrame, rides: DataFrame, ride_events: DataFrame) -> DataFrame:
     """Drivers on rides without a roster row, with distinct rides and active days."""
     act = ride_activity(rides, ride_events, surge=True, keep_surge=True)
-    off = act.filter(F.col("driver_id").isNotNull()).join(drivers.select("driver_id"), "driver_id", "left_anti")
-    return off.groupBy("driver_id").agg(
-        F.countDistinct("ride_id").alias("distinct_rides"), F.countDistinct("activity_date").alias("active_days")
+    life = driver_lifetime(act.filter(F.col("driver_id").isNotNull()))
+    return life.join(drivers.select("driver_id"), "driver_id", "left_anti").select(
+        "driver_id", "distinct_rides", "active_days"
     )
 
 

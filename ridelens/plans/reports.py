@@ -23,7 +23,15 @@ from pyspark.sql import functions as F
 from ridelens.functions.bands import active_days_cohort, eligibility_band
 from ridelens.functions.dates import days_between, week_start
 from ridelens.functions.fares import DEFAULT_TARIFF, Tariff, miles, minutes, money, round_money
-from ridelens.operators.activity import driver_day_totals, driver_lifetime, ranked_active_days, tenure_days
+from ridelens.operators.activity import (
+    driver_day_totals,
+    driver_lifetime,
+    excess_ride_counts,
+    ranked_active_days,
+    shared_ride_rows,
+    subtract_excess,
+    tenure_days,
+)
 from ridelens.operators.calendar import activity_calendar, with_log_end
 from ridelens.operators.lifecycle import ride_activity
 from ridelens.operators.roster import ON_ROSTER, attach_roster, drivers_without_rides, rostered
@@ -77,39 +85,11 @@ def weekly_activity(
             F.countDistinct("day_key").alias("agg_active_days"),
         )
     )
-    repeats = _rides_counted_twice(act, drivers).withColumnRenamed("weekly", "repeat_week").withColumnRenamed(
-        "onboard_data_flag", "repeat_flag"
-    )
-    same_group = totals["weekly"].eqNullSafe(repeats["repeat_week"]) & (
-        totals["onboard_data_flag"] == repeats["repeat_flag"]
-    )
-    return totals.join(repeats, same_group, "left").select(
-        "weekly",
-        "onboard_data_flag",
-        "active_drivers",
-        (F.col("ride_sum") - F.coalesce("extra", F.lit(0))).cast("bigint").alias("total_rides"),
-        "total_cost",
-        "agg_active_days",
-    )
-
-
-def _rides_counted_twice(act: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Per (week, roster status): extra counts of rides exported under several drivers of that status.
-
-    A null driver counts as its own driver.  Rides are grouped by ride_id,
-    where the rides already sit after the lifecycle join, and only rides
-    with two or more drivers go on.
-    """
-    pairs = act.select("ride_id", "driver_id", "activity_date").distinct()
-    shared = pairs.groupBy("ride_id").agg(F.count(F.lit(1)).alias("holders")).filter(F.col("holders") > 1)
-    multi = pairs.join(shared, "ride_id", "left_semi")
-    per_status = (
-        attach_roster(multi, drivers)
-        .groupBy(week_start("activity_date").alias("weekly"), "onboard_data_flag", "ride_id")
-        .agg(F.count(F.lit(1)).alias("holders"))
-    )
-    return per_status.groupBy("weekly", "onboard_data_flag").agg(
-        F.sum(F.col("holders") - F.lit(1)).alias("extra")
+    shared = attach_roster(shared_ride_rows(act), drivers).withColumn("weekly", week_start("activity_date"))
+    excess = excess_ride_counts(shared, ["weekly", "onboard_data_flag"])
+    counted = subtract_excess(totals, excess, ["weekly", "onboard_data_flag"], "ride_sum", "total_rides")
+    return counted.select(
+        "weekly", "onboard_data_flag", "active_drivers", "total_rides", "total_cost", "agg_active_days"
     )
 
 

@@ -23,6 +23,7 @@ from ridelens.functions.fares import (
     time_charge,
     unbounded_surge_fare,
 )
+from ridelens.operators.activity import driver_day_totals, excess_ride_counts, shared_ride_rows, subtract_excess
 from ridelens.operators.lifecycle import ACCEPTED, acceptance_pivot, milestone_pivot, ride_activity
 from ridelens.operators.pricing import RIDE_COLUMNS
 from ridelens.operators.roster import attach_roster
@@ -32,6 +33,10 @@ def _revenue(col: str = "ride_cost"):
     return round_money(F.sum(money(col)))
 
 
+def _revenue_of_sums(col: str = "revenue_exact"):
+    return round_money(F.sum(col))
+
+
 def daily_revenue(rides: DataFrame, ride_events: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
     """Per activity date (null for undated rides): rides, drivers, revenue, rides with surge."""
     act = ride_activity(rides, ride_events, tariff=tariff)
@@ -140,24 +145,37 @@ def hourly_surge_profile(rides: DataFrame, ride_events: DataFrame, tariff: Tarif
 
 
 def monthly_activity(drivers: DataFrame, rides: DataFrame, ride_events: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
-    """Monthly drivers, rides, revenue and driver-days by roster status of the ride's driver."""
-    act = attach_roster(ride_activity(rides, ride_events, tariff=tariff), drivers)
-    return act.groupBy(month_start("activity_date").alias("month"), "onboard_data_flag").agg(
+    """Monthly drivers, rides, revenue and driver-days by roster status of the ride's driver.
+
+    Computed from driver-days; rides exported under several drivers of one
+    status are counted once (see :func:`excess_ride_counts`).
+    """
+    act = ride_activity(rides, ride_events, tariff=tariff)
+    keys = ["month", "onboard_data_flag"]
+    days = attach_roster(driver_day_totals(act), drivers).withColumn("month", month_start("activity_date"))
+    totals = days.groupBy(*keys).agg(
         F.countDistinct("driver_id").alias("active_drivers"),
-        F.countDistinct("ride_id").alias("total_rides"),
-        _revenue().alias("total_cost"),
-        F.countDistinct("driver_id", "activity_date").alias("driver_days"),
+        F.sum("distinct_rides").alias("ride_sum"),
+        _revenue_of_sums().alias("total_cost"),
+        F.count(F.when(F.col("driver_id").isNotNull() & F.col("activity_date").isNotNull(), F.lit(1))).alias(
+            "driver_days"
+        ),
     )
+    shared = attach_roster(shared_ride_rows(act), drivers).withColumn("month", month_start("activity_date"))
+    counted = subtract_excess(totals, excess_ride_counts(shared, keys), keys, "ride_sum", "total_rides")
+    return counted.select(*keys, "active_drivers", "total_rides", "total_cost", "driver_days")
 
 
 def _weekly_driver_revenue(rides: DataFrame, ride_events: DataFrame, tariff: Tariff) -> DataFrame:
+    """Per driver and activity week: active days, distinct rides and revenue, via driver-days."""
     act = ride_activity(rides, ride_events, tariff=tariff).filter(
         F.col("driver_id").isNotNull() & F.col("activity_date").isNotNull()
     )
-    return act.groupBy("driver_id", week_start("activity_date").alias("weekly")).agg(
-        F.countDistinct("activity_date").alias("active_days"),
-        F.countDistinct("ride_id").alias("rides"),
-        _revenue().alias("revenue"),
+    days = driver_day_totals(act)
+    return days.groupBy("driver_id", week_start("activity_date").alias("weekly")).agg(
+        F.count(F.lit(1)).alias("active_days"),
+        F.sum("distinct_rides").alias("rides"),
+        round_money(F.sum("revenue_exact")).alias("revenue"),
     )
 
 
@@ -185,11 +203,14 @@ def weekly_top_drivers(rides: DataFrame, ride_events: DataFrame, k: int = 10, ta
 def week_over_week_growth(rides: DataFrame, ride_events: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
     """Weekly rides, drivers and revenue with their change from the calendar week before."""
     act = ride_activity(rides, ride_events, tariff=tariff).filter(F.col("activity_date").isNotNull())
-    weekly = act.groupBy(week_start("activity_date").alias("weekly")).agg(
-        F.countDistinct("ride_id").alias("rides"),
+    days = driver_day_totals(act).withColumn("weekly", week_start("activity_date"))
+    totals = days.groupBy("weekly").agg(
+        F.sum("distinct_rides").alias("ride_sum"),
         F.countDistinct("driver_id").alias("drivers"),
-        _revenue().alias("revenue"),
+        _revenue_of_sums().alias("revenue"),
     )
+    shared = shared_ride_rows(act).withColumn("weekly", week_start("activity_date"))
+    weekly = subtract_excess(totals, excess_ride_counts(shared, ["weekly"]), ["weekly"], "ride_sum", "rides")
     prev = weekly.select(
         F.date_add("weekly", 7).alias("weekly"), F.col("rides").alias("prev_rides"), F.col("revenue").alias("prev_revenue")
     )
