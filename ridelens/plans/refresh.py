@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.functions.dates import to_date
+from ridelens.operators.lifecycle import ACCEPTED
 from ridelens.operators.roster import require_unique_roster
 from ridelens.plans import reports
-from ridelens.sources.storage import write_version
-from ridelens.sources.tables import Tables
+from ridelens.sources.storage import read_latest, write_version
+from ridelens.sources.tables import RIDE_EVENTS_SCHEMA, Tables
 
 REPORTS = {
     "weekly_activity": reports.weekly_activity,
@@ -20,18 +22,59 @@ REPORTS = {
 }
 
 
+def report_event_log(ride_events: DataFrame) -> DataFrame:
+    """A much smaller event log on which the six reports give exactly the same rows.
+
+    The reports use the log only through each ride's latest acceptance,
+    whether a ride id has any row at all, the set of acceptance dates and
+    the latest of them.  Every kept row is a real log row, so no ride's
+    latest acceptance can change:
+
+    * per ride id, its latest non-null acceptance row;
+    * per acceptance date (null included), one acceptance row of that date;
+    * per ride id without a non-null acceptance, one row with a null name
+      and time, which only marks the ride as logged.
+
+    Its size is about one row per ride plus one per date.
+    """
+    acc = ride_events.filter(F.col("event") == F.lit(ACCEPTED))
+    latest = (
+        acc.filter(F.col("timestamp").isNotNull())
+        .groupBy("ride_id")
+        .agg(F.max("timestamp").alias("timestamp"))
+        .select("ride_id", F.lit(ACCEPTED).alias("event"), "timestamp")
+    )
+    per_date = (
+        acc.groupBy(to_date("timestamp").alias("d"))
+        .agg(F.min(F.struct("ride_id", "timestamp")).alias("row"))
+        .select(F.col("row.ride_id").alias("ride_id"), F.lit(ACCEPTED).alias("event"), F.col("row.timestamp").alias("timestamp"))
+    )
+    logged = (
+        ride_events.select("ride_id")
+        .distinct()
+        .join(latest.select("ride_id"), "ride_id", "left_anti")
+        .select("ride_id", F.lit(None).cast("string").alias("event"), F.lit(None).cast("timestamp_ntz").alias("timestamp"))
+    )
+    return latest.unionByName(per_date).unionByName(logged)
+
+
 def refresh_all_reports(spark: SparkSession, tables: Tables, output_root: str) -> DataFrame:
     """Check the roster, then build and write the six reports; returns (report, path, rows).
 
-    The inputs are scanned once per report from Parquet with column pruning
-    and pushed-down filters, which at scale is cheaper than caching whole
-    tables in executor memory.  Each report is written as a new version of
-    its table; the row counts are read back from the written files.
+    The event log is reduced once (:func:`report_event_log`) and written to
+    ``<output_root>/report_event_log``; all six reports read that table, so
+    the full log is scanned and shuffled once instead of once per report,
+    and a lost executor only recomputes from the written table.  Each
+    report is written as a new version of its table; the row counts are
+    read back from the written files.
     """
     require_unique_roster(tables.drivers)
+    log_root = f"{output_root}/report_event_log"
+    write_version(report_event_log(tables.ride_events), log_root)
+    reduced = read_latest(spark, log_root, RIDE_EVENTS_SCHEMA)
     written = []
     for name, build in REPORTS.items():
-        df = build(tables.drivers, tables.rides, tables.ride_events)
+        df = build(tables.drivers, tables.rides, reduced)
         path = write_version(df, f"{output_root}/{name}")
         rows = spark.read.parquet(path).count()
         written.append((name, path, rows))
