@@ -38,14 +38,31 @@ def _revenue_of_sums(col: str = "revenue_exact"):
 
 
 def daily_revenue(rides: DataFrame, ride_events: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
-    """Per activity date (null for undated rides): rides, drivers, revenue, rides with surge."""
+    """Per activity date (null for undated rides): rides, drivers, revenue, rides with surge.
+
+    A ride's date is a function of its ride_id, so ride counts per date need
+    no distinct count across the data: rides are first reduced per ride id
+    (where they already sit after the lifecycle join) and then counted.
+    Drivers are counted from distinct driver-days.
+    """
     act = ride_activity(rides, ride_events, tariff=tariff)
-    return act.groupBy("activity_date").agg(
-        F.countDistinct("ride_id").alias("rides"),
-        F.countDistinct("driver_id").alias("drivers"),
-        _revenue().alias("revenue"),
-        F.countDistinct(F.when(F.col("ride_prime_time") > 0, F.col("ride_id"))).alias("surge_rides"),
+    per_ride = act.groupBy("activity_date", "ride_id").agg(
+        F.sum(money("ride_cost")).alias("revenue_exact"),
+        F.max(F.coalesce(F.col("ride_prime_time") > 0, F.lit(False))).alias("surged"),
+    )
+    per_date = per_ride.groupBy("activity_date").agg(
+        F.count(F.lit(1)).alias("rides"),
+        _revenue_of_sums().alias("revenue"),
+        F.count(F.when(F.col("surged"), F.lit(1))).alias("surge_rides"),
+    )
+    drivers = (
+        act.select("activity_date", "driver_id")
+        .distinct()
+        .groupBy(F.col("activity_date").alias("d"))
+        .agg(F.count("driver_id").alias("drivers"))
     )
+    joined = per_date.join(drivers, per_date["activity_date"].eqNullSafe(drivers["d"]), "left")
+    return joined.select("activity_date", "rides", "drivers", "revenue", "surge_rides")
 
 
 def weekly_surge_mix(rides: DataFrame, ride_events: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
