@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from ridelens.functions.bands import eligibility_band, onboard_age_band
 from ridelens.functions.dates import days_between, month_start, week_start
 from ridelens.functions.fares import DEFAULT_TARIFF, Tariff, money, round_money, unbounded_surge_fare
-from ridelens.operators.activity import driver_days, driver_lifetime
+from ridelens.operators.activity import (
+    driver_day_totals,
+    driver_days,
+    driver_lifetime,
+    excess_ride_counts,
+    shared_ride_rows,
+    subtract_excess,
+)
 from ridelens.operators.calendar import activity_calendar, log_end
 from ridelens.operators.lifecycle import ride_activity
 from ridelens.operators.pricing import RIDE_COLUMNS
@@ -127,16 +134,31 @@ def eligibility_band_summary(drivers: DataFrame, rides: DataFrame, ride_events:
 
 
 def weekly_onboard_age_mix(drivers: DataFrame, rides: DataFrame, ride_events: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
-    """Weekly rides, drivers and fare of rostered drivers by onboarding age at acceptance."""
-    act = ride_activity(rides, ride_events, tariff=tariff).join(_roster(drivers), "driver_id", "inner")
-    return act.groupBy(
-        week_start("activity_date").alias("weekly"),
-        onboard_age_band(days_between("activity_date", "driver_onboard_date")).alias("onboard_case"),
-    ).agg(
-        F.countDistinct("ride_id").alias("rides"),
+    """Weekly rides, drivers and fare of rostered drivers by onboarding age at acceptance.
+
+    The band depends on the driver and the date only, so the counts are
+    taken from rostered driver-days; rides exported under several rostered
+    drivers of one (week, band) are counted once.
+    """
+    act = ride_activity(rides, ride_events, tariff=tariff)
+    roster = _roster(drivers)
+    keys = ["weekly", "onboard_case"]
+
+    def label(df: DataFrame) -> DataFrame:
+        return df.join(roster, "driver_id", "inner").select(
+            "*",
+            week_start("activity_date").alias("weekly"),
+            onboard_age_band(days_between("activity_date", "driver_onboard_date")).alias("onboard_case"),
+        )
+
+    days = label(driver_day_totals(act))
+    totals = days.groupBy(*keys).agg(
+        F.sum("distinct_rides").alias("ride_sum"),
         F.countDistinct("driver_id").alias("drivers"),
-        round_money(F.sum(money("ride_cost"))).alias("total_cost"),
+        round_money(F.sum("revenue_exact")).alias("total_cost"),
     )
+    excess = excess_ride_counts(label(shared_ride_rows(act)), keys)
+    return subtract_excess(totals, excess, keys, "ride_sum", "rides").select(*keys, "rides", "drivers", "total_cost")
 
 
 def fare_clamp_summary(rides: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:

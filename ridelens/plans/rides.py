@@ -68,17 +68,22 @@ def driver_observation_window(drivers: DataFrame, ride_events: DataFrame) -> Dat
 
 
 def cohort_sizes(drivers: DataFrame, rides: DataFrame, ride_events: DataFrame) -> DataFrame:
-    """Rostered drivers with rides, and their distinct rides, per engagement cohort."""
+    """Rostered drivers with rides, and their distinct rides, per engagement cohort.
+
+    Per-driver lifetimes carry the counts; rides exported under several
+    drivers of one cohort are counted once.
+    """
     act = ride_activity(rides, ride_events, surge=True, keep_surge=True)
-    cohorts = rostered(act_ops.driver_lifetime(act), drivers).select(
-        "driver_id", active_days_cohort("active_days").alias("active_days_cohort")
+    life = rostered(act_ops.driver_lifetime(act), drivers).withColumn(
+        "active_days_cohort", active_days_cohort("active_days")
     )
-    return (
-        act.select("driver_id", "ride_id")
-        .join(cohorts, "driver_id", "inner")
-        .groupBy("active_days_cohort")
-        .agg(F.countDistinct("driver_id").alias("drivers"), F.countDistinct("ride_id").alias("rides"))
+    totals = life.groupBy("active_days_cohort").agg(
+        F.count(F.lit(1)).alias("drivers"), F.sum("distinct_rides").alias("ride_sum")
     )
+    cohorts = life.select("driver_id", "active_days_cohort")
+    shared = act_ops.shared_ride_rows(act).join(cohorts, "driver_id", "inner")
+    excess = act_ops.excess_ride_counts(shared, ["active_days_cohort"])
+    return act_ops.subtract_excess(totals, excess, ["active_days_cohort"], "ride_sum", "rides")
 
 
 def ride_facts(drivers: DataFrame, rides: DataFrame, ride_events: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
