@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.bands import active_days_cohort, eligibility_band
 from ridelens.functions.dates import days_between, seconds_between, to_date
 from ridelens.functions.fares import DEFAULT_TARIFF, Tariff, money, round_money
-from ridelens.operators.activity import driver_days, driver_lifetime
+from ridelens.operators.activity import driver_day_totals, driver_days, driver_lifetime
 from ridelens.operators.calendar import log_end
 from ridelens.operators.lifecycle import ACCEPTED, milestone_pivot, ride_activity
 
@@ -92,16 +92,16 @@ def driver_first_week_profile(
 ) -> DataFrame:
     """Per roster driver with an onboarding time: rides, active days and revenue in days 0-6."""
     roster = _roster(drivers).filter(F.col("driver_onboard_date").isNotNull())
-    act = ride_activity(rides, ride_events, tariff=tariff)
+    days = driver_day_totals(ride_activity(rides, ride_events, tariff=tariff))
     offset = days_between("activity_date", "driver_onboard_date")
     first_week = (
-        act.join(roster, "driver_id", "inner")
+        days.join(roster, "driver_id", "inner")
         .filter((offset >= 0) & (offset <= 6))
         .groupBy("driver_id")
         .agg(
-            F.countDistinct("ride_id").alias("rides"),
-            F.countDistinct("activity_date").alias("active_days"),
-            round_money(F.sum(money("ride_cost"))).alias("revenue"),
+            F.sum("distinct_rides").alias("rides"),
+            F.count(F.lit(1)).alias("active_days"),
+            round_money(F.sum("revenue_exact")).alias("revenue"),
         )
     )
     observable = F.least(days_between(log_end(ride_events), "driver_onboard_date") + F.lit(1), F.lit(7).cast("bigint"))
