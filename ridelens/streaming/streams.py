@@ -60,25 +60,30 @@ def read_event_stream(spark: SparkSession, source: str, files_per_batch: int | N
     return reader.parquet(source).select(*RIDE_EVENTS_SCHEMA.fieldNames())
 
 
-def _append_changes(changes: str):
+def _append_changes(changes: str, after_batch=None):
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(changes)
+        if after_batch is not None:
+            after_batch(batch.sparkSession, batch_id)
 
     return sink
 
 
-def run_keyed_stream(aggregated: DataFrame, paths: StreamPaths, name: str, available_now: bool = True):
+def run_keyed_stream(
+    aggregated: DataFrame, paths: StreamPaths, name: str, available_now: bool = True, after_batch=None
+):
     """Start an update-mode keyed aggregation into a change table.
 
     With ``available_now`` the query processes everything available in
     micro-batches and stops; otherwise it keeps running and the caller owns
-    the returned query handle.
+    the returned query handle.  ``after_batch(spark, batch_id)`` runs after
+    each micro-batch's changes are written, e.g. to refresh a report.
     """
     writer = (
         aggregated.writeStream.queryName(name)
         .outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_append_changes(paths.changes))
+        .foreachBatch(_append_changes(paths.changes, after_batch))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
@@ -146,20 +151,28 @@ def stream_event_quality(spark: SparkSession, source: str, root: str) -> DataFra
     )
 
 
-def _acceptance_stream(spark: SparkSession, source: str, root: str, name: str) -> DataFrame:
-    """Run the latest-acceptance-per-ride stream; returns its current table as a compact log."""
-    events = read_event_stream(spark, source)
-    state = (
+def _acceptance_state(events: DataFrame) -> DataFrame:
+    return (
         events.filter((F.col("event") == F.lit(ACCEPTED)) & F.col("timestamp").isNotNull())
         .groupBy("ride_id")
         .agg(F.max("timestamp").alias("timestamp"))
     )
-    paths = StreamPaths.under(root)
-    run_keyed_stream(state, paths, name)
-    current = latest_rows(spark, paths.changes, ["ride_id"], state.schema)
+
+
+def _acceptance_log(spark: SparkSession, paths: StreamPaths, schema: StructType) -> DataFrame:
+    """The stream's current latest acceptance per ride, shaped as a compact event log."""
+    current = latest_rows(spark, paths.changes, ["ride_id"], schema)
     return current.select("ride_id", F.lit(ACCEPTED).alias("event"), "timestamp")
 
 
+def _acceptance_stream(spark: SparkSession, source: str, root: str, name: str, after_batch=None) -> DataFrame:
+    """Run the latest-acceptance-per-ride stream; returns its current table as a compact log."""
+    state = _acceptance_state(read_event_stream(spark, source))
+    paths = StreamPaths.under(root)
+    run_keyed_stream(state, paths, name, after_batch=after_batch)
+    return _acceptance_log(spark, paths, state.schema)
+
+
 def stream_driver_daily_rollup(
     spark: SparkSession, rides: DataFrame, source: str, root: str, tariff: Tariff = DEFAULT_TARIFF
 ) -> DataFrame:
@@ -182,12 +195,19 @@ def stream_weekly_activity(
     """Keep the weekly activity report current while the log streams in.
 
     The weekly report depends on the log only through each ride's latest
-    acceptance, so the stream maintains exactly that; the report is then the
-    batch report over the fixed tables and this compact acceptance log, and
-    is written as a new version of ``report_root`` when given.
+    acceptance, so the stream maintains exactly that; the report is the
+    batch report over the fixed tables and this compact acceptance log.
+    With ``report_root`` a new version of the report is written after every
+    micro-batch, so readers always find the report as of the last batch.
     """
-    accepted = _acceptance_stream(spark, source, root, "weekly_activity")
-    report = reports.weekly_activity(drivers, rides, accepted)
-    if report_root:
-        write_version(report, report_root)
-    return report
+    paths = StreamPaths.under(root)
+    schema = _acceptance_state(spark.createDataFrame([], RIDE_EVENTS_SCHEMA)).schema
+
+    def refresh(session: SparkSession, batch_id: int) -> None:
+        current = _acceptance_log(session, paths, schema)
+        write_version(reports.weekly_activity(drivers, rides, current), report_root)
+
+    accepted = _acceptance_stream(
+        spark, source, root, "weekly_activity", after_batch=refresh if report_root else None
+    )
+    return reports.weekly_activity(drivers, rides, accepted)

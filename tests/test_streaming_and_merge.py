@@ -20,6 +20,7 @@ from ridelens.operators.lifecycle import MILESTONES, milestone_pivot, ride_activ
 from ridelens.plans import reports
 from ridelens.plans import rides as rides_plans
 from ridelens.plans.revenue import driver_weekly_activity
+from ridelens.sources.storage import read_latest
 from ridelens.sources.tables import load_tables, read_ride_events
 from ridelens.streaming import merge, streams
 
@@ -73,9 +74,13 @@ def test_stream_weekly_activity_equals_batch_report(spark, split_log):
     _feed(paths, 1, source)
     streams.stream_weekly_activity(spark, tables.drivers, tables.rides, source, os.path.join(work, "state"))
     _feed(paths, PARTS, source)
-    result = streams.stream_weekly_activity(spark, tables.drivers, tables.rides, source, os.path.join(work, "state"))
-    expected = reports.weekly_activity(tables.drivers, tables.rides, tables.ride_events)
-    assert_same_rows(spark_rows(result), spark_rows(expected))
+    report_root = os.path.join(work, "report")
+    result = streams.stream_weekly_activity(
+        spark, tables.drivers, tables.rides, source, os.path.join(work, "state"), report_root
+    )
+    expected = spark_rows(reports.weekly_activity(tables.drivers, tables.rides, tables.ride_events))
+    assert_same_rows(spark_rows(result), expected)
+    assert_same_rows(spark_rows(read_latest(spark, report_root)), expected)
 
 
 def test_stream_daily_acceptances_counts_every_row(spark, split_log):
