@@ -19,8 +19,13 @@ from ridelens.sources.tables import load_tables, read_rides, table_path
 from ridelens.streaming import merge, streams
 
 
+def _table_root(spark: SparkSession, name: str) -> str:
+    """The folder of a written table under the session's output root; each run adds a version."""
+    return f"{output_root(spark)}/{name}"
+
+
 def _run_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job under the session's output root."""
+    """A fresh folder for one run of a stream or merge job (its progress and state live there)."""
     return f"{output_root(spark)}/{name}/{new_version_name()}"
 
 
@@ -272,35 +277,35 @@ def driver_churn_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_drivers(spark: SparkSession, folder: str) -> DataFrame:
-    return loaders.load_drivers(spark, table_path(folder, "drivers"), _run_root(spark, "drivers"))
+    return loaders.load_drivers(spark, table_path(folder, "drivers"), _table_root(spark, "drivers"))
 
 
 def load_rides(spark: SparkSession, folder: str) -> DataFrame:
-    return loaders.load_rides(spark, table_path(folder, "rides"), _run_root(spark, "rides"))
+    return loaders.load_rides(spark, table_path(folder, "rides"), _table_root(spark, "rides"))
 
 
 def load_ride_events(spark: SparkSession, folder: str) -> DataFrame:
-    return loaders.load_ride_events(spark, table_path(folder, "ride_events"), _run_root(spark, "ride_events"))
+    return loaders.load_ride_events(spark, table_path(folder, "ride_events"), _table_root(spark, "ride_events"))
 
 
 def compact_ride_events(spark: SparkSession, folder: str) -> DataFrame:
-    return loaders.compact_ride_events(spark, table_path(folder, "ride_events"), _run_root(spark, "ride_events_compact"))
+    return loaders.compact_ride_events(spark, table_path(folder, "ride_events"), _table_root(spark, "ride_events_compact"))
 
 
 def dedup_rides(spark: SparkSession, folder: str) -> DataFrame:
-    return loaders.dedup_rides(spark, table_path(folder, "rides"), _run_root(spark, "rides_dedup"))
+    return loaders.dedup_rides(spark, table_path(folder, "rides"), _table_root(spark, "rides_dedup"))
 
 
 def ride_facts(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
-    root = _run_root(spark, "ride_facts")
+    root = _table_root(spark, "ride_facts")
     facts = rides_plans.ride_facts(t.drivers, t.rides, t.ride_events)
     loaders.write_ride_facts(facts, root)
     return read_latest(spark, root).select(*facts.columns)
 
 
 def refresh_all_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh.refresh_all_reports(spark, load_tables(spark, folder), _run_root(spark, "reports"))
+    return refresh.refresh_all_reports(spark, load_tables(spark, folder), _table_root(spark, "reports"))
 
 
 def stream_ride_lifecycle(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,8 +14,8 @@ from ridelens.functions.dates import seconds_between, to_date, week_start
 from ridelens.functions.fares import DEFAULT_TARIFF, Tariff
 from ridelens.operators.lifecycle import ACCEPTED, acceptance_pivot, milestone_pivot, ride_activity
 
-# Relative standard deviation of the distinct-count sketches; about 2% keeps
-# nearly every estimate within 5% of the exact count.
+# Relative standard deviation of the distinct-count sketches: 1.5% keeps
+# estimates within 5% of the exact count with more than three sigma to spare.
 DISTINCT_RSD = 0.015
 # Accuracy of the quantile summaries: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
