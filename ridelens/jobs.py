@@ -30,273 +30,338 @@ def _run_root(spark: SparkSession, name: str) -> str:
 
 
 def weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per activity week and roster status: drivers, rides, fare and driver-days."""
     t = load_tables(spark, folder)
     return reports.weekly_activity(t.drivers, t.rides, t.ride_events)
 
 
 def driver_tenure(spark: SparkSession, folder: str) -> DataFrame:
+    """Per roster driver: last activity, days on the platform, active days, rides and base fare."""
     t = load_tables(spark, folder)
     return reports.driver_tenure(t.drivers, t.rides, t.ride_events)
 
 
 def retention_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day offset from onboarding: drivers who could have driven and who did."""
     t = load_tables(spark, folder)
     return reports.retention_curve(t.drivers, t.rides, t.ride_events)
 
 
 def driver_cohort_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime totals per rostered driver with rides, labelled by engagement cohort."""
     t = load_tables(spark, folder)
     return reports.driver_cohort_profile(t.drivers, t.rides, t.ride_events)
 
 
 def driver_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rostered driver and activity date: day rank, lifetime cohort and the day's totals."""
     t = load_tables(spark, folder)
     return reports.driver_daily_trend(t.drivers, t.rides, t.ride_events)
 
 
 def driver_eligibility(spark: SparkSession, folder: str) -> DataFrame:
+    """Per roster driver: days observable until the log ends, its ten-day band, active days, revenue."""
     t = load_tables(spark, folder)
     return reports.driver_eligibility(t.drivers, t.rides, t.ride_events)
 
 def priced_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rides row with its surge fare."""
     t = load_tables(spark, folder)
     return rides_plans.priced_rides(t.rides)
 
 def priced_rides_base(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rides row with its fare without surge."""
     t = load_tables(spark, folder)
     return rides_plans.priced_rides_base(t.rides)
 
 def ride_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct rides row with its surge fare and latest milestone times."""
     t = load_tables(spark, folder)
     return rides_plans.lifecycle(t.rides, t.ride_events)
 
 def ride_lifecycle_observed(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`lifecycle` with the base fare, only for rides with at least one log row."""
     t = load_tables(spark, folder)
     return rides_plans.lifecycle_observed(t.rides, t.ride_events)
 
 def ride_roster_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct rides matched to the roster both ways, with the roster flag."""
     t = load_tables(spark, folder)
     return rides_plans.ride_roster_reconciliation(t.drivers, t.rides, t.ride_events)
 
 def activity_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct dates on which any acceptance was logged (null time: one null date)."""
     t = load_tables(spark, folder)
     return rides_plans.activity_calendar(t.ride_events)
 
 def eligible_driver_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pairing of an acceptance date with each roster driver onboarded on or before it."""
     t = load_tables(spark, folder)
     return rides_plans.eligible_driver_days(t.drivers, t.ride_events)
 
 def driver_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals per driver and activity date in metres and seconds, roster ignored."""
     t = load_tables(spark, folder)
     return rides_plans.driver_daily_rollup(t.rides, t.ride_events)
 
 def driver_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime summary of each rostered driver with rides: last activity, tenure, active days, rides."""
     t = load_tables(spark, folder)
     return rides_plans.driver_activity_summary(t.drivers, t.rides, t.ride_events)
 
 def driver_observation_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Per roster driver: days from onboarding to the last acceptance anywhere in the log."""
     t = load_tables(spark, folder)
     return rides_plans.driver_observation_window(t.drivers, t.ride_events)
 
 def cohort_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rostered drivers with rides, and their distinct rides, per engagement cohort."""
     t = load_tables(spark, folder)
     return rides_plans.cohort_sizes(t.drivers, t.rides, t.ride_events)
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Per activity date (null for undated rides): rides, drivers, revenue, rides with surge."""
     t = load_tables(spark, folder)
     return revenue.daily_revenue(t.rides, t.ride_events)
 
 def weekly_surge_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per activity week and surge level: ride versions and revenue."""
     t = load_tables(spark, folder)
     return revenue.weekly_surge_mix(t.rides, t.ride_events)
 
 def fare_component_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly revenue split into base, distance, time, fee, surge and bound adjustments."""
     t = load_tables(spark, folder)
     return revenue.fare_component_breakdown(t.rides, t.ride_events)
 
 def hourly_demand_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests (and how many were accepted) by weekday (1 = Monday) and hour of the request."""
     t = load_tables(spark, folder)
     return revenue.hourly_demand_profile(t.rides, t.ride_events)
 
 def hourly_surge_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Ride versions, surge incidence, mean surge and revenue by weekday and hour of acceptance."""
     t = load_tables(spark, folder)
     return revenue.hourly_surge_profile(t.rides, t.ride_events)
 
 def ride_lifecycle_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly counts of requested rides reaching each later milestone."""
     t = load_tables(spark, folder)
     return revenue.ride_lifecycle_funnel(t.rides, t.ride_events)
 
 def monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly drivers, rides, revenue and driver-days by roster status of the ride's driver."""
     t = load_tables(spark, folder)
     return revenue.monthly_activity(t.drivers, t.rides, t.ride_events)
 
 def driver_weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per driver and activity week: active days, rides and revenue, roster ignored."""
     t = load_tables(spark, folder)
     return revenue.driver_weekly_activity(t.rides, t.ride_events)
 
 def weekly_top_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """The k highest-earning drivers of each activity week."""
     t = load_tables(spark, folder)
     return revenue.weekly_top_drivers(t.rides, t.ride_events)
 
 def week_over_week_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly rides, drivers and revenue with their change from the calendar week before."""
     t = load_tables(spark, folder)
     return revenue.week_over_week_growth(t.rides, t.ride_events)
 
 def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of lifetime revenue earned by the top 1% and top 10% of drivers."""
     t = load_tables(spark, folder)
     return revenue.revenue_concentration(t.rides)
 
 def driver_activation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per roster driver: first activity on or after onboarding, days to it, and earlier activity."""
     t = load_tables(spark, folder)
     return drivers_plans.driver_activation(t.drivers, t.rides, t.ride_events)
 
 def driver_activity_rhythm(spark: SparkSession, folder: str) -> DataFrame:
+    """Per driver: longest run of consecutive active days, its start, and the longest break."""
     t = load_tables(spark, folder)
     return drivers_plans.driver_activity_rhythm(t.rides, t.ride_events)
 
 def driver_churn_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per roster driver: last activity, days idle before the log ends, churned beyond ``idle_days``."""
     t = load_tables(spark, folder)
     return drivers_plans.driver_churn_status(t.drivers, t.rides, t.ride_events)
 
 def driver_first_week_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per roster driver with an onboarding time: rides, active days and revenue in days 0-6."""
     t = load_tables(spark, folder)
     return drivers_plans.driver_first_week_profile(t.drivers, t.rides, t.ride_events)
 
 def driver_shift_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Per driver and activity date: rides, time on trip, and span from first acceptance to last drop-off."""
     t = load_tables(spark, folder)
     return drivers_plans.driver_shift_span(t.rides, t.ride_events)
 
 def driver_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per roster driver: activity span, cohort, revenue, eligibility band, idle days."""
     t = load_tables(spark, folder)
     return drivers_plans.driver_scorecard(t.drivers, t.rides, t.ride_events)
 
 def rolling_active_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily, trailing 7-day and trailing 28-day distinct active drivers, every date of the span."""
     t = load_tables(spark, folder)
     return drivers_plans.rolling_active_drivers(t.rides, t.ride_events)
 
 def weekly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Onboarding-week cohorts and how many of their drivers were active in each later week."""
     t = load_tables(spark, folder)
     return cohorts.weekly_cohort_retention(t.drivers, t.rides, t.ride_events)
 
 def onboarding_funnel_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per onboarding week: drivers onboarded, active within 7 days, ever active, never active."""
     t = load_tables(spark, folder)
     return cohorts.onboarding_funnel_weekly(t.drivers, t.rides, t.ride_events)
 
 def retention_curve_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """The retention curve split by onboarding month."""
     t = load_tables(spark, folder)
     return cohorts.retention_curve_by_cohort(t.drivers, t.rides, t.ride_events)
 
 def eligibility_band_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Drivers, active drivers, active days and revenue per ten-day band of observable time."""
     t = load_tables(spark, folder)
     return cohorts.eligibility_band_summary(t.drivers, t.rides, t.ride_events)
 
 def weekly_onboard_age_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly rides, drivers and fare of rostered drivers by onboarding age at acceptance."""
     t = load_tables(spark, folder)
     return cohorts.weekly_onboard_age_mix(t.drivers, t.rides, t.ride_events)
 
 def fare_clamp_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How many distinct rides rows the fare bounds raised or capped, or could not price."""
     t = load_tables(spark, folder)
     return cohorts.fare_clamp_summary(t.rides)
 
 def roster_uniqueness_check(spark: SparkSession, folder: str) -> DataFrame:
+    """driver_ids on more than one roster row (the precondition of every report)."""
     t = load_tables(spark, folder)
     return quality.roster_uniqueness_check(t.drivers)
 
 def ride_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ride ids exported with two or more distinct (driver, distance, duration, surge) combinations."""
     t = load_tables(spark, folder)
     return quality.ride_attribute_conflicts(t.rides)
 
 def unknown_event_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Log rows per raw event name that is none of the five milestones (null included)."""
     t = load_tables(spark, folder)
     return quality.unknown_event_names(t.ride_events)
 
 def orphan_event_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Ride ids of the log unknown to the rides table, with counts and time span."""
     t = load_tables(spark, folder)
     return quality.orphan_event_rides(t.rides, t.ride_events)
 
 def rides_without_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Ride ids with no log row of any name."""
     t = load_tables(spark, folder)
     return quality.rides_without_events(t.rides, t.ride_events)
 
 def unrostered_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Drivers on rides without a roster row, with distinct rides and active days."""
     t = load_tables(spark, folder)
     return quality.unrostered_drivers(t.drivers, t.rides, t.ride_events)
 
 def drivers_without_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster rows whose driver_id is on no rides row."""
     t = load_tables(spark, folder)
     return quality.drivers_without_rides(t.drivers, t.rides)
 
 def busiest_event_ride_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The k ride ids with the most log rows, their share of the log and whether rides knows them."""
     t = load_tables(spark, folder)
     return quality.busiest_event_ride_ids(t.rides, t.ride_events)
 
 def milestone_order_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides whose latest milestone times are out of lifecycle order, with the first bad milestone."""
     t = load_tables(spark, folder)
     return quality.milestone_order_violations(t.ride_events)
 
 def repeated_acceptances(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides accepted at two or more distinct times."""
     t = load_tables(spark, folder)
     return quality.repeated_acceptances(t.ride_events)
 
 def duplicate_event_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Log rows repeated with identical ride_id, event and timestamp (nulls equal)."""
     t = load_tables(spark, folder)
     return quality.duplicate_event_rows(t.ride_events)
 
 def rides_before_onboarding(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides of rostered drivers dated before the driver's onboarding date."""
     t = load_tables(spark, folder)
     return quality.rides_before_onboarding(t.drivers, t.rides, t.ride_events)
 
 def ride_milestone_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds spent in each lifecycle stage, from the latest milestone times."""
     t = load_tables(spark, folder)
     return quality.ride_milestone_durations(t.ride_events)
 
 
 def shared_ride_driver_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per driver linked to at least one other: group id, group size, shared rides."""
     t = load_tables(spark, folder)
     return groups.shared_ride_driver_groups(t.rides)
 
 
 def approx_weekly_active_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate weekly distinct drivers, rides and driver-days."""
     t = load_tables(spark, folder)
     return approx.approx_weekly_active_drivers(t.rides, t.ride_events)
 
 
 def approx_weekly_fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly exact fare count and approximate median, 90th and 99th percentile fare."""
     t = load_tables(spark, folder)
     return approx.approx_weekly_fare_quantiles(t.rides, t.ride_events)
 
 
 def approx_accept_wait_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly count of request-to-acceptance waits with approximate median and 90th percentile."""
     t = load_tables(spark, folder)
     return approx.approx_accept_wait_quantiles(t.rides, t.ride_events)
 
 
 def driver_churn_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every roster driver's churn risk with a model trained on labelled drivers."""
     t = load_tables(spark, folder)
     return churn.driver_churn_model(t.drivers, t.rides, t.ride_events)
 
 
 def load_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Read roster files, fail on a repeated driver_id, write the roster table; returns it as written."""
     return loaders.load_drivers(spark, table_path(folder, "drivers"), _table_root(spark, "drivers"))
 
 
 def load_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Read ride export files and write them as given, repeats included; returns the written table."""
     return loaders.load_rides(spark, table_path(folder, "rides"), _table_root(spark, "rides"))
 
 
 def load_ride_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Read event log files and write them as given, late and repeated rows kept."""
     return loaders.load_ride_events(spark, table_path(folder, "ride_events"), _table_root(spark, "ride_events"))
 
 
 def compact_ride_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the log without exact repeats, partitioned by event date."""
     return loaders.compact_ride_events(spark, table_path(folder, "ride_events"), _table_root(spark, "ride_events_compact"))
 
 
 def dedup_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the rides table with exact repeats collapsed and each ride's version count."""
     return loaders.dedup_rides(spark, table_path(folder, "rides"), _table_root(spark, "rides_dedup"))
 
 
 def ride_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide fact table: both fares, activity date and week, roster flag and onboarding-age band."""
     t = load_tables(spark, folder)
     root = _table_root(spark, "ride_facts")
     facts = rides_plans.ride_facts(t.drivers, t.rides, t.ride_events)
@@ -305,24 +370,29 @@ def ride_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_all_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the roster, then build and write the six reports; returns (report, path, rows)."""
     return refresh.refresh_all_reports(spark, load_tables(spark, folder), _table_root(spark, "reports"))
 
 
 def stream_ride_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the log into each ride's latest milestone times; returns the current table."""
     return streams.stream_ride_lifecycle(spark, table_path(folder, "ride_events"), _run_root(spark, "stream_ride_lifecycle"))
 
 
 def stream_daily_acceptances(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream acceptances into per-date counts of rows and distinct rides."""
     return streams.stream_daily_acceptances(
         spark, table_path(folder, "ride_events"), _run_root(spark, "stream_daily_acceptances")
     )
 
 
 def stream_event_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the log into per-date row counts by raw event name, flagging unknown names."""
     return streams.stream_event_quality(spark, table_path(folder, "ride_events"), _run_root(spark, "stream_event_quality"))
 
 
 def stream_driver_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream acceptances against the ride table into per-driver daily rides and revenue."""
     rides = read_rides(spark, table_path(folder, "rides"))
     return streams.stream_driver_daily_rollup(
         spark, rides, table_path(folder, "ride_events"), _run_root(spark, "stream_driver_daily_rollup")
@@ -330,6 +400,7 @@ def stream_driver_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the weekly activity report current while the log streams in."""
     t = load_tables(spark, folder)
     root = _run_root(spark, "stream_weekly_activity")
     return streams.stream_weekly_activity(
@@ -338,16 +409,19 @@ def stream_weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_ride_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge each batch of log rows into the ride milestone table; returns the current table."""
     batches = merge.event_batches(spark, table_path(folder, "ride_events"))
     return merge.upsert_ride_lifecycle(spark, batches, _run_root(spark, "ride_lifecycle_table"))
 
 
 def upsert_driver_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Maintain per-driver daily rides and fare as event batches arrive; returns the current table."""
     rides = read_rides(spark, table_path(folder, "rides"))
     batches = merge.event_batches(spark, table_path(folder, "ride_events"))
     return merge.upsert_driver_daily_rollup(spark, rides, batches, _run_root(spark, "driver_daily_rollup_table"))
 
 
 def driver_reactivation(spark: SparkSession, folder: str) -> DataFrame:
+    """Drivers who stopped for more than ``idle_days`` and came back, one row per return."""
     t = load_tables(spark, folder)
     return drivers_plans.driver_reactivation(t.rides, t.ride_events)

@@ -45,10 +45,12 @@ def ride_roster_reconciliation(drivers: DataFrame, rides: DataFrame, ride_events
 
 
 def activity_calendar(ride_events: DataFrame) -> DataFrame:
+    """The distinct dates on which any acceptance was logged (null time: one null date)."""
     return cal_ops.activity_calendar(ride_events)
 
 
 def eligible_driver_days(drivers: DataFrame, ride_events: DataFrame) -> DataFrame:
+    """Every pairing of an acceptance date with each roster driver onboarded on or before it."""
     return cal_ops.eligible_driver_days(ride_events, drivers)
 
 
@@ -59,11 +61,13 @@ def driver_daily_rollup(rides: DataFrame, ride_events: DataFrame, tariff: Tariff
 
 
 def driver_activity_summary(drivers: DataFrame, rides: DataFrame, ride_events: DataFrame) -> DataFrame:
+    """Lifetime summary of each rostered driver with rides: last activity, tenure, active days, rides."""
     act = ride_activity(rides, ride_events, surge=True, keep_surge=True)
     return act_ops.driver_activity_summary(act, drivers)
 
 
 def driver_observation_window(drivers: DataFrame, ride_events: DataFrame) -> DataFrame:
+    """Per roster driver: days from onboarding to the last acceptance anywhere in the log."""
     return cal_ops.driver_observation_window(drivers, ride_events)
 
 
