@@ -366,7 +366,7 @@ def ride_facts(spark: SparkSession, folder: str) -> DataFrame:
     root = _table_root(spark, "ride_facts")
     facts = rides_plans.ride_facts(t.drivers, t.rides, t.ride_events)
     loaders.write_ride_facts(facts, root)
-    return read_latest(spark, root).select(*facts.columns)
+    return read_latest(spark, root, facts.schema).select(*facts.columns)
 
 
 def refresh_all_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,13 +58,14 @@ def compact_ride_events(spark: SparkSession, source: str, table_root: str) -> Da
     """
     compact = compacted_events(read_ride_events(spark, source)).repartition("event_date")
     write_version(compact, table_root, ["event_date"])
-    return read_latest(spark, table_root).select("ride_id", "event", "timestamp", "event_date")
+    return read_latest(spark, table_root, compact.schema).select("ride_id", "event", "timestamp", "event_date")
 
 
 def dedup_rides(spark: SparkSession, source: str, table_root: str) -> DataFrame:
     """Write the rides table with exact repeats collapsed and each ride's version count."""
-    write_version(ride_versions(read_rides(spark, source)), table_root)
-    return read_latest(spark, table_root).select(*RIDES_SCHEMA.fieldNames(), "versions")
+    versions = ride_versions(read_rides(spark, source))
+    write_version(versions, table_root)
+    return read_latest(spark, table_root, versions.schema).select(*RIDES_SCHEMA.fieldNames(), "versions")
 
 
 def write_ride_facts(facts: DataFrame, table_root: str) -> str:

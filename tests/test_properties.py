@@ -99,3 +99,14 @@ def test_ranking_queries_on_tiny_tables(spark, name):
     events = [("r1", "accepted_at", START), ("r2", "accepted_at", START), ("r2", "requested_at", START)]
     write_tables(folder, [("a", START)], rides, events)
     assert_same_rows(spark_rows(getattr(jobs, name)(spark, folder)), duck_rows(duck(folder), reference_sql(name)))
+
+
+def test_queries_match_sql_on_empty_tables(spark):
+    folder = tempfile.mkdtemp(prefix="ridelens-empty-")
+    write_tables(folder, [], [], [])
+    con = duck(folder)
+    for name in reference_sql_names():
+        try:
+            assert_same_rows(spark_rows(getattr(jobs, name)(spark, folder)), duck_rows(con, reference_sql(name)))
+        except AssertionError as err:
+            raise AssertionError(f"{name}: {err}") from None
