@@ -5,12 +5,14 @@ after their timestamp and every row counts, so the stateful aggregations
 keep their state without a watermark: the state *is* the result (one entry
 per ride, date or name), not a buffer of windows waiting to close.
 
-Every stream runs a keyed aggregation in update mode and hands each
-micro-batch to a sink that appends the updated rows, tagged with the batch
-id, to a change table.  The current result is the latest row per key.  A
-micro-batch replayed after a failure appends the very same rows under the
-same batch id, so replays never double count; progress and state live in
-the checkpoint folder, so a restarted query resumes where it stopped.
+Every stream runs a keyed aggregation in update mode and merges each
+micro-batch's updated rows into a keyed merge-on-read table
+(:class:`ridelens.streaming.merge.MergeOnReadTable`), where the row of the
+newest batch wins per key.  A batch is committed under its batch id, so a
+micro-batch replayed after a failure is skipped and never double counts;
+progress and state live in the checkpoint folder, so a restarted query
+resumes where it stopped.  Deltas are compacted into a base snapshot every
+few batches.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ from ridelens.operators.pricing import distinct_rides
 from ridelens.plans import reports
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ridelens.sources.storage import is_file, list_files, write_version
+from ridelens.sources.storage import is_file, write_version
+from ridelens.streaming.merge import MergeOnReadTable
 from ridelens.sources.tables import RIDE_EVENTS_SCHEMA
 
 BATCH = "_batch_id"
@@ -60,9 +63,20 @@ def read_event_stream(spark: SparkSession, source: str, files_per_batch: int | N
     return reader.parquet(source).select(*RIDE_EVENTS_SCHEMA.fieldNames())
 
 
-def _append_changes(changes: str, after_batch=None):
+def keyed_table(spark: SparkSession, changes: str, keys: list[str], schema: StructType) -> MergeOnReadTable:
+    """The merge-on-read table a stream's updated rows go to: the newest batch wins per key."""
+    tagged = StructType(list(schema.fields) + [StructField(BATCH, LongType())])
+    values = [c for c in schema.fieldNames() if c not in keys]
+    merge_exprs = [F.max_by(c, BATCH).alias(c) for c in values] + [F.max(BATCH).alias(BATCH)]
+    return MergeOnReadTable(spark, changes, keys, merge_exprs, tagged)
+
+
+def _commit_batches(table_for, after_batch=None, compact_every: int = 16):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(changes)
+        table = table_for(batch.sparkSession)
+        if table.apply(batch_id, batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))):
+            if (batch_id + 1) % compact_every == 0:
+                table.compact()
         if after_batch is not None:
             after_batch(batch.sparkSession, batch_id)
 
@@ -70,20 +84,32 @@ def _append_changes(changes: str, after_batch=None):
 
 
 def run_keyed_stream(
-    aggregated: DataFrame, paths: StreamPaths, name: str, available_now: bool = True, after_batch=None
+    aggregated: DataFrame,
+    paths: StreamPaths,
+    name: str,
+    keys: list[str],
+    available_now: bool = True,
+    after_batch=None,
 ):
-    """Start an update-mode keyed aggregation into a change table.
-
-    With ``available_now`` the query processes everything available in
-    micro-batches and stops; otherwise it keeps running and the caller owns
-    the returned query handle.  ``after_batch(spark, batch_id)`` runs after
-    each micro-batch's changes are written, e.g. to refresh a report.
+    """Start an update-mode keyed aggregation whose updated rows are merged into a keyed table.
+
+    Each micro-batch is committed to the table under its batch id, so a
+    micro-batch replayed after a failure is recognised and skipped.  With
+    ``available_now`` the query processes everything available and stops;
+    otherwise it keeps running and the caller owns the returned handle.
+    ``after_batch(spark, batch_id)`` runs after each commit, e.g. to refresh
+    a report.
     """
+    schema = aggregated.schema
+
+    def table_for(session: SparkSession) -> MergeOnReadTable:
+        return keyed_table(session, paths.changes, keys, schema)
+
     writer = (
         aggregated.writeStream.queryName(name)
         .outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_append_changes(paths.changes, after_batch))
+        .foreachBatch(_commit_batches(table_for, after_batch))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
@@ -93,18 +119,8 @@ def run_keyed_stream(
 
 
 def latest_rows(spark: SparkSession, changes: str, keys: list[str], schema: StructType) -> DataFrame:
-    """The latest row per key of a change table (empty if nothing was written).
-
-    A window over each key's few versions (at most one per micro-batch)
-    picks the newest batch; exact replays of a batch collapse with
-    ``distinct``.
-    """
-    tagged = StructType(list(schema.fields) + [StructField(BATCH, LongType())])
-    if not list_files(spark, changes, ".parquet"):
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(tagged).parquet(changes).distinct()
-    newest = F.max(BATCH).over(Window.partitionBy(*keys))
-    return df.withColumn("_newest", newest).filter(F.col(BATCH) == F.col("_newest")).drop(BATCH, "_newest")
+    """The current row per key of a stream's keyed table (empty if nothing was committed)."""
+    return keyed_table(spark, changes, keys, schema).current().drop(BATCH).select(*schema.fieldNames())
 
 
 def milestone_state(events: DataFrame) -> DataFrame:
@@ -116,7 +132,7 @@ def stream_ride_lifecycle(spark: SparkSession, source: str, root: str) -> DataFr
     """Stream the log into each ride's latest milestone times; returns the current table."""
     paths = StreamPaths.under(root)
     state = milestone_state(read_event_stream(spark, source))
-    run_keyed_stream(state, paths, "ride_lifecycle")
+    run_keyed_stream(state, paths, "ride_lifecycle", ["ride_id"])
     return latest_rows(spark, paths.changes, ["ride_id"], state.schema).select("ride_id", *MILESTONES)
 
 
@@ -132,7 +148,7 @@ def stream_daily_acceptances(spark: SparkSession, source: str, root: str) -> Dat
         F.count(F.lit(1)).alias("acceptances")
     )
     paths = StreamPaths.under(root)
-    run_keyed_stream(state, paths, "daily_acceptances")
+    run_keyed_stream(state, paths, "daily_acceptances", ["accepted_date", "ride_id"])
     current = latest_rows(spark, paths.changes, ["accepted_date", "ride_id"], state.schema)
     return current.groupBy("accepted_date").agg(
         F.sum("acceptances").cast("bigint").alias("acceptances"), F.count(F.lit(1)).alias("rides")
@@ -144,7 +160,7 @@ def stream_event_quality(spark: SparkSession, source: str, root: str) -> DataFra
     events = read_event_stream(spark, source)
     state = events.groupBy(to_date("timestamp").alias("event_date"), "event").agg(F.count(F.lit(1)).alias("row_count"))
     paths = StreamPaths.under(root)
-    run_keyed_stream(state, paths, "event_quality")
+    run_keyed_stream(state, paths, "event_quality", ["event_date", "event"])
     current = latest_rows(spark, paths.changes, ["event_date", "event"], state.schema)
     return current.select(
         "event_date", "event", "row_count", F.coalesce(F.col("event").isin(*MILESTONES), F.lit(False)).alias("known")
@@ -169,7 +185,7 @@ def _acceptance_stream(spark: SparkSession, source: str, root: str, name: str, a
     """Run the latest-acceptance-per-ride stream; returns its current table as a compact log."""
     state = _acceptance_state(read_event_stream(spark, source))
     paths = StreamPaths.under(root)
-    run_keyed_stream(state, paths, name, after_batch=after_batch)
+    run_keyed_stream(state, paths, name, ["ride_id"], after_batch=after_batch)
     return _acceptance_log(spark, paths, state.schema)
 
 
