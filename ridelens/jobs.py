@@ -425,3 +425,9 @@ def driver_reactivation(spark: SparkSession, folder: str) -> DataFrame:
     """Drivers who stopped for more than ``idle_days`` and came back, one row per return."""
     t = load_tables(spark, folder)
     return drivers_plans.driver_reactivation(t.rides, t.ride_events)
+
+
+def hourly_driver_supply(spark: SparkSession, folder: str) -> DataFrame:
+    """Active drivers and accepted rides by weekday (1 = Monday) and hour of acceptance."""
+    t = load_tables(spark, folder)
+    return revenue.hourly_driver_supply(t.rides, t.ride_events)

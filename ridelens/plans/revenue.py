@@ -318,3 +318,26 @@ def running_totals_from_top(values: DataFrame, value: str, weight: str, buckets:
     return local.join(F.broadcast(offsets), "value_range").withColumn(
         "cum_n", F.col("offset_n") + F.col("local_n")
     ).drop("value_range", "local_n", "offset_n")
+
+
+def hourly_driver_supply(rides: DataFrame, ride_events: DataFrame) -> DataFrame:
+    """Active drivers and accepted rides by weekday (1 = Monday) and hour of acceptance.
+
+    The supply side of :func:`hourly_demand_profile`: how many distinct
+    drivers accept rides in each hour of the week over the whole log, and
+    how many rides each of them takes on average.
+    """
+    dated = (
+        rides.filter(F.col("driver_id").isNotNull())
+        .select("driver_id", "ride_id")
+        .distinct()
+        .join(acceptance_pivot(ride_events), "ride_id", "inner")
+    )
+    per_driver = dated.groupBy(
+        _weekday(ACCEPTED).alias("weekday"), F.hour(ACCEPTED).cast("int").alias("hour"), "driver_id"
+    ).agg(F.countDistinct("ride_id").alias("rides"))
+    return per_driver.groupBy("weekday", "hour").agg(
+        F.count(F.lit(1)).alias("active_drivers"),
+        F.sum("rides").alias("driver_rides"),
+        F.avg("rides").alias("rides_per_driver"),
+    )
