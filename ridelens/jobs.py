@@ -337,27 +337,27 @@ def driver_churn_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """Read roster files, fail on a repeated driver_id, write the roster table; returns it as written."""
-    return loaders.load_drivers(spark, table_path(folder, "drivers"), _table_root(spark, "drivers"))
+    return loaders.load_drivers(spark, table_path(folder, "drivers", spark), _table_root(spark, "drivers"))
 
 
 def load_rides(spark: SparkSession, folder: str) -> DataFrame:
     """Read ride export files and write them as given, repeats included; returns the written table."""
-    return loaders.load_rides(spark, table_path(folder, "rides"), _table_root(spark, "rides"))
+    return loaders.load_rides(spark, table_path(folder, "rides", spark), _table_root(spark, "rides"))
 
 
 def load_ride_events(spark: SparkSession, folder: str) -> DataFrame:
     """Read event log files and write them as given, late and repeated rows kept."""
-    return loaders.load_ride_events(spark, table_path(folder, "ride_events"), _table_root(spark, "ride_events"))
+    return loaders.load_ride_events(spark, table_path(folder, "ride_events", spark), _table_root(spark, "ride_events"))
 
 
 def compact_ride_events(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the log without exact repeats, partitioned by event date."""
-    return loaders.compact_ride_events(spark, table_path(folder, "ride_events"), _table_root(spark, "ride_events_compact"))
+    return loaders.compact_ride_events(spark, table_path(folder, "ride_events", spark), _table_root(spark, "ride_events_compact"))
 
 
 def dedup_rides(spark: SparkSession, folder: str) -> DataFrame:
     """Write the rides table with exact repeats collapsed and each ride's version count."""
-    return loaders.dedup_rides(spark, table_path(folder, "rides"), _table_root(spark, "rides_dedup"))
+    return loaders.dedup_rides(spark, table_path(folder, "rides", spark), _table_root(spark, "rides_dedup"))
 
 
 def ride_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,26 +376,26 @@ def refresh_all_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_ride_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the log into each ride's latest milestone times; returns the current table."""
-    return streams.stream_ride_lifecycle(spark, table_path(folder, "ride_events"), _run_root(spark, "stream_ride_lifecycle"))
+    return streams.stream_ride_lifecycle(spark, table_path(folder, "ride_events", spark), _run_root(spark, "stream_ride_lifecycle"))
 
 
 def stream_daily_acceptances(spark: SparkSession, folder: str) -> DataFrame:
     """Stream acceptances into per-date counts of rows and distinct rides."""
     return streams.stream_daily_acceptances(
-        spark, table_path(folder, "ride_events"), _run_root(spark, "stream_daily_acceptances")
+        spark, table_path(folder, "ride_events", spark), _run_root(spark, "stream_daily_acceptances")
     )
 
 
 def stream_event_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the log into per-date row counts by raw event name, flagging unknown names."""
-    return streams.stream_event_quality(spark, table_path(folder, "ride_events"), _run_root(spark, "stream_event_quality"))
+    return streams.stream_event_quality(spark, table_path(folder, "ride_events", spark), _run_root(spark, "stream_event_quality"))
 
 
 def stream_driver_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Stream acceptances against the ride table into per-driver daily rides and revenue."""
-    rides = read_rides(spark, table_path(folder, "rides"))
+    rides = read_rides(spark, table_path(folder, "rides", spark))
     return streams.stream_driver_daily_rollup(
-        spark, rides, table_path(folder, "ride_events"), _run_root(spark, "stream_driver_daily_rollup")
+        spark, rides, table_path(folder, "ride_events", spark), _run_root(spark, "stream_driver_daily_rollup")
     )
 
 
@@ -404,20 +404,20 @@ def stream_weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     root = _run_root(spark, "stream_weekly_activity")
     return streams.stream_weekly_activity(
-        spark, t.drivers, t.rides, table_path(folder, "ride_events"), root, f"{root}/report"
+        spark, t.drivers, t.rides, table_path(folder, "ride_events", spark), root, f"{root}/report"
     )
 
 
 def upsert_ride_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Merge each batch of log rows into the ride milestone table; returns the current table."""
-    batches = merge.event_batches(spark, table_path(folder, "ride_events"))
+    batches = merge.event_batches(spark, table_path(folder, "ride_events", spark))
     return merge.upsert_ride_lifecycle(spark, batches, _run_root(spark, "ride_lifecycle_table"))
 
 
 def upsert_driver_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain per-driver daily rides and fare as event batches arrive; returns the current table."""
-    rides = read_rides(spark, table_path(folder, "rides"))
-    batches = merge.event_batches(spark, table_path(folder, "ride_events"))
+    rides = read_rides(spark, table_path(folder, "rides", spark))
+    batches = merge.event_batches(spark, table_path(folder, "ride_events", spark))
     return merge.upsert_driver_daily_rollup(spark, rides, batches, _run_root(spark, "driver_daily_rollup_table"))
 
 

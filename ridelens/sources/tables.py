@@ -39,12 +39,21 @@ RIDE_EVENTS_SCHEMA = StructType(
 )
 
 
-def table_path(folder: str, name: str) -> str:
-    """Path of table ``name`` inside ``folder``: ``name.parquet`` if present, else ``name``."""
-    candidate = os.path.join(folder, f"{name}.parquet")
-    if "://" in folder or os.path.exists(candidate):
-        return candidate
-    return os.path.join(folder, name)
+def table_path(folder: str, name: str, spark: SparkSession | None = None) -> str:
+    """Path of table ``name`` inside ``folder``: ``name.parquet`` if present, else ``name``.
+
+    With a session the check goes through the Hadoop file system, so it
+    works for cluster storage as well as local folders.
+    """
+    base = folder.rstrip("/")
+    candidate = f"{base}/{name}.parquet"
+    if spark is not None:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(candidate)
+        exists = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    else:
+        exists = "://" in base or os.path.exists(candidate)
+    return candidate if exists else f"{base}/{name}"
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -78,7 +87,7 @@ class Tables:
 def load_tables(spark: SparkSession, folder: str) -> Tables:
     """Scan drivers, rides and ride_events from one folder."""
     return Tables(
-        drivers=read_drivers(spark, table_path(folder, "drivers")),
-        rides=read_rides(spark, table_path(folder, "rides")),
-        ride_events=read_ride_events(spark, table_path(folder, "ride_events")),
+        drivers=read_drivers(spark, table_path(folder, "drivers", spark)),
+        rides=read_rides(spark, table_path(folder, "rides", spark)),
+        ride_events=read_ride_events(spark, table_path(folder, "ride_events", spark)),
     )

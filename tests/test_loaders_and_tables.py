@@ -89,3 +89,18 @@ def test_versions_are_never_overwritten(spark, sf001):
     loaders.load_rides(spark, table_path(sf001, "rides"), f"{root}/rides")
     loaders.load_rides(spark, table_path(sf001, "rides"), f"{root}/rides")
     assert len([n for n in list_dirs(spark, f"{root}/rides") if n.startswith("version=")]) == 2
+
+
+def test_tables_in_folders_of_files(spark, sf001):
+    from ridelens.plans import reports
+
+    root = fresh()
+    t = load_tables(spark, sf001)
+    t.drivers.write.parquet(f"{root}/drivers")
+    t.rides.repartition(3).write.parquet(f"{root}/rides")
+    t.ride_events.repartition(4).write.parquet(f"{root}/ride_events")
+    again = load_tables(spark, root)
+    assert_same_rows(
+        spark_rows(reports.weekly_activity(again.drivers, again.rides, again.ride_events)),
+        spark_rows(reports.weekly_activity(t.drivers, t.rides, t.ride_events)),
+    )
