@@ -45,6 +45,11 @@ def require_unique_roster(drivers: DataFrame) -> None:
         raise RosterNotUnique(f"driver_id repeated on the roster: {ids}")
 
 
+def onboard_dates(drivers: DataFrame) -> DataFrame:
+    """Roster driver_id with the date part of its onboarding time."""
+    return drivers.select("driver_id", F.col("driver_onboard_date").cast("date").alias("driver_onboard_date"))
+
+
 def roster_keys(drivers: DataFrame) -> DataFrame:
     """Roster driver_id with its onboarding date part, under ``roster_*`` names."""
     return drivers.select(

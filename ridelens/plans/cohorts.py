@@ -19,10 +19,7 @@ from ridelens.operators.activity import (
 from ridelens.operators.calendar import activity_calendar, log_end
 from ridelens.operators.lifecycle import ride_activity
 from ridelens.operators.pricing import RIDE_COLUMNS
-
-
-def _roster(drivers: DataFrame) -> DataFrame:
-    return drivers.select("driver_id", F.col("driver_onboard_date").cast("date").alias("driver_onboard_date"))
+from ridelens.operators.roster import onboard_dates
 
 
 def weekly_cohort_retention(drivers: DataFrame, rides: DataFrame, ride_events: DataFrame) -> DataFrame:
@@ -31,7 +28,7 @@ def weekly_cohort_retention(drivers: DataFrame, rides: DataFrame, ride_events: D
     The grid of cohort weeks x weeks since onboarding has one row per pair
     of weeks, bounded by the time span, not by the number of drivers.
     """
-    roster = _roster(drivers).filter(F.col("driver_onboard_date").isNotNull()).withColumn(
+    roster = onboard_dates(drivers).filter(F.col("driver_onboard_date").isNotNull()).withColumn(
         "cohort_week", week_start("driver_onboard_date")
     )
     act = ride_activity(rides, ride_events)
@@ -62,7 +59,7 @@ def weekly_cohort_retention(drivers: DataFrame, rides: DataFrame, ride_events: D
 
 def onboarding_funnel_weekly(drivers: DataFrame, rides: DataFrame, ride_events: DataFrame) -> DataFrame:
     """Per onboarding week: drivers onboarded, active within 7 days, ever active, never active."""
-    roster = _roster(drivers)
+    roster = onboard_dates(drivers)
     days = driver_days(ride_activity(rides, ride_events))
     offset = days_between("activity_date", "driver_onboard_date")
     per_driver = (
@@ -89,7 +86,7 @@ def retention_curve_by_cohort(drivers: DataFrame, rides: DataFrame, ride_events:
     range-joined to the (non-null) calendar; active pairs from driver-days.
     """
     cal = activity_calendar(ride_events).filter(F.col("accepted_date").isNotNull())
-    roster = _roster(drivers).filter(F.col("driver_onboard_date").isNotNull())
+    roster = onboard_dates(drivers).filter(F.col("driver_onboard_date").isNotNull())
     per_date = roster.groupBy("driver_onboard_date").agg(F.count(F.lit(1)).alias("drivers"))
     pairs = cal.join(F.broadcast(per_date), F.col("driver_onboard_date") <= F.col("accepted_date"), "inner")
     eligible = pairs.groupBy(
@@ -120,7 +117,7 @@ def eligibility_band_summary(drivers: DataFrame, rides: DataFrame, ride_events:
     life = driver_lifetime(ride_activity(rides, ride_events, tariff=tariff)).select(
         "driver_id", "active_days", "revenue_exact"
     )
-    per = _roster(drivers).join(life, "driver_id", "left").select(
+    per = onboard_dates(drivers).join(life, "driver_id", "left").select(
         eligibility_band(days_between(log_end(ride_events), "driver_onboard_date")).alias("days_eligible"),
         F.coalesce("active_days", F.lit(0).cast("bigint")).alias("active_days"),
         "revenue_exact",
@@ -141,7 +138,7 @@ def weekly_onboard_age_mix(drivers: DataFrame, rides: DataFrame, ride_events: Da
     drivers of one (week, band) are counted once.
     """
     act = ride_activity(rides, ride_events, tariff=tariff)
-    roster = _roster(drivers)
+    roster = onboard_dates(drivers)
     keys = ["weekly", "onboard_case"]
 
     def label(df: DataFrame) -> DataFrame:

@@ -11,16 +11,13 @@ from ridelens.functions.fares import DEFAULT_TARIFF, Tariff, money, round_money
 from ridelens.operators.activity import driver_day_totals, driver_days, driver_lifetime
 from ridelens.operators.calendar import log_end
 from ridelens.operators.lifecycle import ACCEPTED, milestone_pivot, ride_activity
-
-
-def _roster(drivers: DataFrame) -> DataFrame:
-    return drivers.select("driver_id", F.col("driver_onboard_date").cast("date").alias("driver_onboard_date"))
+from ridelens.operators.roster import onboard_dates
 
 
 def driver_activation(drivers: DataFrame, rides: DataFrame, ride_events: DataFrame) -> DataFrame:
     """Per roster driver: first activity on or after onboarding, days to it, and earlier activity."""
     days = driver_days(ride_activity(rides, ride_events))
-    roster = _roster(drivers)
+    roster = onboard_dates(drivers)
     onb = F.col("driver_onboard_date")
     d = F.col("activity_date")
     per = (
@@ -91,7 +88,7 @@ def driver_first_week_profile(
     drivers: DataFrame, rides: DataFrame, ride_events: DataFrame, tariff: Tariff = DEFAULT_TARIFF
 ) -> DataFrame:
     """Per roster driver with an onboarding time: rides, active days and revenue in days 0-6."""
-    roster = _roster(drivers).filter(F.col("driver_onboard_date").isNotNull())
+    roster = onboard_dates(drivers).filter(F.col("driver_onboard_date").isNotNull())
     days = driver_day_totals(ride_activity(rides, ride_events, tariff=tariff))
     offset = days_between("activity_date", "driver_onboard_date")
     first_week = (
@@ -132,7 +129,7 @@ def driver_scorecard(drivers: DataFrame, rides: DataFrame, ride_events: DataFram
     """One row per roster driver: activity span, cohort, revenue, eligibility band, idle days."""
     life = driver_lifetime(ride_activity(rides, ride_events, tariff=tariff))
     end = log_end(ride_events)
-    joined = _roster(drivers).join(life, "driver_id", "left")
+    joined = onboard_dates(drivers).join(life, "driver_id", "left")
     active = F.coalesce("active_days", F.lit(0).cast("bigint"))
     return joined.select(
         "driver_id",

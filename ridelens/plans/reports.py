@@ -34,11 +34,7 @@ from ridelens.operators.activity import (
 )
 from ridelens.operators.calendar import activity_calendar, with_log_end
 from ridelens.operators.lifecycle import ride_activity
-from ridelens.operators.roster import ON_ROSTER, attach_roster, drivers_without_rides, rostered
-
-
-def _onboard_dates(drivers: DataFrame) -> DataFrame:
-    return drivers.select("driver_id", F.col("driver_onboard_date").cast("date").alias("driver_onboard_date"))
+from ridelens.operators.roster import ON_ROSTER, attach_roster, drivers_without_rides, onboard_dates, rostered
 
 
 def weekly_activity(
@@ -104,7 +100,7 @@ def driver_tenure(
     """
     act = ride_activity(rides, ride_events, surge=False, keep_surge=False, observed_only=True, tariff=tariff)
     life = driver_lifetime(act)
-    joined = _onboard_dates(drivers).join(life, "driver_id", "left")
+    joined = onboard_dates(drivers).join(life, "driver_id", "left")
     return joined.select(
         "driver_id",
         "driver_onboard_date",
@@ -127,7 +123,7 @@ def retention_curve(drivers: DataFrame, rides: DataFrame, ride_events: DataFrame
     that pair with nobody give one row with a null offset and zero counts.
     """
     cal = activity_calendar(ride_events).select(F.col("accepted_date").alias("calendar_date"))
-    roster = _onboard_dates(drivers)
+    roster = onboard_dates(drivers)
     per_onboard_date = (
         roster.filter(F.col("driver_onboard_date").isNotNull())
         .groupBy("driver_onboard_date")
@@ -213,7 +209,7 @@ def driver_eligibility(
     """Per roster driver: days observable until the log ends, its ten-day band, active days, revenue."""
     act = ride_activity(rides, ride_events, surge=True, keep_surge=True, tariff=tariff)
     life = driver_lifetime(act).select("driver_id", "active_days", "revenue_exact")
-    window = with_log_end(_onboard_dates(drivers), ride_events).withColumn(
+    window = with_log_end(onboard_dates(drivers), ride_events).withColumn(
         "days_since_onboard", days_between("log_end", "driver_onboard_date")
     )
     return window.join(life, "driver_id", "left").select(
