@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from ridelens.functions.dates import to_date
 from ridelens.operators.lifecycle import ACCEPTED
 from ridelens.operators.roster import require_unique_roster
 from ridelens.plans import reports
-from ridelens.sources.storage import read_latest, write_version
-from ridelens.sources.tables import RIDE_EVENTS_SCHEMA, Tables
+from ridelens.sources.storage import new_version_name, write_version
+from ridelens.sources.tables import Tables
 
 REPORTS = {
     "weekly_activity": reports.weekly_activity,
@@ -58,23 +60,46 @@ def report_event_log(ride_events: DataFrame) -> DataFrame:
     return latest.unionByName(per_date).unionByName(logged)
 
 
-def refresh_all_reports(spark: SparkSession, tables: Tables, output_root: str) -> DataFrame:
+def write_bucketed(spark: SparkSession, df: DataFrame, table_root: str, name: str, buckets: int) -> DataFrame:
+    """Write ``df`` bucketed and sorted by ride_id as a new version and return it as a table.
+
+    Two tables bucketed the same way are joined on ride_id, and grouped by
+    it, without shuffling either side.  The table is registered in the
+    session catalog under a name unique to this run, pointing at the
+    version folder.
+    """
+    path = f"{table_root}/{new_version_name()}"
+    table = f"{name}_{uuid.uuid4().hex[:12]}"
+    (
+        df.write.format("parquet")
+        .bucketBy(buckets, "ride_id")
+        .sortBy("ride_id")
+        .option("path", path)
+        .mode("errorifexists")
+        .saveAsTable(table)
+    )
+    return spark.table(table)
+
+
+def refresh_all_reports(spark: SparkSession, tables: Tables, output_root: str, buckets: int | None = None) -> DataFrame:
     """Check the roster, then build and write the six reports; returns (report, path, rows).
 
-    The event log is reduced once (:func:`report_event_log`) and written to
-    ``<output_root>/report_event_log``; all six reports read that table, so
-    the full log is scanned and shuffled once instead of once per report,
-    and a lost executor only recomputes from the written table.  Each
+    The inputs are prepared once: the event log is reduced
+    (:func:`report_event_log`), and it and the rides are written bucketed by
+    ride_id (``buckets`` defaults to the session's shuffle partitions).  All
+    six reports read those tables, so the full log is scanned and shuffled
+    once instead of once per report, the rides-to-log join needs no shuffle,
+    and a lost executor only recomputes from the written tables.  Each
     report is written as a new version of its table; the row counts are
     read back from the written files.
     """
     require_unique_roster(tables.drivers)
-    log_root = f"{output_root}/report_event_log"
-    write_version(report_event_log(tables.ride_events), log_root)
-    reduced = read_latest(spark, log_root, RIDE_EVENTS_SCHEMA)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    reduced = write_bucketed(spark, report_event_log(tables.ride_events), f"{output_root}/report_event_log", "report_events", n)
+    rides = write_bucketed(spark, tables.rides, f"{output_root}/report_rides", "report_rides", n)
     written = []
     for name, build in REPORTS.items():
-        df = build(tables.drivers, tables.rides, reduced)
+        df = build(tables.drivers, rides, reduced)
         path = write_version(df, f"{output_root}/{name}")
         rows = spark.read.parquet(path).count()
         written.append((name, path, rows))

@@ -32,3 +32,16 @@ def test_refresh_writes_every_report(spark, sf001):
     assert set(rows) == set(refresh.REPORTS)
     for name, build in refresh.REPORTS.items():
         assert rows[name] == build(t.drivers, t.rides, t.ride_events).count()
+
+
+def test_bucketed_inputs_join_without_shuffle(spark, sf001):
+    t = load_tables(spark, sf001)
+    root = tempfile.mkdtemp()
+    events = refresh.write_bucketed(spark, refresh.report_event_log(t.ride_events), f"{root}/e", "e", 8)
+    rides = refresh.write_bucketed(spark, t.rides, f"{root}/r", "r", 8)
+    from ridelens.operators.lifecycle import ride_activity
+
+    df = ride_activity(rides, events)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(ride_id" not in plan
+    assert_same_rows(spark_rows(df), spark_rows(ride_activity(t.rides, t.ride_events)))
