@@ -13,6 +13,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
     "spark.sql.parquet.filterPushdown": "true",
+    # Target shuffle partitions of about 256 MB after adaptive coalescing, and
+    # split any partition five times the median and above 256 MB (hot driver).
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     # Streaming state (one entry per ride) lives in RocksDB on local disk
     # rather than on the executor heap.
     "spark.sql.streaming.stateStore.providerClass": (
