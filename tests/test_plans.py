@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ridelens import jobs
-from ridelens.plans import reference_sql_names
+from ridelens.plans import statement_names
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -14,7 +14,7 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", statement_names())
 def test_no_python_in_plan(spark, sf001, name):
     plan = plan_of(getattr(jobs, name)(spark, sf001))
     assert not any(node in plan for node in PYTHON_NODES), name

@@ -19,7 +19,7 @@ from hypothesis import strategies as st
 
 from compare import assert_same_rows, duck, duck_rows, spark_rows
 from ridelens import jobs
-from ridelens.plans import reference_sql, reference_sql_names
+from ridelens.plans import plain_sql, statement_names
 
 DRIVER_IDS = ["a", "b", "c", "d", "e"]
 RIDE_IDS = [f"r{i}" for i in range(8)]
@@ -76,7 +76,7 @@ def write_tables(folder, drivers, rides, events):
     )
 
 
-CHECKED = [n for n in reference_sql_names() if n not in ("revenue_concentration", "busiest_event_ride_ids")]
+CHECKED = [n for n in statement_names() if n not in ("revenue_concentration", "busiest_event_ride_ids")]
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -87,7 +87,7 @@ def test_queries_match_sql_on_generated_tables(spark, drivers, rides, events):
     con = duck(folder)
     for name in CHECKED:
         try:
-            assert_same_rows(spark_rows(getattr(jobs, name)(spark, folder)), duck_rows(con, reference_sql(name)))
+            assert_same_rows(spark_rows(getattr(jobs, name)(spark, folder)), duck_rows(con, plain_sql(name)))
         except AssertionError as err:
             raise AssertionError(f"{name}: {err}") from None
 
@@ -98,15 +98,15 @@ def test_ranking_queries_on_tiny_tables(spark, name):
     rides = [("a", "r1", 100, 60, 0), ("b", "r2", 5000, 600, 50), ("b", "r2", 5000, 600, 50), ("c", "r3", None, 60, 0)]
     events = [("r1", "accepted_at", START), ("r2", "accepted_at", START), ("r2", "requested_at", START)]
     write_tables(folder, [("a", START)], rides, events)
-    assert_same_rows(spark_rows(getattr(jobs, name)(spark, folder)), duck_rows(duck(folder), reference_sql(name)))
+    assert_same_rows(spark_rows(getattr(jobs, name)(spark, folder)), duck_rows(duck(folder), plain_sql(name)))
 
 
 def test_queries_match_sql_on_empty_tables(spark):
     folder = tempfile.mkdtemp(prefix="ridelens-empty-")
     write_tables(folder, [], [], [])
     con = duck(folder)
-    for name in reference_sql_names():
+    for name in statement_names():
         try:
-            assert_same_rows(spark_rows(getattr(jobs, name)(spark, folder)), duck_rows(con, reference_sql(name)))
+            assert_same_rows(spark_rows(getattr(jobs, name)(spark, folder)), duck_rows(con, plain_sql(name)))
         except AssertionError as err:
             raise AssertionError(f"{name}: {err}") from None
