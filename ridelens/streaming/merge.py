@@ -160,6 +160,7 @@ def upsert_driver_daily_rollup(
     batches: Iterable[tuple[int, DataFrame]],
     root: str,
     tariff: Tariff = DEFAULT_TARIFF,
+    compact_every: int = 8,
 ) -> DataFrame:
     """Maintain per-driver daily rides and fare as event batches arrive; returns the current table.
 
@@ -167,7 +168,9 @@ def upsert_driver_daily_rollup(
     a touched ride leaves or joins are recomputed; the rest of the previous
     rollup is carried over, and groups left empty disappear.  Each rollup
     version is committed under its batch id, so a resumed run continues from
-    the last committed batch.
+    the last committed batch.  The acceptance table is compacted every
+    ``compact_every`` batches, so each batch reads one snapshot and a few
+    deltas rather than every delta so far.
     """
     acceptances = _acceptance_table(spark, f"{root}/acceptances")
     versions = distinct_rides(rides, surge=True, keep_surge=False, tariff=tariff).filter(F.col("driver_id").isNotNull())
@@ -198,4 +201,6 @@ def upsert_driver_daily_rollup(
         path = write_version(current, rollup_root)
         write_marker(spark, marker, path)
         previous = spark.read.schema(ROLLUP_SCHEMA).parquet(path)
+        if (batch_id + 1) % compact_every == 0:
+            acceptances.compact()
     return previous

@@ -145,8 +145,8 @@ def test_upsert_driver_daily_rollup_moves_rides(spark, split_log):
     tables, paths = split_log
     root = tempfile.mkdtemp(prefix="ridelens-merge-")
     batches = [(i, read_ride_events(spark, p)) for i, p in enumerate(paths)]
-    merge.upsert_driver_daily_rollup(spark, tables.rides, batches[:2], root)
-    result = merge.upsert_driver_daily_rollup(spark, tables.rides, batches, root)
+    merge.upsert_driver_daily_rollup(spark, tables.rides, batches[:2], root, compact_every=2)
+    result = merge.upsert_driver_daily_rollup(spark, tables.rides, batches, root, compact_every=2)
     expected = (
         rides_plans.driver_daily_rollup(tables.rides, tables.ride_events)
         .filter(F.col("driver_id").isNotNull() & F.col("accepted_at").isNotNull())
