@@ -70,8 +70,12 @@ def write_bucketed(spark: SparkSession, df: DataFrame, table_root: str, name: st
     """
     path = f"{table_root}/{new_version_name()}"
     table = f"{name}_{uuid.uuid4().hex[:12]}"
+    # Hash-partitioning on ride_id into as many partitions as buckets puts
+    # each bucket in one task, so the write makes one file per bucket rather
+    # than one per bucket and task.
     (
-        df.write.format("parquet")
+        df.repartition(buckets, "ride_id")
+        .write.format("parquet")
         .bucketBy(buckets, "ride_id")
         .sortBy("ride_id")
         .option("path", path)

@@ -52,11 +52,14 @@ def compacted_events(ride_events: DataFrame) -> DataFrame:
 def compact_ride_events(spark: SparkSession, source: str, table_root: str) -> DataFrame:
     """Rewrite the log without exact repeats, partitioned by event date.
 
-    Rows are clustered by event date before the write, so each date's files
-    come from few tasks; the new version becomes visible only once every
+    Rows are range-partitioned on (event date, ride id) before the write:
+    every task writes a contiguous slice of one or a few dates, so a busy
+    date is spread over many tasks and files, and each file is ordered by
+    ride id for pruning.  The new version becomes visible only once every
     date has been written.
     """
-    compact = compacted_events(read_ride_events(spark, source)).repartition("event_date")
+    compact = compacted_events(read_ride_events(spark, source))
+    compact = compact.repartitionByRange("event_date", "ride_id").sortWithinPartitions("event_date", "ride_id")
     write_version(compact, table_root, ["event_date"])
     return read_latest(spark, table_root, compact.schema).select("ride_id", "event", "timestamp", "event_date")
 
@@ -69,8 +72,13 @@ def dedup_rides(spark: SparkSession, source: str, table_root: str) -> DataFrame:
 
 
 def write_ride_facts(facts: DataFrame, table_root: str) -> str:
-    """Write the ride fact table partitioned by activity week."""
-    return write_version(facts.repartition("weekly"), table_root, ["weekly"])
+    """Write the ride fact table partitioned by activity week.
+
+    Range partitioning on (week, ride id) spreads each week over many tasks
+    of similar size instead of sending a whole week to one task.
+    """
+    ordered = facts.repartitionByRange("weekly", "ride_id").sortWithinPartitions("weekly", "ride_id")
+    return write_version(ordered, table_root, ["weekly"])
 
 
 __all__ = [
