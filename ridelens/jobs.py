@@ -431,3 +431,9 @@ def hourly_driver_supply(spark: SparkSession, folder: str) -> DataFrame:
     """Active drivers and accepted rides by weekday (1 = Monday) and hour of acceptance."""
     t = load_tables(spark, folder)
     return revenue.hourly_driver_supply(t.rides, t.ride_events)
+
+
+def surge_acceptance_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Acceptance of surged and unsurged requests by weekday (1 = Monday) and hour of the request."""
+    t = load_tables(spark, folder)
+    return revenue.surge_acceptance_by_hour(t.rides, t.ride_events)

@@ -341,3 +341,38 @@ def hourly_driver_supply(rides: DataFrame, ride_events: DataFrame) -> DataFrame:
         F.sum("rides").alias("driver_rides"),
         F.avg("rides").alias("rides_per_driver"),
     )
+
+
+def surge_acceptance_by_hour(rides: DataFrame, ride_events: DataFrame) -> DataFrame:
+    """Acceptance of surged and unsurged requests by weekday (1 = Monday) and hour of the request.
+
+    A ride counts as surged when any of its rides rows has a surge above 0.
+    Only ride ids present in rides with a logged request count; the hour is
+    that of the latest request.  Rates are null when their base is 0.
+    """
+    surged = rides.groupBy("ride_id").agg(
+        F.max(F.coalesce(F.col("ride_prime_time") > 0, F.lit(False))).alias("surged")
+    )
+    wide = milestone_pivot(ride_events, ("requested_at", ACCEPTED)).filter(F.col("requested_at").isNotNull())
+    per_ride = wide.join(surged, "ride_id", "inner")
+    accepted = F.col(ACCEPTED).isNotNull()
+    out = per_ride.groupBy(
+        _weekday("requested_at").alias("weekday"), F.hour("requested_at").cast("int").alias("hour")
+    ).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(accepted, F.lit(1))).alias("accepted"),
+        F.count(F.when(F.col("surged"), F.lit(1))).alias("surged_requests"),
+        F.count(F.when(F.col("surged") & accepted, F.lit(1))).alias("surged_accepted"),
+    )
+    return out.select(
+        "weekday",
+        "hour",
+        "requests",
+        "accepted",
+        "surged_requests",
+        "surged_accepted",
+        (F.col("accepted") / F.col("requests")).alias("acceptance_rate"),
+        F.when(F.col("surged_requests") > 0, F.col("surged_accepted") / F.col("surged_requests")).alias(
+            "surged_acceptance_rate"
+        ),
+    )
