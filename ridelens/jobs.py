@@ -437,3 +437,9 @@ def surge_acceptance_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Acceptance of surged and unsurged requests by weekday (1 = Monday) and hour of the request."""
     t = load_tables(spark, folder)
     return revenue.surge_acceptance_by_hour(t.rides, t.ride_events)
+
+
+def ride_cancellation_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancelled rides by weekday (1 = Monday), hour of cancellation and lifecycle stage reached."""
+    t = load_tables(spark, folder)
+    return revenue.ride_cancellation_profile(t.rides, t.ride_events)

@@ -376,3 +376,33 @@ def surge_acceptance_by_hour(rides: DataFrame, ride_events: DataFrame) -> DataFr
             "surged_acceptance_rate"
         ),
     )
+
+
+CANCELLED = "cancelled_at"
+
+
+def ride_cancellation_profile(rides: DataFrame, ride_events: DataFrame) -> DataFrame:
+    """Cancelled rides by weekday (1 = Monday), hour of cancellation and lifecycle stage reached.
+
+    Only ride ids present in rides with a logged ``cancelled_at`` time count;
+    the latest cancellation counts.  ``stage_reached`` is the last milestone,
+    in lifecycle order, whose latest time is at or before the cancellation,
+    or 'none'.
+    """
+    names = ("requested_at", ACCEPTED, "arrived_at", "picked_up_at", "dropped_off_at", CANCELLED)
+    wide = (
+        milestone_pivot(ride_events, names)
+        .filter(F.col(CANCELLED).isNotNull())
+        .join(rides.select("ride_id").distinct(), "ride_id", "left_semi")
+    )
+    stage = F.lit("none")
+    for name in names[:-1]:
+        stage = F.when(F.col(name) <= F.col(CANCELLED), F.lit(name)).otherwise(stage)
+    return (
+        wide.groupBy(
+            _weekday(CANCELLED).alias("weekday"),
+            F.hour(CANCELLED).cast("int").alias("hour"),
+            stage.alias("stage_reached"),
+        )
+        .agg(F.count(F.lit(1)).alias("cancelled_rides"))
+    )
