@@ -443,3 +443,9 @@ def ride_cancellation_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Cancelled rides by weekday (1 = Monday), hour of cancellation and lifecycle stage reached."""
     t = load_tables(spark, folder)
     return revenue.ride_cancellation_profile(t.rides, t.ride_events)
+
+
+def driver_rating_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per driver with a completed ride: rated share and seconds from drop-off to rating."""
+    t = load_tables(spark, folder)
+    return drivers_plans.driver_rating_profile(t.rides, t.ride_events)

@@ -1,4 +1,4 @@
-"""Per-driver analyses: activation, rhythm, churn, first week, shifts, scorecard."""
+"""Per-driver analyses: activation, rhythm, churn, first week, shifts, scorecard, returns and ratings."""
 
 from __future__ import annotations
 
@@ -220,3 +220,49 @@ def driver_reactivation(rides: DataFrame, ride_events: DataFrame, idle_days: int
         F.coalesce("active_days_after", F.lit(0)).cast("bigint").alias("active_days_after"),
         F.coalesce("rides_after", F.lit(0)).cast("bigint").alias("rides_after"),
     )
+
+
+RATED = "driver_rated_at"
+
+
+def driver_rating_profile(rides: DataFrame, ride_events: DataFrame) -> DataFrame:
+    """Per driver with a completed ride: completed rides, how many were rated, and how soon.
+
+    A ride is completed when the log holds a ``dropped_off_at`` time for it and
+    rated when it also holds a ``driver_rated_at`` time; the latest of each
+    counts.  A ride id exported under several drivers counts for each of them.
+    Delays are seconds from the drop-off to the rating; a rating logged before
+    the drop-off has a negative delay and is also counted in
+    ``ratings_before_dropoff``.  Only the two event names are read from the
+    log (the filter reaches the scan), and the log is reduced to one row per
+    ride before it meets the rides; a hot driver only reaches the final
+    aggregation as partial aggregates.
+    """
+    names = ("dropped_off_at", RATED)
+    completed = milestone_pivot(ride_events.filter(F.col("event").isin(*names)), names).filter(
+        F.col("dropped_off_at").isNotNull()
+    )
+    # Joining before deduplicating lets the distinct reuse the join's ride_id partitioning.
+    per_ride = (
+        rides.filter(F.col("driver_id").isNotNull())
+        .select("driver_id", "ride_id")
+        .join(completed, "ride_id", "inner")
+        .select("driver_id", "ride_id", seconds_between(RATED, "dropped_off_at").alias("delay_s"))
+        .distinct()
+    )
+    per_driver = per_ride.groupBy("driver_id").agg(
+        F.count(F.lit(1)).alias("completed_rides"),
+        F.count("delay_s").alias("rated_rides"),
+        F.avg("delay_s").alias("avg_rating_delay_s"),
+        F.max("delay_s").alias("max_rating_delay_s"),
+        F.count(F.when(F.col("delay_s") < 0, F.lit(1))).alias("ratings_before_dropoff"),
+    )
+    return per_driver.select(
+        "driver_id",
+        "completed_rides",
+        "rated_rides",
+        (F.col("rated_rides") / F.col("completed_rides")).alias("rated_share"),
+        "avg_rating_delay_s",
+        "max_rating_delay_s",
+        "ratings_before_dropoff",
+    )

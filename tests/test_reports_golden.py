@@ -92,3 +92,42 @@ def test_results_do_not_depend_on_partitioning(spark):
     many = fixture_frames(spark, partitions=8)
     for build in (reports.weekly_activity, reports.driver_cohort_profile, reports.retention_curve):
         assert spark_rows(build(*one)) == spark_rows(build(*many))
+
+
+def test_driver_rating_profile_on_made_up_rows(spark):
+    from fixture_tables import ts
+    from ridelens.plans import drivers
+
+    # Made-up rows: x1 is exported twice under a and once under b, x3 is rated
+    # without a drop-off, x4 has no driver, x5 is rated before its drop-off and
+    # x6 is known only to the log.
+    rides = [
+        ("a", "x1", 1000, 60, 0),
+        ("a", "x1", 1000, 60, 0),
+        ("b", "x1", 1000, 60, 0),
+        ("a", "x2", 1000, 60, 0),
+        ("a", "x3", 1000, 60, 0),
+        (None, "x4", 1000, 60, 0),
+        ("c", "x5", 1000, 60, 0),
+    ]
+    events = [
+        ("x1", "dropped_off_at", ts("2024-01-01 10:00:00")),
+        ("x1", "dropped_off_at", ts("2024-01-01 10:05:00")),
+        ("x1", "driver_rated_at", ts("2024-01-01 10:06:30")),
+        ("x2", "dropped_off_at", ts("2024-01-01 11:00:00")),
+        ("x2", "driver_rated_at", None),
+        ("x3", "driver_rated_at", ts("2024-01-01 12:00:00")),
+        ("x4", "dropped_off_at", ts("2024-01-01 12:00:00")),
+        ("x4", "driver_rated_at", ts("2024-01-01 12:01:00")),
+        ("x5", "dropped_off_at", ts("2024-01-01 13:00:00")),
+        ("x5", "driver_rated_at", ts("2024-01-01 12:59:00.500000")),
+        ("x6", "dropped_off_at", ts("2024-01-01 14:00:00")),
+    ]
+    _, r, e = fixture_frames(spark, rides=rides, events=events)
+    out = drivers.driver_rating_profile(r, e)
+    expected = [
+        ("a", 2, 1, 0.5, 90.0, 90.0, 0),
+        ("b", 1, 1, 1.0, 90.0, 90.0, 0),
+        ("c", 1, 1, 1.0, -59.5, -59.5, 1),
+    ]
+    assert_same_rows(spark_rows(out), canon_rows(expected))
