@@ -191,34 +191,34 @@ def driver_reactivation(rides: DataFrame, ride_events: DataFrame, idle_days: int
     ``break_days`` counts the inactive days between two consecutive active
     dates; ``active_days_after`` and ``rides_after`` cover the ``after_days``
     days starting on the return date, to see whether returning drivers stay.
-    Windows and the range match run within one driver's days.
+    Both come from windows over one driver's active days ordered by date: the
+    previous active date by ``lag`` and the totals ahead by a forward range
+    frame, so no return is paired with the driver's other days.
     """
     act = ride_activity(rides, ride_events).filter(
         F.col("driver_id").isNotNull() & F.col("activity_date").isNotNull()
     )
     daily = act.groupBy("driver_id", "activity_date").agg(F.countDistinct("ride_id").alias("rides"))
-    prev = F.lag("activity_date").over(Window.partitionBy("driver_id").orderBy("activity_date"))
-    returns = (
-        daily.withColumn("previous_active_date", prev)
-        .withColumn("break_days", days_between("activity_date", "previous_active_date") - F.lit(1))
-        .filter(F.col("break_days") > F.lit(idle_days))
-        .select("driver_id", "previous_active_date", F.col("activity_date").alias("returned_on"), "break_days")
-    )
-    later = daily.select("driver_id", F.col("activity_date").alias("d"), "rides")
-    window_end = F.date_add("returned_on", after_days - 1)
-    after = (
-        returns.join(later, "driver_id")
-        .filter((F.col("d") >= F.col("returned_on")) & (F.col("d") <= window_end))
-        .groupBy("driver_id", "returned_on")
-        .agg(F.count(F.lit(1)).alias("active_days_after"), F.sum("rides").alias("rides_after"))
-    )
-    return returns.join(after, ["driver_id", "returned_on"], "left").select(
+    by_day = Window.partitionBy("driver_id").orderBy(F.unix_date("activity_date"))
+    ahead = by_day.rangeBetween(0, after_days - 1)
+    marked = daily.select(
         "driver_id",
-        "previous_active_date",
-        "returned_on",
-        "break_days",
-        F.coalesce("active_days_after", F.lit(0)).cast("bigint").alias("active_days_after"),
-        F.coalesce("rides_after", F.lit(0)).cast("bigint").alias("rides_after"),
+        F.lag("activity_date").over(by_day).alias("previous_active_date"),
+        F.col("activity_date").alias("returned_on"),
+        F.count(F.lit(1)).over(ahead).alias("active_days_after"),
+        F.sum("rides").over(ahead).alias("rides_after"),
+    )
+    return (
+        marked.withColumn("break_days", days_between("returned_on", "previous_active_date") - F.lit(1))
+        .filter(F.col("break_days") > F.lit(idle_days))
+        .select(
+            "driver_id",
+            "previous_active_date",
+            "returned_on",
+            "break_days",
+            F.col("active_days_after").cast("bigint").alias("active_days_after"),
+            F.col("rides_after").cast("bigint").alias("rides_after"),
+        )
     )
 
 
