@@ -449,3 +449,9 @@ def driver_rating_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per driver with a completed ride: rated share and seconds from drop-off to rating."""
     t = load_tables(spark, folder)
     return drivers_plans.driver_rating_profile(t.rides, t.ride_events)
+
+
+def weekly_fare_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per activity week: rides with a logged fare adjustment, their share and revenue."""
+    t = load_tables(spark, folder)
+    return revenue.weekly_fare_adjustments(t.rides, t.ride_events)

@@ -406,3 +406,55 @@ def ride_cancellation_profile(rides: DataFrame, ride_events: DataFrame) -> DataF
         )
         .agg(F.count(F.lit(1)).alias("cancelled_rides"))
     )
+
+
+FARE_ADJUSTED = "fare_adjusted_at"
+
+
+def weekly_fare_adjustments(rides: DataFrame, ride_events: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+    """Per activity week (null for undated rides): rides with a logged fare adjustment and their revenue.
+
+    A ride is adjusted when the log holds a ``fare_adjusted_at`` row with a
+    time for its ride id; ``adjustment_rows`` counts those rows, repeats
+    included, and ``adjusted_after_dropoff`` the adjusted rides whose latest
+    adjustment follows their latest drop-off.  Revenue is the surge fare of
+    the ride's distinct versions, summed exactly.  Only the two event names
+    are read from the log, and the log is reduced to one row per ride id
+    before it meets the rides, on the ride_id partitioning they already have.
+    """
+    act = ride_activity(rides, ride_events, tariff=tariff)
+    per_ride = act.groupBy(week_start("activity_date").alias("weekly"), "ride_id").agg(
+        F.sum(money("ride_cost")).alias("revenue_exact")
+    )
+    is_adjustment = (F.col("event") == F.lit(FARE_ADJUSTED)) & F.col("timestamp").isNotNull()
+    adjusted = (
+        ride_events.filter(F.col("event").isin(FARE_ADJUSTED, "dropped_off_at"))
+        .groupBy("ride_id")
+        .agg(
+            F.count(F.when(is_adjustment, F.lit(1))).alias("adjustment_rows"),
+            F.max(F.when(is_adjustment, F.col("timestamp"))).alias("last_adjusted_at"),
+            F.max(F.when(F.col("event") == F.lit("dropped_off_at"), F.col("timestamp"))).alias("dropped_off_at"),
+        )
+        .filter(F.col("adjustment_rows") > 0)
+    )
+    flagged = per_ride.join(adjusted, "ride_id", "left").withColumn("adjusted", F.col("adjustment_rows").isNotNull())
+    out = flagged.groupBy("weekly").agg(
+        F.count(F.lit(1)).alias("rides"),
+        _revenue_of_sums().alias("revenue"),
+        F.count(F.when(F.col("adjusted"), F.lit(1))).alias("adjusted_rides"),
+        round_money(
+            F.coalesce(F.sum(F.when(F.col("adjusted"), F.col("revenue_exact"))), F.lit(0).cast("decimal(30,10)"))
+        ).alias("adjusted_revenue"),
+        F.coalesce(F.sum("adjustment_rows"), F.lit(0)).cast("bigint").alias("adjustment_rows"),
+        F.count(F.when(F.col("last_adjusted_at") > F.col("dropped_off_at"), F.lit(1))).alias("adjusted_after_dropoff"),
+    )
+    return out.select(
+        "weekly",
+        "rides",
+        "revenue",
+        "adjusted_rides",
+        (F.col("adjusted_rides") / F.col("rides")).alias("adjusted_share"),
+        "adjusted_revenue",
+        "adjustment_rows",
+        "adjusted_after_dropoff",
+    )
