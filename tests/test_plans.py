@@ -34,3 +34,15 @@ def test_retention_curve_does_not_expand_drivers_by_dates(spark, sf001):
     plan = plan_of(jobs.retention_curve(spark, sf001))
     # The only nested-loop join pairs the calendar with drivers per onboarding date.
     assert plan.count("BroadcastNestedLoopJoin") <= 1
+
+
+@pytest.mark.parametrize(
+    ("name", "names"),
+    [
+        ("driver_rating_profile", "[driver_rated_at,dropped_off_at]"),
+        ("weekly_fare_adjustments", "[dropped_off_at,fare_adjusted_at]"),
+    ],
+)
+def test_event_name_filters_reach_the_scan(spark, sf001, name, names):
+    plan = plan_of(getattr(jobs, name)(spark, sf001))
+    assert f"PushedFilters: [In(event, {names})" in plan

@@ -23,7 +23,19 @@ from ridelens.plans import plain_sql, statement_names
 
 DRIVER_IDS = ["a", "b", "c", "d", "e"]
 RIDE_IDS = [f"r{i}" for i in range(8)]
-NAMES = ["requested_at", "accepted_at", "arrived_at", "picked_up_at", "dropped_off_at", "ACCEPTED_AT", "accepted_at ", None]
+NAMES = [
+    "requested_at",
+    "accepted_at",
+    "arrived_at",
+    "picked_up_at",
+    "dropped_off_at",
+    "cancelled_at",
+    "driver_rated_at",
+    "fare_adjusted_at",
+    "ACCEPTED_AT",
+    "accepted_at ",
+    None,
+]
 START = dt.datetime(2026, 3, 1)
 
 
