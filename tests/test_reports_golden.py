@@ -131,3 +131,24 @@ def test_driver_rating_profile_on_made_up_rows(spark):
         ("c", 1, 1, 1.0, -59.5, -59.5, 1),
     ]
     assert_same_rows(spark_rows(out), canon_rows(expected))
+
+
+def test_driver_reactivation_window_edges(spark):
+    from fixture_tables import ts
+    from ridelens.plans import drivers
+
+    # Made-up rows: one ride per active date of driver a, two on 2024-02-01.
+    # 01-01 -> 01-16 is a 14-day break (not a return); 01-16 -> 02-01 is 15
+    # days (a return); 02-28 is the 28th day from 02-01 (inside its window),
+    # 02-29 the 29th (outside); 02-01 -> 02-28 is another return.
+    dates = ["2024-01-01", "2024-01-16", "2024-02-01", "2024-02-01", "2024-02-28", "2024-02-29"]
+    rides = [("a", f"y{i}", 1000, 60, 0) for i in range(len(dates))] + [(None, "y9", 1000, 60, 0)]
+    events = [(f"y{i}", "accepted_at", ts(f"{d} 09:00:00")) for i, d in enumerate(dates)]
+    events.append(("y9", "accepted_at", ts("2024-03-30 09:00:00")))
+    _, r, e = fixture_frames(spark, rides=rides, events=events)
+    out = drivers.driver_reactivation(r, e)
+    expected = [
+        ("a", d("2024-01-16"), d("2024-02-01"), 15, 2, 3),
+        ("a", d("2024-02-01"), d("2024-02-28"), 26, 2, 2),
+    ]
+    assert_same_rows(spark_rows(out), canon_rows(expected))
