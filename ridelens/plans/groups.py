@@ -23,27 +23,32 @@ def _links(rides: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every vertex of ``edges`` (a, b) with the smallest vertex of its component.
 
-    Min-label propagation: each round every vertex takes the smallest label
-    among itself and its neighbours, until no label changes.  Each round's
-    labels are checkpointed to the shared checkpoint folder, which cuts the
-    lineage and lets a lost executor resume from the last round.
+    Min-label propagation with pointer jumping: each round every vertex takes
+    the smallest label among itself and its neighbours, then the label of that
+    label, until no label changes.  Labels are always vertices of the same
+    component and only ever decrease, so the loop ends without a round cap;
+    the jump lets a label travel along a long chain of drivers in far fewer
+    rounds than its length.  Each round's labels are checkpointed to the
+    shared checkpoint folder, which cuts the lineage and lets a lost executor
+    resume from the last round.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "v")
     can_checkpoint = checkpoint_dir(edges.sparkSession) is not None
-    for _ in range(max_rounds):
+    while True:
         spread = both.join(labels.withColumnRenamed("v", "a"), "a").select(F.col("b").alias("v"), "label")
         nxt = spread.unionByName(labels).groupBy("v").agg(F.min("label").alias("label"))
+        hop = nxt.select(F.col("v").alias("label"), F.col("label").alias("hop"))
+        nxt = nxt.join(hop, "label", "left").select("v", F.least("label", F.coalesce("hop", "label")).alias("label"))
         if can_checkpoint:
             nxt = nxt.checkpoint()
         changed = nxt.join(labels.withColumnRenamed("label", "old"), "v").filter(F.col("label") != F.col("old"))
         labels = nxt
         if changed.isEmpty():
-            break
-    return labels
+            return labels
 
 
 def shared_ride_driver_groups(rides: DataFrame) -> DataFrame:

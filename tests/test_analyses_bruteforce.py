@@ -62,6 +62,18 @@ def test_shared_ride_driver_groups_on_made_up_chain(spark):
     assert got["c"] == ("a", 3, 1)
 
 
+def test_shared_ride_driver_groups_on_long_made_up_chain(spark):
+    # Made-up rides: driver i and driver i + 1 share ride i, a chain of 150
+    # drivers whose smallest id sits at one end, plus a separate pair.
+    rows = [(f"d{i:03d}", f"c{i:03d}", 1, 1, 0) for i in range(149)]
+    rows += [(f"d{i + 1:03d}", f"c{i:03d}", 1, 1, 0) for i in range(149)]
+    rows += [("x1", "p1", 1, 1, 0), ("x2", "p1", 1, 1, 0)]
+    rides = spark.createDataFrame(rows, RIDES_SCHEMA).repartition(4)
+    got = {r.driver_id: (r.group_id, r.group_size, r.shared_rides) for r in groups.shared_ride_driver_groups(rides).collect()}
+    assert got == components([(r[0], r[1]) for r in rows])
+    assert got["d149"] == ("d000", 150, 1)
+
+
 def test_shared_ride_driver_groups_on_odd_tables(spark, odd):
     t = load_tables(spark, odd)
     got = {r.driver_id: (r.group_id, r.group_size, r.shared_rides) for r in groups.shared_ride_driver_groups(t.rides).collect()}
