@@ -27,6 +27,7 @@ from ridelens.operators.activity import driver_day_totals, excess_ride_counts, s
 from ridelens.operators.lifecycle import ACCEPTED, acceptance_pivot, milestone_pivot, ride_activity
 from ridelens.operators.pricing import RIDE_COLUMNS
 from ridelens.operators.roster import attach_roster
+from ridelens.session import checkpoint_dir
 
 
 def _revenue(col: str = "ride_cost"):
@@ -262,8 +263,12 @@ def revenue_concentration(rides: DataFrame, tariff: Tariff = DEFAULT_TARIFF, buc
         .filter(F.col("revenue").isNotNull())
     )
     values = per_driver.groupBy("revenue").agg(F.count(F.lit(1)).alias("n"))
+    if checkpoint_dir(values.sparkSession) is not None:
+        # At most one row per driver, read by the cut-point job and the ranking;
+        # computing it once means the rides are scanned once.
+        values = values.checkpoint()
     running = running_totals_from_top(values, "revenue", "n", buckets)
-    n = per_driver.agg(F.count(F.lit(1))).scalar()
+    n = values.agg(F.coalesce(F.sum("n"), F.lit(0))).scalar()
 
     def top_sum(share: float):
         k = F.ceil(n * F.lit(share))
