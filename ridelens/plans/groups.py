@@ -31,13 +31,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     label, until no label changes.  Labels are always vertices of the same
     component and only ever decrease, so the loop ends without a round cap;
     the jump lets a label travel along a long chain of drivers in far fewer
-    rounds than its length.  Each round's labels are checkpointed to the
-    shared checkpoint folder, which cuts the lineage and lets a lost executor
-    resume from the last round.
+    rounds than its length.  The edges and each round's labels are
+    checkpointed to the shared checkpoint folder, which cuts the lineage, keeps
+    rounds from re-reading the input and lets a lost executor resume from the
+    last round.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "v")
     can_checkpoint = checkpoint_dir(edges.sparkSession) is not None
+    if can_checkpoint:
+        # Every round joins the edges; without this each round would rebuild
+        # them from the rides.
+        both = both.checkpoint()
+    labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "v")
     while True:
         spread = both.join(labels.withColumnRenamed("v", "a"), "a").select(F.col("b").alias("v"), "label")
         nxt = spread.unionByName(labels).groupBy("v").agg(F.min("label").alias("label"))
