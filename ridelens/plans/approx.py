@@ -55,7 +55,9 @@ def approx_weekly_fare_quantiles(
 
 def approx_accept_wait_quantiles(rides: DataFrame, ride_events: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Weekly count of request-to-acceptance waits with approximate median and 90th percentile."""
-    wide = milestone_pivot(ride_events, ("requested_at", ACCEPTED)).join(
+    names = ("requested_at", ACCEPTED)
+    # Rides without a request are dropped, so only the two names need reading.
+    wide = milestone_pivot(ride_events.filter(F.col("event").isin(*names)), names).join(
         rides.select("ride_id").distinct(), "ride_id", "left_semi"
     )
     waits = wide.filter(F.col("requested_at").isNotNull() & F.col(ACCEPTED).isNotNull()).select(

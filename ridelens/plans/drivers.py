@@ -114,7 +114,9 @@ def driver_first_week_profile(
 def driver_shift_span(rides: DataFrame, ride_events: DataFrame) -> DataFrame:
     """Per driver and activity date: rides, time on trip, and span from first acceptance to last drop-off."""
     pairs = rides.filter(F.col("driver_id").isNotNull()).select("driver_id", "ride_id").distinct()
-    wide = milestone_pivot(ride_events, (ACCEPTED, "picked_up_at", "dropped_off_at")).filter(
+    names = (ACCEPTED, "picked_up_at", "dropped_off_at")
+    # Rides without an acceptance are dropped, so only the three names need reading.
+    wide = milestone_pivot(ride_events.filter(F.col("event").isin(*names)), names).filter(
         F.col(ACCEPTED).isNotNull()
     )
     joined = pairs.join(wide, "ride_id", "inner")

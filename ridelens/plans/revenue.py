@@ -117,7 +117,9 @@ def _weekday(ts: str):
 
 def hourly_demand_profile(rides: DataFrame, ride_events: DataFrame) -> DataFrame:
     """Requests (and how many were accepted) by weekday (1 = Monday) and hour of the request."""
-    wide = milestone_pivot(ride_events, ("requested_at", ACCEPTED)).join(
+    names = ("requested_at", ACCEPTED)
+    # Rides without a request are dropped, so only the two names need reading.
+    wide = milestone_pivot(ride_events.filter(F.col("event").isin(*names)), names).join(
         rides.select("ride_id").distinct(), "ride_id", "left_semi"
     )
     return (
@@ -358,7 +360,11 @@ def surge_acceptance_by_hour(rides: DataFrame, ride_events: DataFrame) -> DataFr
     surged = rides.groupBy("ride_id").agg(
         F.max(F.coalesce(F.col("ride_prime_time") > 0, F.lit(False))).alias("surged")
     )
-    wide = milestone_pivot(ride_events, ("requested_at", ACCEPTED)).filter(F.col("requested_at").isNotNull())
+    names = ("requested_at", ACCEPTED)
+    # Rides without a request are dropped, so only the two names need reading.
+    wide = milestone_pivot(ride_events.filter(F.col("event").isin(*names)), names).filter(
+        F.col("requested_at").isNotNull()
+    )
     per_ride = wide.join(surged, "ride_id", "inner")
     accepted = F.col(ACCEPTED).isNotNull()
     out = per_ride.groupBy(

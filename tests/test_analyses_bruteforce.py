@@ -121,6 +121,35 @@ def test_approx_fare_quantiles_within_rank_error(spark, sf001):
             assert _rank_ok(fares[r.weekly], q, v)
 
 
+def test_approx_accept_wait_quantiles_within_rank_error(spark, sf001):
+    from compare import duck
+
+    t = load_tables(spark, sf001)
+    out = approx.approx_accept_wait_quantiles(t.rides, t.ride_events).collect()
+    # Exact waits computed independently: latest request and acceptance per ride id on rides.
+    rows = duck(sf001).execute(
+        """
+        WITH w AS (
+          SELECT ride_id,
+                 max(CASE WHEN event = 'requested_at' THEN "timestamp" END) AS req,
+                 max(CASE WHEN event = 'accepted_at' THEN "timestamp" END) AS acc
+          FROM ride_events GROUP BY ride_id
+        )
+        SELECT CAST(date_trunc('week', req) AS DATE), (epoch_us(acc) - epoch_us(req)) / 1000000.0
+        FROM w WHERE req IS NOT NULL AND acc IS NOT NULL AND ride_id IN (SELECT ride_id FROM rides)
+        """
+    ).fetchall()
+    waits = {}
+    for week, wait in rows:
+        waits.setdefault(week, []).append(wait)
+    assert {r.request_week for r in out} == set(waits)
+    for r in out:
+        assert r.rides == len(waits[r.request_week])
+        assert r.p50 <= r.p90
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            assert _rank_ok(waits[r.request_week], q, v)
+
+
 def test_churn_model_beats_chance_on_held_out_drivers(spark, data_root):
     import os
 
