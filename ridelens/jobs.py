@@ -455,3 +455,9 @@ def weekly_fare_adjustments(spark: SparkSession, folder: str) -> DataFrame:
     """Per activity week: rides with a logged fare adjustment, their share and revenue."""
     t = load_tables(spark, folder)
     return revenue.weekly_fare_adjustments(t.rides, t.ride_events)
+
+
+def driver_value_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected cumulative revenue of an onboarded driver by days since onboarding."""
+    t = load_tables(spark, folder)
+    return cohorts.driver_value_curve(t.drivers, t.rides, t.ride_events)

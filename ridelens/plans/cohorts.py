@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.bands import eligibility_band, onboard_age_band
@@ -20,6 +20,7 @@ from ridelens.operators.calendar import activity_calendar, log_end
 from ridelens.operators.lifecycle import ride_activity
 from ridelens.operators.pricing import RIDE_COLUMNS
 from ridelens.operators.roster import onboard_dates
+from ridelens.plans.reports import eligible_by_offset
 
 
 def weekly_cohort_retention(drivers: DataFrame, rides: DataFrame, ride_events: DataFrame) -> DataFrame:
@@ -179,3 +180,44 @@ __all__ = [
     "weekly_cohort_retention",
     "weekly_onboard_age_mix",
 ]
+
+
+def driver_value_curve(
+    drivers: DataFrame, rides: DataFrame, ride_events: DataFrame, tariff: Tariff = DEFAULT_TARIFF
+) -> DataFrame:
+    """Expected cumulative revenue of an onboarded driver by days since onboarding.
+
+    For each day offset from onboarding: the roster drivers for whom that day
+    was a logged acceptance date (as in the retention curve), the rostered
+    drivers active on it and their revenue (surge fares of distinct ride
+    versions, summed exactly), the revenue per eligible driver, and its
+    running sum over offsets -- the lifetime value of a driver after that
+    many days, with every driver who could have driven in the denominator.
+    Only offsets that some driver could observe are listed.  Rides reduce to
+    driver-days before they meet the roster; both sides of the final join
+    hold one row per offset, so the running sum works on a table bounded by
+    the span of the log.
+    """
+    roster = onboard_dates(drivers).filter(F.col("driver_onboard_date").isNotNull())
+    eligible = eligible_by_offset(drivers, ride_events).filter(F.col("driver_eligible") > 0)
+    days = driver_day_totals(ride_activity(rides, ride_events, tariff=tariff)).filter(
+        F.col("activity_date").isNotNull()
+    )
+    offset = days_between("activity_date", "driver_onboard_date")
+    earned = (
+        days.join(roster, "driver_id", "inner")
+        .filter(offset >= 0)
+        .groupBy(offset.alias("days_since_onboard"))
+        .agg(F.count(F.lit(1)).alias("drivers_active"), F.sum("revenue_exact").alias("revenue_exact"))
+    )
+    per_driver = F.coalesce(F.col("revenue_exact").cast("double"), F.lit(0.0)) / F.col("driver_eligible")
+    curve = eligible.join(earned, "days_since_onboard", "left").withColumn("revenue_per_driver", per_driver)
+    running = Window.orderBy("days_since_onboard").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return curve.select(
+        "days_since_onboard",
+        "driver_eligible",
+        F.coalesce("drivers_active", F.lit(0)).cast("bigint").alias("drivers_active"),
+        round_money(F.coalesce("revenue_exact", F.lit(0).cast("decimal(30,10)"))).alias("revenue"),
+        "revenue_per_driver",
+        F.sum("revenue_per_driver").over(running).alias("cumulative_revenue_per_driver"),
+    )

@@ -112,30 +112,42 @@ def driver_tenure(
     )
 
 
-def retention_curve(drivers: DataFrame, rides: DataFrame, ride_events: DataFrame) -> DataFrame:
-    """Per day offset from onboarding: drivers who could have driven and who did.
+def eligible_by_offset(drivers: DataFrame, ride_events: DataFrame) -> DataFrame:
+    """Per day offset from onboarding: roster drivers for whom that day was a logged acceptance date.
 
-    Instead of expanding drivers x calendar dates, roster drivers are
-    counted per onboarding date and that small table is range-joined to the
-    calendar (both sides hold one row per date).  Active pairs come from
-    distinct driver-days of rostered drivers at a non-negative offset; every
-    activity date is a calendar date, so no pair is lost.  Calendar dates
-    that pair with nobody give one row with a null offset and zero counts.
+    Roster drivers are counted per onboarding date (one row per date, so the
+    broadcast is bounded by the calendar) and range-joined to the calendar of
+    acceptance dates.  Calendar dates that pair with nobody give one row with
+    a null offset and a zero count.
     """
     cal = activity_calendar(ride_events).select(F.col("accepted_date").alias("calendar_date"))
-    roster = onboard_dates(drivers)
     per_onboard_date = (
-        roster.filter(F.col("driver_onboard_date").isNotNull())
+        onboard_dates(drivers)
+        .filter(F.col("driver_onboard_date").isNotNull())
         .groupBy("driver_onboard_date")
         .agg(F.count(F.lit(1)).alias("drivers"))
     )
     pairs = cal.join(
         F.broadcast(per_onboard_date), F.col("driver_onboard_date") <= F.col("calendar_date"), "left"
     )
-    eligible = pairs.groupBy(
+    return pairs.groupBy(
         days_between("calendar_date", "driver_onboard_date").alias("days_since_onboard")
     ).agg(F.coalesce(F.sum("drivers"), F.lit(0)).cast("bigint").alias("driver_eligible"))
 
+
+def retention_curve(drivers: DataFrame, rides: DataFrame, ride_events: DataFrame) -> DataFrame:
+    """Per day offset from onboarding: drivers who could have driven and who did.
+
+    Instead of expanding drivers x calendar dates, roster drivers are
+    counted per onboarding date and that small table is range-joined to the
+    calendar (both sides hold one row per date).  Active pairs come from
+    distinct driver-days of rostered drivers at a non-negative offset; every
+    activity date is a calendar date, so no pair is lost.  Calendar dates
+    that pair with nobody give one row with a null offset and zero counts.
+    """
+    roster = onboard_dates(drivers)
+    eligible = eligible_by_offset(drivers, ride_events)
+
     act = ride_activity(rides, ride_events, surge=True, keep_surge=False)
     days = act.filter(F.col("activity_date").isNotNull()).select("driver_id", "activity_date").distinct()
     active = (
