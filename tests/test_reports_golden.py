@@ -152,3 +152,26 @@ def test_driver_reactivation_window_edges(spark):
         ("a", d("2024-02-01"), d("2024-02-28"), 26, 2, 2),
     ]
     assert_same_rows(spark_rows(out), canon_rows(expected))
+
+
+def test_driver_value_curve(spark):
+    from ridelens.plans import cohorts
+
+    out = cohorts.driver_value_curve(*fixture_frames(spark))
+    # Calendar: 2023-12-31, 01-01, 01-02, 01-03, 01-07, 01-08, 01-13.  Offset 0 is
+    # observable by d1, d3, d2 and d5; d1 earns r1 on day 0, r2 on day 1 and r3
+    # (raised to the 5.0 minimum) on day 7; d2 drives r6 (no fare) on day 0 and
+    # r5 (capped at 400) on day 4; r4 has no acceptance and d4 is not rostered.
+    expected = [
+        (0, 4, 2, 13.0961, 3.274025, 3.274025),
+        (1, 2, 1, 19.64415, 9.822075, 13.0961),
+        (2, 1, 0, 0.0, 0.0, 13.0961),
+        (4, 1, 1, 400.0, 400.0, 413.0961),
+        (5, 2, 0, 0.0, 0.0, 413.0961),
+        (6, 2, 0, 0.0, 0.0, 413.0961),
+        (7, 1, 1, 5.0, 5.0, 418.0961),
+        (10, 1, 0, 0.0, 0.0, 418.0961),
+        (11, 1, 0, 0.0, 0.0, 418.0961),
+        (12, 1, 0, 0.0, 0.0, 418.0961),
+    ]
+    assert_same_rows(spark_rows(out), canon_rows(expected))
