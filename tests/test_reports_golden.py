@@ -175,3 +175,40 @@ def test_driver_value_curve(spark):
         (12, 1, 0, 0.0, 0.0, 418.0961),
     ]
     assert_same_rows(spark_rows(out), canon_rows(expected))
+
+
+def test_weekly_fare_adjustments_on_made_up_rows(spark):
+    from fixture_tables import ts
+    from ridelens.plans import revenue
+
+    # Made-up rows: f1 is exported twice and adjusted twice (a repeated row)
+    # after its drop-off, f2 is adjusted before its drop-off, f3 is adjusted but
+    # never accepted, f4's adjustment has no time and x9 is known only to the log.
+    rides = [
+        ("a", "f1", 10000, 600, 0),
+        ("a", "f1", 10000, 600, 0),
+        ("b", "f2", 10000, 600, 50),
+        ("c", "f3", 10000, 600, 0),
+        ("d", "f4", 10000, 600, 0),
+    ]
+    events = [
+        ("f1", "accepted_at", ts("2024-01-01 08:00:00")),
+        ("f1", "dropped_off_at", ts("2024-01-01 08:20:00")),
+        ("f1", "fare_adjusted_at", ts("2024-01-01 09:00:00")),
+        ("f1", "fare_adjusted_at", ts("2024-01-01 09:00:00")),
+        ("f2", "accepted_at", ts("2024-01-02 10:00:00")),
+        ("f2", "fare_adjusted_at", ts("2024-01-02 10:10:00")),
+        ("f2", "dropped_off_at", ts("2024-01-02 10:30:00")),
+        ("f3", "fare_adjusted_at", ts("2024-01-03 12:00:00")),
+        ("f4", "accepted_at", ts("2024-01-08 09:00:00")),
+        ("f4", "fare_adjusted_at", None),
+        ("x9", "fare_adjusted_at", ts("2024-01-08 10:00:00")),
+    ]
+    _, r, e = fixture_frames(spark, rides=rides, events=events)
+    out = revenue.weekly_fare_adjustments(r, e)
+    expected = [
+        (d("2024-01-01"), 2, 32.74025, 2, 1.0, 32.74025, 3, 1),
+        (d("2024-01-08"), 1, 13.0961, 0, 0.0, 0.0, 0, 0),
+        (None, 1, 13.0961, 1, 1.0, 13.0961, 1, 0),
+    ]
+    assert_same_rows(spark_rows(out), canon_rows(expected))
