@@ -461,3 +461,9 @@ def driver_value_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Expected cumulative revenue of an onboarded driver by days since onboarding."""
     t = load_tables(spark, folder)
     return cohorts.driver_value_curve(t.drivers, t.rides, t.ride_events)
+
+
+def driver_value_curve_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """The driver value curve per onboarding month."""
+    t = load_tables(spark, folder)
+    return cohorts.driver_value_curve_by_cohort(t.drivers, t.rides, t.ride_events)

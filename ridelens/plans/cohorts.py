@@ -80,20 +80,30 @@ def onboarding_funnel_weekly(drivers: DataFrame, rides: DataFrame, ride_events:
     return out.withColumn("never_active", F.col("onboarded") - F.col("activated"))
 
 
-def retention_curve_by_cohort(drivers: DataFrame, rides: DataFrame, ride_events: DataFrame) -> DataFrame:
-    """The retention curve split by onboarding month.
+def eligible_by_month_and_offset(drivers: DataFrame, ride_events: DataFrame) -> DataFrame:
+    """Per onboarding month and day offset: roster drivers for whom that day was a logged acceptance date.
 
-    Computed like the retention curve: drivers counted per onboarding date,
-    range-joined to the (non-null) calendar; active pairs from driver-days.
+    Drivers are counted per onboarding date (one row per date, a broadcast
+    bounded by the calendar) and range-joined to the non-null calendar.
     """
     cal = activity_calendar(ride_events).filter(F.col("accepted_date").isNotNull())
     roster = onboard_dates(drivers).filter(F.col("driver_onboard_date").isNotNull())
     per_date = roster.groupBy("driver_onboard_date").agg(F.count(F.lit(1)).alias("drivers"))
     pairs = cal.join(F.broadcast(per_date), F.col("driver_onboard_date") <= F.col("accepted_date"), "inner")
-    eligible = pairs.groupBy(
+    return pairs.groupBy(
         month_start("driver_onboard_date").alias("cohort_month"),
         days_between("accepted_date", "driver_onboard_date").alias("days_since_onboard"),
     ).agg(F.sum("drivers").cast("bigint").alias("driver_eligible"))
+
+
+def retention_curve_by_cohort(drivers: DataFrame, rides: DataFrame, ride_events: DataFrame) -> DataFrame:
+    """The retention curve split by onboarding month.
+
+    Computed like the retention curve: drivers counted per onboarding date,
+    range-joined to the (non-null) calendar; active pairs from driver-days.
+    """
+    roster = onboard_dates(drivers).filter(F.col("driver_onboard_date").isNotNull())
+    eligible = eligible_by_month_and_offset(drivers, ride_events)
     active = (
         driver_days(ride_activity(rides, ride_events))
         .join(roster, "driver_id", "inner")
@@ -182,38 +192,29 @@ __all__ = [
 ]
 
 
-def driver_value_curve(
-    drivers: DataFrame, rides: DataFrame, ride_events: DataFrame, tariff: Tariff = DEFAULT_TARIFF
-) -> DataFrame:
-    """Expected cumulative revenue of an onboarded driver by days since onboarding.
-
-    For each day offset from onboarding: the roster drivers for whom that day
-    was a logged acceptance date (as in the retention curve), the rostered
-    drivers active on it and their revenue (surge fares of distinct ride
-    versions, summed exactly), the revenue per eligible driver, and its
-    running sum over offsets -- the lifetime value of a driver after that
-    many days, with every driver who could have driven in the denominator.
-    Only offsets that some driver could observe are listed.  Rides reduce to
-    driver-days before they meet the roster; both sides of the final join
-    hold one row per offset, so the running sum works on a table bounded by
-    the span of the log.
-    """
+def _value_curve(eligible: DataFrame, drivers: DataFrame, rides: DataFrame, ride_events: DataFrame,
+                 tariff: Tariff, cohort: list[str]) -> DataFrame:
     roster = onboard_dates(drivers).filter(F.col("driver_onboard_date").isNotNull())
-    eligible = eligible_by_offset(drivers, ride_events).filter(F.col("driver_eligible") > 0)
     days = driver_day_totals(ride_activity(rides, ride_events, tariff=tariff)).filter(
         F.col("activity_date").isNotNull()
     )
     offset = days_between("activity_date", "driver_onboard_date")
+    keys = [month_start("driver_onboard_date").alias(c) for c in cohort] + [offset.alias("days_since_onboard")]
     earned = (
         days.join(roster, "driver_id", "inner")
         .filter(offset >= 0)
-        .groupBy(offset.alias("days_since_onboard"))
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("drivers_active"), F.sum("revenue_exact").alias("revenue_exact"))
     )
     per_driver = F.coalesce(F.col("revenue_exact").cast("double"), F.lit(0.0)) / F.col("driver_eligible")
-    curve = eligible.join(earned, "days_since_onboard", "left").withColumn("revenue_per_driver", per_driver)
-    running = Window.orderBy("days_since_onboard").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    curve = eligible.join(earned, [*cohort, "days_since_onboard"], "left").withColumn("revenue_per_driver", per_driver)
+    running = (
+        Window.partitionBy(*cohort)
+        .orderBy("days_since_onboard")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     return curve.select(
+        *cohort,
         "days_since_onboard",
         "driver_eligible",
         F.coalesce("drivers_active", F.lit(0)).cast("bigint").alias("drivers_active"),
@@ -221,3 +222,35 @@ def driver_value_curve(
         "revenue_per_driver",
         F.sum("revenue_per_driver").over(running).alias("cumulative_revenue_per_driver"),
     )
+
+
+def driver_value_curve(
+    drivers: DataFrame, rides: DataFrame, ride_events: DataFrame, tariff: Tariff = DEFAULT_TARIFF
+) -> DataFrame:
+    """Expected cumulative revenue of an onboarded driver by days since onboarding.
+
+    For each day offset from onboarding: the roster drivers for whom that day
+    was a logged acceptance date (as in the retention curve), the rostered
+    drivers active on it and their revenue (surge fares of distinct ride
+    versions, summed exactly), the revenue per eligible driver, and its
+    running sum over offsets -- the lifetime value of a driver after that
+    many days, with every driver who could have driven in the denominator.
+    Only offsets that some driver could observe are listed.  Rides reduce to
+    driver-days before they meet the roster; both sides of the final join
+    hold one row per offset, so the running sum works on a table bounded by
+    the span of the log.
+    """
+    eligible = eligible_by_offset(drivers, ride_events).filter(F.col("driver_eligible") > 0)
+    return _value_curve(eligible, drivers, rides, ride_events, tariff, [])
+
+
+def driver_value_curve_by_cohort(
+    drivers: DataFrame, rides: DataFrame, ride_events: DataFrame, tariff: Tariff = DEFAULT_TARIFF
+) -> DataFrame:
+    """The driver value curve split by onboarding month, to compare what newer and older cohorts earn.
+
+    The running sum restarts for every cohort month; each cohort's window
+    holds one row per day offset, bounded by the span of the log.
+    """
+    eligible = eligible_by_month_and_offset(drivers, ride_events)
+    return _value_curve(eligible, drivers, rides, ride_events, tariff, ["cohort_month"])
