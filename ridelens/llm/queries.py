@@ -7,6 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.llm.exact import exact_duplicates
+from ridelens.llm.mixing import mix_sources
+from ridelens.llm.packing import pack_documents
+from ridelens.llm.quality import judge_quality, train_quality_model
 from ridelens.llm.simhash import near_duplicates
 from ridelens.llm.tokens import count_tokens
 
@@ -32,3 +35,19 @@ def document_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints of 3-word shingles differ in at most 3 bits."""
     return near_duplicates(_table(spark, folder, "documents"), shingle=3, radius=3)
+
+
+def document_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as sequences of at most 2,048 words in batches of 16,384 words, padding included."""
+    return pack_documents(_table(spark, folder, "documents"))
+
+
+def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mixture takes whose sources weigh 3, 1, 2 in turn."""
+    return mix_sources(_table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, most_repeats=2)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics and verdict of every document, by limits and a model learned from ``labels``."""
+    docs = _table(spark, folder, "documents")
+    return judge_quality(docs, train_quality_model(docs, _table(spark, folder, "labels")))

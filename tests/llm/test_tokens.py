@@ -27,7 +27,7 @@ def test_counts_equal_those_of_whole_texts(odd_docs):
 
 
 def test_no_rows(no_docs):
-    assert count_tokens(no_docs).collect() == []
+    assert count_tokens(no_docs, TOKENIZER_FILE).collect() == []
 
 
 @settings(max_examples=300, deadline=None)
@@ -41,5 +41,5 @@ def test_cutting_changes_no_count(text, size):
 def test_only_tokenizers_that_start_tokens_at_white_space_are_cut():
     with open(TOKENIZER_FILE, encoding="utf-8") as file:
         assert can_split(file.read())
-    with open(os.path.join(os.path.dirname(), "word_bpe_49k.json"), encoding="utf-8") as file:
+    with open(os.path.join(os.path.dirname(TOKENIZER_FILE), "word_bpe_49k.json"), encoding="utf-8") as file:
         assert not can_split(file.read())
