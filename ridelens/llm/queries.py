@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.llm.exact import exact_duplicates
+from ridelens.llm.html import extract_text
+from ridelens.llm.licenses import scan_licences
 from ridelens.llm.mixing import mix_sources
 from ridelens.llm.packing import pack_documents
 from ridelens.llm.quality import judge_quality, train_quality_model
@@ -51,3 +53,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics and verdict of every document, by limits and a model learned from ``labels``."""
     docs = _table(spark, folder, "documents")
     return judge_quality(docs, train_quality_model(docs, _table(spark, folder, "labels")))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document states."""
+    return scan_licences(_table(spark, folder, "documents"))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible text of every web page."""
+    return extract_text(_table(spark, folder, "pages"))
