@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelens.llm.exact import exact_duplicates
 from ridelens.llm.html import extract_text
@@ -14,6 +15,8 @@ from ridelens.llm.packing import pack_documents
 from ridelens.llm.quality import judge_quality, train_quality_model
 from ridelens.llm.simhash import near_duplicates
 from ridelens.llm.tokens import count_tokens
+from ridelens.llm.warc import assemble_captures, read_records, write_archive
+from ridelens.sources.storage import new_version_name, output_root
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +66,21 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of every web page."""
     return extract_text(_table(spark, folder, "pages"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as a web archive under the output folder, and list its captures as read back."""
+    path = f"{output_root(spark)}/page_archive/{new_version_name()}"
+    pages = _table(spark, folder, "pages")
+    write_archive(pages, path)
+    response = F.col("response")
+    page_id = lambda urn: F.regexp_extract(urn, r":(-?\d+)>$", 1).cast(pages.schema["page_id"].dataType)
+    revisit = response["type"] == "revisit"
+    return assemble_captures(read_records(spark, path, payloads=False)).select(
+        page_id(F.col("record_id")).alias("page_id"),
+        F.when(revisit, response["http_length"]).otherwise(response["payload_bytes"]).alias("payload_bytes"),
+        F.when(revisit, F.substring_index(response["payload_digest"], ":", -1)).otherwise(response["payload_sha256"]).alias("payload_digest"),
+        response["type"].alias("record_type"),
+        page_id(response["refers_to"]).alias("refers_to"),
+        F.col("request.target_uri").alias("url"),
+    )
