@@ -39,6 +39,13 @@ def ascii_lower(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, _UPPER, _UPPER.lower()))
 
 
+def slices(parts: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts are held in Python at once."""
+    for part in parts:
+        for low in range(0, part.num_rows, rows):
+            yield part.slice(low, rows)
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each string of an Arrow column; null becomes empty."""
     return [value or b"" for value in column.cast(pa.large_binary()).to_pylist()]

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import utf8, word_lists
+from ridelens.llm.common import slices, utf8, word_lists
 
 #: Short phrases that name a licence, with its label.  Every place counts.
 PHRASES = (
@@ -204,7 +204,7 @@ def scan_licences(
     index = LicenceIndex(phrases, notices)
 
     def scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in slices(parts):
             found = [scan_text(t, index, least) for t in utf8(part.column(1))]
             columns = [
                 pa.array([f.n_words for f in found], pa.int64()),

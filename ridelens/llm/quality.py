@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import utf8, word_lists
+from ridelens.llm.common import slices, utf8, word_lists
 
 #: Counted in every document, in this order.
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_letters", "n_capitals", "n_digits", "n_marks", "n_distinct")
@@ -176,7 +176,7 @@ def document_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """(id, and the columns of ``COUNTS``) of every document; a null text has no words."""
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in slices(parts):
             counts = np.array([statistics(t) for t in utf8(part.column(1))], dtype=np.int64).reshape(-1, len(COUNTS))
             yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, counts.T)], ["id", *COUNTS])
 
@@ -248,7 +248,7 @@ def drop_low_quality(docs: DataFrame, model: Trees | None, text_col: str = "text
     at = docs.columns.index(text_col)
 
     def keep(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in slices(parts):
             counts = np.array([statistics(t) for t in utf8(part.column(at))], dtype=np.int64).reshape(-1, len(COUNTS))
             yield part.filter(pa.array(verdicts(counts, model)))
 

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import saved, utf8, word_lists
+from ridelens.llm.common import saved, slices, utf8, word_lists
 
 BITS = 64
 ALL = np.uint64(2**BITS - 1)
@@ -46,7 +46,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> D
     """(id, print) of every row, the fingerprint as a signed 64-bit number."""
 
     def scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in slices(parts):
             found = np.array([fingerprint(t, shingle) for t in utf8(part.column(1))], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found.view(np.int64))], ["id", "print"])
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ridelens.llm.common import slices
+
 #: A word character before a blank or line feed: byte-level tokenizers always start a new token there.
 _BOUNDARY = re.compile(r"\w(?=[ \n])")
 
@@ -99,7 +101,7 @@ def count_tokens(
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(spec.value)
-        for part in parts:
+        for part in slices(parts):
             totals = np.zeros(part.num_rows, dtype=np.int64)
             for rows, batch in batches(part.column(1).to_pylist(), piece, batch_bytes):
                 encoded = tokenizer.encode_batch_fast(batch, add_special_tokens=False)
