@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from ridelens.llm.common import saved, slices, utf8, word_lists
 from ridelens.llm.simhash import components
 
-#: Tokens are counted in this many buckets, and candidates marked in as many bits, whatever the size of the corpus.
-COUNT_BITS, MARK_BITS = 16, 20
+#: Words are counted in this many buckets, and candidates marked in as many bits, whatever the size of the corpus.
+COUNT_BITS, MARK_BITS = 16, 22
 #: Words whose hashes are worked on at once.
 CHUNK_WORDS = 1 << 18
 #: Lines that share a token and are compared in one group; more are dealt out as pairs of parts.
@@ -37,77 +37,73 @@ class _WordHashes(dict):
         return value
 
 
-@dataclass
-class Lines:
-    """Some lines: row of the document and number of each, and all their tokens, with the line of each token."""
+def lines_of(
+    texts: list[bytes], shingle: int, wanted: np.ndarray | None = None
+) -> Iterator[tuple[int, int, int, Iterable[list[bytes]]]]:
+    """(row, number, key, words) of every line of at least ``shingle`` words, if its key is marked in ``wanted``.
 
-    row: np.ndarray
-    number: np.ndarray
-    line: np.ndarray
-    token: np.ndarray
-
-
-def _spread(x: np.ndarray) -> np.ndarray:
-    x = (x ^ x >> np.uint64(29)) * _ODD
-    return x ^ x >> np.uint64(32)
-
-
-def split_lines(texts: list[bytes], shingle: int, hashes: _WordHashes) -> Iterator[Lines]:
-    """The lines of at least ``shingle`` words, a few at a time; their tokens are the hashes of all runs of ``shingle`` words."""
-    rows, numbers, lengths, words, ids = [], [], [], [], []
+    The key is a hash of the line in lower case.  The words of a very long
+    line come in several lists.
+    """
+    for row, text in enumerate(texts):
+        for number, line in enumerate(text.lower().split(b"\n")):
+            key = xxhash.xxh64_intdigest(line)
+            if wanted is None or wanted[key & ((1 << MARK_BITS) - 1)]:
+                long = len(line) > 1 << 20
+                words = () if long else (line.split(),)
+                if (sum(map(len, word_lists(line))) if long else len(words[0])) >= shingle:
+                    yield row, number, key, word_lists(line) if long else words
 
-    def flush() -> None:
-        ids.append(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
-        words.clear()
 
-    def lines() -> Lines:
-        flush()
-        length, word = np.array(lengths, dtype=np.int64), np.concatenate(ids)
-        first = np.cumsum(length) - length
-        runs = length - shingle + 1
-        line = np.repeat(np.arange(len(length)), runs)
-        start = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs) + first[line]
-        token = np.zeros(len(start), dtype=np.uint64)
-        for i in range(shingle):
-            token = _spread(token + word[start + i])
-        found = Lines(np.array(rows), np.array(numbers), line, token)
-        for part in (rows, numbers, lengths, ids):
-            part.clear()
-        return found
+class TokenSets:
+    """Gathers lines and turns many at once into sets of tokens: hashes of all runs of ``shingle`` words.
 
-    for row, text in enumerate(texts):
-        for number, line in enumerate(text.lower().split(b"\n")):
-            length = 0
-            for part in word_lists(line) if len(line) > 1 << 20 else (line.split(),):
-                length += len(part)
-                words += part
-                if len(part) > CHUNK_WORDS // 4:
-                    flush()
-            if length >= shingle:
-                rows.append(row)
-                numbers.append(number)
-                lengths.append(length)
-            elif length:
-                del words[-length:]
-            if len(words) > CHUNK_WORDS or len(ids) > 8:
-                yield lines()
-    if lengths:
-        yield lines()
-
-
-def by_rarity(lines: Lines, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(line, token) of every line's distinct tokens, rarest first.
-
-    A token's new value holds how common it is in its top bits, so that
-    tokens in ascending order are in order of rarity everywhere.
+    A token holds in its top bits how common its rarest word is, so tokens in
+    ascending order are in order of rarity, the same in every line.
     """
-    common = np.minimum(4 * np.log2(1.0 + counts), 127).astype(np.uint64)
-    token = common[lines.token >> np.uint64(64 - COUNT_BITS)] << np.uint64(56) | lines.token >> np.uint64(8)
-    order = np.argsort(token)
-    order = order[np.argsort(lines.line[order], kind="stable")]
-    line, token = lines.line[order], token[order]
-    new = np.r_[True, (line[1:] != line[:-1]) | (token[1:] != token[:-1])]
-    return line[new], token[new].view(np.int64)
+
+    def __init__(self, shingle: int, common: np.ndarray) -> None:
+        self.shingle, self.common, self.hashes = shingle, common, _WordHashes()
+        self.lengths, self.words, self.ids, self.filled = [], [], [], 0
+
+    def add(self, words: Iterable[list[bytes]]) -> None:
+        length = 0
+        for part in words:
+            self.words += part
+            length += len(part)
+            if len(self.words) > CHUNK_WORDS:
+                self._hash()
+        self.lengths.append(length)
+        self.filled += length
+
+    def _hash(self) -> None:
+        self.ids.append(np.fromiter(map(self.hashes.__getitem__, self.words), np.uint64, len(self.words)))
+        self.words = []
+
+    def take(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each line's set starts, with the end of the last, and all tokens; then starts anew."""
+        self._hash()
+        word, length = np.concatenate(self.ids), np.array(self.lengths, dtype=np.int64)
+        self.lengths, self.ids, self.filled = [], [], 0
+        if not len(length):
+            return np.zeros(1, dtype=np.int64), np.empty(0, dtype=np.int64)
+        windows = len(word) - self.shingle + 1
+        rare = self.common[word >> np.uint64(64 - COUNT_BITS)]
+        token, rarest = np.zeros(windows, dtype=np.uint64), rare[:windows]
+        for i in range(self.shingle):
+            token = token * _ODD + word[i : i + windows]
+            rarest = np.minimum(rarest, rare[i : i + windows])
+        token ^= token >> np.uint64(32)
+        token = rarest.astype(np.uint64) << np.uint64(56) | (token * _ODD) >> np.uint64(8)
+
+        line = np.repeat(np.arange(len(length)), length)[:windows]
+        whole = np.arange(windows) + self.shingle <= np.cumsum(length)[line]  # doesn't run into the next line
+        line, token = line[whole], token[whole]
+        order = np.argsort(token)
+        order = order[np.argsort(line[order].astype(np.uint16 if len(length) < 1 << 16 else np.int64), kind="stable")]
+        line, token = line[order], token[order]
+        new = np.r_[True, (line[1:] != line[:-1]) | (token[1:] != token[:-1])]
+        return np.r_[0, np.cumsum(np.bincount(line[new]))], token[new].view(np.int64)
 
 
 def prefix_length(size: np.ndarray, similarity: float) -> np.ndarray:
@@ -115,74 +111,91 @@ def prefix_length(size: np.ndarray, similarity: float) -> np.ndarray:
     return size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
 
 
-def _set_key(line: np.ndarray, token: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """A number for each line's set of tokens."""
-    spread = _spread(token.view(np.uint64))
-    return _spread(np.add.reduceat(spread, first) ^ _spread(np.bitwise_xor.reduceat(spread, first))).view(np.int64)
-
-
 # Steps, each over all texts or what the step before left
 
 
-def count_tokens_by_bucket(texts: DataFrame, shingle: int) -> np.ndarray:
-    """How many tokens fall into each of a fixed number of buckets."""
+def word_rarity(texts: DataFrame) -> np.ndarray:
+    """How common words are, from 0 to 127, for each of a fixed number of buckets of words."""
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, hashes = np.zeros(1 << COUNT_BITS, dtype=np.int64), _WordHashes()
+        counts, words = np.zeros(1 << COUNT_BITS), Counter()
+
+        def flush() -> None:
+            bucket = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) >> np.uint64(64 - COUNT_BITS)
+            np.add.at(counts, bucket.view(np.int64), np.fromiter(words.values(), np.int64, len(words)))
+            words.clear()
+
         for part in slices(parts):
-            for lines in split_lines(utf8(part.column(0)), shingle, hashes):
-                counts += np.bincount((lines.token >> np.uint64(64 - COUNT_BITS)).view(np.int64), minlength=len(counts))
+            for text in utf8(part.column(0)):
+                for some in word_lists(text.lower()):
+                    words.update(some)
+                if len(words) > 1 << 18:
+                    flush()
+        flush()
         some = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], ["bucket", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some].astype(np.int64))], ["bucket", "n"])
 
-    counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+    counts = np.zeros(1 << COUNT_BITS)
     found = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     counts[found["bucket"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    return counts
+    return np.minimum(4 * np.log2(1 + counts), 127).astype(np.uint8)
 
 
-def line_prefixes(texts: DataFrame, shingle: int, similarity: float, counts: np.ndarray) -> DataFrame:
-    """(id, row, number, key, size, prefix) of every line; and for each text a row without key whose number counts its lines."""
+def line_prefixes(texts: DataFrame, shingle: int, similarity: float, common: np.ndarray) -> DataFrame:
+    """(id, row, number, key, size, prefix) of every line; and for each text a row without key whose number counts its lines.
+
+    Lines that a task has seen before have no prefix.
+    """
 
     def scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, hashes = ["id", "row", "number", "key", "size", "prefix"], _WordHashes()
+        sets, seen = TokenSets(shingle, common), set()
+        schema = pa.schema([("number", pa.int32()), ("key", pa.int64()), ("size", pa.int32()), ("prefix", pa.list_(pa.int64()))])
+
+        def batch(part: pa.RecordBatch, rows: list[int], columns: list) -> pa.RecordBatch:
+            whose = [part.column(c).take(pa.array(rows, pa.int64())) for c in (2, 1)]
+            return pa.RecordBatch.from_arrays([*whose, *columns], ["id", "row", *schema.names])
+
+        def lines(part: pa.RecordBatch, new: list, again: list) -> Iterator[pa.RecordBatch]:
+            ends, token = sets.take()
+            size = np.diff(ends)
+            taken = prefix_length(size, similarity)
+            to = np.r_[0, np.cumsum(taken)]
+            at = np.arange(to[-1]) + np.repeat(ends[:-1] - to[:-1], taken)
+            prefix = pa.ListArray.from_arrays(pa.array(to, pa.int32()), pa.array(token[at]))
+            for found, more in ((new, [pa.array(size, pa.int32()), prefix]), (again, [pa.nulls(len(again), t) for t in schema.types[2:]])):
+                if found:
+                    rows, numbers, keys = zip(*found)
+                    yield batch(part, rows, [pa.array(numbers, pa.int32()), pa.array(np.array(keys, np.uint64).view(np.int64)), *more])
+
         for part in slices(parts):
-            ids, rows, texts = part.column(2), part.column(1), utf8(part.column(0))
+            texts = utf8(part.column(0))
             total = pa.array([t.count(b"\n") + bool(t) for t in texts], pa.int32())
-            none = [pa.nulls(len(texts), t) for t in (pa.int64(), pa.int32(), pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays([ids, rows, total, *none], names)
-            for lines in split_lines(texts, shingle, hashes):
-                line, token = by_rarity(lines, counts)
-                first = np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
-                size = np.diff(np.r_[first, len(line)])
-                taken = prefix_length(size, similarity)
-                ends = np.r_[0, np.cumsum(taken)]
-                at = np.arange(ends[-1]) - np.repeat(ends[:-1], taken) + np.repeat(first, taken)
-                columns = [
-                    ids.take(pa.array(lines.row)),
-                    rows.take(pa.array(lines.row)),
-                    pa.array(lines.number, pa.int32()),
-                    pa.array(_set_key(line, token, first)),
-                    pa.array(size, pa.int32()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(_short(token[at]))),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names)
+            yield batch(part, range(len(texts)), [total, *(pa.nulls(len(texts), t) for t in schema.types[1:])])
+            new, again = [], []
+            for row, number, key, words in lines_of(texts, shingle):
+                if key in seen:
+                    again.append((row, number, key))
+                else:
+                    seen.add(key)
+                    new.append((row, number, key))
+                    sets.add(words)
+                if sets.filled > CHUNK_WORDS:
+                    yield from lines(part, new, again)
+                    new, again = [], []
+            yield from lines(part, new, again)
+            if len(seen) > 1 << 20:
+                seen.clear()
 
     kind = texts.schema["id"].dataType.simpleString()
     return texts.select("text", "row", "id").mapInArrow(
-        scan, f"id {kind}, row long, number int, key long, size int, prefix array<int>"
+        scan, f"id {kind}, row long, number int, key long, size int, prefix array<long>"
     )
 
 
-def _short(token: np.ndarray) -> np.ndarray:
-    """Tokens in 32 bits, to find candidates by; these are compared in full."""
-    return (token & 0xFFFFFFFF).astype(np.uint32).view(np.int32)
-
+def shared_tokens(lines: DataFrame, similarity: float) -> DataFrame:
+    """(key, token) where a line's prefix shares the token with that of another line of similar size.
 
-def shared_tokens(sets: DataFrame, similarity: float) -> DataFrame:
-    """(key, token) where a set's prefix shares the token with that of another set of similar size.
-
-    Sets with a token stand in order of size, so the nearest in size is a
+    Lines with a token stand in order of size, so the nearest in size is a
     neighbour.  A common token may span several tasks and batches; the rows at
     their ends count as shared.
     """
@@ -192,12 +205,15 @@ def shared_tokens(sets: DataFrame, similarity: float) -> DataFrame:
             if not part.num_rows:
                 continue
             token, size, key = (part.column(i).to_numpy() for i in range(3))
+            other = np.flatnonzero(np.r_[True, (token[1:] != token[:-1]) | (key[1:] != key[:-1])])  # without copies
+            token, size, key = token[other], size[other], key[other]
             near = (token[1:] == token[:-1]) & (size[:-1] >= similarity * size[1:] - 1e-9)
             found = np.r_[True, near] | np.r_[near, True]
             yield pa.RecordBatch.from_arrays([pa.array(key[found]), pa.array(token[found])], ["key", "token"])
 
-    entries = sets.select(F.explode("prefix").alias("token"), "size", "key")
-    return entries.repartitionByRange("token", "size", "key").sortWithinPartitions("token", "size").mapInArrow(scan, "key long, token int")
+    entries = lines.select(F.explode("prefix").alias("token"), "size", "key")
+    dealt = entries.repartitionByRange("token", "size", "key").sortWithinPartitions("token", "size", "key")
+    return dealt.mapInArrow(scan, "key long, token long").distinct()
 
 
 def marked(keys: DataFrame) -> np.ndarray:
@@ -208,21 +224,25 @@ def marked(keys: DataFrame) -> np.ndarray:
     return bits
 
 
-def token_sets(texts: DataFrame, shingle: int, counts: np.ndarray, wanted: np.ndarray) -> DataFrame:
+def token_sets(texts: DataFrame, shingle: int, common: np.ndarray, wanted: np.ndarray) -> DataFrame:
     """(key, tokens) of the lines whose key is marked in ``wanted``."""
 
     def scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
+        sets, keys = TokenSets(shingle, common), []
+
+        def batch() -> pa.RecordBatch:
+            ends, token = sets.take()
+            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(token))
+            return pa.RecordBatch.from_arrays([pa.array(np.array(keys, np.uint64).view(np.int64)), tokens], ["key", "tokens"])
+
         for part in slices(parts):
-            for lines in split_lines(utf8(part.column(0)), shingle, hashes):
-                line, token = by_rarity(lines, counts)
-                first = np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
-                key = _set_key(line, token, first)
-                size = np.diff(np.r_[first, len(line)])
-                chosen = wanted[key & ((1 << MARK_BITS) - 1)]
-                ends = np.r_[0, np.cumsum(size[chosen])]
-                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(token[np.repeat(chosen, size)]))
-                yield pa.RecordBatch.from_arrays([pa.array(key[chosen]), tokens], ["key", "tokens"])
+            for _, _, key, words in lines_of(utf8(part.column(0)), shingle, wanted):
+                keys.append(key)
+                sets.add(words)
+                if sets.filled > CHUNK_WORDS:
+                    yield batch()
+                    keys = []
+        yield batch()
 
     return texts.select("text").mapInArrow(scan, "key long, tokens array<long>")
 
@@ -235,7 +255,7 @@ def similar_sets(keys: list[int], sets: list[np.ndarray], shared: int, similarit
     for each.  Pairs whose sizes, or whose tokens from the shared one on, can't
     reach the similarity aren't compared.
     """
-    after = [len(s) - int(np.flatnonzero(_short(s) == shared)[0]) for s in sets]
+    after = [len(s) - int(np.searchsorted(s, shared)) for s in sets]
     classes: list[list[int]] = []
     for x in sorted(range(len(sets)), key=lambda i: len(sets[i])):
         joined, apart = [x], []
@@ -313,23 +333,27 @@ def repeated_lines(
     own; those without an id come last.  Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
-    counts = count_tokens_by_bucket(rows, shingle)
-    found = saved(line_prefixes(rows, shingle, similarity, counts))
+    common = word_rarity(rows)
+    found = saved(line_prefixes(rows, shingle, similarity, common))
     lines = found.where("key is not null")
+    shared = saved(shared_tokens(lines, similarity))
+    links = similar_lines(token_sets(rows, shingle, common, marked(shared)), shared, similarity)
+    roots = components(links).withColumnRenamed("node", "key")
+
     place = F.struct(F.col("id").isNull().alias("last"), "id", "row", "number")
-    sets = saved(
-        lines.groupBy("key").agg(F.min(place).alias("first"), F.first("size").alias("size"), F.first("prefix").alias("prefix"))
+    several = saved(
+        lines.groupBy("key")
+        .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+        .join(roots, "key", "left")
+        .where("n > 1 or root is not null")
+        .select("key", "first", F.coalesce("root", "key").alias("root"))
     )
-    shared = saved(shared_tokens(sets, similarity))
-    links = similar_lines(token_sets(rows, shingle, counts, marked(shared)), shared, similarity)
-
-    classes = sets.select("key", "first").join(components(links).withColumnRenamed("node", "key"), "key")
-    classes = saved(classes)
-    firsts = classes.groupBy("root").agg(F.min("first").alias("class_first"))
-    linked = saved(classes.join(firsts, "root").select("key", "class_first"))
+    firsts = saved(several.groupBy("root").agg(F.min("first").alias("first")))
     origin = saved(
-        sets.join(linked, "key", "left").select("key", F.coalesce("class_first", "first").alias("first"))
-    ).select("key", F.col("first.row").alias("first_row"), F.col("first.number").alias("first_number"))
+        several.select("key", "root")
+        .join(firsts, "root")
+        .select("key", F.col("first.row").alias("first_row"), F.col("first.number").alias("first_number"))
+    )
     again = (F.col("row") != F.col("first_row")) | (F.col("number") != F.col("first_number"))
     repeated = lines.join(origin, "key").where(again).select("row", "id", F.lit(0).alias("n_lines"), "number")
     texts = found.where("key is null").select("row", "id", F.col("number").alias("n_lines"), F.lit(None).cast("int").alias("number"))
