@@ -8,13 +8,16 @@ as read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelens.operators.roster import RosterNotUnique
 from ridelens.plans import approx, churn, cohorts, groups, quality, refresh, reports, revenue
 from ridelens.plans import drivers as drivers_plans
 from ridelens.plans import rides as rides_plans
 from ridelens.sources import loaders
-from ridelens.sources.storage import new_version_name, output_root, read_latest
+from ridelens.sources.storage import output_root, write_version
 from ridelens.sources.tables import load_tables, read_rides, table_path
 from ridelens.streaming import merge, streams
 
@@ -24,9 +27,13 @@ def _table_root(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}"
 
 
-def _run_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a stream or merge job (its progress and state live there)."""
-    return f"{output_root(spark)}/{name}/{new_version_name()}"
+def _progress_root(spark: SparkSession, name: str, folder: str) -> str:
+    """Where a stream or merge job over the tables in ``folder`` keeps its progress and results.
+
+    It is the same in every run, so a job that was stopped goes on where it
+    was, and one that runs again takes in only what is new.
+    """
+    return f"{output_root(spark)}/{name}/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,9 +247,14 @@ def fare_clamp_summary(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.fare_clamp_summary(t.rides)
 
 def roster_uniqueness_check(spark: SparkSession, folder: str) -> DataFrame:
-    """driver_ids on more than one roster row (the precondition of every report)."""
+    """Write the driver_ids on more than one roster row, and fail if there are any; else the result is empty."""
     t = load_tables(spark, folder)
-    return quality.roster_uniqueness_check(t.drivers)
+    found = quality.roster_uniqueness_check(t.drivers)
+    path = write_version(found, _table_root(spark, "roster_duplicates"))
+    written = spark.read.schema(found.schema).parquet(path)
+    if not written.isEmpty():
+        raise RosterNotUnique(f"driver_ids repeated on the roster are listed in {path}")
+    return written
 
 def ride_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Ride ids exported with two or more distinct (driver, distance, duration, surge) combinations."""
@@ -365,8 +377,7 @@ def ride_facts(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     root = _table_root(spark, "ride_facts")
     facts = rides_plans.ride_facts(t.drivers, t.rides, t.ride_events)
-    loaders.write_ride_facts(facts, root)
-    return read_latest(spark, root, facts.schema).select(*facts.columns)
+    return spark.read.schema(facts.schema).parquet(loaders.write_ride_facts(facts, root)).select(*facts.columns)
 
 
 def refresh_all_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,49 +387,47 @@ def refresh_all_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_ride_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the log into each ride's latest milestone times; returns the current table."""
-    return streams.stream_ride_lifecycle(spark, table_path(folder, "ride_events", spark), _run_root(spark, "stream_ride_lifecycle"))
+    return streams.stream_ride_lifecycle(spark, table_path(folder, "ride_events", spark), _progress_root(spark, "stream_ride_lifecycle", folder))
 
 
 def stream_daily_acceptances(spark: SparkSession, folder: str) -> DataFrame:
     """Stream acceptances into per-date counts of rows and distinct rides."""
     return streams.stream_daily_acceptances(
-        spark, table_path(folder, "ride_events", spark), _run_root(spark, "stream_daily_acceptances")
+        spark, table_path(folder, "ride_events", spark), _progress_root(spark, "stream_daily_acceptances", folder)
     )
 
 
 def stream_event_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the log into per-date row counts by raw event name, flagging unknown names."""
-    return streams.stream_event_quality(spark, table_path(folder, "ride_events", spark), _run_root(spark, "stream_event_quality"))
+    return streams.stream_event_quality(spark, table_path(folder, "ride_events", spark), _progress_root(spark, "stream_event_quality", folder))
 
 
 def stream_driver_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Stream acceptances against the ride table into per-driver daily rides and revenue."""
     rides = read_rides(spark, table_path(folder, "rides", spark))
     return streams.stream_driver_daily_rollup(
-        spark, rides, table_path(folder, "ride_events", spark), _run_root(spark, "stream_driver_daily_rollup")
+        spark, rides, table_path(folder, "ride_events", spark), _progress_root(spark, "stream_driver_daily_rollup", folder)
     )
 
 
 def stream_weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the weekly activity report current while the log streams in."""
     t = load_tables(spark, folder)
-    root = _run_root(spark, "stream_weekly_activity")
-    return streams.stream_weekly_activity(
-        spark, t.drivers, t.rides, table_path(folder, "ride_events", spark), root, f"{root}/report"
-    )
+    root = _progress_root(spark, "stream_weekly_activity", folder)
+    return streams.stream_weekly_activity(spark, t.drivers, t.rides, table_path(folder, "ride_events", spark), root)
 
 
 def upsert_ride_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge each batch of log rows into the ride milestone table; returns the current table."""
-    batches = merge.event_batches(spark, table_path(folder, "ride_events", spark))
-    return merge.upsert_ride_lifecycle(spark, batches, _run_root(spark, "ride_lifecycle_table"))
+    """Merge the new files of the log into the ride milestone table; returns the current table."""
+    source = table_path(folder, "ride_events", spark)
+    return merge.upsert_ride_lifecycle(spark, source, _progress_root(spark, "ride_lifecycle_table", folder))
 
 
 def upsert_driver_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Maintain per-driver daily rides and fare as event batches arrive; returns the current table."""
+    """Keep per-driver daily rides and fare current with the new files of the log; returns the current table."""
     rides = read_rides(spark, table_path(folder, "rides", spark))
-    batches = merge.event_batches(spark, table_path(folder, "ride_events", spark))
-    return merge.upsert_driver_daily_rollup(spark, rides, batches, _run_root(spark, "driver_daily_rollup_table"))
+    source = table_path(folder, "ride_events", spark)
+    return merge.upsert_driver_daily_rollup(spark, rides, source, _progress_root(spark, "driver_daily_rollup_table", folder))
 
 
 def driver_reactivation(spark: SparkSession, folder: str) -> DataFrame:

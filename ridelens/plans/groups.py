@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.session import checkpoint_dir
+from ridelens.session import checkpointed
 
 
 def _links(rides: DataFrame) -> DataFrame:
@@ -36,20 +36,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     rounds from re-reading the input and lets a lost executor resume from the
     last round.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    can_checkpoint = checkpoint_dir(edges.sparkSession) is not None
-    if can_checkpoint:
-        # Every round joins the edges; without this each round would rebuild
-        # them from the rides.
-        both = both.checkpoint()
+    # Every round joins the edges; without the checkpoint each would rebuild them from the rides.
+    both = checkpointed(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
     labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "v")
     while True:
         spread = both.join(labels.withColumnRenamed("v", "a"), "a").select(F.col("b").alias("v"), "label")
         nxt = spread.unionByName(labels).groupBy("v").agg(F.min("label").alias("label"))
         hop = nxt.select(F.col("v").alias("label"), F.col("label").alias("hop"))
-        nxt = nxt.join(hop, "label", "left").select("v", F.least("label", F.coalesce("hop", "label")).alias("label"))
-        if can_checkpoint:
-            nxt = nxt.checkpoint()
+        nxt = checkpointed(
+            nxt.join(hop, "label", "left").select("v", F.least("label", F.coalesce("hop", "label")).alias("label"))
+        )
         changed = nxt.join(labels.withColumnRenamed("label", "old"), "v").filter(F.col("label") != F.col("old"))
         labels = nxt
         if changed.isEmpty():

@@ -88,7 +88,8 @@ def busiest_event_ride_ids(rides: DataFrame, ride_events: DataFrame, k: int = 20
     """The k ride ids with the most log rows, their share of the log and whether rides knows them.
 
     The top k is taken with a sort-and-limit (a bounded top-k on every task,
-    then a merge of k rows per task); only those k ids are looked up in rides.
+    then a merge of k rows per task); rides are filtered to those k ids before
+    anything else happens to them.
     """
     total = ride_events.agg(F.count(F.lit(1))).scalar()
     top = (
@@ -97,7 +98,8 @@ def busiest_event_ride_ids(rides: DataFrame, ride_events: DataFrame, k: int = 20
         .orderBy(F.col("events").desc(), F.col("ride_id").asc())
         .limit(k)
     )
-    known = rides.select("ride_id").distinct().withColumn("in_rides", F.lit(True))
+    known = rides.select("ride_id").join(F.broadcast(top.select("ride_id")), "ride_id", "left_semi")
+    known = known.distinct().withColumn("in_rides", F.lit(True))
     ranked = top.join(known, "ride_id", "left").withColumn(
         "position", F.row_number().over(Window.orderBy(F.col("events").desc(), F.col("ride_id").asc()))
     )

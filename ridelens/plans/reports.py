@@ -43,8 +43,7 @@ def weekly_activity(
     """Per activity week and roster status: drivers, rides, fare and driver-days.
 
     Rides without an acceptance fall in the null week; roster drivers
-    without rides add one row each to the null week with a null ride side,
-    so together they contribute one empty driver-day key.
+    without rides together count as one driver-day there.
 
     Only the first step touches ride rows: they are reduced to driver-days
     (a ride's date is a function of its ride id, so a driver's per-day ride
@@ -61,15 +60,14 @@ def weekly_activity(
         "driver_id",
         "distinct_rides",
         "revenue_exact",
-        F.concat_ws("", F.col("activity_date").cast("string"), F.col("driver_id")).alias("day_key"),
     )
-    lonely = drivers_without_rides(drivers, rides).select(
+    # All roster drivers without rides share one driver-day without date and driver.
+    lonely = drivers_without_rides(drivers, rides).limit(1).select(
         F.lit(None).cast("date").alias("weekly"),
         F.lit(ON_ROSTER).alias("onboard_data_flag"),
         F.lit(None).cast("string").alias("driver_id"),
         F.lit(0).cast("bigint").alias("distinct_rides"),
         F.lit(None).cast(flagged.schema["revenue_exact"].dataType).alias("revenue_exact"),
-        F.lit("").alias("day_key"),
     )
     totals = (
         flagged.unionByName(lonely)
@@ -78,7 +76,7 @@ def weekly_activity(
             F.countDistinct("driver_id").alias("active_drivers"),
             F.sum("distinct_rides").alias("ride_sum"),
             round_money(F.sum("revenue_exact")).alias("total_cost"),
-            F.countDistinct("day_key").alias("agg_active_days"),
+            F.count(F.lit(1)).alias("agg_active_days"),
         )
     )
     shared = attach_roster(shared_ride_rows(act), drivers).withColumn("weekly", week_start("activity_date"))

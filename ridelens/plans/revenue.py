@@ -7,6 +7,8 @@ latest acceptance.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from ridelens.operators.activity import driver_day_totals, excess_ride_counts, s
 from ridelens.operators.lifecycle import ACCEPTED, acceptance_pivot, milestone_pivot, ride_activity
 from ridelens.operators.pricing import RIDE_COLUMNS
 from ridelens.operators.roster import attach_roster
-from ridelens.session import checkpoint_dir
+from ridelens.session import checkpointed
 
 
 def _revenue(col: str = "ride_cost"):
@@ -83,9 +85,7 @@ def fare_component_breakdown(rides: DataFrame, ride_events: DataFrame, tariff: T
     complete = rides.filter(
         F.col("ride_distance").isNotNull() & F.col("ride_duration").isNotNull() & F.col("ride_prime_time").isNotNull()
     )
-    rows = complete.select(*RIDE_COLUMNS).distinct()
-    accepted = acceptance_pivot(ride_events)
-    dated = rows.join(accepted, "ride_id", "left")
+    dated = complete.select(*RIDE_COLUMNS).join(acceptance_pivot(ride_events), "ride_id", "left").distinct()
     sub = subtotal("ride_distance", "ride_duration", tariff)
     surged = sub * surge_multiplier("ride_prime_time", tariff)
     fare = bounded(surged, tariff)
@@ -150,8 +150,7 @@ def ride_lifecycle_funnel(rides: DataFrame, ride_events: DataFrame) -> DataFrame
 
 def hourly_surge_profile(rides: DataFrame, ride_events: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
     """Ride versions, surge incidence, mean surge and revenue by weekday and hour of acceptance."""
-    priced = rides.select(*RIDE_COLUMNS).distinct()
-    dated = priced.join(acceptance_pivot(ride_events), "ride_id", "inner")
+    dated = rides.select(*RIDE_COLUMNS).join(acceptance_pivot(ride_events), "ride_id").distinct()
     return (
         dated.withColumn("ride_cost", bounded(unbounded_surge_fare(tariff=tariff), tariff))
         .groupBy(_weekday(ACCEPTED).alias("weekday"), F.hour(ACCEPTED).cast("int").alias("hour"))
@@ -231,100 +230,65 @@ def week_over_week_growth(rides: DataFrame, ride_events: DataFrame, tariff: Tari
     )
     shared = shared_ride_rows(act).withColumn("weekly", week_start("activity_date"))
     weekly = subtract_excess(totals, excess_ride_counts(shared, ["weekly"]), ["weekly"], "ride_sum", "rides")
-    prev = weekly.select(
-        F.date_add("weekly", 7).alias("weekly"), F.col("rides").alias("prev_rides"), F.col("revenue").alias("prev_revenue")
-    )
+    by_week = Window.orderBy("weekly")  # a row per week
+    follows = F.date_add(F.lag("weekly").over(by_week), 7) == F.col("weekly")
 
-    def change(cur: str, before: str):
-        return F.when(F.col(before) != 0, F.col(cur) / F.col(before) - F.lit(1.0))
+    def change(column: str):
+        before = F.when(follows, F.lag(column).over(by_week))
+        return F.when(before != 0, F.col(column) / before - F.lit(1.0))
 
-    return weekly.join(prev, "weekly", "left").select(
+    return weekly.select(
         "weekly",
         "rides",
         "drivers",
         "revenue",
-        change("rides", "prev_rides").cast("double").alias("rides_change"),
-        change("revenue", "prev_revenue").cast("double").alias("revenue_change"),
+        change("rides").cast("double").alias("rides_change"),
+        change("revenue").cast("double").alias("revenue_change"),
     )
 
 
-def revenue_concentration(rides: DataFrame, tariff: Tariff = DEFAULT_TARIFF, buckets: int = 64) -> DataFrame:
-    """Share of lifetime revenue earned by the top 1% and top 10% of drivers.
-
-    Ties do not change a top-k sum, so drivers are first grouped by revenue
-    value.  The distinct values are spread over ``buckets`` value ranges cut
-    at approximate quantiles; each range is ordered within itself and the
-    per-range totals (one row per range) give every value its exact running
-    count and sum from the top.  No step needs all drivers in one task.
-    """
+def revenue_concentration(rides: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+    """Share of lifetime revenue earned by the top 1% and top 10% of drivers."""
     priced = rides.select(*RIDE_COLUMNS).distinct().filter(F.col("driver_id").isNotNull())
     priced = priced.withColumn("ride_cost", bounded(unbounded_surge_fare(tariff=tariff), tariff))
-    per_driver = (
-        priced.groupBy("driver_id")
-        .agg(F.sum(money("ride_cost")).alias("revenue"))
-        .filter(F.col("revenue").isNotNull())
-    )
-    values = per_driver.groupBy("revenue").agg(F.count(F.lit(1)).alias("n"))
-    if checkpoint_dir(values.sparkSession) is not None:
-        # At most one row per driver, read by the cut-point job and the ranking;
-        # computing it once means the rides are scanned once.
-        values = values.checkpoint()
-    running = running_totals_from_top(values, "revenue", "n", buckets)
-    n = values.agg(F.coalesce(F.sum("n"), F.lit(0))).scalar()
-
-    def top_sum(share: float):
-        k = F.ceil(n * F.lit(share))
-        before = F.col("cum_n") - F.col("n")
-        taken = F.when(F.col("cum_n") <= k, F.col("n")).when(before < k, k - before).otherwise(F.lit(0))
-        return F.sum(taken * F.col("revenue"))
-
-    totals = running.agg(
-        F.sum("n").alias("drivers"),
-        F.sum(F.col("revenue") * F.col("n")).alias("total"),
-        top_sum(0.01).alias("top1"),
-        top_sum(0.10).alias("top10"),
-    )
+    per_driver = priced.groupBy("driver_id").agg(F.sum(money("ride_cost")).alias("revenue"))
+    # Read by several small jobs; the rides are scanned once.
+    revenue = checkpointed(per_driver.select("revenue").where("revenue is not null"))
+    totals = revenue.agg(F.count("revenue").alias("drivers"), F.sum("revenue").alias("total"))
+    for share, name in ((0.01, "top1"), (0.10, "top10")):
+        totals = totals.crossJoin(sum_of_top(revenue, "revenue", share).withColumnRenamed("sum", name))  # one row each
     return totals.select(
-        F.coalesce("drivers", F.lit(0)).cast("bigint").alias("drivers"),
+        "drivers",
         round_money("total").alias("total_revenue"),
         (F.col("top1").cast("double") / F.col("total").cast("double")).alias("top_1pct_share"),
         (F.col("top10").cast("double") / F.col("total").cast("double")).alias("top_10pct_share"),
     )
 
 
-def running_totals_from_top(values: DataFrame, value: str, weight: str, buckets: int = 64) -> DataFrame:
-    """Add ``cum_n``: the summed ``weight`` of all rows with a value at or above this one.
+def sum_of_top(rows: DataFrame, value: str, share: float, accuracy: int = 10000) -> DataFrame:
+    """One row with ``sum``, of the largest ``share`` of all values, rounded up to whole rows.
 
-    ``values`` holds distinct values.  They are cut into value ranges at
-    approximate quantiles, so every range is a bounded share of the rows;
-    a window orders each range and the range totals, one row per range,
-    supply the offset from the top.
+    Approximate quantiles bracket the smallest value that belongs to them.
+    What lies above the bracket is summed as it is; only the values inside it,
+    a few in ``accuracy``, are put in order.
     """
-    fractions = [i / buckets for i in range(1, buckets)]
-    # The cut points are a fixed number of doubles; fetching them is one small job.
-    row = values.agg(F.percentile_approx(F.col(value).cast("double"), fractions, 10000).alias("cuts")).first()
-    cuts = sorted(set(row.cuts or []))
-    v = F.col(value).cast("double")
-    bucket = F.lit(0)
-    for c in cuts:
-        bucket = bucket + F.when(v <= F.lit(c), F.lit(1)).otherwise(F.lit(0))
-    ranged = values.withColumn("value_range", bucket)
-    local = ranged.withColumn(
-        "local_n",
-        F.sum(weight).over(
-            Window.partitionBy("value_range")
-            .orderBy(F.col(value).desc())
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
-    sizes = ranged.groupBy("value_range").agg(F.sum(weight).alias("range_n"))
-    offsets = sizes.select(
-        "value_range",
-        (F.sum("range_n").over(Window.orderBy(F.col("value_range").asc())) - F.col("range_n")).alias("offset_n"),
-    )
-    return local.join(F.broadcast(offsets), "value_range").withColumn(
-        "cum_n", F.col("offset_n") + F.col("local_n")
-    ).drop("value_range", "local_n", "offset_n")
+    v = F.col(value)
+    margin = 2 / accuracy
+    ends = [max(0.0, 1 - share - margin), min(1.0, 1 - share + margin)]
+    n, cuts = rows.agg(F.count(v), F.percentile_approx(v, ends, accuracy)).first()
+    wanted = math.ceil(n * share)
+    low, high = cuts or (None, None)
+    above = lambda cut: F.lit(True) if cut is None else v > F.lit(cut)
+    sure, reached = rows.agg(F.count_if(above(high)), F.count_if(above(low))).first() if n else (0, 0)
+    if sure > wanted or high is None:  # the bracket starts too low; put everything above its end in order
+        high, sure, over = None, 0, F.lit(False)
+    else:
+        over = above(high)
+    inside = rows.where(~over)
+    if reached >= wanted:
+        inside = inside.where(above(low))
+    rest = inside.orderBy(v.desc()).limit(wanted - sure)
+    return rows.where(over).select(v).union(rest.select(v)).agg(F.sum(v).alias("sum"))
 
 
 def hourly_driver_supply(rides: DataFrame, ride_events: DataFrame) -> DataFrame:

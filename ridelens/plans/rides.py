@@ -96,9 +96,9 @@ def ride_facts(drivers: DataFrame, rides: DataFrame, ride_events: DataFrame, tar
         *RIDE_COLUMNS,
         surge_fare(tariff=tariff).alias("fare"),
         base_fare(tariff=tariff).alias("base_fare"),
-    ).distinct()
+    )
     accepted = acceptance_pivot(ride_events).select("ride_id", to_date(ACCEPTED).alias("activity_date"))
-    dated = base.join(accepted, "ride_id", "left")
+    dated = base.join(accepted, "ride_id", "left").distinct()
     flagged = attach_roster(dated, drivers)
     return flagged.select(
         *RIDE_COLUMNS,

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time, skew-join splitting handles a
@@ -59,3 +61,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         spark.sparkContext.setCheckpointDir(value)
         return spark.sparkContext.getCheckpointDir()
     return None
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, so later steps read it instead of computing it again.
+
+    Where no folder is set, a local session gets a temporary one; a cluster has
+    to name one.
+    """
+    context = df.sparkSession.sparkContext
+    if not checkpoint_dir(df.sparkSession):
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ridelens-checkpoints-"))
+    return df.checkpoint()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelens.functions.dates import to_date
 from ridelens.operators.pricing import ride_versions
 from ridelens.operators.roster import require_unique_roster
-from ridelens.sources.storage import read_latest, write_version
+from ridelens.sources.storage import write_version
 from ridelens.sources.tables import (
     DRIVERS_SCHEMA,
     RIDE_EVENTS_SCHEMA,
@@ -21,27 +21,28 @@ from ridelens.sources.tables import (
     read_drivers,
     read_ride_events,
     read_rides,
+    require_columns_everywhere,
 )
 
 
 def load_drivers(spark: SparkSession, source: str, table_root: str) -> DataFrame:
     """Read roster files, fail on a repeated driver_id, write the roster table; returns it as written."""
+    require_columns_everywhere(spark, source, DRIVERS_SCHEMA)
     drivers = read_drivers(spark, source)
     require_unique_roster(drivers)
-    write_version(drivers, table_root)
-    return read_latest(spark, table_root, DRIVERS_SCHEMA)
+    return read_drivers(spark, write_version(drivers, table_root))
 
 
 def load_rides(spark: SparkSession, source: str, table_root: str) -> DataFrame:
     """Read ride export files and write them as given, repeats included; returns the written table."""
-    write_version(read_rides(spark, source), table_root)
-    return read_latest(spark, table_root, RIDES_SCHEMA)
+    require_columns_everywhere(spark, source, RIDES_SCHEMA)
+    return read_rides(spark, write_version(read_rides(spark, source), table_root))
 
 
 def load_ride_events(spark: SparkSession, source: str, table_root: str) -> DataFrame:
     """Read event log files and write them as given, late and repeated rows kept."""
-    write_version(read_ride_events(spark, source), table_root)
-    return read_latest(spark, table_root, RIDE_EVENTS_SCHEMA)
+    require_columns_everywhere(spark, source, RIDE_EVENTS_SCHEMA)
+    return read_ride_events(spark, write_version(read_ride_events(spark, source), table_root))
 
 
 def compacted_events(ride_events: DataFrame) -> DataFrame:
@@ -52,23 +53,26 @@ def compacted_events(ride_events: DataFrame) -> DataFrame:
 def compact_ride_events(spark: SparkSession, source: str, table_root: str) -> DataFrame:
     """Rewrite the log without exact repeats, partitioned by event date.
 
-    Rows are range-partitioned on (event date, ride id) before the write:
-    every task writes a contiguous slice of one or a few dates, so a busy
-    date is spread over many tasks and files, and each file is ordered by
-    ride id for pruning.  The new version becomes visible only once every
-    date has been written.
+    Rows are range-partitioned on all columns before the write: every task
+    writes a contiguous slice of one or a few dates, so a busy date, or a busy
+    ride id on it, is spread over many tasks and files, and each file is
+    ordered by ride id for pruning.  The new version becomes visible only once
+    every date has been written.
     """
-    compact = compacted_events(read_ride_events(spark, source))
-    compact = compact.repartitionByRange("event_date", "ride_id").sortWithinPartitions("event_date", "ride_id")
-    write_version(compact, table_root, ["event_date"])
-    return read_latest(spark, table_root, compact.schema).select("ride_id", "event", "timestamp", "event_date")
+    path = write_version(ordered_events(compacted_events(read_ride_events(spark, source))), table_root, ["event_date"])
+    return spark.read.parquet(path).select("ride_id", "event", "timestamp", "event_date")
+
+
+def ordered_events(events: DataFrame) -> DataFrame:
+    """Log rows dealt out and sorted by date, ride, time and name."""
+    order = ["event_date", "ride_id", "timestamp", "event"]
+    return events.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def dedup_rides(spark: SparkSession, source: str, table_root: str) -> DataFrame:
     """Write the rides table with exact repeats collapsed and each ride's version count."""
     versions = ride_versions(read_rides(spark, source))
-    write_version(versions, table_root)
-    return read_latest(spark, table_root, versions.schema).select(*RIDES_SCHEMA.fieldNames(), "versions")
+    return spark.read.schema(versions.schema).parquet(write_version(versions, table_root)).select(*RIDES_SCHEMA.fieldNames(), "versions")
 
 
 def write_ride_facts(facts: DataFrame, table_root: str) -> str:
@@ -88,5 +92,6 @@ __all__ = [
     "load_drivers",
     "load_ride_events",
     "load_rides",
+    "ordered_events",
     "write_ride_facts",
 ]

@@ -18,10 +18,17 @@ OUTPUT_DIR_KEY = "spark.ridelens.output.dir"
 
 
 def output_root(spark: SparkSession) -> str:
-    """The folder tables are written under: ``spark.ridelens.output.dir``, else the warehouse."""
+    """The folder tables are written under: ``spark.ridelens.output.dir``, else the warehouse.
+
+    On a cluster the warehouse only serves if it isn't a local folder, which
+    every machine would have for itself.
+    """
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        local = _fs(spark, root)[0].getUri().getScheme() == "file"
+        if local and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {OUTPUT_DIR_KEY} to a folder that all executors share")
     return root.rstrip("/")
 
 
@@ -60,25 +67,49 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     return sorted(n for n in names if n.endswith(suffix) and not n.rsplit("/", 1)[-1].startswith(("_", ".")))
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file (a commit marker); an existing one is left as it is."""
+def data_files(spark: SparkSession, path: str, suffix: str) -> list[tuple[str, int]]:
+    """(path, bytes) of the files at any depth below ``path``, or of the file itself, in order of arrival."""
+    fs, hpath = _fs(spark, path)
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        name = status.getPath().toString()
+        hidden = any(part.startswith(("_", ".")) for part in name[len(hpath.toString()) :].split("/"))
+        if name.endswith(suffix) and not hidden:
+            found.append((status.getModificationTime(), name, status.getLen()))
+    return [(name, size) for _, name, size in sorted(found)]
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    fs, hpath = _fs(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file (a commit marker) at once with all its text; an existing one is left as it is."""
+    folder, _, name = path.rpartition("/")
     fs, hpath = _fs(spark, path)
     if fs.exists(hpath):
+        if read_marker(spark, path) is None:
+            raise OSError(f"{path} is empty, so it commits nothing; remove it to go on")
         return
-    out = fs.create(hpath, False)
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/.{name}-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    if not fs.rename(draft, hpath):
+        raise OSError(f"{path} could not be written")
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a marker; None if it doesn't exist or is empty."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return None
     stream = fs.open(hpath)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-    line = reader.readLine()
-    reader.close()
-    return line or ""
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text or None
 
 
 def new_version_name() -> str:

@@ -7,10 +7,12 @@ and Catalyst can push filters and column pruning into the scan.
 
 from __future__ import annotations
 
+import functools
 import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 DRIVERS_SCHEMA = StructType(
@@ -56,23 +58,48 @@ def table_path(folder: str, name: str, spark: SparkSession | None = None) -> str
     return candidate if exists else f"{base}/{name}"
 
 
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+class MissingColumn(ValueError):
+    """A file lacks a declared column."""
 
 
-def read_drivers(spark: SparkSession, path: str) -> DataFrame:
+@functools.cache
+def _require_columns(spark: SparkSession, paths: tuple[str, ...], schema: StructType) -> None:
+    """Fail if the files lack a declared column, which would otherwise be read as nulls; looks at one file's footer."""
+    found = spark.read.parquet(*paths).columns
+    if missing := [c for c in schema.fieldNames() if c not in found]:
+        raise MissingColumn(f"{', '.join(missing)} missing from {paths[0]}")
+
+
+def require_columns_everywhere(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Fail if any single file below ``path`` lacks a declared column.
+
+    Only files in which a column holds nothing but nulls can lack it, so the
+    footers of these alone are looked at.
+    """
+    filled = [F.count(c).alias(c) for c in schema.fieldNames()]
+    per_file = spark.read.schema(schema).parquet(path).groupBy(F.col("_metadata.file_path").alias("_file")).agg(*filled)
+    for row in per_file.where(F.least(*schema.fieldNames()) == 0).toLocalIterator():
+        _require_columns(spark, (row["_file"],), schema)
+
+
+def _read(spark: SparkSession, paths: tuple[str, ...], schema: StructType) -> DataFrame:
+    _require_columns(spark, paths[:1], schema)
+    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+
+
+def read_drivers(spark: SparkSession, *paths: str) -> DataFrame:
     """Driver roster: driver_id, driver_onboard_date."""
-    return _read(spark, path, DRIVERS_SCHEMA)
+    return _read(spark, paths, DRIVERS_SCHEMA)
 
 
-def read_rides(spark: SparkSession, path: str) -> DataFrame:
+def read_rides(spark: SparkSession, *paths: str) -> DataFrame:
     """Ride facts: driver_id, ride_id, ride_distance, ride_duration, ride_prime_time."""
-    return _read(spark, path, RIDES_SCHEMA)
+    return _read(spark, paths, RIDES_SCHEMA)
 
 
-def read_ride_events(spark: SparkSession, path: str) -> DataFrame:
+def read_ride_events(spark: SparkSession, *paths: str) -> DataFrame:
     """Long-form ride event log: ride_id, event, timestamp."""
-    return _read(spark, path, RIDE_EVENTS_SCHEMA)
+    return _read(spark, paths, RIDE_EVENTS_SCHEMA)
 
 
 @dataclass(frozen=True)

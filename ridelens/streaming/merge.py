@@ -1,206 +1,186 @@
-"""Batch-by-batch maintenance of keyed tables on plain Parquet.
-
-New log files arrive as batches.  Each batch is reduced to one row per key
-and *merged* into the table; Parquet files cannot be updated in place, so a
-table is kept as a merge-on-read layout:
-
-* ``deltas/batch=<id>/attempt=<tag>/`` -- one reduced batch per attempt;
-* ``_commits/<id>`` -- a marker naming the attempt that counts;
-* ``base/version=.../`` -- an optional compacted snapshot, with the last
-  batch it folds in recorded in ``_base_commits/<id>``.
-
-A batch counts once its marker exists, so a run stopped mid-batch leaves
-only an attempt nobody reads, and rerunning an applied batch changes
-nothing.  The current table is the base plus later deltas, merged per key.
-Compaction folds deltas into a new base every ``compact_every`` batches so
-reads stay cheap.
+"""Keyed tables on plain Parquet that are kept current batch by batch.
+
+New log files arrive in batches.  Each batch is reduced to one row per key
+and committed as a *delta*; the table is the combination of all deltas per key
+(the latest time, the sum of changes).  When the deltas outgrow a share of the
+last snapshot, they are folded into a new one, so reading stays cheap and
+writing stays in proportion to what arrives.
+
+Under a root lie ``data/`` with one folder per attempt to write a delta or
+snapshot, ``_commits/<batch>`` with the attempt that counts and the log files
+it covers, and ``_snapshots/<batch>`` with the last batch that each snapshot
+includes.  A batch counts once its marker exists, for all its tables at once.
+A run that stops halfway leaves an attempt that nobody reads, and the next run
+goes on from the last committed batch.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.dates import to_date
 from ridelens.functions.fares import DEFAULT_TARIFF, Tariff, money, round_money
-from ridelens.operators.lifecycle import ACCEPTED, MILESTONES, milestone_pivot
-from ridelens.operators.pricing import distinct_rides
-from ridelens.sources.storage import list_files, read_marker, write_marker, write_version
+from ridelens.operators.lifecycle import ACCEPTED, MILESTONES, acceptance_pivot, milestone_pivot
+from ridelens.operators.pricing import distinct_ride_keys, price_rides
+from ridelens.sources.storage import data_files, folder_bytes, list_files, read_marker, write_marker
 from ridelens.sources.tables import read_ride_events
 
 
-def batch_name(batch_id: int) -> str:
-    return f"{batch_id:09d}"
+@dataclass(frozen=True)
+class Keyed:
+    """A table's schema, its keys, and how the other columns of several deltas combine."""
 
+    schema: str
+    keys: tuple[str, ...]
+    combine: Callable[[str], Column]
 
-def event_batches(spark: SparkSession, source: str) -> list[tuple[int, DataFrame]]:
-    """The files of an event log folder as batches, in file-name (arrival) order."""
-    return [(i, read_ride_events(spark, path)) for i, path in enumerate(list_files(spark, source, ".parquet"))]
 
+LIFECYCLE = Keyed("ride_id string, " + ", ".join(f"{m} timestamp_ntz" for m in MILESTONES), ("ride_id",), F.max)
+ACCEPTANCES = Keyed(f"ride_id string, {ACCEPTED} timestamp_ntz", ("ride_id",), F.max)
+DRIVER_DAYS = Keyed(
+    "driver_id string, activity_date date, rides bigint, priced bigint, revenue decimal(38,10)",
+    ("driver_id", "activity_date"),
+    F.sum,
+)
 
-class MergeOnReadTable:
-    """A keyed table kept as base snapshot plus committed per-batch deltas.
 
-    ``merge`` gives the aggregate expressions that combine rows of one key
-    (for example the latest time per milestone); they must be idempotent and
-    order-free, like ``max``, so replaying or reordering deltas is harmless.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], merge: list, schema):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = keys
-        self.merge = merge
-        self.schema = schema
-
-    def _marker(self, kind: str, batch_id: int) -> str:
-        return f"{self.root}/{kind}/{batch_name(batch_id)}"
-
-    def committed(self, batch_id: int) -> bool:
-        return read_marker(self.spark, self._marker("_commits", batch_id)) is not None
-
-    def committed_ids(self) -> list[int]:
-        return [int(p.rsplit("/", 1)[-1]) for p in list_files(self.spark, f"{self.root}/_commits")]
-
-    def apply(self, batch_id: int, reduced: DataFrame) -> bool:
-        """Commit one reduced batch; returns False when it was already applied."""
-        if self.committed(batch_id):
-            return False
-        attempt = f"{self.root}/deltas/batch={batch_name(batch_id)}/attempt={uuid.uuid4().hex}"
-        reduced.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(attempt)
-        write_marker(self.spark, self._marker("_commits", batch_id), attempt)
-        return True
-
-    def _base(self) -> tuple[DataFrame | None, int]:
-        bases = list_files(self.spark, f"{self.root}/_base_commits")
-        if not bases:
-            return None, -1
-        last = bases[-1]
-        path = read_marker(self.spark, last)
-        return self.spark.read.schema(self.schema).parquet(path), int(last.rsplit("/", 1)[-1])
-
-    def current(self, upto: int | None = None) -> DataFrame:
-        """The merged table including batches up to ``upto`` (all committed batches by default)."""
-        base, folded = self._base()
-        parts = [] if base is None or (upto is not None and upto < folded) else [base]
-        if not parts:
-            folded = -1
-        for batch_id in self.committed_ids():
-            if batch_id > folded and (upto is None or batch_id <= upto):
-                path = read_marker(self.spark, self._marker("_commits", batch_id))
-                parts.append(self.spark.read.schema(self.schema).parquet(path))
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        return rows.groupBy(*self.keys).agg(*self.merge)
-
-    def compact(self) -> None:
-        """Fold every committed batch into a new base snapshot."""
-        ids = self.committed_ids()
-        if not ids:
-            return
-        path = write_version(self.current(), f"{self.root}/base")
-        write_marker(self.spark, self._marker("_base_commits", max(ids)), path)
+class BatchTables:
+    """Keyed tables that take in the same batches; see the module's description."""
 
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, Keyed], fold_share: float = 0.5):
+        self.spark, self.root, self.tables, self.fold_share = spark, root.rstrip("/"), tables, fold_share
 
-def _lifecycle_table(spark: SparkSession, root: str) -> MergeOnReadTable:
-    schema = milestone_pivot(spark.createDataFrame([], "ride_id string, event string, timestamp timestamp_ntz")).schema
-    return MergeOnReadTable(spark, root, ["ride_id"], [F.max(m).alias(m) for m in MILESTONES], schema)
+    def _markers(self, kind: str) -> dict[int, dict]:
+        paths = list_files(self.spark, f"{self.root}/{kind}")
+        texts = {int(path.rsplit("/", 1)[-1]): read_marker(self.spark, path) for path in paths}
+        return {batch: json.loads(text) for batch, text in texts.items() if text}
 
+    def commits(self) -> dict[int, dict]:
+        """What was committed, by batch: ``data`` (a folder), ``bytes`` and ``files`` (of the log)."""
+        return self._markers("_commits")
 
-def upsert_ride_lifecycle(
-    spark: SparkSession, batches: Iterable[tuple[int, DataFrame]], root: str, compact_every: int = 8
-) -> DataFrame:
-    """Merge each batch of log rows into the ride milestone table; returns the current table.
+    def _write(self, rows: dict[str, DataFrame]) -> dict:
+        attempt = f"{self.root}/data/{uuid.uuid4().hex}"
+        for name, table in rows.items():
+            table.write.mode("errorifexists").parquet(f"{attempt}/{name}")
+        return {"data": attempt, "bytes": folder_bytes(self.spark, attempt)}
 
-    Each batch is reduced to one row per ride before it is written, so a
-    delta is no larger than the number of rides the batch touches.
+    def commit(self, batch: int, deltas: dict[str, DataFrame], files: list[str] | None = None) -> None:
+        """Add one batch to all tables, unless it already was; fold the deltas if they have grown large."""
+        if batch in self.commits():
+            return
+        marker = self._write(deltas) | {"files": files or []}
+        write_marker(self.spark, f"{self.root}/_commits/{batch:09d}", json.dumps(marker))
+        self._fold()
+
+    def _fold(self) -> None:
+        snapshot, deltas = self._parts()
+        if len(deltas) > 1 and sum(d["bytes"] for d in deltas.values()) > self.fold_share * (snapshot or {"bytes": 0})["bytes"]:
+            marker = self._write({name: self.table(name) for name in self.tables})
+            write_marker(self.spark, f"{self.root}/_snapshots/{max(deltas):09d}", json.dumps(marker))
+
+    def _parts(self) -> tuple[dict | None, dict[int, dict]]:
+        snapshots = self._markers("_snapshots")
+        last = max(snapshots, default=-1)
+        return snapshots.get(last), {batch: c for batch, c in self.commits().items() if batch > last}
+
+    def table(self, name: str) -> DataFrame:
+        """The table as of the last committed batch."""
+        kind = self.tables[name]
+        empty = self.spark.createDataFrame([], kind.schema)
+        snapshot, deltas = self._parts()
+        paths = [f"{part['data']}/{name}" for part in ([snapshot] if snapshot else []) + list(deltas.values())]
+        if not paths:
+            return empty
+        values = [c for c in empty.columns if c not in kind.keys]
+        merged = self.spark.read.schema(empty.schema).parquet(*paths).groupBy(*kind.keys)
+        return merged.agg(*(kind.combine(c).cast(empty.schema[c].dataType).alias(c) for c in values))
+
+
+def new_batches(tables: BatchTables, source: str, batch_bytes: int) -> Iterator[tuple[int, list[str], DataFrame]]:
+    """The log files that no committed batch covers, in order of arrival, many to a batch.
+
+    ``source`` is a file, or a folder with files at any depth, such as a log
+    partitioned by date.
+    """
+    commits = tables.commits()
+    done = {file for commit in commits.values() for file in commit["files"]}
+    batch, files, size = max(commits, default=-1) + 1, [], 0
+    waiting = [f for f in data_files(tables.spark, source, ".parquet") if f[0] not in done]
+    for path, length in [*waiting, (None, 0)]:
+        if files and (path is None or size + length > batch_bytes):
+            yield batch, files, read_ride_events(tables.spark, *files)
+            batch, files, size = batch + 1, [], 0
+        if path:
+            files.append(path)
+            size += length
+
+
+def upsert_ride_lifecycle(spark: SparkSession, source: str, root: str, batch_bytes: int = 1 << 33) -> DataFrame:
+    """Merge the new files of a log into the ride milestone table under ``root``; returns the current table."""
+    tables = BatchTables(spark, root, {"rides": LIFECYCLE})
+    for batch, files, events in new_batches(tables, source, batch_bytes):
+        tables.commit(batch, {"rides": milestone_pivot(events)}, files)
+    return tables.table("rides")
+
+
+def driver_day_tables(spark: SparkSession, root: str) -> BatchTables:
+    """The latest acceptance of each ride, and what rides add up to per driver and activity date."""
+    return BatchTables(spark, root, {"acceptances": ACCEPTANCES, "driver_days": DRIVER_DAYS})
+
+
+def driver_day_deltas(
+    tables: BatchTables, rides: DataFrame, events: DataFrame, keep_surge: bool, tariff: Tariff = DEFAULT_TARIFF
+) -> dict[str, DataFrame]:
+    """What a batch of log rows changes in both tables of ``driver_day_tables``.
+
+    A ride counts on the date of its latest acceptance.  Only rides that get a
+    date or move to another are looked up and priced: they are added on the
+    new date and taken off the old one.
     """
-    table = _lifecycle_table(spark, root)
-    applied = 0
-    for batch_id, events in batches:
-        if table.apply(batch_id, milestone_pivot(events)):
-            applied += 1
-            if applied % compact_every == 0:
-                table.compact()
-    return table.current().select("ride_id", *MILESTONES)
-
-
-def _acceptance_table(spark: SparkSession, root: str) -> MergeOnReadTable:
-    schema = spark.createDataFrame([], f"ride_id string, {ACCEPTED} timestamp_ntz").schema
-    return MergeOnReadTable(spark, root, ["ride_id"], [F.max(ACCEPTED).alias(ACCEPTED)], schema)
-
-
-def _acceptances(events: DataFrame) -> DataFrame:
-    return (
-        events.filter((F.col("event") == F.lit(ACCEPTED)) & F.col("timestamp").isNotNull())
-        .groupBy("ride_id")
-        .agg(F.max("timestamp").alias(ACCEPTED))
+    accepted = acceptance_pivot(events)
+    before = tables.table("acceptances").select("ride_id", to_date(ACCEPTED).alias("old_date"))
+    moved = (
+        accepted.select("ride_id", to_date(ACCEPTED).alias("new_date"))
+        .join(before, "ride_id", "left")
+        .where("old_date is null or new_date > old_date")
     )
+    keys = distinct_ride_keys(keep_surge)
+    versions = price_rides(rides.where("driver_id is not null"), True, tariff).select(*keys).join(moved, "ride_id").distinct()
+    totals = versions.groupBy("ride_id", "driver_id", "old_date", "new_date").agg(
+        F.count("ride_cost").alias("priced"), F.sum(money("ride_cost")).alias("revenue")
+    )
+    change = lambda date, sign: F.struct(F.col(date).alias("activity_date"), F.lit(sign).alias("sign"))
+    changes = (
+        totals.select("*", F.explode(F.array(change("new_date", 1), change("old_date", -1))).alias("change"))
+        .where("change.activity_date is not null")
+        .groupBy("driver_id", "change.activity_date")
+        .agg(
+            F.sum("change.sign").alias("rides"),
+            F.sum(F.col("change.sign") * F.col("priced")).alias("priced"),
+            F.sum(F.when(F.col("change.sign") > 0, F.col("revenue")).otherwise(-F.col("revenue"))).cast("decimal(38,10)").alias("revenue"),
+        )
+    )
+    return {"acceptances": accepted, "driver_days": changes}
 
 
-ROLLUP_KEYS = ["driver_id", "accepted_at"]
-ROLLUP_SCHEMA = "driver_id string, accepted_at date, total_rides bigint, total_cost double"
-
-
-def _rollup_of(dated: DataFrame) -> DataFrame:
-    return dated.groupBy("driver_id", "accepted_at").agg(
-        F.countDistinct("ride_id").alias("total_rides"), round_money(F.sum(money("ride_cost"))).alias("total_cost")
-    )
+def driver_days(tables: BatchTables) -> DataFrame:
+    """Rides and revenue per driver and activity date; dates that all rides have left are absent."""
+    revenue = F.when(F.col("priced") > 0, round_money("revenue")).alias("revenue")
+    return tables.table("driver_days").where("rides > 0").select("driver_id", "activity_date", "rides", revenue)
 
 
 def upsert_driver_daily_rollup(
-    spark: SparkSession,
-    rides: DataFrame,
-    batches: Iterable[tuple[int, DataFrame]],
-    root: str,
-    tariff: Tariff = DEFAULT_TARIFF,
-    compact_every: int = 8,
+    spark: SparkSession, rides: DataFrame, source: str, root: str, tariff: Tariff = DEFAULT_TARIFF, batch_bytes: int = 1 << 33
 ) -> DataFrame:
-    """Maintain per-driver daily rides and fare as event batches arrive; returns the current table.
-
-    Each batch updates the latest acceptance per ride.  Only the groups that
-    a touched ride leaves or joins are recomputed; the rest of the previous
-    rollup is carried over, and groups left empty disappear.  Each rollup
-    version is committed under its batch id, so a resumed run continues from
-    the last committed batch.  The acceptance table is compacted every
-    ``compact_every`` batches, so each batch reads one snapshot and a few
-    deltas rather than every delta so far.
-    """
-    acceptances = _acceptance_table(spark, f"{root}/acceptances")
-    versions = distinct_rides(rides, surge=True, keep_surge=False, tariff=tariff).filter(F.col("driver_id").isNotNull())
-    versions = versions.select("driver_id", "ride_id", "ride_cost")
-    rollup_root = f"{root}/rollup"
-
-    def dated(state: DataFrame) -> DataFrame:
-        return versions.join(state.select("ride_id", to_date(ACCEPTED).alias("accepted_at")), "ride_id", "inner")
-
-    previous = spark.createDataFrame([], ROLLUP_SCHEMA)
-    for batch_id, events in batches:
-        marker = f"{rollup_root}/_commits/{batch_name(batch_id)}"
-        done = read_marker(spark, marker)
-        if done is not None:
-            previous = spark.read.schema(ROLLUP_SCHEMA).parquet(done)
-            continue
-        touched = _acceptances(events)
-        acceptances.apply(batch_id, touched)
-        before = dated(acceptances.current(upto=batch_id - 1)) if batch_id > 0 else None
-        after = dated(acceptances.current(upto=batch_id))
-        moved = touched.select("ride_id")
-        affected = after.join(moved, "ride_id", "left_semi").select(*ROLLUP_KEYS)
-        if before is not None:
-            affected = affected.unionByName(before.join(moved, "ride_id", "left_semi").select(*ROLLUP_KEYS))
-        affected = affected.distinct()
-        recomputed = _rollup_of(after.join(affected, ROLLUP_KEYS, "left_semi"))
-        current = previous.join(affected, ROLLUP_KEYS, "left_anti").unionByName(recomputed)
-        path = write_version(current, rollup_root)
-        write_marker(spark, marker, path)
-        previous = spark.read.schema(ROLLUP_SCHEMA).parquet(path)
-        if (batch_id + 1) % compact_every == 0:
-            acceptances.compact()
-    return previous
+    """Keep per-driver daily rides and fare current with the new files of a log; returns the current table."""
+    tables = driver_day_tables(spark, root)
+    for batch, files, events in new_batches(tables, source, batch_bytes):
+        tables.commit(batch, driver_day_deltas(tables, rides, events, keep_surge=False, tariff=tariff), files)
+    return driver_days(tables).toDF("driver_id", "accepted_at", "total_rides", "total_cost")

@@ -1,229 +1,138 @@
 """Structured Streaming over the ride event log.
 
-The log is read as a file stream in storage order.  Rows may arrive days
-after their timestamp and every row counts, so the stateful aggregations
-keep their state without a watermark: the state *is* the result (one entry
-per ride, date or name), not a buffer of windows waiting to close.
-
-Every stream runs a keyed aggregation in update mode and merges each
-micro-batch's updated rows into a keyed merge-on-read table
-(:class:`ridelens.streaming.merge.MergeOnReadTable`), where the row of the
-newest batch wins per key.  A batch is committed under its batch id, so a
-micro-batch replayed after a failure is skipped and never double counts;
-progress and state live in the checkpoint folder, so a restarted query
-resumes where it stopped.  Deltas are compacted into a base snapshot every
-few batches.
+The log is read as a file stream.  Rows may arrive days after their timestamp
+and every row counts.  Latest times and counts combine in any order, so no
+stream keeps state of its own: each micro-batch is reduced to one row per key
+and committed to a keyed table (:mod:`ridelens.streaming.merge`) under its
+batch id.  A micro-batch that is replayed after a failure is recognised and
+skipped.
+
+Progress and tables lie under the root that a job is given; the same root
+again goes on where the last run stopped.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.dates import to_date
-from ridelens.functions.fares import DEFAULT_TARIFF, Tariff, money, round_money
-from ridelens.operators.lifecycle import ACCEPTED, MILESTONES, latest_time_of
-from ridelens.operators.pricing import distinct_rides
+from ridelens.functions.fares import DEFAULT_TARIFF, Tariff
+from ridelens.operators.lifecycle import ACCEPTED, MILESTONES, acceptance_pivot, milestone_pivot
 from ridelens.plans import reports
-from pyspark.sql.types import LongType, StructField, StructType
-
 from ridelens.sources.storage import is_file, write_version
-from ridelens.streaming.merge import MergeOnReadTable
 from ridelens.sources.tables import RIDE_EVENTS_SCHEMA
+from ridelens.streaming.merge import (
+    ACCEPTANCES,
+    LIFECYCLE,
+    BatchTables,
+    Keyed,
+    driver_day_deltas,
+    driver_day_tables,
+    driver_days,
+)
 
-BATCH = "_batch_id"
-
-
-@dataclass(frozen=True)
-class StreamPaths:
-    """Where one streaming job keeps its progress and its change table."""
-
-    checkpoint: str
-    changes: str
+ACCEPTED_RIDES = Keyed("accepted_date date, ride_id string, acceptances bigint", ("accepted_date", "ride_id"), F.sum)
+EVENT_COUNTS = Keyed("event_date date, event string, row_count bigint", ("event_date", "event"), F.sum)
 
-    @classmethod
-    def under(cls, root: str) -> "StreamPaths":
-        root = root.rstrip("/")
-        return cls(checkpoint=f"{root}/_checkpoint", changes=f"{root}/changes")
 
-
-def read_event_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+def read_event_stream(spark: SparkSession, source: str, files_per_batch: int = 1000) -> DataFrame:
     """The event log as a stream of rows, with the declared schema.
 
-    ``source`` is a folder that new files arrive in, or a single file (the
-    stream then watches its folder for that file name only).
+    ``source`` is a folder that new files arrive in, at any depth, or a single
+    file (the stream then watches its folder for that file name only).
     """
-    reader = spark.readStream.schema(RIDE_EVENTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch or 1000)
+    reader = spark.readStream.schema(RIDE_EVENTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     if is_file(spark, source):
-        folder, name = source.rstrip("/").rsplit("/", 1)
+        source, name = source.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
-        source = folder
-    return reader.parquet(source).select(*RIDE_EVENTS_SCHEMA.fieldNames())
-
-
-def keyed_table(spark: SparkSession, changes: str, keys: list[str], schema: StructType) -> MergeOnReadTable:
-    """The merge-on-read table a stream's updated rows go to: the newest batch wins per key."""
-    tagged = StructType(list(schema.fields) + [StructField(BATCH, LongType())])
-    values = [c for c in schema.fieldNames() if c not in keys]
-    merge_exprs = [F.max_by(c, BATCH).alias(c) for c in values] + [F.max(BATCH).alias(BATCH)]
-    return MergeOnReadTable(spark, changes, keys, merge_exprs, tagged)
-
+    else:
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader.parquet(source)
 
-def _commit_batches(table_for, after_batch=None, compact_every: int = 16):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        table = table_for(batch.sparkSession)
-        if table.apply(batch_id, batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))):
-            if (batch_id + 1) % compact_every == 0:
-                table.compact()
-        if after_batch is not None:
-            after_batch(batch.sparkSession, batch_id)
 
-    return sink
-
-
-def run_keyed_stream(
-    aggregated: DataFrame,
-    paths: StreamPaths,
-    name: str,
-    keys: list[str],
-    available_now: bool = True,
-    after_batch=None,
+def run_stream(
+    events: DataFrame, tables: BatchTables, reduce: Callable[[DataFrame], dict[str, DataFrame]], available_now: bool = True
 ):
-    """Start an update-mode keyed aggregation whose updated rows are merged into a keyed table.
-
-    Each micro-batch is committed to the table under its batch id, so a
-    micro-batch replayed after a failure is recognised and skipped.  With
-    ``available_now`` the query processes everything available and stops;
-    otherwise it keeps running and the caller owns the returned handle.
-    ``after_batch(spark, batch_id)`` runs after each commit, e.g. to refresh
-    a report.
-    """
-    schema = aggregated.schema
-
-    def table_for(session: SparkSession) -> MergeOnReadTable:
-        return keyed_table(session, paths.changes, keys, schema)
+    """Commit what ``reduce`` makes of each micro-batch to ``tables``; returns the query.
 
-    writer = (
-        aggregated.writeStream.queryName(name)
-        .outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_commit_batches(table_for, after_batch))
+    With ``available_now`` everything that has arrived is processed before this
+    returns; otherwise the query goes on and the caller owns it.
+    """
+    writer = events.writeStream.option("checkpointLocation", f"{tables.root}/_progress").foreachBatch(
+        lambda rows, batch: tables.commit(batch, reduce(rows))
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
+    query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
     if available_now:
         query.awaitTermination()
     return query
 
 
-def latest_rows(spark: SparkSession, changes: str, keys: list[str], schema: StructType) -> DataFrame:
-    """The current row per key of a stream's keyed table (empty if nothing was committed)."""
-    return keyed_table(spark, changes, keys, schema).current().drop(BATCH).select(*schema.fieldNames())
-
-
-def milestone_state(events: DataFrame) -> DataFrame:
-    """Streaming state: latest time of each milestone per ride_id (every ride id gets a row)."""
-    return events.groupBy("ride_id").agg(*[latest_time_of(m).alias(m) for m in MILESTONES])
-
-
 def stream_ride_lifecycle(spark: SparkSession, source: str, root: str) -> DataFrame:
     """Stream the log into each ride's latest milestone times; returns the current table."""
-    paths = StreamPaths.under(root)
-    state = milestone_state(read_event_stream(spark, source))
-    run_keyed_stream(state, paths, "ride_lifecycle", ["ride_id"])
-    return latest_rows(spark, paths.changes, ["ride_id"], state.schema).select("ride_id", *MILESTONES)
+    tables = BatchTables(spark, root, {"rides": LIFECYCLE})
+    run_stream(read_event_stream(spark, source), tables, lambda rows: {"rides": milestone_pivot(rows)})
+    return tables.table("rides")
 
 
 def stream_daily_acceptances(spark: SparkSession, source: str, root: str) -> DataFrame:
     """Stream acceptances into per-date counts of rows and distinct rides.
 
-    Streaming queries cannot count distinct values directly, so the state is
-    kept per (date, ride) and the per-date totals are taken from it.
+    The table holds a row per date and ride, from which distinct rides are counted.
     """
-    events = read_event_stream(spark, source)
-    acc = events.filter((F.col("event") == F.lit(ACCEPTED)) & F.col("timestamp").isNotNull())
-    state = acc.groupBy(to_date("timestamp").alias("accepted_date"), "ride_id").agg(
-        F.count(F.lit(1)).alias("acceptances")
-    )
-    paths = StreamPaths.under(root)
-    run_keyed_stream(state, paths, "daily_acceptances", ["accepted_date", "ride_id"])
-    current = latest_rows(spark, paths.changes, ["accepted_date", "ride_id"], state.schema)
-    return current.groupBy("accepted_date").agg(
-        F.sum("acceptances").cast("bigint").alias("acceptances"), F.count(F.lit(1)).alias("rides")
-    )
+    tables = BatchTables(spark, root, {"rides": ACCEPTED_RIDES})
 
+    def reduce(rows: DataFrame) -> dict[str, DataFrame]:
+        accepted = rows.where((F.col("event") == ACCEPTED) & F.col("timestamp").isNotNull())
+        per_ride = accepted.groupBy(to_date("timestamp").alias("accepted_date"), "ride_id")
+        return {"rides": per_ride.agg(F.count(F.lit(1)).alias("acceptances"))}
 
-def stream_event_quality(spark: SparkSession, source: str, root: str) -> DataFrame:
-    """Stream the log into per-date row counts by raw event name, flagging unknown names."""
-    events = read_event_stream(spark, source)
-    state = events.groupBy(to_date("timestamp").alias("event_date"), "event").agg(F.count(F.lit(1)).alias("row_count"))
-    paths = StreamPaths.under(root)
-    run_keyed_stream(state, paths, "event_quality", ["event_date", "event"])
-    current = latest_rows(spark, paths.changes, ["event_date", "event"], state.schema)
-    return current.select(
-        "event_date", "event", "row_count", F.coalesce(F.col("event").isin(*MILESTONES), F.lit(False)).alias("known")
+    run_stream(read_event_stream(spark, source), tables, reduce)
+    return tables.table("rides").groupBy("accepted_date").agg(
+        F.sum("acceptances").alias("acceptances"), F.count(F.lit(1)).alias("rides")
     )
 
 
-def _acceptance_state(events: DataFrame) -> DataFrame:
-    return (
-        events.filter((F.col("event") == F.lit(ACCEPTED)) & F.col("timestamp").isNotNull())
-        .groupBy("ride_id")
-        .agg(F.max("timestamp").alias("timestamp"))
-    )
-
-
-def _acceptance_log(spark: SparkSession, paths: StreamPaths, schema: StructType) -> DataFrame:
-    """The stream's current latest acceptance per ride, shaped as a compact event log."""
-    current = latest_rows(spark, paths.changes, ["ride_id"], schema)
-    return current.select("ride_id", F.lit(ACCEPTED).alias("event"), "timestamp")
+def stream_event_quality(spark: SparkSession, source: str, root: str) -> DataFrame:
+    """Stream the log into per-date row counts by raw event name, flagging unknown names."""
+    tables = BatchTables(spark, root, {"events": EVENT_COUNTS})
 
+    def reduce(rows: DataFrame) -> dict[str, DataFrame]:
+        named = rows.groupBy(to_date("timestamp").alias("event_date"), "event")
+        return {"events": named.agg(F.count(F.lit(1)).alias("row_count"))}
 
-def _acceptance_stream(spark: SparkSession, source: str, root: str, name: str, after_batch=None) -> DataFrame:
-    """Run the latest-acceptance-per-ride stream; returns its current table as a compact log."""
-    state = _acceptance_state(read_event_stream(spark, source))
-    paths = StreamPaths.under(root)
-    run_keyed_stream(state, paths, name, ["ride_id"], after_batch=after_batch)
-    return _acceptance_log(spark, paths, state.schema)
+    run_stream(read_event_stream(spark, source), tables, reduce)
+    return tables.table("events").withColumn("known", F.coalesce(F.col("event").isin(*MILESTONES), F.lit(False)))
 
 
 def stream_driver_daily_rollup(
     spark: SparkSession, rides: DataFrame, source: str, root: str, tariff: Tariff = DEFAULT_TARIFF
 ) -> DataFrame:
-    """Stream acceptances against the ride table into per-driver daily rides and revenue.
+    """Stream acceptances against the ride table into a table of daily rides and revenue per driver.
 
-    The stream keeps each ride's latest acceptance; a later acceptance moves
-    the ride to its new date, and groups left empty disappear.
+    A later acceptance moves its ride to the new date.
     """
-    accepted = _acceptance_stream(spark, source, root, "driver_daily_rollup")
-    versions = distinct_rides(rides, surge=True, keep_surge=True, tariff=tariff).filter(F.col("driver_id").isNotNull())
-    dated = versions.join(accepted.select("ride_id", to_date("timestamp").alias("activity_date")), "ride_id", "inner")
-    return dated.groupBy("driver_id", "activity_date").agg(
-        F.countDistinct("ride_id").alias("rides"), round_money(F.sum(money("ride_cost"))).alias("revenue")
+    tables = driver_day_tables(spark, root)
+    run_stream(
+        read_event_stream(spark, source),
+        tables,
+        lambda rows: driver_day_deltas(tables, rides, rows, keep_surge=True, tariff=tariff),
     )
+    return driver_days(tables)
 
 
-def stream_weekly_activity(
-    spark: SparkSession, drivers: DataFrame, rides: DataFrame, source: str, root: str, report_root: str | None = None
-) -> DataFrame:
-    """Keep the weekly activity report current while the log streams in.
+def stream_weekly_activity(spark: SparkSession, drivers: DataFrame, rides: DataFrame, source: str, root: str) -> DataFrame:
+    """Keep the weekly activity report current while the log streams in; returns the report as written.
 
-    The weekly report depends on the log only through each ride's latest
-    acceptance, so the stream maintains exactly that; the report is the
-    batch report over the fixed tables and this compact acceptance log.
-    With ``report_root`` a new version of the report is written after every
-    micro-batch, so readers always find the report as of the last batch.
+    The report depends on the log only through each ride's latest acceptance,
+    so that is what the stream maintains.  The report is built from it once
+    all that has arrived is taken in, and written as a new version under
+    ``<root>/report``.
     """
-    paths = StreamPaths.under(root)
-    schema = _acceptance_state(spark.createDataFrame([], RIDE_EVENTS_SCHEMA)).schema
-
-    def refresh(session: SparkSession, batch_id: int) -> None:
-        current = _acceptance_log(session, paths, schema)
-        write_version(reports.weekly_activity(drivers, rides, current), report_root)
-
-    accepted = _acceptance_stream(
-        spark, source, root, "weekly_activity", after_batch=refresh if report_root else None
-    )
-    return reports.weekly_activity(drivers, rides, accepted)
+    tables = BatchTables(spark, root, {"acceptances": ACCEPTANCES})
+    run_stream(read_event_stream(spark, source), tables, lambda rows: {"acceptances": acceptance_pivot(rows)})
+    accepted = tables.table("acceptances").select("ride_id", F.lit(ACCEPTED).alias("event"), F.col(ACCEPTED).alias("timestamp"))
+    report = reports.weekly_activity(drivers, rides, accepted)
+    return spark.read.schema(report.schema).parquet(write_version(report, f"{root.rstrip('/')}/report"))

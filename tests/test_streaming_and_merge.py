@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
+from ridelens import jobs
 from ridelens.functions.fares import round_money
 from ridelens.operators.activity import driver_day_totals
 from ridelens.operators.lifecycle import MILESTONES, milestone_pivot, ride_activity
@@ -21,7 +22,7 @@ from ridelens.plans import reports
 from ridelens.plans import rides as rides_plans
 from ridelens.plans.revenue import driver_weekly_activity
 from ridelens.sources.storage import read_latest
-from ridelens.sources.tables import load_tables, read_ride_events
+from ridelens.sources.tables import load_tables
 from ridelens.streaming import merge, streams
 
 PARTS = 4
@@ -74,13 +75,10 @@ def test_stream_weekly_activity_equals_batch_report(spark, split_log):
     _feed(paths, 1, source)
     streams.stream_weekly_activity(spark, tables.drivers, tables.rides, source, os.path.join(work, "state"))
     _feed(paths, PARTS, source)
-    report_root = os.path.join(work, "report")
-    result = streams.stream_weekly_activity(
-        spark, tables.drivers, tables.rides, source, os.path.join(work, "state"), report_root
-    )
+    result = streams.stream_weekly_activity(spark, tables.drivers, tables.rides, source, os.path.join(work, "state"))
     expected = spark_rows(reports.weekly_activity(tables.drivers, tables.rides, tables.ride_events))
     assert_same_rows(spark_rows(result), expected)
-    assert_same_rows(spark_rows(read_latest(spark, report_root)), expected)
+    assert_same_rows(spark_rows(read_latest(spark, os.path.join(work, "state", "report"))), expected)
 
 
 def test_stream_daily_acceptances_counts_every_row(spark, split_log):
@@ -130,29 +128,74 @@ def test_stream_driver_daily_rollup(spark, split_log):
     assert_same_rows(spark_rows(result), spark_rows(expected))
 
 
-def test_upsert_ride_lifecycle_is_idempotent(spark, split_log):
+def _merge_in_steps(paths, upsert):
+    """Run ``upsert(source, root)`` as more and more of the log arrives, in small batches; returns the last result and its root."""
+    work = tempfile.mkdtemp(prefix="ridelens-merge-")
+    source, root = os.path.join(work, "incoming"), os.path.join(work, "state")
+    for upto in (2, 3, PARTS, PARTS):
+        _feed(paths, upto, source)
+        result = upsert(source, root)
+    return result, root
+
+
+def test_upsert_ride_lifecycle_takes_each_file_once(spark, split_log):
     tables, paths = split_log
-    root = tempfile.mkdtemp(prefix="ridelens-merge-")
-    batches = [(i, read_ride_events(spark, p)) for i, p in enumerate(paths)]
-    merge.upsert_ride_lifecycle(spark, batches[:2], root, compact_every=1)
-    merge.upsert_ride_lifecycle(spark, batches[:3], root, compact_every=2)
-    result = merge.upsert_ride_lifecycle(spark, batches, root)
+    result, root = _merge_in_steps(paths, lambda source, root: merge.upsert_ride_lifecycle(spark, source, root, batch_bytes=1))
     expected = milestone_pivot(tables.ride_events).select("ride_id", *MILESTONES)
     assert_same_rows(spark_rows(result), spark_rows(expected))
+    commits = merge.BatchTables(spark, root, {"rides": merge.LIFECYCLE}).commits()
+    assert [len(c["files"]) for c in commits.values()] == [1] * PARTS
 
 
-def test_upsert_driver_daily_rollup_moves_rides(spark, split_log):
-    tables, paths = split_log
-    root = tempfile.mkdtemp(prefix="ridelens-merge-")
-    batches = [(i, read_ride_events(spark, p)) for i, p in enumerate(paths)]
-    merge.upsert_driver_daily_rollup(spark, tables.rides, batches[:2], root, compact_every=2)
-    result = merge.upsert_driver_daily_rollup(spark, tables.rides, batches, root, compact_every=2)
-    expected = (
+def _daily_rollup(tables):
+    return (
         rides_plans.driver_daily_rollup(tables.rides, tables.ride_events)
         .filter(F.col("driver_id").isNotNull() & F.col("accepted_at").isNotNull())
         .select("driver_id", "accepted_at", "total_rides", "total_cost")
     )
-    assert_same_rows(spark_rows(result), spark_rows(expected))
+
+
+def test_upsert_driver_daily_rollup_moves_rides(spark, split_log):
+    tables, paths = split_log
+    upsert = lambda source, root: merge.upsert_driver_daily_rollup(spark, tables.rides, source, root, batch_bytes=1)
+    assert_same_rows(spark_rows(_merge_in_steps(paths, upsert)[0]), spark_rows(_daily_rollup(tables)))
+
+
+def test_a_log_partitioned_by_date_is_read_in_few_batches(spark, split_log):
+    tables, _ = split_log
+    work = tempfile.mkdtemp(prefix="ridelens-merge-")
+    dated = tables.ride_events.withColumn("event_date", F.to_date("timestamp"))
+    dated.repartition("event_date").write.partitionBy("event_date").parquet(f"{work}/log")
+    result = merge.upsert_driver_daily_rollup(spark, tables.rides, f"{work}/log", f"{work}/state")
+    assert_same_rows(spark_rows(result), spark_rows(_daily_rollup(tables)))
+    (commit,) = merge.driver_day_tables(spark, f"{work}/state").commits().values()
+    assert len(commit["files"]) > 50
+
+
+def test_a_registered_job_goes_on_after_a_stop(spark, split_log, monkeypatch):
+    """Stopped between two batches, and with an attempt and the draft of its marker left behind."""
+    tables, paths = split_log
+    folder = tempfile.mkdtemp(prefix="ridelens-tables-")
+    tables.rides.write.parquet(f"{folder}/rides")
+    _feed(paths, PARTS, f"{folder}/ride_events")
+    monkeypatch.setattr(merge.upsert_driver_daily_rollup, "__defaults__", (merge.DEFAULT_TARIFF, 1))
+    commit, done = merge.BatchTables.commit, []
+
+    def stops(self, batch, deltas, files=None):
+        if done:
+            self._write(deltas)
+            open(f"{self.root}/_commits/.{batch:09d}-draft", "w").close()
+            raise KeyboardInterrupt
+        done.append(batch)
+        commit(self, batch, deltas, files)
+
+    monkeypatch.setattr(merge.BatchTables, "commit", stops)
+    with pytest.raises(KeyboardInterrupt):
+        jobs.upsert_driver_daily_rollup(spark, folder)
+    monkeypatch.setattr(merge.BatchTables, "commit", lambda self, batch, *rest: (done.append(batch), commit(self, batch, *rest)))
+    result = jobs.upsert_driver_daily_rollup(spark, folder)
+    assert done == list(range(PARTS))
+    assert_same_rows(spark_rows(result), spark_rows(_daily_rollup(tables)))
 
 
 def test_weekly_revenue_is_consistent(spark, sf001):
