@@ -32,7 +32,7 @@ def weekly_cohort_retention(drivers: DataFrame, rides: DataFrame, ride_events: D
     roster = onboard_dates(drivers).filter(F.col("driver_onboard_date").isNotNull()).withColumn(
         "cohort_week", week_start("driver_onboard_date")
     )
-    act = ride_activity(rides, ride_events)
+    act = ride_activity(rides.where("driver_id is not null"), ride_events)
     last_week = act.agg(F.max(week_start("activity_date"))).scalar()
     sizes = roster.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
     grid = sizes.filter(F.col("cohort_week") <= last_week).select(

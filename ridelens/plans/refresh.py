@@ -65,11 +65,9 @@ def write_bucketed(spark: SparkSession, df: DataFrame, table_root: str, name: st
 
     Two tables bucketed the same way are joined on ride_id, and grouped by
     it, without shuffling either side.  The table is registered in the
-    session catalog under a name unique to this run, pointing at the
-    version folder.
+    session catalog as ``name``, pointing at the version folder.
     """
     path = f"{table_root}/{new_version_name()}"
-    table = f"{name}_{uuid.uuid4().hex[:12]}"
     # Hash-partitioning on ride_id into as many partitions as buckets puts
     # each bucket in one task, so the write makes one file per bucket rather
     # than one per bucket and task.
@@ -80,9 +78,9 @@ def write_bucketed(spark: SparkSession, df: DataFrame, table_root: str, name: st
         .sortBy("ride_id")
         .option("path", path)
         .mode("errorifexists")
-        .saveAsTable(table)
+        .saveAsTable(name)
     )
-    return spark.table(table)
+    return spark.table(name)
 
 
 def refresh_all_reports(spark: SparkSession, tables: Tables, output_root: str, buckets: int | None = None) -> DataFrame:
@@ -98,15 +96,18 @@ def refresh_all_reports(spark: SparkSession, tables: Tables, output_root: str, b
     read back from the written files.
     """
     require_unique_roster(tables.drivers)
+    run = uuid.uuid4().hex[:12]
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    reduced = write_bucketed(spark, report_event_log(tables.ride_events), f"{output_root}/report_event_log", "report_events", n)
-    rides = write_bucketed(spark, tables.rides, f"{output_root}/report_rides", "report_rides", n)
+    reduced = write_bucketed(spark, report_event_log(tables.ride_events), f"{output_root}/report_event_log", f"report_events_{run}", n)
+    rides = write_bucketed(spark, tables.rides, f"{output_root}/report_rides", f"report_rides_{run}", n)
     written = []
     for name, build in REPORTS.items():
         df = build(tables.drivers, rides, reduced)
         path = write_version(df, f"{output_root}/{name}")
         rows = spark.read.parquet(path).count()
         written.append((name, path, rows))
+    for name in (f"report_events_{run}", f"report_rides_{run}"):
+        spark.sql(f"DROP TABLE {name}")  # out of the catalog; the files of an external table stay
     return spark.createDataFrame(written, "report string, path string, rows bigint").withColumn(
         "refreshed_at", F.current_timestamp()
     )

@@ -15,7 +15,7 @@ act AS (
   SELECT CAST(date_trunc('week', CAST(driver_onboard_date AS DATE)) AS DATE) AS cohort_week, count(*) AS cohort_size
   FROM drivers WHERE driver_onboard_date IS NOT NULL GROUP BY 1
 ),
-lastw AS (SELECT CAST(date_trunc('week', max(activity_date)) AS DATE) AS lw FROM act),
+lastw AS (SELECT CAST(date_trunc('week', max(activity_date)) AS DATE) AS lw FROM act WHERE driver_id IS NOT NULL),
 grid AS (SELECT c.cohort_week, c.cohort_size, g.w AS weeks_since FROM coh c, lastw l, generate_series(0, (l.lw - c.cohort_week) // 7) g(w) WHERE c.cohort_week <= l.lw),
 aw AS (
   SELECT DISTINCT a.driver_id, CAST(date_trunc('week', a.activity_date) AS DATE) AS wk,
