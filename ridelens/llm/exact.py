@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import ascii_lower, saved
+from ridelens.llm.common import ascii_lower
+from ridelens.session import checkpointed as saved
 
 #: Runs merged into one per round: four binomial rounds at a time.
 FAN_IN = 16

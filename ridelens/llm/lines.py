@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,101 +11,119 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import saved, slices, utf8, word_lists
+from ridelens.llm.common import slices, utf8
 from ridelens.llm.simhash import components
+from ridelens.session import checkpointed as saved
 
 #: Words are counted in this many buckets, and candidates marked in as many bits, whatever the size of the corpus.
 COUNT_BITS, MARK_BITS = 16, 22
-#: Words whose hashes are worked on at once.
-CHUNK_WORDS = 1 << 18
+#: Bytes of text, or a few more, that are worked on at once.
+CHUNK = 1 << 18
 #: Lines that share a token and are compared in one group; more are dealt out as pairs of parts.
 GROUP = 1000
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)  # 2**64 over the golden ratio, spreads bits when multiplied
 
+_WHITE = re.compile(rb"[\x20\x09-\x0D]")
 
-# Tokens of lines
 
+# Words and lines of many texts at once
 
-class _WordHashes(dict):
-    """XXH64 of words, remembered."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1 << 20:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
+def _powers(base: int) -> np.ndarray:
+    return np.cumprod(np.r_[np.uint64(1), np.full(2 * CHUNK, base, dtype=np.uint64)])
 
 
-def lines_of(
-    texts: list[bytes], shingle: int, wanted: np.ndarray | None = None
-) -> Iterator[tuple[int, int, int, Iterable[list[bytes]]]]:
-    """(row, number, key, words) of every line of at least ``shingle`` words, if its key is marked in ``wanted``.
+_BASE = 0x9E3779B97F4A7C15  # odd, so that its powers can be undone
+_POWER, _UNDONE = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+#: A random number for each byte.
+_BYTE = np.array([xxhash.xxh64_intdigest(bytes([b])) for b in range(256)], dtype=np.uint64)
 
-    The key is a hash of the line in lower case.  The words of a very long
-    line come in several lists.
-    """
-    for row, text in enumerate(texts):
-        for number, line in enumerate(text.lower().split(b"\n")):
-            key = xxhash.xxh64_intdigest(line)
-            if wanted is None or wanted[key & ((1 << MARK_BITS) - 1)]:
-                long = len(line) > 1 << 20
-                words = () if long else (line.split(),)
-                if (sum(map(len, word_lists(line))) if long else len(words[0])) >= shingle:
-                    yield row, number, key, word_lists(line) if long else words
+
+def _spread(x: np.ndarray) -> np.ndarray:
+    x = (x ^ x >> np.uint64(29)) * np.uint64(_BASE)
+    return x ^ x >> np.uint64(32)
+
+
+def _hashes(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each range of ``values``, the same wherever the range stands."""
+    if len(values) < len(_POWER):
+        power, undone = _POWER, _UNDONE
+    else:
+        power, undone = (np.cumprod(np.r_[np.uint64(1), np.full(len(values), p[1])]) for p in (_POWER, _UNDONE))
+    sums = np.r_[np.uint64(0), np.cumsum(values * power[: len(values)])]
+    return _spread((sums[end] - sums[first]) * undone[first])
+
+
+def words_of(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word of ``text``, and the number of its line."""
+    data = np.frombuffer(text, dtype=np.uint8)
+    space = np.r_[True, _SPACE[data], True]
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    line = np.cumsum(data == 10, dtype=np.int32)
+    return _hashes(_BYTE[data], edges[::2], edges[1::2]), line[edges[::2]]
 
 
-class TokenSets:
-    """Gathers lines and turns many at once into sets of tokens: hashes of all runs of ``shingle`` words.
+class Lines:
+    """The lines of at least ``shingle`` words of some texts.
 
-    A token holds in its top bits how common its rarest word is, so tokens in
-    ascending order are in order of rarity, the same in every line.
+    ``row`` and ``number`` tell the text and the place of each, ``key`` is a hash
+    of its words.
     """
 
-    def __init__(self, shingle: int, common: np.ndarray) -> None:
-        self.shingle, self.common, self.hashes = shingle, common, _WordHashes()
-        self.lengths, self.words, self.ids, self.filled = [], [], [], 0
-
-    def add(self, words: Iterable[list[bytes]]) -> None:
-        length = 0
-        for part in words:
-            self.words += part
-            length += len(part)
-            if len(self.words) > CHUNK_WORDS:
-                self._hash()
-        self.lengths.append(length)
-        self.filled += length
-
-    def _hash(self) -> None:
-        self.ids.append(np.fromiter(map(self.hashes.__getitem__, self.words), np.uint64, len(self.words)))
-        self.words = []
-
-    def take(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where each line's set starts, with the end of the last, and all tokens; then starts anew."""
-        self._hash()
-        word, length = np.concatenate(self.ids), np.array(self.lengths, dtype=np.int64)
-        self.lengths, self.ids, self.filled = [], [], 0
-        if not len(length):
+    def __init__(self, texts: list[bytes], first_row: int, shingle: int) -> None:
+        joined, parts, ahead, at = b"\n".join(texts).lower(), [], 0, 0
+        while at < len(joined):  # long texts in pieces that end at white space
+            cut = _WHITE.search(joined, at + 2 * CHUNK - 1)
+            piece = joined[at : cut.start() if cut else None]
+            word, line = words_of(piece)
+            parts.append((word, line + ahead))
+            ahead, at = ahead + piece.count(b"\n"), at + len(piece)
+        word, line = map(np.concatenate, zip(*parts)) if parts else (np.empty(0, np.uint64), np.empty(0, np.int32))
+        first = np.flatnonzero(np.r_[True, line[1:] != line[:-1]]) if len(line) else np.empty(0, np.int64)
+        end = np.r_[first[1:], len(line)][: len(first)]
+        long = end - first >= shingle
+        self.word, self.shingle, self.first, self.end = word, shingle, first[long], end[long]
+        count = np.array([t.count(b"\n") + 1 for t in texts])
+        text = np.repeat(np.arange(len(texts)), count)[line[self.first]]
+        self.row, self.number = text + first_row, line[self.first] - (np.cumsum(count) - count)[text]
+        self.key = _hashes(word, self.first, self.end).view(np.int64)
+
+    def sets(self, chosen: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sets of tokens of the chosen lines: where each starts, with the end of the last, and all tokens.
+
+        Tokens are hashes of all runs of ``shingle`` words.  Their top bits tell
+        how common the rarest word is, so tokens in ascending order are in
+        order of rarity, the same in every line.
+        """
+        runs = (self.end - self.first)[chosen] - self.shingle + 1
+        if not len(runs):
             return np.zeros(1, dtype=np.int64), np.empty(0, dtype=np.int64)
-        windows = len(word) - self.shingle + 1
-        rare = self.common[word >> np.uint64(64 - COUNT_BITS)]
-        token, rarest = np.zeros(windows, dtype=np.uint64), rare[:windows]
+        line = np.repeat(np.arange(len(runs)), runs)
+        start = np.arange(len(line)) + np.repeat(self.first[chosen] - np.cumsum(runs) + runs, runs)
+        rare = common[self.word >> np.uint64(64 - COUNT_BITS)]
+        token, rarest = np.zeros(len(line), dtype=np.uint64), rare[start]
         for i in range(self.shingle):
-            token = token * _ODD + word[i : i + windows]
-            rarest = np.minimum(rarest, rare[i : i + windows])
-        token ^= token >> np.uint64(32)
-        token = rarest.astype(np.uint64) << np.uint64(56) | (token * _ODD) >> np.uint64(8)
-
-        line = np.repeat(np.arange(len(length)), length)[:windows]
-        whole = np.arange(windows) + self.shingle <= np.cumsum(length)[line]  # doesn't run into the next line
-        line, token = line[whole], token[whole]
+            token = token * np.uint64(_BASE) + self.word[start + i]
+            rarest = np.minimum(rarest, rare[start + i])
+        token = rarest.astype(np.uint64) << np.uint64(56) | _spread(token) >> np.uint64(8)
         order = np.argsort(token)
-        order = order[np.argsort(line[order].astype(np.uint16 if len(length) < 1 << 16 else np.int64), kind="stable")]
+        order = order[np.argsort(line[order].astype(np.uint16 if len(runs) < 1 << 16 else np.int64), kind="stable")]
         line, token = line[order], token[order]
         new = np.r_[True, (line[1:] != line[:-1]) | (token[1:] != token[:-1])]
         return np.r_[0, np.cumsum(np.bincount(line[new]))], token[new].view(np.int64)
 
 
+def lines_of(texts: list[bytes], shingle: int) -> Iterator[Lines]:
+    """The lines of the texts, a few texts at a time."""
+    low = size = 0
+    for row, text in enumerate(texts):
+        size += len(text)
+        if size >= CHUNK or row == len(texts) - 1:
+            yield Lines(texts[low : row + 1], low, shingle)
+            low, size = row + 1, 0
+
+
 def prefix_length(size: np.ndarray, similarity: float) -> np.ndarray:
     """How many of a set's rarest tokens suffice for any similar set to share one of them."""
     return size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
@@ -118,22 +136,12 @@ def word_rarity(texts: DataFrame) -> np.ndarray:
     """How common words are, from 0 to 127, for each of a fixed number of buckets of words."""
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, words = np.zeros(1 << COUNT_BITS), Counter()
-
-        def flush() -> None:
-            bucket = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) >> np.uint64(64 - COUNT_BITS)
-            np.add.at(counts, bucket.view(np.int64), np.fromiter(words.values(), np.int64, len(words)))
-            words.clear()
-
+        counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
         for part in slices(parts):
-            for text in utf8(part.column(0)):
-                for some in word_lists(text.lower()):
-                    words.update(some)
-                if len(words) > 1 << 18:
-                    flush()
-        flush()
+            for lines in lines_of(utf8(part.column(0)), 1):
+                counts += np.bincount((lines.word >> np.uint64(64 - COUNT_BITS)).view(np.int64), minlength=len(counts))
         some = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some].astype(np.int64))], ["bucket", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], ["bucket", "n"])
 
     counts = np.zeros(1 << COUNT_BITS)
     found = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
@@ -148,41 +156,25 @@ def line_prefixes(texts: DataFrame, shingle: int, similarity: float, common: np.
     """
 
     def scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, seen = TokenSets(shingle, common), set()
-        schema = pa.schema([("number", pa.int32()), ("key", pa.int64()), ("size", pa.int32()), ("prefix", pa.list_(pa.int64()))])
-
-        def batch(part: pa.RecordBatch, rows: list[int], columns: list) -> pa.RecordBatch:
-            whose = [part.column(c).take(pa.array(rows, pa.int64())) for c in (2, 1)]
-            return pa.RecordBatch.from_arrays([*whose, *columns], ["id", "row", *schema.names])
-
-        def lines(part: pa.RecordBatch, new: list, again: list) -> Iterator[pa.RecordBatch]:
-            ends, token = sets.take()
-            size = np.diff(ends)
-            taken = prefix_length(size, similarity)
-            to = np.r_[0, np.cumsum(taken)]
-            at = np.arange(to[-1]) + np.repeat(ends[:-1] - to[:-1], taken)
-            prefix = pa.ListArray.from_arrays(pa.array(to, pa.int32()), pa.array(token[at]))
-            for found, more in ((new, [pa.array(size, pa.int32()), prefix]), (again, [pa.nulls(len(again), t) for t in schema.types[2:]])):
-                if found:
-                    rows, numbers, keys = zip(*found)
-                    yield batch(part, rows, [pa.array(numbers, pa.int32()), pa.array(np.array(keys, np.uint64).view(np.int64)), *more])
-
+        names, seen = ["id", "row", "number", "key", "size", "prefix"], set()
+        kinds = [pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int64())]
         for part in slices(parts):
             texts = utf8(part.column(0))
-            total = pa.array([t.count(b"\n") + bool(t) for t in texts], pa.int32())
-            yield batch(part, range(len(texts)), [total, *(pa.nulls(len(texts), t) for t in schema.types[1:])])
-            new, again = [], []
-            for row, number, key, words in lines_of(texts, shingle):
-                if key in seen:
-                    again.append((row, number, key))
-                else:
-                    seen.add(key)
-                    new.append((row, number, key))
-                    sets.add(words)
-                if sets.filled > CHUNK_WORDS:
-                    yield from lines(part, new, again)
-                    new, again = [], []
-            yield from lines(part, new, again)
+            total = pa.array([t.count(b"\n") + bool(t) for t in texts], kinds[0])
+            none = [pa.nulls(len(texts), kind) for kind in kinds[1:]]
+            yield pa.RecordBatch.from_arrays([part.column(2), part.column(1), total, *none], names)
+            for lines in lines_of(texts, shingle):
+                new = np.array([key not in seen and not seen.add(key) for key in lines.key.tolist()], dtype=bool)
+                ends, token = lines.sets(new, common)
+                size = np.diff(ends)
+                taken = prefix_length(size, similarity)
+                to = np.r_[0, np.cumsum(taken)]
+                at = np.arange(to[-1]) + np.repeat(ends[:-1] - to[:-1], taken)
+                prefix = pa.ListArray.from_arrays(pa.array(to, pa.int32()), pa.array(token[at]))
+                for chosen, more in ((new, [pa.array(size, kinds[2]), prefix]), (~new, [pa.nulls(int((~new).sum()), k) for k in kinds[2:]])):
+                    whose = [part.column(c).take(pa.array(lines.row[chosen])) for c in (2, 1)]
+                    place = [pa.array(lines.number[chosen], kinds[0]), pa.array(lines.key[chosen])]
+                    yield pa.RecordBatch.from_arrays([*whose, *place, *more], names)
             if len(seen) > 1 << 20:
                 seen.clear()
 
@@ -195,27 +187,55 @@ def line_prefixes(texts: DataFrame, shingle: int, similarity: float, common: np.
 def shared_tokens(lines: DataFrame, similarity: float) -> DataFrame:
     """(key, token) where a line's prefix shares the token with that of another line of similar size.
 
-    Lines with a token stand in order of size, so the nearest in size is a
-    neighbour.  A common token may span several tasks and batches; the rows at
-    their ends count as shared.
+    Lines with a token stand in order of size.  Those that could reach the
+    similarity, by their sizes and by what is left of them from the token on, are
+    found among the next 31; in larger groups, and where a token may go on in
+    another batch or task, all lines count.
     """
 
     def scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             if not part.num_rows:
                 continue
-            token, size, key = (part.column(i).to_numpy() for i in range(3))
+            token, size, key, place = (part.column(i).to_numpy() for i in range(4))
             other = np.flatnonzero(np.r_[True, (token[1:] != token[:-1]) | (key[1:] != key[:-1])])  # without copies
-            token, size, key = token[other], size[other], key[other]
-            near = (token[1:] == token[:-1]) & (size[:-1] >= similarity * size[1:] - 1e-9)
-            found = np.r_[True, near] | np.r_[near, True]
-            yield pa.RecordBatch.from_arrays([pa.array(key[found]), pa.array(token[found])], ["key", "token"])
-
-    entries = lines.select(F.explode("prefix").alias("token"), "size", "key")
+            token, size, key, left = token[other], size[other], key[other], (size - place)[other]
+            shared = (token == token[0]) | (token == token[-1])
+            at = np.arange(len(token))
+            for lag in range(1, 33):
+                at = at[at + lag < len(token)]
+                at = at[token[at] == token[at + lag]]
+                near = size[at] >= similarity * size[at + lag] - 1e-9
+                if lag < 32:
+                    near &= np.minimum(left[at], left[at + lag]) >= _least_common(size[at], size[at + lag], similarity)
+                shared[at[near]] = shared[at[near] + lag] = True
+            for lag in range(1, 32):  # all that lies between the ends of a long group
+                shared[at + lag] = True
+            yield pa.RecordBatch.from_arrays([pa.array(key[shared]), pa.array(token[shared])], ["key", "token"])
+
+    entries = lines.select(F.posexplode("prefix").alias("place", "token"), "size", "key").select("token", "size", "key", "place")
     dealt = entries.repartitionByRange("token", "size", "key").sortWithinPartitions("token", "size", "key")
     return dealt.mapInArrow(scan, "key long, token long").distinct()
 
 
+def distinct_groups(shared: DataFrame) -> DataFrame:
+    """(key, token, n) for one token of those that the same ``n`` lines share, the rarest; tokens of one line are left out.
+
+    Near copies have most tokens in common, but have to meet only once.  Their
+    rarest common token is never the one left out, as none before it is common.
+    """
+    members = shared.groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("key")).alias("all"), F.min("key").alias("low"), F.max("key").alias("high")
+    )
+    rarest = members.where("n > 1").groupBy("n", "all", "low", "high").agg(F.min("token").alias("token"))
+    return shared.join(rarest.select("token", "n"), "token").select("key", "token", "n")
+
+
+def _least_common(x: np.ndarray, y: np.ndarray, similarity: float) -> np.ndarray:
+    """How many tokens sets of sizes ``x`` and ``y`` have in common at least if they are similar."""
+    return similarity / (1 + similarity) * (x + y) - 1e-9
+
+
 def marked(keys: DataFrame) -> np.ndarray:
     """A bit for each of a fixed number of buckets of keys: whether ``keys`` has any."""
     bits = np.zeros(1 << MARK_BITS, dtype=bool)
@@ -228,21 +248,12 @@ def token_sets(texts: DataFrame, shingle: int, common: np.ndarray, wanted: np.nd
     """(key, tokens) of the lines whose key is marked in ``wanted``."""
 
     def scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, keys = TokenSets(shingle, common), []
-
-        def batch() -> pa.RecordBatch:
-            ends, token = sets.take()
-            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(token))
-            return pa.RecordBatch.from_arrays([pa.array(np.array(keys, np.uint64).view(np.int64)), tokens], ["key", "tokens"])
-
         for part in slices(parts):
-            for _, _, key, words in lines_of(utf8(part.column(0)), shingle, wanted):
-                keys.append(key)
-                sets.add(words)
-                if sets.filled > CHUNK_WORDS:
-                    yield batch()
-                    keys = []
-        yield batch()
+            for lines in lines_of(utf8(part.column(0)), shingle):
+                chosen = wanted[lines.key & ((1 << MARK_BITS) - 1)]
+                ends, token = lines.sets(chosen, common)
+                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(token))
+                yield pa.RecordBatch.from_arrays([pa.array(lines.key[chosen]), tokens], ["key", "tokens"])
 
     return texts.select("text").mapInArrow(scan, "key long, tokens array<long>")
 
@@ -263,7 +274,7 @@ def similar_sets(keys: list[int], sets: list[np.ndarray], shared: int, similarit
             for y in reversed(members):
                 if len(sets[y]) < similarity * len(sets[x]) - 1e-9:
                     continue
-                least = similarity / (1 + similarity) * (len(sets[x]) + len(sets[y])) - 1e-9
+                least = _least_common(len(sets[x]), len(sets[y]), similarity)
                 if min(after[x], after[y]) >= least and len(np.intersect1d(sets[x], sets[y], assume_unique=True)) >= least:
                     yield keys[x], keys[y]
                     joined = members + joined
@@ -275,31 +286,33 @@ def similar_sets(keys: list[int], sets: list[np.ndarray], shared: int, similarit
 
 def similar_lines(sets: DataFrame, shared: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between the keys of similar sets: the candidates in ``shared``, compared in full."""
-    common = saved(shared.groupBy("token").count().where(F.col("count") > GROUP))
-    parts = F.ceil(F.col("count") / GROUP)
+    parts = F.ceil(F.col("n") / GROUP)
     own = F.pmod(F.xxhash64("key"), parts)
     cells = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda i: F.least(i, own) * parts + F.greatest(i, own))
-    dealt = shared.join(common, "token", "left").select(
-        "key", "token", F.explode(F.when(F.col("count").isNull(), F.array(F.lit(0).cast("long"))).otherwise(cells)).alias("cell")
-    )
+    dealt = shared.select("key", "token", F.explode(cells).alias("cell"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def links(group, keys, sets) -> pa.RecordBatch:
-            found = list(similar_sets(keys, sets, group[0], similarity)) if len(keys) > 1 else []
-            return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+        group, keys, sets, found = None, [], [], []
+
+        def links() -> pa.RecordBatch:
+            ends = [pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)]
+            found.clear()
+            return pa.RecordBatch.from_arrays(ends, ["a", "b"])
 
-        group, keys, sets = None, [], []
         for batch in batches:
             tokens, ends = batch.column(3).flatten().to_numpy(), np.r_[0, np.cumsum(batch.column(3).value_lengths().to_numpy())]
             for i, (token, cell, key) in enumerate(zip(*(batch.column(c).to_pylist() for c in range(3)))):
                 if group != (token, cell):
                     if len(keys) > 1:
-                        yield links(group, keys, sets)
+                        found.extend(similar_sets(keys, sets, group[0], similarity))
+                    if len(found) > 10000:
+                        yield links()
                     group, keys, sets = (token, cell), [], []
                 keys.append(key)
                 sets.append(tokens[ends[i] : ends[i + 1]])
         if len(keys) > 1:
-            yield links(group, keys, sets)
+            found.extend(similar_sets(keys, sets, group[0], similarity))
+        yield links()
 
     once = sets.groupBy("key").agg(F.first("tokens").alias("tokens"))
     return (
@@ -336,7 +349,7 @@ def repeated_lines(
     common = word_rarity(rows)
     found = saved(line_prefixes(rows, shingle, similarity, common))
     lines = found.where("key is not null")
-    shared = saved(shared_tokens(lines, similarity))
+    shared = saved(distinct_groups(saved(shared_tokens(lines, similarity))))
     links = similar_lines(token_sets(rows, shingle, common, marked(shared)), shared, similarity)
     roots = components(links).withColumnRenamed("node", "key")
 

@@ -13,7 +13,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import WORD, saved
+from ridelens.llm.common import WORD
+from ridelens.session import checkpointed as saved
 
 #: Parts of a source's stream that are ordered separately.
 SLICES = 256

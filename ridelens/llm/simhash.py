@@ -11,7 +11,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import saved, slices, utf8, word_lists
+from ridelens.llm.common import slices, utf8, word_lists
+from ridelens.session import checkpointed as saved
 
 BITS = 64
 ALL = np.uint64(2**BITS - 1)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import saved
+from ridelens.session import checkpointed as saved
 
 END = "\r\n"
 #: Payloads shorter than this are always written in full.

@@ -64,7 +64,7 @@ def test_repeats_equal_those_of_all_comparisons(spark, corpus, monkeypatch, shin
 
 def test_long_lines_and_small_chunks(spark, corpus, monkeypatch):
     long = [(100 + i, " ".join(f"x{k}" for k in range(3000)) + f" end{i}\nshort") for i in range(3)]
-    monkeypatch.setattr(lines, "CHUNK_WORDS", 100)
+    monkeypatch.setattr(lines, "CHUNK", 500)
     table = spark.createDataFrame(corpus + long, "doc_id long, text string").repartition(2)
     found = {r.doc_id: r.repeated for r in repeated_lines(table).collect()}
     assert found == plain(corpus, 5, 0.8) | {100: [], 101: [0], 102: [0]}
