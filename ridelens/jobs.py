@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators.roster import RosterNotUnique
-from ridelens.plans import approx, churn, cohorts, groups, quality, refresh, reports, revenue
+from ridelens.plans import approx, churn, cohorts, groups, lifetimes, quality, refresh, reports, revenue, trips
 from ridelens.plans import drivers as drivers_plans
 from ridelens.plans import rides as rides_plans
 from ridelens.sources import loaders
@@ -476,3 +476,40 @@ def driver_value_curve_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """The driver value curve per onboarding month."""
     t = load_tables(spark, folder)
     return cohorts.driver_value_curve_by_cohort(t.drivers, t.rides, t.ride_events)
+
+
+def curate_ride_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the curated log and the rows set aside, with the reason; returns both."""
+    t = load_tables(spark, folder)
+    curated, quarantine = _table_root(spark, "ride_events_curated"), _table_root(spark, "ride_events_quarantine")
+    return loaders.curate_ride_events(t.rides, t.ride_events, curated, quarantine)
+
+
+def hourly_fleet_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per clock hour of the log: trips begun, and the average and largest number under way."""
+    t = load_tables(spark, folder)
+    return trips.hourly_fleet_load(t.rides, t.ride_events)
+
+
+def overlapping_driver_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Drivers with several trips under way at once: how many, how long and since when."""
+    t = load_tables(spark, folder)
+    return trips.overlapping_driver_trips(t.rides, t.ride_events)
+
+
+def driver_lifetime_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of drivers still driving after each day since onboarding, and their expected lifetime."""
+    t = load_tables(spark, folder)
+    return lifetimes.driver_lifetime_curve(t.drivers, t.rides, t.ride_events)
+
+
+def weekly_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's change in revenue, by new, returned, lost, busier and quieter drivers."""
+    t = load_tables(spark, folder)
+    return lifetimes.weekly_revenue_bridge(t.rides, t.ride_events)
+
+
+def driver_weekly_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """What was known of every onboarded driver each Sunday, and whether the driver drove in the 28 days after."""
+    t = load_tables(spark, folder)
+    return lifetimes.driver_weekly_snapshots(t.drivers, t.rides, t.ride_events)

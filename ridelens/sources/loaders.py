@@ -9,10 +9,12 @@ trimming, case folding or time-zone shift.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelens.functions.dates import to_date
 from ridelens.operators.pricing import ride_versions
 from ridelens.operators.roster import require_unique_roster
+from ridelens.session import checkpointed
 from ridelens.sources.storage import write_version
 from ridelens.sources.tables import (
     DRIVERS_SCHEMA,
@@ -69,6 +71,28 @@ def ordered_events(events: DataFrame) -> DataFrame:
     return events.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def curate_ride_events(rides: DataFrame, ride_events: DataFrame, curated_root: str, quarantine_root: str) -> DataFrame:
+    """Mend event names, collapse repeats, and set aside the rows that no analysis can use; returns both parts.
+
+    Names lose capitals and surrounding white space.  Each row says how many
+    log rows it stands for, and unusable ones why: no time, no name, or a ride
+    that isn't known.  Either part is written as a new version of its table.
+    """
+    name = F.nullif(F.lower(F.btrim("event", F.lit(" \t\r\n"))), F.lit(""))
+    rows = ride_events.groupBy("ride_id", name.alias("event_name"), "timestamp").agg(F.count(F.lit(1)).alias("log_rows"))
+    known = rides.select("ride_id").distinct().withColumn("known", F.lit(True))
+    problem = (
+        F.when(F.col("timestamp").isNull(), "no time")
+        .when(F.col("event_name").isNull(), "no name")
+        .when(F.col("known").isNull(), "unknown ride")
+    )
+    columns = ["ride_id", "event_name", "timestamp", "log_rows", "problem"]
+    judged = checkpointed(rows.join(known, "ride_id", "left").withColumn("problem", problem).select(columns))
+    parts = {curated_root: judged.where("problem is null"), quarantine_root: judged.where("problem is not null")}
+    paths = [write_version(part, root) for root, part in parts.items()]
+    return ride_events.sparkSession.read.schema(judged.schema).parquet(*paths)
+
+
 def dedup_rides(spark: SparkSession, source: str, table_root: str) -> DataFrame:
     """Write the rides table with exact repeats collapsed and each ride's version count."""
     versions = ride_versions(read_rides(spark, source))
@@ -88,6 +112,7 @@ def write_ride_facts(facts: DataFrame, table_root: str) -> str:
 __all__ = [
     "compact_ride_events",
     "compacted_events",
+    "curate_ride_events",
     "dedup_rides",
     "load_drivers",
     "load_ride_events",
