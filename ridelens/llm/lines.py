@@ -64,6 +64,18 @@ def words_of(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return _hashes(_BYTE[data], edges[::2], edges[1::2]), line[edges[::2]]
 
 
+def words_of_all(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """As ``words_of``, of the texts one after the other in lower case; long ones are read in pieces."""
+    joined, parts, ahead, at = b"\n".join(texts).lower(), [(np.empty(0, np.uint64), np.empty(0, np.int32))], 0, 0
+    while at < len(joined):
+        cut = _WHITE.search(joined, at + 2 * CHUNK - 1)
+        piece = joined[at : cut.start() if cut else None]
+        word, line = words_of(piece)
+        parts.append((word, line + ahead))
+        ahead, at = ahead + piece.count(b"\n"), at + len(piece)
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
 class Lines:
     """The lines of at least ``shingle`` words of some texts.
 
@@ -72,14 +84,7 @@ class Lines:
     """
 
     def __init__(self, texts: list[bytes], first_row: int, shingle: int) -> None:
-        joined, parts, ahead, at = b"\n".join(texts).lower(), [], 0, 0
-        while at < len(joined):  # long texts in pieces that end at white space
-            cut = _WHITE.search(joined, at + 2 * CHUNK - 1)
-            piece = joined[at : cut.start() if cut else None]
-            word, line = words_of(piece)
-            parts.append((word, line + ahead))
-            ahead, at = ahead + piece.count(b"\n"), at + len(piece)
-        word, line = map(np.concatenate, zip(*parts)) if parts else (np.empty(0, np.uint64), np.empty(0, np.int32))
+        word, line = words_of_all(texts)
         first = np.flatnonzero(np.r_[True, line[1:] != line[:-1]]) if len(line) else np.empty(0, np.int64)
         end = np.r_[first[1:], len(line)][: len(first)]
         long = end - first >= shingle
@@ -114,16 +119,21 @@ class Lines:
         return np.r_[0, np.cumsum(np.bincount(line[new]))], token[new].view(np.int64)
 
 
-def lines_of(texts: list[bytes], shingle: int) -> Iterator[Lines]:
-    """The lines of the texts, a few texts at a time."""
+def some_texts(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts, a few at a time, with the number of the first."""
     low = size = 0
     for row, text in enumerate(texts):
         size += len(text)
         if size >= CHUNK or row == len(texts) - 1:
-            yield Lines(texts[low : row + 1], low, shingle)
+            yield low, texts[low : row + 1]
             low, size = row + 1, 0
 
 
+def lines_of(texts: list[bytes], shingle: int) -> Iterator[Lines]:
+    """The lines of the texts, a few texts at a time."""
+    return (Lines(some, low, shingle) for low, some in some_texts(texts))
+
+
 def prefix_length(size: np.ndarray, similarity: float) -> np.ndarray:
     """How many of a set's rarest tokens suffice for any similar set to share one of them."""
     return size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
@@ -138,8 +148,8 @@ def word_rarity(texts: DataFrame) -> np.ndarray:
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
         for part in slices(parts):
-            for lines in lines_of(utf8(part.column(0)), 1):
-                counts += np.bincount((lines.word >> np.uint64(64 - COUNT_BITS)).view(np.int64), minlength=len(counts))
+            for _, texts in some_texts(utf8(part.column(0))):
+                counts += np.bincount((words_of_all(texts)[0] >> np.uint64(64 - COUNT_BITS)).view(np.int64), minlength=len(counts))
         some = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], ["bucket", "n"])
 
@@ -261,27 +271,40 @@ def token_sets(texts: DataFrame, shingle: int, common: np.ndarray, wanted: np.nd
 def similar_sets(keys: list[int], sets: list[np.ndarray], shared: int, similarity: float) -> Iterator[tuple[int, int]]:
     """Links between the sets, which all hold the token ``shared``: enough of them to connect all that are similar.
 
-    A set is compared with others until it is known to belong to each class
-    that it can belong to, so a group of near copies takes about one comparison
-    for each.  Pairs whose sizes, or whose tokens from the shared one on, can't
-    reach the similarity aren't compared.
+    Each set is first compared with the latest member of every class, all at
+    once, then with the other members of classes that it doesn't belong to yet.
+    So a group of near copies takes about one comparison for each.  Pairs whose
+    sizes, or whose tokens from the shared one on, can't reach the similarity
+    aren't compared.
     """
-    after = [len(s) - int(np.searchsorted(s, shared)) for s in sets]
+    size = np.array([len(s) for s in sets])
+    after = size - [np.searchsorted(s, shared) for s in sets]
     classes: list[list[int]] = []
-    for x in sorted(range(len(sets)), key=lambda i: len(sets[i])):
-        joined, apart = [x], []
+
+    def similar(x: int, others: list[int]) -> list[int]:
+        y = np.array(others)
+        least = _least_common(size[x], size[y], similarity)
+        y, least = (part[(np.minimum(after[x], after[y]) >= least) & (size[y] >= similarity * size[x] - 1e-9)] for part in (y, least))
+        if not len(y):
+            return []
+        tokens = np.concatenate([sets[i] for i in y])
+        found = sets[x][np.minimum(np.searchsorted(sets[x], tokens), size[x] - 1)] == tokens
+        common = np.add.reduceat(found, np.cumsum(size[y]) - size[y], dtype=np.int64)
+        return y[common >= least].tolist()
+
+    for x in np.argsort(size, kind="stable").tolist():
+        near = set(similar(x, [members[-1] for members in classes]) if classes else [])
+        rest = [i for members in classes if members[-1] not in near for i in members[:-1]]
+        near.update(similar(x, rest) if rest else [])
+        joined, apart = [], []
         for members in classes:
-            for y in reversed(members):
-                if len(sets[y]) < similarity * len(sets[x]) - 1e-9:
-                    continue
-                least = _least_common(len(sets[x]), len(sets[y]), similarity)
-                if min(after[x], after[y]) >= least and len(np.intersect1d(sets[x], sets[y], assume_unique=True)) >= least:
-                    yield keys[x], keys[y]
-                    joined = members + joined
-                    break
-            else:
+            link = next((y for y in reversed(members) if y in near), None) if near else None
+            if link is None:
                 apart.append(members)
-        classes = [*apart, joined]
+            else:
+                joined += members
+                yield keys[x], keys[link]  # one link is enough to join the class
+        classes = [*apart, [*joined, x]]
 
 
 def similar_lines(sets: DataFrame, shared: DataFrame, similarity: float) -> DataFrame:
