@@ -277,6 +277,13 @@ def similar_sets(keys: list[int], sets: list[np.ndarray], shared: int, similarit
     sizes, or whose tokens from the shared one on, can't reach the similarity
     aren't compared.
     """
+    if len(sets) == 2:  # most groups are pairs, which need no arrays
+        low, high = sorted(map(len, sets))
+        least = _least_common(low, high, similarity)
+        left = min(len(s) - int(np.searchsorted(s, shared)) for s in sets)
+        if low >= similarity * high - 1e-9 and left >= least and len(set(sets[0].tolist()) & set(sets[1].tolist())) >= least:
+            yield keys[0], keys[1]
+        return
     size = np.array([len(s) for s in sets])
     after = size - [np.searchsorted(s, shared) for s in sets]
     classes: list[list[int]] = []
