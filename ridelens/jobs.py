@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators.roster import RosterNotUnique
-from ridelens.plans import approx, churn, cohorts, groups, lifetimes, quality, refresh, reports, revenue, trips
+from ridelens.plans import approx, churn, cohorts, forecasts, groups, lifetimes, quality, refresh, reports, revenue, segments, trips
 from ridelens.plans import drivers as drivers_plans
 from ridelens.plans import rides as rides_plans
 from ridelens.sources import loaders
@@ -513,3 +513,21 @@ def driver_weekly_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """What was known of every onboarded driver each Sunday, and whether the driver drove in the 28 days after."""
     t = load_tables(spark, folder)
     return lifetimes.driver_weekly_snapshots(t.drivers, t.rides, t.ride_events)
+
+
+def driver_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """What every roster driver is expected to bring in over 80 days, learned from first weeks."""
+    t = load_tables(spark, folder)
+    return forecasts.driver_value_forecast(t.drivers, t.rides, t.ride_events)
+
+
+def hourly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected ride requests of each hour of the coming week, and of the last week beside its requests."""
+    t = load_tables(spark, folder)
+    return forecasts.hourly_demand_forecast(t.rides, t.ride_events)
+
+
+def driver_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Segments of drivers who drive alike in regularity, rides per day, surge and weekends."""
+    t = load_tables(spark, folder)
+    return segments.driver_segments(t.rides, t.ride_events)
