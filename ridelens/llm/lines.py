@@ -134,6 +134,13 @@ def lines_of(texts: list[bytes], shingle: int) -> Iterator[Lines]:
     return (Lines(some, low, shingle) for low, some in some_texts(texts))
 
 
+def unseen(keys: np.ndarray, seen: set[int]) -> np.ndarray:
+    """Which keys occur for the first time; ``seen`` holds those before, and starts anew when it has grown large."""
+    if len(seen) > 1 << 20:
+        seen.clear()
+    return np.array([key not in seen and not seen.add(key) for key in keys.tolist()], dtype=bool)
+
+
 def prefix_length(size: np.ndarray, similarity: float) -> np.ndarray:
     """How many of a set's rarest tokens suffice for any similar set to share one of them."""
     return size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
@@ -174,7 +181,7 @@ def line_prefixes(texts: DataFrame, shingle: int, similarity: float, common: np.
             none = [pa.nulls(len(texts), kind) for kind in kinds[1:]]
             yield pa.RecordBatch.from_arrays([part.column(2), part.column(1), total, *none], names)
             for lines in lines_of(texts, shingle):
-                new = np.array([key not in seen and not seen.add(key) for key in lines.key.tolist()], dtype=bool)
+                new = unseen(lines.key, seen)
                 ends, token = lines.sets(new, common)
                 size = np.diff(ends)
                 taken = prefix_length(size, similarity)
@@ -185,8 +192,6 @@ def line_prefixes(texts: DataFrame, shingle: int, similarity: float, common: np.
                     whose = [part.column(c).take(pa.array(lines.row[chosen])) for c in (2, 1)]
                     place = [pa.array(lines.number[chosen], kinds[0]), pa.array(lines.key[chosen])]
                     yield pa.RecordBatch.from_arrays([*whose, *place, *more], names)
-            if len(seen) > 1 << 20:
-                seen.clear()
 
     kind = texts.schema["id"].dataType.simpleString()
     return texts.select("text", "row", "id").mapInArrow(
@@ -197,7 +202,7 @@ def line_prefixes(texts: DataFrame, shingle: int, similarity: float, common: np.
 def shared_tokens(lines: DataFrame, similarity: float) -> DataFrame:
     """(key, token) where a line's prefix shares the token with that of another line of similar size.
 
-    Lines with a token stand in order of size.  Those that could reach the
+    The lines with a token are put in order of size.  Those that could reach the
     similarity, by their sizes and by what is left of them from the token on, are
     found among the next 31; in larger groups, and where a token may go on in
     another batch or task, all lines count.
@@ -207,7 +212,12 @@ def shared_tokens(lines: DataFrame, similarity: float) -> DataFrame:
         for part in parts:
             if not part.num_rows:
                 continue
-            token, size, key, place = (part.column(i).to_numpy() for i in range(4))
+            token = part.column(0).to_numpy()
+            same = token[1:] == token[:-1]
+            several = np.r_[True, same] | np.r_[same, True]  # most tokens belong to one line only
+            token, size, key, place = (part.column(i).to_numpy()[several] for i in range(4))
+            order = np.lexsort((key, size, token))
+            token, size, key, place = token[order], size[order], key[order], place[order]
             other = np.flatnonzero(np.r_[True, (token[1:] != token[:-1]) | (key[1:] != key[:-1])])  # without copies
             token, size, key, left = token[other], size[other], key[other], (size - place)[other]
             shared = (token == token[0]) | (token == token[-1])
@@ -224,7 +234,8 @@ def shared_tokens(lines: DataFrame, similarity: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(key[shared]), pa.array(token[shared])], ["key", "token"])
 
     entries = lines.select(F.posexplode("prefix").alias("place", "token"), "size", "key").select("token", "size", "key", "place")
-    dealt = entries.repartitionByRange("token", "size", "key").sortWithinPartitions("token", "size", "key")
+    # A common token may be spread over several tasks; within a task, order by one number is the cheapest.
+    dealt = entries.repartitionByRange("token", "key").sortWithinPartitions("token")
     return dealt.mapInArrow(scan, "key long, token long").distinct()
 
 
@@ -255,12 +266,14 @@ def marked(keys: DataFrame) -> np.ndarray:
 
 
 def token_sets(texts: DataFrame, shingle: int, common: np.ndarray, wanted: np.ndarray) -> DataFrame:
-    """(key, tokens) of the lines whose key is marked in ``wanted``."""
+    """(key, tokens) of the lines whose key is marked in ``wanted``, about once for each task that has the line."""
 
     def scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for part in slices(parts):
             for lines in lines_of(utf8(part.column(0)), shingle):
-                chosen = wanted[lines.key & ((1 << MARK_BITS) - 1)]
+                chosen = np.flatnonzero(wanted[lines.key & ((1 << MARK_BITS) - 1)])
+                chosen = chosen[unseen(lines.key[chosen], seen)]
                 ends, token = lines.sets(chosen, common)
                 tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(token))
                 yield pa.RecordBatch.from_arrays([pa.array(lines.key[chosen]), tokens], ["key", "tokens"])
