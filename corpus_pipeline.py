@@ -14,6 +14,7 @@ from ridelens.llm.mixing import mix_sources, take_mixture
 from ridelens.llm.packing import pack_documents
 from ridelens.llm.quality import drop_low_quality, train_quality_model
 from ridelens.llm.simhash import drop_near_duplicates
+from ridelens.llm.tokens import count_tokens, vocabulary_file
 from ridelens.sources.storage import new_version_name, output_root
 
 
@@ -40,8 +41,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequences of at most 2,048 words in batches of similar length."""
-    return pack_documents(docs)
+    """Sequences of at most 2,048 tokens in batches of similar length."""
+    return pack_documents(count_tokens(docs, vocabulary_file()), text_col=None, length_col="n_tokens")
 
 
 STAGES = [

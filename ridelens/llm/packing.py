@@ -43,7 +43,7 @@ def bucket_widths(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list
 def pack_documents(
     docs: DataFrame,
     id_col: str = "doc_id",
-    text_col: str = "text",
+    text_col: str | None = "text",
     length_col: str | None = None,
     max_length: int = 2048,
     buckets: int = 12,
@@ -58,7 +58,9 @@ def pack_documents(
     ``batch_tokens`` tokens, padding included, and only the last of each width
     may be smaller than it could be.
 
-    Lengths come from ``length_col``; without one, words are counted.  Longer
+    Lengths come from ``length_col``, such as the token counts of ``count_tokens``;
+    the table then needs no texts, and ``text_col`` may be None.  Without lengths,
+    words are counted, which are fewer than a tokenizer's tokens.  Longer
     texts than ``max_length`` become several sequences, all but the last full, so
     nothing is lost.  The widths are the best possible for the lengths of the
     whole table, whose histogram has ``max_length`` rows at most.
@@ -69,10 +71,12 @@ def pack_documents(
     """
     if not 0 < max_length <= batch_tokens:
         raise ValueError("max_length must be positive and no more than batch_tokens")
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    if not (text_col or length_col):
+        raise ValueError("either text_col or length_col is needed")
+    text = F.coalesce(F.col(text_col), F.lit("")) if text_col else F.lit("")
     length = F.coalesce(F.col(length_col), F.lit(0)) if length_col else F.regexp_count(text, F.lit(WORD))
     whole = docs.select(
-        F.col(id_col).alias("id"), length.cast("long").alias("all"), F.xxhash64(F.lit(seed), F.col(id_col), text).alias("doc_order")
+        F.col(id_col).alias("id"), length.cast("long").alias("all"), F.xxhash64(F.lit(seed), F.col(id_col), text, length).alias("doc_order")
     )
     first = F.explode(F.sequence(F.lit(0), F.greatest(F.col("all") - 1, F.lit(0)), F.lit(max_length)))
     sequences = saved(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from ridelens.llm.mixing import mix_sources
 from ridelens.llm.packing import pack_documents
 from ridelens.llm.quality import judge_quality, train_quality_model
 from ridelens.llm.simhash import near_duplicates
-from ridelens.llm.tokens import count_tokens
+from ridelens.llm.tokens import count_tokens, vocabulary_file
 from ridelens.llm.warc import assemble_captures, read_records, write_archive
 from ridelens.sources.storage import new_version_name, output_root
 
@@ -25,12 +23,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds 512 tokens.
-
-    The vocabulary is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
-    """
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return count_tokens(_table(spark, folder, "documents"), vocabulary, limit=512)
+    """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
+    return count_tokens(_table(spark, folder, "documents"), vocabulary_file(), limit=512)
 
 
 def document_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,8 +38,9 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as sequences of at most 2,048 words in batches of 16,384 words, padding included."""
-    return pack_documents(_table(spark, folder, "documents"))
+    """All documents as sequences of at most 2,048 tokens in batches of 16,384 tokens, padding included."""
+    counts = count_tokens(_table(spark, folder, "documents"), vocabulary_file())
+    return pack_documents(counts, text_col=None, length_col="n_tokens")
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:

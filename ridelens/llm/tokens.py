@@ -20,6 +20,11 @@ from ridelens.llm.common import slices
 _BOUNDARY = re.compile(r"\w(?=[ \n])")
 
 
+def vocabulary_file() -> str:
+    """The vocabulary ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 @lru_cache(maxsize=2)
 def _tokenizer(spec: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core

@@ -11,6 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ridelens.llm.packing import bucket_widths, pack_documents
+from ridelens.llm.queries import document_packing
+from ridelens.llm.tokens import count_tokens, vocabulary_file
 
 
 def padding(widths, sizes):
@@ -49,6 +51,20 @@ def test_batches_keep_to_their_budget(spark):
     assert sorted(again, key=str) == sorted(rows, key=str)
 
 
+def test_sequences_of_documents_are_cut_by_tokens(spark, odd_docs, tmp_path):
+    odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = document_packing(spark, str(tmp_path)).collect()
+    counts = count_tokens(odd_docs, vocabulary_file()).collect()
+    found, expected = defaultdict(int), defaultdict(int)
+    for row in rows:
+        assert row.length <= 2048
+        found[row.doc_id] += row.length
+    for row in counts:
+        expected[row.doc_id] += row.n_tokens
+    assert found == expected
+    assert sum(r.doc_id == 13 for r in rows) > 1  # one long word
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = pack_documents(odd_docs).collect()
     words = sum(len((r.text or "").encode().split()) for r in odd_docs.collect())
