@@ -77,25 +77,25 @@ def words_of_all(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Lines:
-    """The lines of at least ``shingle`` words of some texts.
+    """The lines of some texts, but for those without words.
 
     ``row`` and ``number`` tell the text and the place of each, ``key`` is a hash
-    of its words.
+    of its words.  Only ``long`` lines, of at least ``shingle`` words, have sets of
+    tokens; shorter ones are similar only if they are equal, which ``key`` tells.
     """
 
     def __init__(self, texts: list[bytes], first_row: int, shingle: int) -> None:
         word, line = words_of_all(texts)
         first = np.flatnonzero(np.r_[True, line[1:] != line[:-1]]) if len(line) else np.empty(0, np.int64)
         end = np.r_[first[1:], len(line)][: len(first)]
-        long = end - first >= shingle
-        self.word, self.shingle, self.first, self.end = word, shingle, first[long], end[long]
+        self.word, self.shingle, self.first, self.end, self.long = word, shingle, first, end, end - first >= shingle
         count = np.array([t.count(b"\n") + 1 for t in texts])
         text = np.repeat(np.arange(len(texts)), count)[line[self.first]]
         self.row, self.number = text + first_row, line[self.first] - (np.cumsum(count) - count)[text]
         self.key = _hashes(word, self.first, self.end).view(np.int64)
 
     def sets(self, chosen: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sets of tokens of the chosen lines: where each starts, with the end of the last, and all tokens.
+        """The sets of tokens of the chosen long lines: where each starts, with the end of the last, and all tokens.
 
         Tokens are hashes of all runs of ``shingle`` words.  Their top bits tell
         how common the rarest word is, so tokens in ascending order are in
@@ -169,7 +169,7 @@ def word_rarity(texts: DataFrame) -> np.ndarray:
 def line_prefixes(texts: DataFrame, shingle: int, similarity: float, common: np.ndarray) -> DataFrame:
     """(id, row, number, key, size, prefix) of every line; and for each text a row without key whose number counts its lines.
 
-    Lines that a task has seen before have no prefix.
+    Short lines, and those that a task has seen before, have no prefix.
     """
 
     def scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +181,8 @@ def line_prefixes(texts: DataFrame, shingle: int, similarity: float, common: np.
             none = [pa.nulls(len(texts), kind) for kind in kinds[1:]]
             yield pa.RecordBatch.from_arrays([part.column(2), part.column(1), total, *none], names)
             for lines in lines_of(texts, shingle):
-                new = unseen(lines.key, seen)
+                new = lines.long.copy()
+                new[new] = unseen(lines.key[new], seen)
                 ends, token = lines.sets(new, common)
                 size = np.diff(ends)
                 taken = prefix_length(size, similarity)
@@ -272,7 +273,7 @@ def token_sets(texts: DataFrame, shingle: int, common: np.ndarray, wanted: np.nd
         seen: set[int] = set()
         for part in slices(parts):
             for lines in lines_of(utf8(part.column(0)), shingle):
-                chosen = np.flatnonzero(wanted[lines.key & ((1 << MARK_BITS) - 1)])
+                chosen = np.flatnonzero(lines.long & wanted[lines.key & ((1 << MARK_BITS) - 1)])
                 chosen = chosen[unseen(lines.key[chosen], seen)]
                 ends, token = lines.sets(chosen, common)
                 tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(token))
@@ -375,8 +376,9 @@ def repeated_lines(
     Returns one row per input row: the id, ``n_lines``, ``n_repeated`` and
     ``repeated``, the numbers of these lines, from 0.
 
-    A line's tokens are its runs of ``shingle`` words, A-Z in lower case; lines
-    with fewer words, such as headings and brackets, never count as repeated.
+    A line's tokens are its runs of ``shingle`` words, A-Z in lower case.  A line
+    with fewer words, such as a menu entry, has all of them as its only token, so
+    only equal lines repeat it.  Lines without words never count as repeated.
     Lines are similar if the Jaccard similarity of their token sets is at least
     ``similarity``.  Of lines that are similar, directly or through others, all
     but the first are repeated: the first by id, then by place.

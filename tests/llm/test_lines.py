@@ -15,8 +15,8 @@ def plain(docs, shingle, similarity):
     for doc, text in sorted(docs):
         for number, line in enumerate((text or "").encode().lower().split(b"\n")):
             words = line.split()
-            if len(words) >= shingle:
-                sets.append((doc, number, {tuple(words[i : i + shingle]) for i in range(len(words) - shingle + 1)}))
+            if words:
+                sets.append((doc, number, {tuple(words[i : i + shingle]) for i in range(max(len(words) - shingle, 0) + 1)}))
     first = list(range(len(sets)))
     changed = True
     while changed:
@@ -67,7 +67,13 @@ def test_long_lines_and_small_chunks(spark, corpus, monkeypatch):
     monkeypatch.setattr(lines, "CHUNK", 500)
     table = spark.createDataFrame(corpus + long, "doc_id long, text string").repartition(2)
     found = {r.doc_id: r.repeated for r in repeated_lines(table).collect()}
-    assert found == plain(corpus, 5, 0.8) | {100: [], 101: [0], 102: [0]}
+    assert found == plain(corpus, 5, 0.8) | {100: [], 101: [0, 1], 102: [0, 1]}
+
+
+def test_short_lines_repeat_only_equal_ones(spark):
+    docs = [(1, "Share this\n\nHome"), (2, "share  this\nshare this page\n\n}"), (3, "home\n}\nshare")]
+    found = repeated_lines(spark.createDataFrame(docs, "doc_id long, text string").repartition(3)).collect()
+    assert {r.doc_id: r.repeated for r in found} == {1: [], 2: [0], 3: [0, 1]}
 
 
 def test_dropping_keeps_all_other_lines(spark):
