@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Their content is text up to the end tag, whatever it looks like.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-HIDDEN = frozenset("script style title head template noscript iframe noembed noframes object svg math select datalist audio video canvas".split())
+HIDDEN = frozenset("script style title head template noscript iframe noembed noframes object datalist audio video canvas".split())
+#: Never shown inside drawings and formulas.
+HIDDEN_INSIDE = frozenset("desc defs metadata symbol clippath mask marker pattern annotation annotation-xml mphantom".split())
+#: Parts of drawings and formulas that stand apart from what follows.
+APART = frozenset("text mtd mtr".split())
 BLOCK = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 "
     "h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table ul".split()
@@ -50,10 +54,11 @@ _BLANKS = re.compile(r"[ \t\n\f\r]+")
 class Node:
     """An element: its tag, its attributes as written, and its children, nodes or strings."""
 
-    __slots__ = ("tag", "written", "children")
+    __slots__ = ("tag", "written", "children", "inside")
 
-    def __init__(self, tag: str, written: str = "") -> None:
+    def __init__(self, tag: str, written: str = "", inside: bool = False) -> None:
         self.tag, self.written, self.children = tag, written, []
+        self.inside = inside  # a drawing or formula, or part of one
 
     def attributes(self) -> dict[str, str]:
         if not self.written.strip(" /\t\n\r\f"):
@@ -61,7 +66,7 @@ class Node:
         return {name.lower(): unescape(a or b or c) for name, a, b, c in reversed(_ATTRIBUTE.findall(self.written))}
 
     def visible(self) -> bool:
-        if self.tag in HIDDEN:
+        if self.tag in HIDDEN or self.inside and self.tag in HIDDEN_INSIDE:
             return False
         if not self.written or "hid" not in (low := self.written.lower()) and "none" not in low and "collapse" not in low:
             return True
@@ -94,8 +99,10 @@ def build_tree(html: str) -> Node:
         if tag == "html":
             continue
         _imply_ends(stack, tag)
-        node = Node(tag, token[3])
+        node = Node(tag, token[3], tag in ("svg", "math") or stack[-1].inside and tag != "foreignobject")
         stack[-1].children.append(node)
+        if node.inside and token[3].endswith("/"):
+            continue  # only here does a slash end an element
         if tag in RAW:
             end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>|\Z", re.IGNORECASE).search(html, at)
             text = html[at : end.start()]
@@ -217,6 +224,15 @@ def render(root: Node) -> str:
             page.end_line()
         elif node.tag in ("img", "input"):
             page.text(node.attributes().get("alt" if node.tag == "img" else "value", ""))
+        elif node.tag == "select":
+            for option in reversed(shown_options(node)):
+                todo += [(" ", 0, False, None), *((child, depth, False, None) for child in reversed(option.children))]
+        elif node.tag == "mfrac" and node.inside:
+            parts = [c for c in node.children if isinstance(c, Node)]
+            for i, part in reversed(list(enumerate(parts))):
+                several = part.tag == "mrow" and len(part.children) > 1
+                before, after = "/" * (i > 0) + "(" * several, ")" * several
+                todo += [(after, 0, False, None), (part, depth, False, None), (before, 0, False, None)]
         elif node.tag == "table" and number != "nested":
             page.end_line(gap=1)
             for line in table_lines(node):
@@ -228,6 +244,9 @@ def render(root: Node) -> str:
                 gap = int(node.tag in SPACED and not (depth and node.tag in ("ul", "ol")))
                 page.end_line(gap=gap)
                 todo.append((lambda gap=gap: page.end_line(gap=gap), 0, False, None))
+            if node.inside and (node.tag in APART or node.tag == "tspan" and {"x", "y", "dy"} & node.attributes().keys()):
+                page.text(" ")
+                todo.append((" ", 0, False, None))
             if node.tag == "li":
                 page.lead = "  " * max(0, depth - 1) + (f"{number}. " if number else "- ")
             lists = node.tag in ("ul", "ol", "menu", "dir")
@@ -240,6 +259,23 @@ def render(root: Node) -> str:
     return page.result()
 
 
+def shown_options(select: Node) -> list[Node]:
+    """The chosen option of a menu, which is the first unless another is marked; all options of a list box."""
+    options, todo = [], list(reversed(select.children))
+    while todo:
+        node = todo.pop()
+        if isinstance(node, Node) and node.visible():
+            if node.tag == "option":
+                options.append(node)
+            else:
+                todo.extend(reversed(node.children))
+    menu = select.attributes()
+    if "multiple" in menu or menu.get("size", "").strip() not in ("", "0", "1"):
+        return options
+    chosen = [o for o in options if "selected" in o.attributes()]
+    return chosen[-1:] or [o for o in options if "disabled" not in o.attributes()][:1]
+
+
 def _first_number(node: Node) -> int:
     start = node.attributes().get("start", "").strip()
     return int(start) if re.fullmatch(r"\d{1,9}", start) else 1
@@ -291,8 +327,9 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "htm
     stand on lines of their own, paragraphs and headings with an empty line
     around them.  List items are marked or numbered and indented, table cells
     aligned in columns.  Left out are scripts, styles, comments and whatever is
-    hidden by its tag, by ``hidden`` or by its own style.  Nothing else is: menus
-    and footers are visible text.
+    hidden by its tag, by ``hidden`` or by its own style, and the options of a menu
+    that aren't chosen.  Nothing else is: menus and footers, formulas and the
+    text of drawings are visible text.
 
     A null or empty page gives an empty text; broken HTML is read as far as
     its tags can be made out.  Repeated rows and null ids are read row by row;

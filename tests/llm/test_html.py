@@ -32,6 +32,18 @@ PAGES = {
     "preformatted": ("<pre>a  b\n  c</pre>d", "a  b\n  c\n\nd"),
     "attributes with brackets": ('<a title="a > b" href=x>link</a> <img alt="a cat" src=x>', "link a cat"),
     "stray tags": ("</div>a</p><b>b</table>c < d", "abc < d"),
+    "formula": (
+        "so <math><semantics><mrow><mi>y</mi><mo>=</mo><mfrac><mn>1</mn><mrow><mi>x</mi><mo>+</mo><mn>2</mn></mrow></mfrac></mrow>"
+        "<annotation>no</annotation></semantics></math> holds",
+        "so y=1/(x+2) holds",
+    ),
+    "drawing": (
+        "<svg><title>no</title><desc>no</desc><defs><text>no</text></defs><metadata/><path d='M0'/><text>north</text><text>south</text></svg>end",
+        "north south end",
+    ),
+    "menu": ("Size <select><option>S<option selected>M<option>L</select> left", "Size M left"),
+    "menu without a choice": ("<select><option disabled>no<option>S<option>L</select>", "S"),
+    "list box": ("<select multiple><option>S<option>L</select>", "S L"),
     "unclosed": ("a<!-- b", "a"),
     "cut off tag": ("a <b", "a <b"),
     "empty": ("", ""),
