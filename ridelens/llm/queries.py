@@ -12,6 +12,7 @@ from ridelens.llm.lines import repeated_lines
 from ridelens.llm.mixing import mix_sources
 from ridelens.llm.packing import pack_documents
 from ridelens.llm.quality import judge_quality, train_quality_model
+from ridelens.llm.sequences import pack_pieces, token_pieces
 from ridelens.llm.simhash import near_duplicates
 from ridelens.llm.tokens import count_tokens, vocabulary_file
 from ridelens.llm.warc import assemble_captures, read_records, write_archive
@@ -43,6 +44,12 @@ def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(counts, text_col=None, length_col="n_tokens")
 
 
+def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, each ended by token 1, in as few sequences of 4,096 tokens as possible; the tokens show as a checksum."""
+    pieces = token_pieces(_table(spark, folder, "documents"), vocabulary_file("word_bpe_49k.json"), capacity=4096, end_id=1)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), capacity=4096)
+
+
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mixture takes whose sources weigh 3, 1, 2 in turn."""
     return mix_sources(_table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, most_repeats=2)

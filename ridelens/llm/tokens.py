@@ -6,32 +6,22 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ridelens.llm.common import slices
+from ridelens.llm.wordwise import encoder
 
 #: A word character before a blank or line feed: byte-level tokenizers always start a new token there.
 _BOUNDARY = re.compile(r"\w(?=[ \n])")
 
 
-def vocabulary_file() -> str:
-    """The vocabulary ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-
-
-@lru_cache(maxsize=2)
-def _tokenizer(spec: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core
-    tokenizer = Tokenizer.from_str(spec)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
+    """The vocabulary ``name`` in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def can_split(spec: str) -> bool:
@@ -65,13 +55,13 @@ def pieces(text: str, size: int) -> Iterator[str]:
 
 
 def batches(texts: list[str], piece_chars: int | None, batch_bytes: int) -> Iterator[tuple[list[int], list[str]]]:
-    """Pieces of the texts, with the index of each one's text, in batches of about equal size."""
+    """Pieces of the texts, with the index of each one's text, in batches of about ``batch_bytes`` in UTF-8."""
     rows, batch, filled = [], [], 0
     for row, text in enumerate(texts):
         for piece in pieces(text, piece_chars) if piece_chars else [text]:
             rows.append(row)
             batch.append(piece)
-            filled += len(piece)
+            filled += len(piece) if piece.isascii() else len(piece.encode(errors="surrogatepass"))
             if filled >= batch_bytes:
                 yield rows, batch
                 rows, batch, filled = [], [], 0
@@ -94,7 +84,8 @@ def count_tokens(
     and ``over_limit`` (more than ``limit`` tokens).  Only the counts leave the
     tokenizer.  Texts are encoded in batches of about ``batch_bytes``; those
     longer than ``piece_chars`` are cut where the tokenizer starts a new token
-    anyway, so one long text costs no more memory than a short one.
+    anyway, so one long text costs no more memory than a short one.  Where the
+    tokenizer allows it, the tokens of repeated words are remembered.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, read on
     the driver and sent to the executors.  A null or empty text has no tokens.
@@ -102,15 +93,14 @@ def count_tokens(
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
-    piece = piece_chars if can_split(spec.value) else None
+    piece = piece_chars if can_split(spec.value) or encoder(spec.value).wordwise else None
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(spec.value)
+        counts = encoder(spec.value).counts
         for part in slices(parts):
             totals = np.zeros(part.num_rows, dtype=np.int64)
             for rows, batch in batches(part.column(1).to_pylist(), piece, batch_bytes):
-                encoded = tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-                np.add.at(totals, rows, [len(e) for e in encoded])
+                np.add.at(totals, rows, counts(batch))
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(totals)], ["id", "n_bytes", "n"])
 
     text = F.coalesce(F.col(text_col), F.lit(""))
