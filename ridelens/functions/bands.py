@@ -6,7 +6,7 @@ where a label describes its range loosely.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Onboarding-age bands by days from onboarding to the ride's activity date:
@@ -64,3 +64,11 @@ def eligibility_band(days_observable: Column | str) -> Column:
     d = _col(days_observable).cast("bigint")
     band = F.floor((d - F.lit(1)) / F.lit(ELIGIBILITY_BAND_WIDTH)) * F.lit(ELIGIBILITY_BAND_WIDTH)
     return F.when(d > 0, F.least(F.lit(ELIGIBILITY_BAND_CAP).cast("bigint"), band.cast("bigint")))
+
+
+def quantile_band(df: DataFrame, column: str, bands: int) -> DataFrame:
+    """``df`` with ``band``: which of ``bands`` groups of about equal size a row's ``column`` falls into, from 0."""
+    marks = [i / bands for i in range(1, bands)]
+    cuts = df.agg(F.percentile_approx(column, marks, 10000)).first()[0] if marks else None
+    cuts = F.lit(cuts or []).cast(f"array<{df.schema[column].dataType.simpleString()}>")
+    return df.withColumn("band", F.size(F.filter(cuts, lambda cut: cut < F.col(column))))

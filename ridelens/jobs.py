@@ -12,10 +12,31 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.operators.roster import RosterNotUnique
-from ridelens.plans import approx, churn, cohorts, forecasts, groups, lifetimes, quality, refresh, reports, revenue, segments, trips
+from ridelens.operators.roster import RosterNotUnique, curated_roster
+from ridelens.plans import (
+    approx,
+    change_points,
+    churn,
+    cohorts,
+    cube,
+    forecasts,
+    groups,
+    habits,
+    lifetimes,
+    outliers,
+    quality,
+    reach,
+    refresh,
+    reports,
+    revenue,
+    ride_paths,
+    segments,
+    trips,
+    value_factors,
+)
 from ridelens.plans import drivers as drivers_plans
 from ridelens.plans import rides as rides_plans
+from ridelens.plans import surge_effect as surge
 from ridelens.sources import loaders
 from ridelens.sources.storage import output_root, write_version
 from ridelens.sources.tables import load_tables, read_rides, table_path
@@ -531,3 +552,61 @@ def driver_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Segments of drivers who drive alike in regularity, rides per day, surge and weekends."""
     t = load_tables(spark, folder)
     return segments.driver_segments(t.rides, t.ride_events)
+
+
+def _written(df: DataFrame, root: str) -> DataFrame:
+    """``df`` as a new version of the table under ``root``, read back."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_version(df, root))
+
+
+def surge_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How much surge itself changes the chance that a ride is accepted."""
+    t = load_tables(spark, folder)
+    return surge.surge_effect(t.rides, t.ride_events)
+
+
+def activity_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity by week, roster status and surge with all subtotals."""
+    t = load_tables(spark, folder)
+    return cube.activity_cube(t.drivers, t.rides, t.ride_events)
+
+
+def daily_reach_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a summary of each day's active drivers, and compare all weeks by these summaries alone."""
+    t = load_tables(spark, folder)
+    return reach.weekly_reach(_written(reach.daily_summaries(t.rides, t.ride_events), _table_root(spark, "daily_reach")))
+
+
+def ride_path_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Write how often each stage follows each other, and what that says about the chance of a drop-off."""
+    t = load_tables(spark, folder)
+    return ride_paths.ride_path_model(_written(ride_paths.stage_transitions(t.rides, t.ride_events), _table_root(spark, "stage_transitions")))
+
+
+def metric_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods with a steady level of daily requests and revenue."""
+    t = load_tables(spark, folder)
+    return change_points.metric_change_points(t.rides, t.ride_events)
+
+
+def trip_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips that took unusually long or short for their distance."""
+    return outliers.trip_outliers(read_rides(spark, table_path(folder, "rides", spark)))
+
+
+def driver_habits(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekdays and hours that drivers habitually combine."""
+    t = load_tables(spark, folder)
+    return habits.driver_habits(t.rides, t.ride_events)
+
+
+def driver_value_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """What makes some drivers worth more than others."""
+    t = load_tables(spark, folder)
+    return value_factors.driver_value_factors(t.drivers, t.rides, t.ride_events)
+
+
+def curate_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a roster of all known drivers with possible onboarding times; reports can read it in place of the raw one."""
+    t = load_tables(spark, folder)
+    return _written(curated_roster(t.drivers, t.rides, t.ride_events), _table_root(spark, "drivers_curated"))

@@ -16,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.functions.dates import to_date
+from ridelens.operators.lifecycle import ACCEPTED, acceptance_pivot
+
 ON_ROSTER = "onboard_date_available"
 OFF_ROSTER = "unknown_onboard_date"
 
@@ -106,3 +109,34 @@ def reconcile_with_roster(rides: DataFrame, drivers: DataFrame) -> DataFrame:
         F.lit(ON_ROSTER).alias("onboard_data_flag"),
     )
     return left.unionByName(lonely)
+
+
+def curated_roster(drivers: DataFrame, rides: DataFrame, ride_events: DataFrame) -> DataFrame:
+    """Every driver known from the roster or from rides, with an onboarding time that its rides allow.
+
+    A missing onboarding time, or one after the driver's first activity, becomes
+    midnight of that day; ``date_source`` tells which it is.  Curating the result again
+    changes nothing.
+    """
+    known = rides.where("driver_id is not null").select("driver_id", "ride_id")
+    active = (
+        known.join(acceptance_pivot(ride_events), "ride_id", "left")
+        .groupBy("driver_id")
+        .agg(F.min(to_date(ACCEPTED)).alias("first_active_date"))
+        .select("driver_id", "first_active_date", F.lit(False).alias("on_roster"), F.lit(None).cast("timestamp_ntz").alias("onboarded"))
+    )
+    listed = drivers.where("driver_id is not null").select(
+        "driver_id", F.lit(None).cast("date"), F.lit(True), F.col("driver_onboard_date").cast("timestamp_ntz")
+    )
+    every = active.union(listed).groupBy("driver_id").agg(
+        F.max("first_active_date").alias("first_active_date"), F.max("on_roster").alias("on_roster"), F.min("onboarded").alias("onboarded")
+    )
+    first = F.col("first_active_date")
+    possible = F.when(F.coalesce(to_date("onboarded") <= first, F.lit(True)), F.col("onboarded"))
+    return every.select(
+        "driver_id",
+        F.coalesce(possible, first.cast("timestamp_ntz")).alias("driver_onboard_date"),
+        F.when(possible.isNotNull(), "roster").when(first.isNotNull(), "first ride").alias("date_source"),
+        "on_roster",
+        "first_active_date",
+    )
