@@ -438,6 +438,13 @@ def stream_weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_weekly_activity(spark, t.drivers, t.rides, table_path(folder, "ride_events", spark), root)
 
 
+def stream_driver_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the log into drivers' shifts; returns them as written."""
+    rides = read_rides(spark, table_path(folder, "rides", spark))
+    root = _progress_root(spark, "stream_driver_sessions", folder)
+    return streams.stream_driver_sessions(spark, rides, table_path(folder, "ride_events", spark), root)
+
+
 def upsert_ride_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the new files of the log into the ride milestone table; returns the current table."""
     source = table_path(folder, "ride_events", spark)

@@ -10,6 +10,7 @@ for readers that still use them and for housekeeping outside this library.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,8 +68,11 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     return sorted(n for n in names if n.endswith(suffix) and not n.rsplit("/", 1)[-1].startswith(("_", ".")))
 
 
-def data_files(spark: SparkSession, path: str, suffix: str) -> list[tuple[str, int]]:
-    """(path, bytes) of the files at any depth below ``path``, or of the file itself, in order of arrival."""
+def file_digests(spark: SparkSession, path: str, suffix: str) -> list[str]:
+    """One digest per file at any depth below ``path`` (or of the file itself), in order of arrival.
+
+    Each stands for that file and all before it: their names, sizes and times.
+    """
     fs, hpath = _fs(spark, path)
     found, files = [], fs.listFiles(hpath, True)
     while files.hasNext():
@@ -77,12 +81,11 @@ def data_files(spark: SparkSession, path: str, suffix: str) -> list[tuple[str, i
         hidden = any(part.startswith(("_", ".")) for part in name[len(hpath.toString()) :].split("/"))
         if name.endswith(suffix) and not hidden:
             found.append((status.getModificationTime(), name, status.getLen()))
-    return [(name, size) for _, name, size in sorted(found)]
-
-
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    fs, hpath = _fs(spark, path)
-    return int(fs.getContentSummary(hpath).getLength())
+    digest, digests = hashlib.sha256(), []
+    for file in sorted(found):
+        digest.update(repr(file).encode())
+        digests.append(digest.hexdigest()[:32])
+    return digests
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:

@@ -1,186 +1,84 @@
-"""Keyed tables on plain Parquet that are kept current batch by batch.
-
-New log files arrive in batches.  Each batch is reduced to one row per key
-and committed as a *delta*; the table is the combination of all deltas per key
-(the latest time, the sum of changes).  When the deltas outgrow a share of the
-last snapshot, they are folded into a new one, so reading stays cheap and
-writing stays in proportion to what arrives.
-
-Under a root lie ``data/`` with one folder per attempt to write a delta or
-snapshot, ``_commits/<batch>`` with the attempt that counts and the log files
-it covers, and ``_snapshots/<batch>`` with the last batch that each snapshot
-includes.  A batch counts once its marker exists, for all its tables at once.
-A run that stops halfway leaves an attempt that nobody reads, and the next run
-goes on from the last committed batch.
-"""
+"""Tables that are merged with the log batch by batch: ride milestones and driver-days."""
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.dates import to_date
 from ridelens.functions.fares import DEFAULT_TARIFF, Tariff, money, round_money
-from ridelens.operators.lifecycle import ACCEPTED, MILESTONES, acceptance_pivot, milestone_pivot
+from ridelens.operators.lifecycle import ACCEPTED, acceptance_pivot, milestone_pivot
 from ridelens.operators.pricing import distinct_ride_keys, price_rides
-from ridelens.sources.storage import data_files, folder_bytes, list_files, read_marker, write_marker
-from ridelens.sources.tables import read_ride_events
-
-
-@dataclass(frozen=True)
-class Keyed:
-    """A table's schema, its keys, and how the other columns of several deltas combine."""
-
-    schema: str
-    keys: tuple[str, ...]
-    combine: Callable[[str], Column]
-
-
-LIFECYCLE = Keyed("ride_id string, " + ", ".join(f"{m} timestamp_ntz" for m in MILESTONES), ("ride_id",), F.max)
-ACCEPTANCES = Keyed(f"ride_id string, {ACCEPTED} timestamp_ntz", ("ride_id",), F.max)
-DRIVER_DAYS = Keyed(
-    "driver_id string, activity_date date, rides bigint, priced bigint, revenue decimal(38,10)",
-    ("driver_id", "activity_date"),
-    F.sum,
-)
-
-
-class BatchTables:
-    """Keyed tables that take in the same batches; see the module's description."""
-
-    def __init__(self, spark: SparkSession, root: str, tables: dict[str, Keyed], fold_share: float = 0.5):
-        self.spark, self.root, self.tables, self.fold_share = spark, root.rstrip("/"), tables, fold_share
-
-    def _markers(self, kind: str) -> dict[int, dict]:
-        paths = list_files(self.spark, f"{self.root}/{kind}")
-        texts = {int(path.rsplit("/", 1)[-1]): read_marker(self.spark, path) for path in paths}
-        return {batch: json.loads(text) for batch, text in texts.items() if text}
-
-    def commits(self) -> dict[int, dict]:
-        """What was committed, by batch: ``data`` (a folder), ``bytes`` and ``files`` (of the log)."""
-        return self._markers("_commits")
-
-    def _write(self, rows: dict[str, DataFrame]) -> dict:
-        attempt = f"{self.root}/data/{uuid.uuid4().hex}"
-        for name, table in rows.items():
-            table.write.mode("errorifexists").parquet(f"{attempt}/{name}")
-        return {"data": attempt, "bytes": folder_bytes(self.spark, attempt)}
+from ridelens.streaming.follow import FollowedLog
 
-    def commit(self, batch: int, deltas: dict[str, DataFrame], files: list[str] | None = None) -> None:
-        """Add one batch to all tables, unless it already was; fold the deltas if they have grown large."""
-        if batch in self.commits():
-            return
-        marker = self._write(deltas) | {"files": files or []}
-        write_marker(self.spark, f"{self.root}/_commits/{batch:09d}", json.dumps(marker))
-        self._fold()
 
-    def _fold(self) -> None:
-        snapshot, deltas = self._parts()
-        if len(deltas) > 1 and sum(d["bytes"] for d in deltas.values()) > self.fold_share * (snapshot or {"bytes": 0})["bytes"]:
-            marker = self._write({name: self.table(name) for name in self.tables})
-            write_marker(self.spark, f"{self.root}/_snapshots/{max(deltas):09d}", json.dumps(marker))
+def upsert_ride_lifecycle(spark: SparkSession, source: str, root: str, files_per_batch: int = 1000) -> DataFrame:
+    """Merge what is new in the log into the ride milestone table under ``root``; returns the current table."""
+    log = FollowedLog(spark, source, root, files_per_batch)
+    return log.keep(milestone_pivot(log.events()), ["ride_id"])
 
-    def _parts(self) -> tuple[dict | None, dict[int, dict]]:
-        snapshots = self._markers("_snapshots")
-        last = max(snapshots, default=-1)
-        return snapshots.get(last), {batch: c for batch, c in self.commits().items() if batch > last}
 
-    def table(self, name: str) -> DataFrame:
-        """The table as of the last committed batch."""
-        kind = self.tables[name]
-        empty = self.spark.createDataFrame([], kind.schema)
-        snapshot, deltas = self._parts()
-        paths = [f"{part['data']}/{name}" for part in ([snapshot] if snapshot else []) + list(deltas.values())]
-        if not paths:
-            return empty
-        values = [c for c in empty.columns if c not in kind.keys]
-        merged = self.spark.read.schema(empty.schema).parquet(*paths).groupBy(*kind.keys)
-        return merged.agg(*(kind.combine(c).cast(empty.schema[c].dataType).alias(c) for c in values))
-
-
-def new_batches(tables: BatchTables, source: str, batch_bytes: int) -> Iterator[tuple[int, list[str], DataFrame]]:
-    """The log files that no committed batch covers, in order of arrival, many to a batch.
-
-    ``source`` is a file, or a folder with files at any depth, such as a log
-    partitioned by date.
-    """
-    commits = tables.commits()
-    done = {file for commit in commits.values() for file in commit["files"]}
-    batch, files, size = max(commits, default=-1) + 1, [], 0
-    waiting = [f for f in data_files(tables.spark, source, ".parquet") if f[0] not in done]
-    for path, length in [*waiting, (None, 0)]:
-        if files and (path is None or size + length > batch_bytes):
-            yield batch, files, read_ride_events(tables.spark, *files)
-            batch, files, size = batch + 1, [], 0
-        if path:
-            files.append(path)
-            size += length
-
-
-def upsert_ride_lifecycle(spark: SparkSession, source: str, root: str, batch_bytes: int = 1 << 33) -> DataFrame:
-    """Merge the new files of a log into the ride milestone table under ``root``; returns the current table."""
-    tables = BatchTables(spark, root, {"rides": LIFECYCLE})
-    for batch, files, events in new_batches(tables, source, batch_bytes):
-        tables.commit(batch, {"rides": milestone_pivot(events)}, files)
-    return tables.table("rides")
-
-
-def driver_day_tables(spark: SparkSession, root: str) -> BatchTables:
-    """The latest acceptance of each ride, and what rides add up to per driver and activity date."""
-    return BatchTables(spark, root, {"acceptances": ACCEPTANCES, "driver_days": DRIVER_DAYS})
-
-
-def driver_day_deltas(
-    tables: BatchTables, rides: DataFrame, events: DataFrame, keep_surge: bool, tariff: Tariff = DEFAULT_TARIFF
-) -> dict[str, DataFrame]:
-    """What a batch of log rows changes in both tables of ``driver_day_tables``.
+def driver_day_changes(
+    rides: DataFrame, accepted: DataFrame, before: DataFrame, keep_surge: bool, tariff: Tariff = DEFAULT_TARIFF
+) -> DataFrame:
+    """What new acceptances change per driver and date: rides, fares and revenue to be added.
 
-    A ride counts on the date of its latest acceptance.  Only rides that get a
-    date or move to another are looked up and priced: they are added on the
-    new date and taken off the old one.
+    ``accepted`` holds the latest acceptance of rides that have a new one, ``before`` those known
+    until then.  A ride counts on the date of its latest acceptance.  Only rides
+    that get a date or move to another are looked up and priced: they are added
+    on the new date and taken off the old one.
     """
-    accepted = acceptance_pivot(events)
-    before = tables.table("acceptances").select("ride_id", to_date(ACCEPTED).alias("old_date"))
+    known = before.join(accepted.select("ride_id"), "ride_id", "left_semi").groupBy("ride_id").agg(to_date(F.max(ACCEPTED)).alias("old_date"))
     moved = (
         accepted.select("ride_id", to_date(ACCEPTED).alias("new_date"))
-        .join(before, "ride_id", "left")
+        .join(known, "ride_id", "left")
         .where("old_date is null or new_date > old_date")
     )
-    keys = distinct_ride_keys(keep_surge)
-    versions = price_rides(rides.where("driver_id is not null"), True, tariff).select(*keys).join(moved, "ride_id").distinct()
-    totals = versions.groupBy("ride_id", "driver_id", "old_date", "new_date").agg(
-        F.count("ride_cost").alias("priced"), F.sum(money("ride_cost")).alias("revenue")
+    priced = price_rides(rides.where("driver_id is not null"), True, tariff).select(*distinct_ride_keys(keep_surge))
+    totals = (
+        priced.join(moved, "ride_id")
+        .distinct()
+        .groupBy("ride_id", "driver_id", "old_date", "new_date")
+        .agg(F.count("ride_cost").alias("priced"), F.sum(money("ride_cost")).alias("revenue"))
     )
     change = lambda date, sign: F.struct(F.col(date).alias("activity_date"), F.lit(sign).alias("sign"))
-    changes = (
+    signed = lambda value: F.when(F.col("change.sign") > 0, value).otherwise(-value)
+    return (
         totals.select("*", F.explode(F.array(change("new_date", 1), change("old_date", -1))).alias("change"))
         .where("change.activity_date is not null")
         .groupBy("driver_id", "change.activity_date")
         .agg(
             F.sum("change.sign").alias("rides"),
-            F.sum(F.col("change.sign") * F.col("priced")).alias("priced"),
-            F.sum(F.when(F.col("change.sign") > 0, F.col("revenue")).otherwise(-F.col("revenue"))).cast("decimal(38,10)").alias("revenue"),
+            F.sum(signed(F.col("priced"))).alias("priced"),
+            F.sum(signed(F.col("revenue"))).cast("decimal(38,10)").alias("revenue"),
         )
     )
-    return {"acceptances": accepted, "driver_days": changes}
 
 
-def driver_days(tables: BatchTables) -> DataFrame:
-    """Rides and revenue per driver and activity date; dates that all rides have left are absent."""
-    revenue = F.when(F.col("priced") > 0, round_money("revenue")).alias("revenue")
-    return tables.table("driver_days").where("rides > 0").select("driver_id", "activity_date", "rides", revenue)
+def follow_driver_days(log: FollowedLog, rides: DataFrame, keep_surge: bool, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+    """Rides and revenue per driver and activity date, kept current with the log; dates that all rides have left are absent."""
+    accepted = acceptance_pivot(log.events())
+    nothing = rides.sparkSession.createDataFrame([], accepted.schema)
+    days = driver_day_changes(rides, nothing, nothing, keep_surge, tariff).schema
+
+    def merge(rows: DataFrame, batch: int) -> None:
+        rows = rows.persist()
+        before = log.changes("accepted", accepted.schema).where(F.col("batch") < batch).drop("batch")
+        log.append(driver_day_changes(rides, rows, before, keep_surge, tariff), "driver_days", batch)
+        log.append(rows, "accepted", batch)
+        rows.unpersist()
+
+    log.run(accepted, merge)
+    # A repeated batch makes the same changes, which count once.
+    changes = log.changes("driver_days", days).dropDuplicates(["driver_id", "activity_date", "batch"])
+    revenue = F.when(F.sum("priced") > 0, round_money(F.sum("revenue"))).alias("revenue")
+    totals = changes.groupBy("driver_id", "activity_date").agg(F.sum("rides").alias("rides"), revenue)
+    return totals.where("rides > 0")
 
 
 def upsert_driver_daily_rollup(
-    spark: SparkSession, rides: DataFrame, source: str, root: str, tariff: Tariff = DEFAULT_TARIFF, batch_bytes: int = 1 << 33
+    spark: SparkSession, rides: DataFrame, source: str, root: str, tariff: Tariff = DEFAULT_TARIFF, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Keep per-driver daily rides and fare current with the new files of a log; returns the current table."""
-    tables = driver_day_tables(spark, root)
-    for batch, files, events in new_batches(tables, source, batch_bytes):
-        tables.commit(batch, driver_day_deltas(tables, rides, events, keep_surge=False, tariff=tariff), files)
-    return driver_days(tables).toDF("driver_id", "accepted_at", "total_rides", "total_cost")
+    """Keep per-driver daily rides and fare current with what is new in the log; returns the current table."""
+    log = FollowedLog(spark, source, root, files_per_batch)
+    return follow_driver_days(log, rides, keep_surge=False, tariff=tariff).toDF("driver_id", "accepted_at", "total_rides", "total_cost")

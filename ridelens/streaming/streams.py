@@ -1,129 +1,70 @@
 """Structured Streaming over the ride event log.
 
-The log is read as a file stream.  Rows may arrive days after their timestamp
-and every row counts.  Latest times and counts combine in any order, so no
-stream keeps state of its own: each micro-batch is reduced to one row per key
-and committed to a keyed table (:mod:`ridelens.streaming.merge`) under its
-batch id.  A micro-batch that is replayed after a failure is recognised and
-skipped.
-
-Progress and tables lie under the root that a job is given; the same root
-again goes on where the last run stopped.
+Rows may arrive days after their timestamp and every row counts, so no state is
+ever dropped.  The jobs differ in what they keep per key; see
+:mod:`ridelens.streaming.follow` for how it is kept.  The same root again goes
+on where the last run stopped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelens.functions.dates import to_date
+from ridelens.functions.dates import seconds_between, to_date
 from ridelens.functions.fares import DEFAULT_TARIFF, Tariff
 from ridelens.operators.lifecycle import ACCEPTED, MILESTONES, acceptance_pivot, milestone_pivot
 from ridelens.plans import reports
-from ridelens.sources.storage import is_file, write_version
-from ridelens.sources.tables import RIDE_EVENTS_SCHEMA
-from ridelens.streaming.merge import (
-    ACCEPTANCES,
-    LIFECYCLE,
-    BatchTables,
-    Keyed,
-    driver_day_deltas,
-    driver_day_tables,
-    driver_days,
-)
-
-ACCEPTED_RIDES = Keyed("accepted_date date, ride_id string, acceptances bigint", ("accepted_date", "ride_id"), F.sum)
-EVENT_COUNTS = Keyed("event_date date, event string, row_count bigint", ("event_date", "event"), F.sum)
-
-
-def read_event_stream(spark: SparkSession, source: str, files_per_batch: int = 1000) -> DataFrame:
-    """The event log as a stream of rows, with the declared schema.
-
-    ``source`` is a folder that new files arrive in, at any depth, or a single
-    file (the stream then watches its folder for that file name only).
-    """
-    reader = spark.readStream.schema(RIDE_EVENTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if is_file(spark, source):
-        source, name = source.rstrip("/").rsplit("/", 1)
-        reader = reader.option("pathGlobFilter", name)
-    else:
-        reader = reader.option("recursiveFileLookup", "true")
-    return reader.parquet(source)
-
-
-def run_stream(
-    events: DataFrame, tables: BatchTables, reduce: Callable[[DataFrame], dict[str, DataFrame]], available_now: bool = True
-):
-    """Commit what ``reduce`` makes of each micro-batch to ``tables``; returns the query.
-
-    With ``available_now`` everything that has arrived is processed before this
-    returns; otherwise the query goes on and the caller owns it.
-    """
-    writer = events.writeStream.option("checkpointLocation", f"{tables.root}/_progress").foreachBatch(
-        lambda rows, batch: tables.commit(batch, reduce(rows))
-    )
-    query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
-    if available_now:
-        query.awaitTermination()
-    return query
+from ridelens.sources.storage import write_version
+from ridelens.streaming.follow import FollowedLog
+from ridelens.streaming.merge import follow_driver_days
 
+#: Milestones that show a driver at work.
+WORKING = MILESTONES[1:]
 
-def stream_ride_lifecycle(spark: SparkSession, source: str, root: str) -> DataFrame:
+
+def stream_ride_lifecycle(spark: SparkSession, source: str, root: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the log into each ride's latest milestone times; returns the current table."""
-    tables = BatchTables(spark, root, {"rides": LIFECYCLE})
-    run_stream(read_event_stream(spark, source), tables, lambda rows: {"rides": milestone_pivot(rows)})
-    return tables.table("rides")
+    log = FollowedLog(spark, source, root, files_per_batch)
+    return log.keep(milestone_pivot(log.events()), ["ride_id"])
 
 
-def stream_daily_acceptances(spark: SparkSession, source: str, root: str) -> DataFrame:
+def stream_daily_acceptances(spark: SparkSession, source: str, root: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream acceptances into per-date counts of rows and distinct rides.
 
-    The table holds a row per date and ride, from which distinct rides are counted.
+    A count per date and ride is kept, from which distinct rides are counted.
     """
-    tables = BatchTables(spark, root, {"rides": ACCEPTED_RIDES})
-
-    def reduce(rows: DataFrame) -> dict[str, DataFrame]:
-        accepted = rows.where((F.col("event") == ACCEPTED) & F.col("timestamp").isNotNull())
-        per_ride = accepted.groupBy(to_date("timestamp").alias("accepted_date"), "ride_id")
-        return {"rides": per_ride.agg(F.count(F.lit(1)).alias("acceptances"))}
-
-    run_stream(read_event_stream(spark, source), tables, reduce)
-    return tables.table("rides").groupBy("accepted_date").agg(
+    log = FollowedLog(spark, source, root, files_per_batch)
+    accepted = log.events().where((F.col("event") == ACCEPTED) & F.col("timestamp").isNotNull())
+    per_ride = accepted.groupBy(to_date("timestamp").alias("accepted_date"), "ride_id").agg(F.count(F.lit(1)).alias("acceptances"))
+    return log.keep(per_ride, ["accepted_date", "ride_id"]).groupBy("accepted_date").agg(
         F.sum("acceptances").alias("acceptances"), F.count(F.lit(1)).alias("rides")
     )
 
 
-def stream_event_quality(spark: SparkSession, source: str, root: str) -> DataFrame:
+def stream_event_quality(spark: SparkSession, source: str, root: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the log into per-date row counts by raw event name, flagging unknown names."""
-    tables = BatchTables(spark, root, {"events": EVENT_COUNTS})
-
-    def reduce(rows: DataFrame) -> dict[str, DataFrame]:
-        named = rows.groupBy(to_date("timestamp").alias("event_date"), "event")
-        return {"events": named.agg(F.count(F.lit(1)).alias("row_count"))}
-
-    run_stream(read_event_stream(spark, source), tables, reduce)
-    return tables.table("events").withColumn("known", F.coalesce(F.col("event").isin(*MILESTONES), F.lit(False)))
+    log = FollowedLog(spark, source, root, files_per_batch)
+    named = log.events().groupBy(to_date("timestamp").alias("event_date"), "event").agg(F.count(F.lit(1)).alias("row_count"))
+    known = F.coalesce(F.col("event").isin(*MILESTONES), F.lit(False))
+    return log.keep(named, ["event_date", "event"]).withColumn("known", known)
 
 
 def stream_driver_daily_rollup(
-    spark: SparkSession, rides: DataFrame, source: str, root: str, tariff: Tariff = DEFAULT_TARIFF
+    spark: SparkSession, rides: DataFrame, source: str, root: str, tariff: Tariff = DEFAULT_TARIFF, files_per_batch: int = 1000
 ) -> DataFrame:
     """Stream acceptances against the ride table into a table of daily rides and revenue per driver.
 
     A later acceptance moves its ride to the new date.
     """
-    tables = driver_day_tables(spark, root)
-    run_stream(
-        read_event_stream(spark, source),
-        tables,
-        lambda rows: driver_day_deltas(tables, rides, rows, keep_surge=True, tariff=tariff),
-    )
-    return driver_days(tables)
+    return follow_driver_days(FollowedLog(spark, source, root, files_per_batch), rides, keep_surge=True, tariff=tariff)
 
 
-def stream_weekly_activity(spark: SparkSession, drivers: DataFrame, rides: DataFrame, source: str, root: str) -> DataFrame:
+def stream_weekly_activity(
+    spark: SparkSession, drivers: DataFrame, rides: DataFrame, source: str, root: str, files_per_batch: int = 1000
+) -> DataFrame:
     """Keep the weekly activity report current while the log streams in; returns the report as written.
 
     The report depends on the log only through each ride's latest acceptance,
@@ -131,8 +72,51 @@ def stream_weekly_activity(spark: SparkSession, drivers: DataFrame, rides: DataF
     all that has arrived is taken in, and written as a new version under
     ``<root>/report``.
     """
-    tables = BatchTables(spark, root, {"acceptances": ACCEPTANCES})
-    run_stream(read_event_stream(spark, source), tables, lambda rows: {"acceptances": acceptance_pivot(rows)})
-    accepted = tables.table("acceptances").select("ride_id", F.lit(ACCEPTED).alias("event"), F.col(ACCEPTED).alias("timestamp"))
-    report = reports.weekly_activity(drivers, rides, accepted)
+    log = FollowedLog(spark, source, root, files_per_batch)
+    accepted = log.keep(acceptance_pivot(log.events()), ["ride_id"])
+    events = accepted.select("ride_id", F.lit(ACCEPTED).alias("event"), F.col(ACCEPTED).alias("timestamp"))
+    report = reports.weekly_activity(drivers, rides, events)
     return spark.read.schema(report.schema).parquet(write_version(report, f"{root.rstrip('/')}/report"))
+
+
+def stream_driver_sessions(
+    spark: SparkSession,
+    rides: DataFrame,
+    source: str,
+    root: str,
+    max_gap: dt.timedelta = dt.timedelta(hours=4),
+    files_per_batch: int = 1000,
+) -> DataFrame:
+    """Find drivers' shifts while the log streams in; returns them as written.
+
+    Times at which a driver was at work belong to one shift if they are at most
+    ``max_gap`` apart, and so on from one to the next.  All times in one slot of that width
+    are close enough, so the stream keeps the first and the last time of each ride in each
+    slot.  Late rows widen a slot or add one, whenever they come.  A driver's slots are
+    then linked to shifts, which are written as a new version under ``<root>/shifts``.
+    """
+    log, gap = FollowedLog(spark, source, root, files_per_batch), max_gap.total_seconds()
+    driven = rides.where("driver_id is not null").select("driver_id", "ride_id").distinct()
+    at_work = log.events().where(F.col("event").isin(*WORKING) & F.col("timestamp").isNotNull()).join(driven, "ride_id")
+    slot = F.floor(seconds_between("timestamp", F.lit("1970-01-01").cast("timestamp_ntz")) / gap).alias("slot")
+    per_ride = at_work.groupBy("driver_id", "ride_id", slot).agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    kept = log.keep(per_ride, ["driver_id", "ride_id", "slot"], lambda c: F.min(c) if c == "first" else F.max(c))
+
+    in_order = Window.partitionBy("driver_id").orderBy("slot")  # a driver's slots, not its rides
+    begins = F.coalesce(seconds_between("first", F.lag("last").over(in_order)) > gap, F.lit(True))
+    slots = (
+        kept.groupBy("driver_id", "slot")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .withColumn("begins", begins.cast("int"))
+        .withColumn("shift", F.sum("begins").over(in_order))
+        .drop("begins")
+    )
+    shifts = slots.groupBy("driver_id", "shift").agg(F.min("first").alias("started_at"), F.max("last").alias("ended_at"))
+    counts = (
+        kept.select("driver_id", "slot", "ride_id")
+        .join(slots.select("driver_id", "slot", "shift"), ["driver_id", "slot"])
+        .groupBy("driver_id", "shift")
+        .agg(F.countDistinct("ride_id").alias("rides"))
+    )
+    result = shifts.join(counts, ["driver_id", "shift"]).select("driver_id", "started_at", "ended_at", "rides")
+    return spark.read.schema(result.schema).parquet(write_version(result, f"{root.rstrip('/')}/shifts"))
