@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import ascii_lower
+from ridelens.llm.common import ascii_lower, unused
 from ridelens.session import checkpointed as saved
 
 #: Runs merged into one per round: four binomial rounds at a time.
@@ -80,16 +80,12 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns unchanged.
 
-    Rows that repeat both id and text leave one; see ``exact_duplicates``.
+    Of rows that repeat both id and text any one stays; see ``exact_duplicates``.
     """
+    sha, kept_id, kept_sha = unused(docs, "sha", "kept_id", "kept_sha")
     kept = exact_duplicates(docs, id_col, text_col, keep).where("kept").select(
-        F.col(id_col).alias("_kept_id"), F.col("text_sha256").alias("_kept_sha")
+        F.col(id_col).alias(kept_id), F.col("text_sha256").alias(kept_sha)
     )
     digest = F.sha2(ascii_lower(F.col(text_col)), 256)
-    stays = F.col(id_col).eqNullSafe(F.col("_kept_id")) & (F.col("_sha") == F.col("_kept_sha"))
-    return (
-        docs.withColumn("_sha", digest)
-        .join(kept, stays, "left_semi")
-        .dropDuplicates([id_col, "_sha"])
-        .drop("_sha")
-    )
+    stays = F.col(id_col).eqNullSafe(F.col(kept_id)) & (F.col(sha) == F.col(kept_sha))
+    return docs.withColumn(sha, digest).join(kept, stays, "left_semi").dropDuplicates([id_col, sha]).drop(sha)

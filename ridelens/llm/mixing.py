@@ -13,13 +13,15 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import WORD
+from ridelens.llm.common import WORD, unused
 from ridelens.session import checkpointed as saved
 
 #: Parts of a source's stream that are ordered separately.
 SLICES = 256
-#: A mixture gives every source a weight, so there can't be more than can be listed.
-MOST_SOURCES = 10_000
+#: Sources whose sizes fit on the driver; each takes some hundred bytes there.
+MOST_SOURCES = 1_000_000
+#: Plans for more sources than this are joined like any other table.
+BROADCAST_SOURCES = 10_000
 
 
 def share_out(total: float, weights: Sequence[float], most: Sequence[float]) -> list[float]:
@@ -118,7 +120,8 @@ def mix_sources(
         _source_plan(listed, weights, share, most_repeats, block_words, shards, seed),
         "number int, source string, source_size long, target double, start long, shards array<struct<shard int, low long, high long>>",
     )
-    placed = sizes.join(F.broadcast(plan), sizes["source"].cast("string").eqNullSafe(plan["source"])).drop("source")
+    plan = F.broadcast(plan) if len(listed) <= BROADCAST_SOURCES else plan
+    placed = sizes.join(plan, sizes["source"].cast("string").eqNullSafe(plan["source"])).drop("source")
     placed = placed.withColumn("slice", F.pmod("order", F.lit(SLICES)))
     in_source, in_slice = Window.partitionBy("number"), Window.partitionBy("number", "slice")
     slices = (
@@ -177,11 +180,12 @@ def take_mixture(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_
     doesn't take are missing.  Rows that repeat both id and text are all taken
     like one of them.
     """
+    id_, hash_, size, found = unused(docs, "id", "hash", "size", "pieces")
     pieces = plan.where("taken > 0").dropDuplicates([id_col, "text_hash"]).select(
-        F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), F.col("size").alias("_size"), F.col("pieces").alias("_pieces")
+        F.col(id_col).alias(id_), F.col("text_hash").alias(hash_), F.col("size").alias(size), F.col("pieces").alias(found)
     )
-    same_text = F.xxhash64(F.coalesce(docs[text_col], F.lit(""))) == F.col("_hash")
-    taken = docs.join(pieces, docs[id_col].eqNullSafe(F.col("_id")) & same_text).select(docs["*"], "_size", "_pieces")
+    same_text = F.xxhash64(F.coalesce(docs[text_col], F.lit(""))) == F.col(hash_)
+    taken = docs.join(pieces, docs[id_col].eqNullSafe(F.col(id_)) & same_text).select(docs["*"], size, found)
     at, width = docs.columns.index(text_col), len(docs.columns)
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

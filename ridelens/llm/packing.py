@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,12 +51,13 @@ def pack_documents(
     buckets: int = 12,
     batch_tokens: int = 16384,
     seed: int = 42,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Cut texts into sequences and gather those of similar length into batches.
 
     Returns the rows of the packed corpus, one per sequence: the id,
     ``first_token``, ``length``, ``width`` (its padded length), ``batch`` (numbered
-    per width) and ``slot`` (its place in the batch).  No batch holds more than
+    per width) and ``slot`` (its place in the batch), and the columns named in ``keep``.  No batch holds more than
     ``batch_tokens`` tokens, padding included, and only the last of each width
     may be smaller than it could be.
 
@@ -67,7 +70,7 @@ def pack_documents(
 
     A text without words, null included, keeps one row of length 0 with null
     width, batch and slot.  Repeated rows and null ids are packed row by row.
-    Other columns are ignored.  Reruns agree.
+    All other columns are ignored.  Reruns agree.
     """
     if not 0 < max_length <= batch_tokens:
         raise ValueError("max_length must be positive and no more than batch_tokens")
@@ -75,8 +78,9 @@ def pack_documents(
         raise ValueError("either text_col or length_col is needed")
     text = F.coalesce(F.col(text_col), F.lit("")) if text_col else F.lit("")
     length = F.coalesce(F.col(length_col), F.lit(0)) if length_col else F.regexp_count(text, F.lit(WORD))
+    kept = F.struct(*keep) if keep else F.lit(None).cast("int")
     whole = docs.select(
-        F.col(id_col).alias("id"), length.cast("long").alias("all"), F.xxhash64(F.lit(seed), F.col(id_col), text, length).alias("doc_order")
+        F.col(id_col).alias("id"), length.cast("long").alias("all"), F.xxhash64(F.lit(seed), F.col(id_col), text, length, *keep).alias("doc_order"), kept.alias("kept")
     )
     first = F.explode(F.sequence(F.lit(0), F.greatest(F.col("all") - 1, F.lit(0)), F.lit(max_length)))
     sequences = saved(
@@ -85,6 +89,7 @@ def pack_documents(
             "first_token",
             F.least(F.col("all") - F.col("first_token"), F.lit(max_length)).alias("length"),
             F.xxhash64("doc_order", "first_token").alias("order"),
+            "kept",
         )
     )
     histogram = sequences.where("length > 0").groupBy("length").count().toPandas().sort_values("length")
@@ -105,6 +110,6 @@ def pack_documents(
         .withColumn("slot", (F.col("number") % per_batch).cast("int"))
     )
     empty = placed.where("length <= 0").select("*", F.lit(None).cast("long").alias("batch"), F.lit(None).cast("int").alias("slot"))
-    columns = ["id", "first_token", "length", "width", "batch", "slot"]
+    columns = ["id", "first_token", "length", "width", "batch", "slot", *(F.col("kept")[c].alias(c) for c in keep)]
     without = empty.withColumn("width", F.lit(None).cast("int")).select(columns)
     return numbered.select(columns).union(without).withColumnRenamed("id", id_col)

@@ -77,6 +77,7 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     write_archive(pages, path)
     response = F.col("response")
+    metadata = F.col("metadata")
     page_id = lambda urn: F.regexp_extract(urn, r":(-?\d+)>$", 1).cast(pages.schema["page_id"].dataType)
     revisit = response["type"] == "revisit"
     return assemble_captures(read_records(spark, path, payloads=False)).select(
@@ -86,6 +87,7 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
         response["type"].alias("record_type"),
         page_id(response["refers_to"]).alias("refers_to"),
         F.col("request.target_uri").alias("url"),
+        metadata["payload_bytes"].alias("metadata_bytes"),
     )
 
 

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import slices, utf8, word_lists
+from ridelens.llm.common import slices, unused, utf8, word_lists
 from ridelens.session import checkpointed as saved
 
 BITS = 64
@@ -288,5 +288,6 @@ def drop_near_duplicates(
     go together; rows without an id stay, as none of them can be told apart.
     """
     groups = near_duplicates(docs, id_col, text_col, shingle, radius)
-    gone = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_gone")).distinct()
-    return docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
+    (gone_id,) = unused(docs, "gone")
+    gone = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias(gone_id)).distinct()
+    return docs.join(gone, F.col(id_col) == F.col(gone_id), "left_anti")

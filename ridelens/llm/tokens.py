@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -77,11 +77,12 @@ def count_tokens(
     limit: int = 512,
     piece_chars: int = 1 << 15,
     batch_bytes: int = 1 << 18,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Number of tokens of every text, without begin, end or padding tokens.
 
     Returns one row per input row: the id, ``n_bytes`` (UTF-8), ``n_tokens``
-    and ``over_limit`` (more than ``limit`` tokens).  Only the counts leave the
+    ``over_limit`` (more than ``limit`` tokens) and the columns named in ``keep``.  Only the counts leave the
     tokenizer.  Texts are encoded in batches of about ``batch_bytes``; those
     longer than ``piece_chars`` are cut where the tokenizer starts a new token
     anyway, so one long text costs no more memory than a short one.  Where the
@@ -89,7 +90,7 @@ def count_tokens(
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, read on
     the driver and sent to the executors.  A null or empty text has no tokens.
-    Null or repeated ids are kept row by row; other columns are ignored.
+    Null or repeated ids are kept row by row; all other columns are ignored.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -101,11 +102,18 @@ def count_tokens(
             totals = np.zeros(part.num_rows, dtype=np.int64)
             for rows, batch in batches(part.column(1).to_pylist(), piece, batch_bytes):
                 np.add.at(totals, rows, counts(batch))
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(totals)], ["id", "n_bytes", "n"])
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(totals), part.column(3)], ["id", "n_bytes", "n", "kept"])
 
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(count, f"id {kind}, n_bytes long, n long").select(
-        F.col("id").alias(id_col), "n_bytes", F.col("n").alias("n_tokens"), (F.col("n") > limit).alias("over_limit")
+    kept = F.struct(*keep) if keep else F.lit(None).cast("int")
+    rows = docs.select(
+        F.col(id_col).alias("id"), text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"), kept.alias("kept")
+    )
+    kind, kept_kind = (rows.schema[c].dataType.simpleString() for c in ("id", "kept"))
+    return rows.mapInArrow(count, f"id {kind}, n_bytes long, n long, kept {kept_kind}").select(
+        F.col("id").alias(id_col),
+        "n_bytes",
+        F.col("n").alias("n_tokens"),
+        (F.col("n") > limit).alias("over_limit"),
+        *(F.col("kept")[c].alias(c) for c in keep),
     )
