@@ -41,8 +41,13 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequences of at most 2,048 tokens in batches of similar length."""
-    return pack_documents(count_tokens(docs, vocabulary_file()), text_col=None, length_col="n_tokens")
+    """Sequences of at most 2,048 tokens in batches of similar length.
+
+    The mixture may hold several pieces of a document: ``text_hash``, the XXH64 of
+    the text, tells which of them a sequence belongs to.
+    """
+    counts = count_tokens(docs.withColumn("text_hash", F.xxhash64("text")), vocabulary_file(), keep=["text_hash"])
+    return pack_documents(counts, text_col=None, length_col="n_tokens", keep=["text_hash"])
 
 
 STAGES = [
