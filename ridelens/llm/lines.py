@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.common import slices, utf8
+from ridelens.llm.common import slices, unused, utf8
 from ridelens.llm.simhash import components
 from ridelens.session import checkpointed as saved
 
@@ -282,89 +282,131 @@ def token_sets(texts: DataFrame, shingle: int, common: np.ndarray, wanted: np.nd
     return texts.select("text").mapInArrow(scan, "key long, tokens array<long>")
 
 
-def similar_sets(keys: list[int], sets: list[np.ndarray], shared: int, similarity: float) -> Iterator[tuple[int, int]]:
-    """Links between the sets, which all hold the token ``shared``: enough of them to connect all that are similar.
+def similar_sets(
+    keys: np.ndarray, order: np.ndarray, part: np.ndarray, sets: list[np.ndarray], shared: int, similarity: float
+) -> Iterator[tuple[int, int, int, bool]]:
+    """What sets that all hold the token ``shared`` have to do with each other.
 
-    Each set is first compared with the latest member of every class, all at
-    once, then with the other members of classes that it doesn't belong to yet.
-    So a group of near copies takes about one comparison for each.  Pairs whose
-    sizes, or whose tokens from the shared one on, can't reach the similarity
-    aren't compared.
+    Yields, for each set with similar ones: its key, the least key of those it is
+    connected with, its number of links, and whether a similar set comes before it in ``order``.
+    A pair counts where it meets first: at its rarest common token, and in groups dealt
+    out in parts, where ``part`` isn't negative, only if its parts differ.
     """
-    if len(sets) == 2:  # most groups are pairs, which need no arrays
-        low, high = sorted(map(len, sets))
-        least = _least_common(low, high, similarity)
-        left = min(len(s) - int(np.searchsorted(s, shared)) for s in sets)
-        if low >= similarity * high - 1e-9 and left >= least and len(set(sets[0].tolist()) & set(sets[1].tolist())) >= least:
-            yield keys[0], keys[1]
-        return
     size = np.array([len(s) for s in sets])
-    after = size - [np.searchsorted(s, shared) for s in sets]
-    classes: list[list[int]] = []
-
-    def similar(x: int, others: list[int]) -> list[int]:
-        y = np.array(others)
-        least = _least_common(size[x], size[y], similarity)
-        y, least = (part[(np.minimum(after[x], after[y]) >= least) & (size[y] >= similarity * size[x] - 1e-9)] for part in (y, least))
-        if not len(y):
-            return []
-        tokens = np.concatenate([sets[i] for i in y])
-        found = sets[x][np.minimum(np.searchsorted(sets[x], tokens), size[x] - 1)] == tokens
-        common = np.add.reduceat(found, np.cumsum(size[y]) - size[y], dtype=np.int64)
-        return y[common >= least].tolist()
-
-    for x in np.argsort(size, kind="stable").tolist():
-        near = set(similar(x, [members[-1] for members in classes]) if classes else [])
-        rest = [i for members in classes if members[-1] not in near for i in members[:-1]]
-        near.update(similar(x, rest) if rest else [])
-        joined, apart = [], []
-        for members in classes:
-            link = next((y for y in reversed(members) if y in near), None) if near else None
-            if link is None:
-                apart.append(members)
-            else:
-                joined += members
-                yield keys[x], keys[link]  # one link is enough to join the class
-        classes = [*apart, [*joined, x]]
-
-
-def similar_lines(sets: DataFrame, shared: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) between the keys of similar sets: the candidates in ``shared``, compared in full."""
+    if len(sets) == 2:  # most groups are pairs, which need no matrices
+        both = set(sets[0].tolist()) & set(sets[1].tolist())
+        if len(both) >= _least_common(*size, similarity):
+            first = int(min(both) == shared and (part[0] < 0 or part[0] != part[1]))
+            for x, y in ((0, 1), (1, 0)):
+                yield int(keys[x]), int(min(keys)), first, bool(order[y] < order[x])
+        return
+    row, (token, column) = np.repeat(np.arange(len(sets)), size), np.unique(np.concatenate(sets), return_inverse=True)
+    several = np.bincount(column) > 1
+    common, before = (np.zeros((len(sets), len(sets)), dtype=np.float32) for _ in range(2))
+    for total, chosen in ((common, several), (before, several & (token < shared))):
+        number = np.cumsum(chosen) - 1
+        kept = chosen[column]
+        rows, columns = row[kept], number[column[kept]]
+        turn = np.argsort(columns, kind="stable")
+        rows, columns = rows[turn], columns[turn]
+        for low in range(0, int(chosen.sum()), 4096):
+            some = slice(*np.searchsorted(columns, (low, low + 4096)))
+            holds = np.zeros((len(sets), 4096), dtype=np.float32)
+            holds[rows[some], columns[some] - low] = 1
+            total += holds @ holds.T
+    similar = common >= _least_common(size[:, None], size[None], similarity)
+    np.fill_diagonal(similar, False)
+    root, changed = keys.copy(), True
+    while changed:
+        nearest = np.minimum(root, np.where(similar, root, np.iinfo(np.int64).max).min(1))
+        changed = (nearest != root).any()
+        root = nearest
+    counted = similar & (before == 0) & ((part < 0) | (part[:, None] != part))
+    links, earlier = counted.sum(1), (similar & (order[None] < order[:, None])).any(1)
+    for x in np.flatnonzero(similar.any(1)).tolist():
+        yield int(keys[x]), int(root[x]), int(links[x]), bool(earlier[x])
+
+
+def similar_lines(sets: DataFrame, shared: DataFrame, order: DataFrame, similarity: float) -> DataFrame:
+    """(key, other, links, earlier) from comparing the candidates in ``shared`` in full; see ``similar_sets``.
+
+    ``order`` tells which of two keys comes first in the corpus.
+    """
     parts = F.ceil(F.col("n") / GROUP)
     own = F.pmod(F.xxhash64("key"), parts)
     cells = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda i: F.least(i, own) * parts + F.greatest(i, own))
-    dealt = shared.select("key", "token", F.explode(cells).alias("cell"))
+    dealt = shared.select("key", "token", own.alias("own"), parts.alias("parts"), F.explode(cells).alias("cell"))
+    # In the cell of one part alone, all pairs count.
+    part = F.when(F.col("cell") != F.col("own") * (F.col("parts") + 1), F.col("own")).otherwise(-1).alias("part")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, keys, sets, found = None, [], [], []
+        group, members, sets, found = None, [], [], []
+
+        def finish() -> None:
+            if len(members) > 1:
+                found.extend(similar_sets(*np.array(members, dtype=np.int64).T, sets, group[0], similarity))
 
-        def links() -> pa.RecordBatch:
-            ends = [pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)]
+        def report() -> pa.RecordBatch:
+            columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.bool_()))]
             found.clear()
-            return pa.RecordBatch.from_arrays(ends, ["a", "b"])
+            return pa.RecordBatch.from_arrays(columns, ["key", "other", "links", "earlier"])
 
         for batch in batches:
-            tokens, ends = batch.column(3).flatten().to_numpy(), np.r_[0, np.cumsum(batch.column(3).value_lengths().to_numpy())]
-            for i, (token, cell, key) in enumerate(zip(*(batch.column(c).to_pylist() for c in range(3)))):
+            tokens, ends = batch.column(5).flatten().to_numpy(), np.r_[0, np.cumsum(batch.column(5).value_lengths().to_numpy())]
+            for i, (token, cell, *member) in enumerate(zip(*(batch.column(c).to_pylist() for c in range(5)))):
                 if group != (token, cell):
-                    if len(keys) > 1:
-                        found.extend(similar_sets(keys, sets, group[0], similarity))
+                    finish()
                     if len(found) > 10000:
-                        yield links()
-                    group, keys, sets = (token, cell), [], []
-                keys.append(key)
+                        yield report()
+                    group, members, sets = (token, cell), [], []
+                members.append(member)
                 sets.append(tokens[ends[i] : ends[i + 1]])
-        if len(keys) > 1:
-            found.extend(similar_sets(keys, sets, group[0], similarity))
-        yield links()
+        finish()
+        yield report()
 
-    once = sets.groupBy("key").agg(F.first("tokens").alias("tokens"))
+    once = sets.groupBy("key").agg(F.first("tokens").alias("tokens")).join(order, "key")
     return (
         dealt.join(once, "key")
-        .select("token", "cell", "key", "tokens")
+        .select("token", "cell", "key", "order", part, "tokens")
         .repartition("token", "cell")
         .sortWithinPartitions("token", "cell")
-        .mapInArrow(compare, "a long, b long")
+        .mapInArrow(compare, "key long, other long, links long, earlier boolean")
+    )
+
+
+def _numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
+
+
+def _find(rows: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """Per row: its id, number of lines, links, and ``repeated``, an array of (line, class)."""
+    common = word_rarity(rows)
+    found = saved(line_prefixes(rows, shingle, similarity, common))
+    lines = found.where("key is not null")
+    shared = saved(distinct_groups(saved(shared_tokens(lines, similarity))))
+    place = F.struct(F.col("id").isNull().alias("last"), "id", "row", "number")
+    firsts = lines.groupBy("key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    candidates = firsts.join(shared.select("key").distinct(), "key", "left_semi").select("key", "first")
+    order = saved(candidates.repartitionByRange("first").sortWithinPartitions("first").select("key", F.monotonically_increasing_id().alias("order")))
+    compared = saved(similar_lines(token_sets(rows, shingle, common, marked(shared)), shared, order, similarity))
+    near = compared.groupBy("key").agg(F.sum("links").alias("links"), F.max("earlier").alias("earlier"))
+    roots = components(compared.where("key <> other").select(F.col("key").alias("a"), F.col("other").alias("b"))).withColumnRenamed("node", "key")
+    several = saved(
+        firsts.join(near, "key", "left")
+        .join(roots, "key", "left")
+        .where("n > 1 or links is not null")
+        .select("key", F.coalesce("root", "key").alias("class"), "first.row", "first.number", F.coalesce("links", F.lit(0)).alias("links"), "earlier")
+        .toDF("key", "class", "first_row", "first_number", "links", "earlier")
+    )
+    again = (F.col("row") != F.col("first_row")) | (F.col("number") != F.col("first_number")) | F.coalesce("earlier", F.lit(False))
+    marks = lines.join(several, "key").select(
+        "row", "id", F.lit(0).alias("n_lines"), "links", F.when(again, F.struct(F.col("number").alias("line"), "class")).alias("repeated")
+    )
+    texts = found.where("key is null").select(
+        "row", "id", F.col("number").alias("n_lines"), F.lit(0).cast("long").alias("links"), F.lit(None).alias("repeated")
+    )
+    return texts.union(marks).groupBy("row", "id").agg(
+        F.max("n_lines").alias("n_lines"), F.sum("links").alias("n_links"), F.array_sort(F.collect_list("repeated")).alias("repeated")
     )
 
 
@@ -373,15 +415,16 @@ def repeated_lines(
 ) -> DataFrame:
     """Find the lines of each document that an earlier one repeats.
 
-    Returns one row per input row: the id, ``n_lines``, ``n_repeated`` and
-    ``repeated``, the numbers of these lines, from 0.
+    Returns one row per input row: the id, ``n_lines``, ``n_repeated``, ``repeated`` (the numbers of
+    these lines, from 0), ``classes`` (which class each belongs to), and ``n_links``: how many
+    different lines of the corpus its lines are similar to.
 
     A line's tokens are its runs of ``shingle`` words, A-Z in lower case.  A line
     with fewer words, such as a menu entry, has all of them as its only token, so
     only equal lines repeat it.  Lines without words never count as repeated.
     Lines are similar if the Jaccard similarity of their token sets is at least
-    ``similarity``.  Of lines that are similar, directly or through others, all
-    but the first are repeated: the first by id, then by place.
+    ``similarity``.  A line is repeated if an earlier one equals it or is similar to it:
+    earlier by id, then by place.  Lines that are similar through others form a class.
 
     The join is exact.  Equal lines are joined first.  Of the others only those
     are compared that share one of their rarest tokens with a line of similar
@@ -390,50 +433,36 @@ def repeated_lines(
     A null text has no lines.  Rows that repeat an id are documents of their
     own; those without an id come last.  Other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
-    common = word_rarity(rows)
-    found = saved(line_prefixes(rows, shingle, similarity, common))
-    lines = found.where("key is not null")
-    shared = saved(distinct_groups(saved(shared_tokens(lines, similarity))))
-    links = similar_lines(token_sets(rows, shingle, common, marked(shared)), shared, similarity)
-    roots = components(links).withColumnRenamed("node", "key")
-
-    place = F.struct(F.col("id").isNull().alias("last"), "id", "row", "number")
-    several = saved(
-        lines.groupBy("key")
-        .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-        .join(roots, "key", "left")
-        .where("n > 1 or root is not null")
-        .select("key", "first", F.coalesce("root", "key").alias("root"))
-    )
-    firsts = saved(several.groupBy("root").agg(F.min("first").alias("first")))
-    origin = saved(
-        several.select("key", "root")
-        .join(firsts, "root")
-        .select("key", F.col("first.row").alias("first_row"), F.col("first.number").alias("first_number"))
-    )
-    again = (F.col("row") != F.col("first_row")) | (F.col("number") != F.col("first_number"))
-    repeated = lines.join(origin, "key").where(again).select("row", "id", F.lit(0).alias("n_lines"), "number")
-    texts = found.where("key is null").select("row", "id", F.col("number").alias("n_lines"), F.lit(None).cast("int").alias("number"))
-    return (
-        texts.union(repeated)
-        .groupBy("row", "id")
-        .agg(F.max("n_lines").alias("n_lines"), F.array_sort(F.collect_list("number")).alias("repeated"))
-        .select(F.col("id").alias(id_col), "n_lines", F.size("repeated").alias("n_repeated"), "repeated")
+    return _find(_numbered(docs, id_col, text_col), shingle, similarity).select(
+        F.col("id").alias(id_col),
+        "n_lines",
+        F.size("repeated").alias("n_repeated"),
+        F.col("repeated.line").alias("repeated"),
+        F.col("repeated.class").alias("classes"),
+        "n_links",
     )
 
 
-def drop_repeated_lines(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the lines that ``repeated_lines`` found, all other columns unchanged.
+def drop_repeated_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, similarity: float = 0.8, report: bool = False
+) -> DataFrame:
+    """``docs`` without the lines that an earlier one repeats, all other columns unchanged; see ``repeated_lines``.
+
+    With ``report``, returns the id and the remaining text with the columns of ``repeated_lines``.
 
-    Documents without an id, or whose id is not unique, keep their text.
+    Rows are known by their place, so ``docs`` has to give the same rows in the same
+    partitions whenever it is read, as stored tables do.
     """
-    lines = (
-        found.groupBy(F.col(id_col).alias("_id"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.first("repeated").alias("_repeated"))
-        .where("_n = 1 and size(_repeated) > 0")
-        .select("_id", "_repeated")
+    row, found_row, found = unused(docs, "row", "found_row", "found")
+    lines = _find(_numbered(docs, id_col, text_col), shingle, similarity).select(
+        F.col("row").alias(found_row), F.struct("n_lines", "n_links", "repeated").alias(found)
     )
-    kept = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_repeated", i))
-    text = F.when(F.col("_repeated").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    return docs.join(lines, F.col(id_col) == F.col("_id"), "left").withColumn(text_col, text).select(*docs.columns)
+    lines = lines if report else lines.where(F.size(f"{found}.repeated") > 0)
+    numbers = F.col(found)["repeated"]["line"]
+    kept = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains(numbers, i))
+    text = F.when(F.size(numbers) > 0, F.array_join(kept, "\n")).otherwise(F.col(text_col))
+    left = docs.withColumn(row, F.monotonically_increasing_id()).join(lines, F.col(row) == F.col(found_row), "left").withColumn(text_col, text)
+    if not report:
+        return left.select(*docs.columns)
+    more = [f"{found}.n_lines", F.size(numbers).alias("n_repeated"), numbers.alias("repeated"), F.col(found)["repeated"]["class"].alias("classes")]
+    return left.select(id_col, text_col, *more, f"{found}.n_links")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelens.llm.exact import exact_duplicates
 from ridelens.llm.html import extract_text
 from ridelens.llm.licenses import scan_licences
-from ridelens.llm.lines import repeated_lines
+from ridelens.llm.lines import drop_repeated_lines
 from ridelens.llm.mixing import mix_sources
 from ridelens.llm.packing import pack_documents
 from ridelens.llm.quality import judge_quality, train_quality_model
@@ -92,5 +92,5 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of each document that an earlier one repeats, at a similarity of 0.8 of their 5-word runs."""
-    return repeated_lines(_table(spark, folder, "documents"), shingle=5, similarity=0.8)
+    """All documents without the lines that earlier ones repeat, at a similarity of 0.8 of their 5-word runs, and what was removed."""
+    return drop_repeated_lines(_table(spark, folder, "documents"), shingle=5, similarity=0.8, report=True)
