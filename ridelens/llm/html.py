@@ -43,11 +43,17 @@ IMPLIED_END = {tag: (frozenset(ends.split()), frozenset(stop.split())) for tag,
 #: Elements that keep a paragraph outside them open.
 _P_SCOPE = frozenset("table td th caption button object html template".split())
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.DOTALL
-)
+_NAME = re.compile(r"</?([a-zA-Z][^\s/>]*)")
+_QUOTE_OR_END = re.compile(r"[\"'>]")
 _ATTRIBUTE = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+)))?")
-_INVISIBLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.IGNORECASE)
+_NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.IGNORECASE)
+_VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)", re.IGNORECASE)
+#: Inputs whose value isn't written on the page.
+MUTE_INPUTS = frozenset("hidden checkbox radio file color range password image".split())
+#: Elements are nested no deeper while the tree is built, as in browsers; those further in count as so deep.
+DEEPEST = 512
+#: Tables inside that many others are laid out like blocks.
+DEEPEST_TABLE = 40
 _BLANKS = re.compile(r"[ \t\n\f\r]+")
 
 
@@ -66,42 +72,97 @@ class Node:
         return {name.lower(): unescape(a or b or c) for name, a, b, c in reversed(_ATTRIBUTE.findall(self.written))}
 
     def visible(self) -> bool:
+        """Whether the element is laid out; what it holds may still be hidden by ``visibility``."""
         if self.tag in HIDDEN or self.inside and self.tag in HIDDEN_INSIDE:
             return False
-        if not self.written or "hid" not in (low := self.written.lower()) and "none" not in low and "collapse" not in low:
+        if self.tag == "dialog" and "open" not in self.attributes():
+            return False
+        if not self.written or "hidden" not in (low := self.written.lower()) and "none" not in low:
             return True
         attributes = self.attributes()
-        hidden_input = self.tag == "input" and attributes.get("type", "").lower() == "hidden"
-        return not ("hidden" in attributes or hidden_input or _INVISIBLE.search(attributes.get("style", "")))
+        return not ("hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style", "")))
+
+    def visibility(self) -> str:
+        """``hidden``, ``visible`` or, if the element doesn't say, nothing."""
+        if "visibility" not in self.written.lower():
+            return ""
+        found = _VISIBILITY.findall(self.attributes().get("style", ""))
+        return "" if not found else "visible" if found[-1].lower() == "visible" else "hidden"
 
 
 # The tree
 
 
+class Tags:
+    """The tags of a page, in order, each found by looking at every character once.
+
+    Where no end is left to be found, that is remembered: many unclosed tags or quotes
+    cost no more than one.
+    """
+
+    def __init__(self, html: str) -> None:
+        self.html, self.absent = html, set()
+
+    def _find(self, what: str, at: int) -> int:
+        found = -1 if what in self.absent else self.html.find(what, at)
+        if found < 0:
+            self.absent.add(what)  # and so it is absent further on
+        return found
+
+    def next(self, at: int) -> tuple[int, int, str, str, bool] | None:
+        """Start, end, name, attributes as written, and whether it is an end tag; comments and the like have no name."""
+        html = self.html
+        while (start := self._find("<", at)) >= 0:
+            name = _NAME.match(html, start)
+            if name:
+                end = self._end(name.end())
+                if end:
+                    return start, end, name[1].lower(), html[name.end() : end - 1], html[start + 1] == "/"
+            elif html.startswith("<!--", start):
+                end = self._find("-->", start + 4)
+                return start, end + 3 if end >= 0 else len(html), "", "", False
+            elif html[start + 1 : start + 2] in ("!", "?", "/") and (end := self._find(">", start)) >= 0:
+                return start, end + 1, "", "", False
+            at = start + 1
+        return None
+
+    def _end(self, at: int) -> int:
+        """Where the tag ends whose attributes begin here; brackets in quotes don't end it.  0 if it has no end."""
+        while mark := _QUOTE_OR_END.search(self.html, at) if ">" not in self.absent else None:
+            if mark[0] == ">":
+                return mark.end()
+            quote = self._find(mark[0], mark.end())
+            if quote < 0:  # an open quote is a character like any other
+                return self._find(">", mark.end()) + 1
+            at = quote + 1
+        self.absent.add(">")
+        return 0
+
+
 def build_tree(html: str) -> Node:
     """The page as a tree; missing end tags are added where HTML implies them, stray ones ignored."""
     root = Node("html")
-    stack, at = [root], 0
+    stack, at, tags, endless = [root], 0, Tags(html), set()
     while at < len(html):
-        token = _TOKEN.search(html, at)
-        if not token:
+        found = tags.next(at)
+        if not found:
             _add_text(stack, html[at:])
             break
-        if token.start() > at:
-            _add_text(stack, html[at : token.start()])
-        at = token.end()
-        if not token[2]:
+        start, end, tag, written, closing = found
+        if start > at:
+            _add_text(stack, html[at:start])
+        at = end
+        if not tag:
             continue
-        tag = token[2].lower()
-        if token[1]:
+        if closing:
             _close(stack, tag)
             continue
         if tag == "html":
             continue
         _imply_ends(stack, tag)
-        node = Node(tag, token[3], tag in ("svg", "math") or stack[-1].inside and tag != "foreignobject")
+        node = Node(tag, written, tag in ("svg", "math") or stack[-1].inside and tag != "foreignobject")
         stack[-1].children.append(node)
-        if node.inside and token[3].endswith("/"):
+        if node.inside and written.endswith("/"):
             continue  # only here does a slash end an element
         if tag in RAW:
             end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>|\Z", re.IGNORECASE).search(html, at)
@@ -109,6 +170,8 @@ def build_tree(html: str) -> Node:
             node.children.append(unescape(text) if tag in ("title", "textarea") else text)
             at = max(end.end(), at)
         elif tag not in VOID:
+            if len(stack) > DEEPEST:
+                stack.pop()
             stack.append(node)
     return root
 
@@ -205,7 +268,20 @@ class Page:
         return "\n".join(self.lines).strip("\n")
 
 
-def render(root: Node) -> str:
+def _revealed(node: Node) -> list[Node]:
+    """The elements inside a hidden one that are visible again."""
+    found, todo = [], list(reversed(node.children))
+    while todo:
+        child = todo.pop()
+        if isinstance(child, Node) and child.visible():
+            if child.visibility() == "visible":
+                found.append(child)
+            else:
+                todo.extend(reversed(child.children))
+    return found
+
+
+def render(root: Node, tables: int = 0) -> str:
     """All visible text below ``root``, tables aligned; deep nesting needs no recursion but for tables in tables."""
     page = Page()
     # (what to lay out, depth of lists, inside preformatted text, number of the item, if any)
@@ -218,12 +294,18 @@ def render(root: Node) -> str:
             (page.exact if exact else page.text)(node)
         elif not node.visible():
             continue
+        elif node.visibility() == "hidden":
+            todo += [(child, depth, exact, None) for child in reversed(_revealed(node))]
         elif node.tag == "br":
             page.end_line(forced=True)
         elif node.tag == "hr":
             page.end_line()
-        elif node.tag in ("img", "input"):
-            page.text(node.attributes().get("alt" if node.tag == "img" else "value", ""))
+        elif node.tag == "img":
+            page.text(node.attributes().get("alt", ""))
+        elif node.tag == "input":
+            kind = node.attributes().get("type", "").lower()
+            if kind not in MUTE_INPUTS:
+                page.text(node.attributes().get("value", ""))
         elif node.tag == "select":
             for option in reversed(shown_options(node)):
                 todo += [(" ", 0, False, None), *((child, depth, False, None) for child in reversed(option.children))]
@@ -233,9 +315,9 @@ def render(root: Node) -> str:
                 several = part.tag == "mrow" and len(part.children) > 1
                 before, after = "/" * (i > 0) + "(" * several, ")" * several
                 todo += [(after, 0, False, None), (part, depth, False, None), (before, 0, False, None)]
-        elif node.tag == "table" and number != "nested":
+        elif node.tag == "table" and tables < DEEPEST_TABLE:
             page.end_line(gap=1)
-            for line in table_lines(node):
+            for line in table_lines(node, tables + 1):
                 page.exact(line)
                 page.end_line()
             page.end_line(gap=1)
@@ -250,11 +332,17 @@ def render(root: Node) -> str:
             if node.tag == "li":
                 page.lead = "  " * max(0, depth - 1) + (f"{number}. " if number else "- ")
             lists = node.tag in ("ul", "ol", "menu", "dir")
-            inside = [(child, depth + lists, exact or node.tag == "pre", None) for child in node.children]
+            children = node.children
+            if node.tag == "details" and "open" not in node.attributes():
+                children = [c for c in children if isinstance(c, Node) and c.tag == "summary"][:1]
+            inside = [(child, depth + lists, exact or node.tag == "pre", None) for child in children]
             if node.tag == "ol":
-                items = [i for i, c in enumerate(node.children) if isinstance(c, Node) and c.tag == "li" and c.visible()]
-                for n, i in enumerate(items, _first_number(node)):
-                    inside[i] = (*inside[i][:3], n)
+                n = _number(node, "start", 1)
+                for i, child in enumerate(children):
+                    if isinstance(child, Node) and child.tag == "li" and child.visible():
+                        n = _number(child, "value", n)
+                        inside[i] = (*inside[i][:3], n)
+                        n += 1
             todo.extend(reversed(inside))
     return page.result()
 
@@ -276,14 +364,18 @@ def shown_options(select: Node) -> list[Node]:
     return chosen[-1:] or [o for o in options if "disabled" not in o.attributes()][:1]
 
 
-def _first_number(node: Node) -> int:
-    start = node.attributes().get("start", "").strip()
-    return int(start) if re.fullmatch(r"\d{1,9}", start) else 1
+def _number(node: Node, name: str, otherwise: int) -> int:
+    """The whole number that an attribute gives."""
+    written = node.attributes().get(name, "").strip()
+    return int(written) if re.fullmatch(r"-?\d{1,9}", written) else otherwise
 
 
-def table_lines(table: Node) -> Iterator[str]:
-    """A table's lines, columns aligned; each cell is laid out like a page of its own."""
-    rows, captions = [], []
+def table_lines(table: Node, tables: int = 1) -> Iterator[str]:
+    """A table's lines, columns aligned; each cell is laid out like a page of its own.
+
+    Cells may span columns and rows, which are then left to them.
+    """
+    rows, captions, taken = [], [], {}  # taken: columns that cells from above still reach into, for how many rows
     todo = list(reversed(table.children))
     while todo:
         node = todo.pop()
@@ -293,26 +385,52 @@ def table_lines(table: Node) -> Iterator[str]:
         elif not node.visible():
             continue
         elif node.tag == "tr":
-            cells = [c for c in node.children if not isinstance(c, str) or not c.isspace()]
-            rows.append([_cell(c).split("\n") for c in cells if isinstance(c, str) or c.visible()])
+            cells, column, below = [], 0, {c: n - 1 for c, n in taken.items() if n > 1}
+            for cell in node.children:
+                if isinstance(cell, str) and cell.isspace() or isinstance(cell, Node) and not cell.visible():
+                    continue
+                while column in taken:
+                    column += 1
+                wide, high = (1, 1) if isinstance(cell, str) else (min(max(_number(cell, f"{x}span", 1), 1), 1000) for x in ("col", "row"))
+                cells.append((column, wide, _cell(cell, tables).split("\n")))
+                if high > 1:
+                    below.update(dict.fromkeys(range(column, column + wide), high - 1))
+                column += wide
+            rows.append(cells)
+            taken = below
         elif node.tag in ("tbody", "thead", "tfoot"):
             todo.extend(reversed(node.children))
         else:
             captions.append(node)
     for caption in captions:
-        yield from filter(None, _cell(caption).split("\n"))
-    columns = max(map(len, rows), default=0)
-    widths = [max((len(line) for row in rows if i < len(row) for line in row[i]), default=0) for i in range(columns)]
-    for row in rows:
-        for height in range(max(map(len, row), default=0)):
-            cells = [(cell[height] if height < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
-            yield "  ".join(cells).rstrip()
-
-
-def _cell(node: Node | str) -> str:
+        yield from filter(None, _cell(caption, tables).split("\n"))
+    starts = _column_starts(rows)
+    for cells in rows:
+        for height in range(max((len(lines) for _, _, lines in cells), default=0)):
+            line = ""
+            for column, _, lines in cells:
+                line = line.ljust(starts[column]) + (lines[height] if height < len(lines) else "")
+            yield line.rstrip()
+
+
+def _column_starts(rows: list[list[tuple[int, int, list[str]]]]) -> dict[int, int]:
+    """Where the columns in use begin: two blanks after the widest cell that ends before each."""
+    ends: dict[int, list[tuple[int, int]]] = {}
+    used = {0}
+    for column, wide, lines in (cell for cells in rows for cell in cells):
+        used |= {column, column + wide}
+        ends.setdefault(column + wide, []).append((column, max(map(len, lines)) + 2))
+    starts, last = {}, 0
+    for column in sorted(used):
+        last = max([last, *(starts[first] + width for first, width in ends.get(column, ()))])
+        starts[column] = last
+    return starts
+
+
+def _cell(node: Node | str, tables: int) -> str:
     holder = Node("div")
     holder.children = [node]
-    return render(holder)
+    return render(holder, tables)
 
 
 def visible_text(html: str | None) -> str:
@@ -327,8 +445,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "htm
     stand on lines of their own, paragraphs and headings with an empty line
     around them.  List items are marked or numbered and indented, table cells
     aligned in columns.  Left out are scripts, styles, comments and whatever is
-    hidden by its tag, by ``hidden`` or by its own style, and the options of a menu
-    that aren't chosen.  Nothing else is: menus and footers, formulas and the
+    hidden by its tag, by ``hidden`` or by its own style, closed dialogs and details, and the
+    options of a menu that aren't chosen.  Nothing else is: menus and footers, formulas and the
     text of drawings are visible text.
 
     A null or empty page gives an empty text; broken HTML is read as far as

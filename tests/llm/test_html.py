@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,6 +46,15 @@ PAGES = {
     "menu": ("Size <select><option>S<option selected>M<option>L</select> left", "Size M left"),
     "menu without a choice": ("<select><option disabled>no<option>S<option>L</select>", "S"),
     "list box": ("<select multiple><option>S<option>L</select>", "S L"),
+    "spans": (
+        "<table><tr><td rowspan=2>a<td colspan=2>wide cell<td>x<tr><td>b<td>c<td>y<tr><td>d<td>e<td>f<td>z</table>",
+        "a  wide cell  x\n   b  c       y\nd  e  f       z",
+    ),
+    "form": ("<input type=radio value=no><input type=checkbox value=no><input value=typed> <input type=submit value=Send>", "typed Send"),
+    "closed": ("<dialog>no</dialog><dialog open>yes</dialog><details><summary>more</summary>no</details><details open><summary>a</summary>b</details>", "yes\nmore\na\nb"),
+    "numbered items": ("<ol><li>a<li value=5>b<li>c</ol>", "1. a\n5. b\n6. c"),
+    "visible again": ('<div style="visibility:hidden">no<b style="visibility: visible">yes</b><i hidden>no</i></div>', "yes"),
+    "open quote": ("a <b title=\"x>y</b> c", "a y c"),
     "unclosed": ("a<!-- b", "a"),
     "cut off tag": ("a <b", "a <b"),
     "empty": ("", ""),
@@ -74,6 +85,16 @@ def test_deep_and_long_pages():
     assert visible_text("< " * 50000 + "<a " * 3000).startswith("<")
 
 
+@pytest.mark.parametrize("part", ["<a ", "<a href='", "<a \"'", "<!--", "</", "<p>'<p>\"<p ", "<textarea>a</script>", "<div></p>", "<ul><li>", "<table><tr><td>"])
+def test_broken_pages_take_time_in_proportion_to_their_length(part):
+    times = []
+    for size in (100_000, 800_000):
+        start = time.process_time()
+        visible_text(part * (size // len(part)))
+        times.append(time.process_time() - start)
+    assert times[1] < 1 + 24 * times[0]
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, "", "b"), (None, "<p>x", "c"), (4, "<p>x", None), (4, "<p>x", None)]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
