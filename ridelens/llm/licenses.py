@@ -77,8 +77,50 @@ NOTICES = (
         "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
         ("creative commons attribution noncommercial",),
     ),
+    (
+        "lgpl",
+        "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public "
+        "license as published by the free software foundation either version 2 1 of the license or at your option any later version",
+        ("gnu lesser general public license",),
+    ),
+    (
+        "agpl-3",
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public "
+        "license as published by the free software foundation either version 3 of the license or at your option any later version",
+        ("gnu affero general public license",),
+    ),
+    (
+        "bsd-3-clause",
+        "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission",
+        ("to endorse or promote products",),
+    ),
+    (
+        "cc0",
+        "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",
+        ("related or neighboring rights",),
+    ),
+    (
+        "unlicense",
+        "this is free and unencumbered software released into the public domain",
+        ("unencumbered software", "public domain"),
+    ),
+    (
+        "zlib",
+        "this software is provided as is without any express or implied warranty in no event will the authors be held liable "
+        "for any damages arising from the use of this software",
+        ("without any express or implied warranty", "held liable for any damages"),
+    ),
+    (
+        "epl",
+        "this program and the accompanying materials are made available under the terms of the eclipse public license",
+        ("eclipse public license",),
+    ),
 )
 
+#: How many words may be missing or added before a rare word of a notice.
+DRIFT = 10
+
 _UPPER = string.ascii_uppercase.encode()
 _KEPT = string.digits.encode() + string.ascii_lowercase.encode() + bytes(range(0x80, 0x100))
 #: Lower-cases A-Z and turns whatever belongs to no word into blanks.
@@ -113,6 +155,7 @@ class LicenceIndex:
             for place in order:
                 postings[ids[place]].append((number, place))
             self.least_hits.append(min(2, len(order)))
+        self.whole = np.array([t.whole for t in self.templates], dtype=bool)
         self.first = np.zeros(len(self.numbers) + 2, dtype=np.int64)
         for word, found in postings.items():
             self.first[word + 1] = len(found)
@@ -126,27 +169,48 @@ class LicenceIndex:
         return at, len(key)
 
     def candidates(self, ids: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(template, start) wherever enough of a template's rare words stand at the right distances."""
+        """(template, start) wherever enough of a template's rare words stand at about the right distances.
+
+        Those of a phrase have to agree on where it starts; a notice may start up to
+        ``DRIFT`` words apart for neighbouring ones, and the first start is given.
+        """
         at = np.flatnonzero(self.first[ids + 1] > self.first[ids])
         counts = self.first[ids[at] + 1] - self.first[ids[at]]
         if not counts.sum():
             return
         posting = np.repeat(self.first[ids[at]] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        start = np.repeat(at, counts) - self.place[posting]
-        width = len(ids) + 1024  # starts before the text are possible where its beginning is cut off
-        keys, hits = np.unique(self.template[posting] * width + start + 512, return_counts=True)
-        for key, hit in zip(keys.tolist(), hits.tolist()):
-            if hit >= self.least_hits[key // width]:
-                yield key // width, key % width - 512
+        template, place = self.template[posting], self.place[posting]
+        start = np.repeat(at, counts) - place
+        order = np.lexsort((start, template))
+        template, start, place = template[order], start[order], place[order]
+        drift = np.where(self.whole[template[1:]], 0, DRIFT)
+        apart = np.flatnonzero((template[1:] != template[:-1]) | (start[1:] - start[:-1] > drift)) + 1
+        for low, high in zip([0, *apart.tolist()], [*apart.tolist(), len(start)]):
+            number = int(template[low])
+            if high - low >= self.least_hits[number] and len({*place[low:high].tolist()}) >= self.least_hits[number]:
+                yield number, int(start[low])
 
     def verify(self, ids: np.ndarray, template: Template, start: int) -> float:
-        """Share of the template's words in place; 0 if a mandatory phrase is missing."""
-        if start < 0 or template.whole and start + len(template.words) > len(ids):
-            return 0.0
-        text = ids[start : start + len(template.words)]
-        same = np.zeros(len(template.words), dtype=bool)
-        same[: len(text)] = text == template.words[: len(text)]
-        return float(same.mean()) if all(same[a : a + n].all() for a, n in template.keys) else 0.0
+        """Share of the template's words that follow each other in the text from about ``start`` on; 0 if a mandatory phrase is missing.
+
+        Words that no template has, such as those that begin the lines of a comment, are passed over.
+        """
+        size = len(template.words)
+        if template.whole:
+            return float(start >= 0 and np.array_equal(ids[start : start + size], template.words))
+        text = ids[max(start - DRIFT, 0) : max(start, 0) + size + size // 2 + DRIFT]
+        text = text[text > 0].tolist()
+        for a, n in template.keys:
+            key = template.words[a : a + n].tolist()
+            if not any(text[i : i + n] == key for i in range(len(text) - n + 1)):
+                return 0.0
+        # The longest common subsequence, row by row.
+        longest = [0] * (len(text) + 1)
+        for word in template.words.tolist():
+            before = 0
+            for i, other in enumerate(text, 1):
+                before, longest[i] = longest[i], before + 1 if word == other else max(longest[i], longest[i - 1])
+        return longest[-1] / size
 
 
 @dataclass
@@ -195,8 +259,8 @@ def scan_licences(
     Words are runs of digits, letters and characters beyond ASCII, A-Z in lower
     case.  A text's words are looked up in an index of each wording's rarest
     words.  Where these agree on where the wording would start, it is compared
-    there word by word: a phrase has to match entirely, a notice to a share of
-    ``least`` and in its mandatory phrases.
+    there: a phrase has to match entirely.  Of a notice, the mandatory phrases and a share of ``least`` of
+    all words have to be there in order; a few may be missing, changed or added.
 
     Whole texts are read.  A null text has no words.  Repeated rows and null
     ids are scanned row by row; other columns are ignored.

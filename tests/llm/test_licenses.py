@@ -50,6 +50,23 @@ def test_a_notice_may_differ_in_some_words():
     assert scan_text(changed.encode(), INDEX, 0.95).labels == set()
 
 
+def test_added_and_missing_words():
+    """Notices as they are found: with a word more, with one less, and in comments of which each line begins with a word."""
+    notices = {n[0]: n[1] for n in NOTICES}
+    labels = lambda text: scan_text(text.encode(), INDEX, 0.8).labels
+    assert labels(notices["mit"].replace("any person", "any one person")) == {"mit"}
+    assert labels("x y " * 30 + notices["isc"].replace("and or distribute", "and distribute")) == {"isc"}
+    for leader in ("dnl", "C", "REM"):
+        words = notices["gpl-2-or-later"].split()
+        lines = [f"{leader} " + " ".join(words[i : i + 7]) for i in range(0, len(words), 7)]
+        assert labels("\n".join(lines)) == {"gpl-2-or-later"}
+
+
+@pytest.mark.parametrize("label, text, keys", NOTICES, ids=[n[0] for n in NOTICES])
+def test_notices_are_told_apart(label, text, keys):
+    assert scan_text(text.encode(), NOTICES_ONLY, 0.8).labels == {label}
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     extra = spark.createDataFrame([(99, "CC-BY-NC, under the MIT license; cc by nc", *["x"] * 4)], odd_docs.schema)
     rows = scan_licences(odd_docs.union(extra)).collect()
