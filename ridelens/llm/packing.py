@@ -79,9 +79,8 @@ def pack_documents(
     text = F.coalesce(F.col(text_col), F.lit("")) if text_col else F.lit("")
     length = F.coalesce(F.col(length_col), F.lit(0)) if length_col else F.regexp_count(text, F.lit(WORD))
     kept = F.struct(*keep) if keep else F.lit(None).cast("int")
-    whole = docs.select(
-        F.col(id_col).alias("id"), length.cast("long").alias("all"), F.xxhash64(F.lit(seed), F.col(id_col), text, length, *keep).alias("doc_order"), kept.alias("kept")
-    )
+    order = F.xxhash64(F.lit(seed), F.col(id_col), text, length, *keep)
+    whole = docs.select(F.col(id_col).alias("id"), length.cast("long").alias("all"), order.alias("doc_order"), kept.alias("kept"))
     first = F.explode(F.sequence(F.lit(0), F.greatest(F.col("all") - 1, F.lit(0)), F.lit(max_length)))
     sequences = saved(
         whole.withColumn("first_token", first).select(

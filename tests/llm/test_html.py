@@ -51,7 +51,11 @@ PAGES = {
         "a  wide cell  x\n   b  c       y\nd  e  f       z",
     ),
     "form": ("<input type=radio value=no><input type=checkbox value=no><input value=typed> <input type=submit value=Send>", "typed Send"),
-    "closed": ("<dialog>no</dialog><dialog open>yes</dialog><details><summary>more</summary>no</details><details open><summary>a</summary>b</details>", "yes\nmore\na\nb"),
+    "closed": (
+        "<dialog>no</dialog><dialog open>yes</dialog>"
+        "<details><summary>more</summary>no</details><details open><summary>a</summary>b</details>",
+        "yes\nmore\na\nb",
+    ),
     "numbered items": ("<ol><li>a<li value=5>b<li>c</ol>", "1. a\n5. b\n6. c"),
     "visible again": ('<div style="visibility:hidden">no<b style="visibility: visible">yes</b><i hidden>no</i></div>', "yes"),
     "open quote": ("a <b title=\"x>y</b> c", "a y c"),
@@ -85,7 +89,10 @@ def test_deep_and_long_pages():
     assert visible_text("< " * 50000 + "<a " * 3000).startswith("<")
 
 
-@pytest.mark.parametrize("part", ["<a ", "<a href='", "<a \"'", "<!--", "</", "<p>'<p>\"<p ", "<textarea>a</script>", "<div></p>", "<ul><li>", "<table><tr><td>"])
+BROKEN = ["<a ", "<a href='", "<a \"'", "<!--", "</", "<p>'<p>\"<p ", "<textarea>a</script>", "<div></p>", "<ul><li>", "<table><tr><td>"]
+
+
+@pytest.mark.parametrize("part", BROKEN)
 def test_broken_pages_take_time_in_proportion_to_their_length(part):
     times = []
     for size in (100_000, 800_000):
