@@ -35,7 +35,7 @@ class FollowedLog:
         self.spark, self.source, self.parts = spark, source.rstrip("/"), parts
         self.seen = f"{root.rstrip('/')}/_seen"
         self.single = is_file(spark, source)
-        self.files_per_batch = 1 if self.single else files_per_batch
+        self.files_per_batch = files_per_batch
         generation, files, digest = self._last_seen()
         now = file_digests(spark, self.source, ".parquet")
         if files and (len(now) < files or now[files - 1] != digest):
@@ -54,21 +54,23 @@ class FollowedLog:
         if now:
             write_marker(self.spark, f"{self.seen}/{self.generation:06d}-{len(now):09d}-{now[-1]}", self.source)
 
-    def _folder(self) -> str:
-        """The folder that the stream reads."""
+    def _folder(self) -> tuple[str, int]:
+        """The folder that the stream reads, and how many of its files at a time."""
         if not self.single:
-            return self.source
+            return self.source, self.files_per_batch
         copies = f"{self.root}/log"
         if not latest_version(self.spark, copies):
             rows = self.spark.read.schema(RIDE_EVENTS_SCHEMA).parquet(self.source).select("*", F.col("_metadata.row_index").alias("row"))
             write_version(rows.repartitionByRange(self.parts, "row").sortWithinPartitions("row").drop("row"), copies)
-        return latest_version(self.spark, copies)
+        folder = latest_version(self.spark, copies)
+        return folder, max(1, -(-len(list_files(self.spark, folder, ".parquet")) // self.parts))
 
     def events(self) -> DataFrame:
         """The log as a stream of rows with the declared schema."""
         read_ride_events(self.spark, self.source)  # fails if a column is missing
-        reader = self.spark.readStream.schema(RIDE_EVENTS_SCHEMA).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.option("recursiveFileLookup", "true").parquet(self._folder())
+        folder, files = self._folder()
+        reader = self.spark.readStream.schema(RIDE_EVENTS_SCHEMA).option("maxFilesPerTrigger", files)
+        return reader.option("recursiveFileLookup", "true").parquet(folder)
 
     def run(self, changed: DataFrame, apply: Callable[[DataFrame, int], None], available_now: bool = True):
         """Hand the rows of a streaming aggregation that changed to ``apply``, with the number of their micro-batch.
