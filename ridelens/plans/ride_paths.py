@@ -25,14 +25,14 @@ def stage_transitions(rides: DataFrame, ride_events: DataFrame) -> DataFrame:
     number = F.array_position(F.array(*map(F.lit, MILESTONES)), F.col("event")).cast("int")
     logged = (
         ride_events.where(F.col("event").isin(*MILESTONES) & F.col("timestamp").isNotNull())
-        .join(rides.select("ride_id").distinct(), "ride_id", "left_semi")
         .select("ride_id", F.struct("timestamp", number.alias("stage")).alias("step"))
         .distinct()
     )
-    logged = checkpointed(logged)
+    # Both joins by ride end their stage, so that Spark can split a ride that fills one of their partitions.
+    logged = checkpointed(logged.join(rides.select("ride_id").distinct(), "ride_id", "left_semi"))
     ends = logged.where(F.col("step.stage") == len(MILESTONES)).groupBy("ride_id").agg(F.min("step.timestamp").alias("end"))
     steps = logged.join(ends, "ride_id", "left").where("end is null or step.timestamp <= end")
-    steps = steps.select("ride_id", to_date("step.timestamp").alias("day"), "step")
+    steps = steps.select("ride_id", to_date("step.timestamp").alias("day"), "step").repartition("ride_id", "day")
     within = steps.withColumn("next", F.lead("step").over(Window.partitionBy("ride_id", "day").orderBy("step"))).where("next is not null")
     days = steps.groupBy("ride_id", "day").agg(F.min("step").alias("first"), F.max("step").alias("step"))
     between = days.withColumn("next", F.lead("first").over(Window.partitionBy("ride_id").orderBy("day")))
