@@ -7,11 +7,13 @@ import tempfile
 import pytest
 
 from fixture_tables import fixture_frames
+from ridelens import jobs
 from ridelens.llm import queries as corpus
 from ridelens.sources.storage import OUTPUT_DIR_KEY, list_dirs
 
 JOBS = [
     corpus.page_archive,
+    jobs.compact_ride_events,
 ]
 
 
