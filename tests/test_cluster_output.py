@@ -14,6 +14,7 @@ from ridelens.sources.storage import OUTPUT_DIR_KEY, list_dirs
 JOBS = [
     corpus.page_archive,
     jobs.compact_ride_events,
+    jobs.curate_drivers,
 ]
 
 
