@@ -15,6 +15,7 @@ JOBS = [
     corpus.page_archive,
     jobs.compact_ride_events,
     jobs.curate_drivers,
+    jobs.daily_reach_sketches,
 ]
 
 
