@@ -16,6 +16,7 @@ JOBS = [
     jobs.compact_ride_events,
     jobs.curate_drivers,
     jobs.daily_reach_sketches,
+    jobs.curate_ride_events,
 ]
 
 
