@@ -17,6 +17,7 @@ JOBS = [
     jobs.curate_drivers,
     jobs.daily_reach_sketches,
     jobs.curate_ride_events,
+    jobs.dedup_rides,
 ]
 
 
