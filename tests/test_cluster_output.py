@@ -18,6 +18,7 @@ JOBS = [
     jobs.daily_reach_sketches,
     jobs.curate_ride_events,
     jobs.dedup_rides,
+    jobs.load_ride_events,
 ]
 
 
