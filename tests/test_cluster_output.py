@@ -19,6 +19,7 @@ JOBS = [
     jobs.curate_ride_events,
     jobs.dedup_rides,
     jobs.load_ride_events,
+    jobs.load_drivers,
 ]
 
 
