@@ -20,6 +20,7 @@ JOBS = [
     jobs.dedup_rides,
     jobs.load_ride_events,
     jobs.load_drivers,
+    jobs.load_rides,
 ]
 
 
