@@ -21,6 +21,7 @@ JOBS = [
     jobs.load_ride_events,
     jobs.load_drivers,
     jobs.load_rides,
+    jobs.refresh_all_reports,
 ]
 
 
