@@ -22,6 +22,7 @@ JOBS = [
     jobs.load_drivers,
     jobs.load_rides,
     jobs.refresh_all_reports,
+    jobs.ride_facts,
 ]
 
 
