@@ -23,6 +23,7 @@ JOBS = [
     jobs.load_rides,
     jobs.refresh_all_reports,
     jobs.ride_facts,
+    jobs.roster_uniqueness_check,
 ]
 
 
