@@ -24,6 +24,7 @@ JOBS = [
     jobs.refresh_all_reports,
     jobs.ride_facts,
     jobs.roster_uniqueness_check,
+    jobs.ride_path_model,
 ]
 
 
