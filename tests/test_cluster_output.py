@@ -25,6 +25,7 @@ JOBS = [
     jobs.ride_facts,
     jobs.roster_uniqueness_check,
     jobs.ride_path_model,
+    jobs.stream_daily_acceptances,
 ]
 
 
