@@ -26,6 +26,7 @@ JOBS = [
     jobs.roster_uniqueness_check,
     jobs.ride_path_model,
     jobs.stream_daily_acceptances,
+    jobs.stream_driver_daily_rollup,
 ]
 
 
