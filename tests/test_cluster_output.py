@@ -27,6 +27,7 @@ JOBS = [
     jobs.ride_path_model,
     jobs.stream_daily_acceptances,
     jobs.stream_driver_daily_rollup,
+    jobs.stream_driver_sessions,
 ]
 
 
