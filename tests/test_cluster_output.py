@@ -28,6 +28,7 @@ JOBS = [
     jobs.stream_daily_acceptances,
     jobs.stream_driver_daily_rollup,
     jobs.stream_driver_sessions,
+    jobs.stream_ride_lifecycle,
 ]
 
 
