@@ -29,6 +29,7 @@ JOBS = [
     jobs.stream_driver_daily_rollup,
     jobs.stream_driver_sessions,
     jobs.stream_ride_lifecycle,
+    jobs.stream_event_quality,
 ]
 
 
