@@ -30,6 +30,7 @@ JOBS = [
     jobs.stream_driver_sessions,
     jobs.stream_ride_lifecycle,
     jobs.stream_event_quality,
+    jobs.stream_weekly_activity,
 ]
 
 
