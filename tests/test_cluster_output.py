@@ -31,6 +31,7 @@ JOBS = [
     jobs.stream_ride_lifecycle,
     jobs.stream_event_quality,
     jobs.stream_weekly_activity,
+    jobs.upsert_driver_daily_rollup,
 ]
 
 
