@@ -32,6 +32,7 @@ JOBS = [
     jobs.stream_event_quality,
     jobs.stream_weekly_activity,
     jobs.upsert_driver_daily_rollup,
+    jobs.upsert_ride_lifecycle,
 ]
 
 
