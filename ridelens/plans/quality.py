@@ -138,12 +138,15 @@ def repeated_acceptances(ride_events: DataFrame) -> DataFrame:
 
 
 def duplicate_event_rows(ride_events: DataFrame) -> DataFrame:
-    """Log rows repeated with identical ride_id, event and timestamp (nulls equal)."""
-    return (
-        ride_events.groupBy("ride_id", "event", "timestamp")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .filter(F.col("copies") > 1)
-    )
+    """Log rows repeated with identical ride_id, event and timestamp (nulls equal).
+
+    Most rows occur once.  Counting hashes tells which may not, in less memory
+    than the rows themselves would take; only those are counted in full.
+    """
+    row = ["ride_id", "event", "timestamp"]
+    hashes = ride_events.groupBy(F.xxhash64(*row).alias("hash")).agg(F.count(F.lit(1)).alias("n"))
+    candidates = ride_events.withColumn("hash", F.xxhash64(*row)).join(hashes.where("n > 1").select("hash"), "hash", "left_semi")
+    return candidates.groupBy(*row).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
 
 
 def rides_before_onboarding(drivers: DataFrame, rides: DataFrame, ride_events: DataFrame) -> DataFrame:

@@ -82,6 +82,15 @@ def test_compacting_spreads_a_busy_ride_over_tasks(spark):
     assert re.search(r"rangepartitioning\(event_date.*ride_id.*timestamp.*event", _plan(loaders.ordered_events(loaders.compacted_events(events))))
 
 
+def test_repeated_log_rows_are_found_by_hash_first(spark):
+    at = ts("2024-01-01 10:00:00")
+    # Made-up rows that differ only in where they have nulls, two of them repeated.
+    rows = [("r1", "a", at), ("r1", "a", at), ("r1", None, None), ("r1", None, None), ("r1", None, None), ("r1", "a", None), ("r1", None, at), ("a", None, at)]
+    found = quality.duplicate_event_rows(fixture_frames(spark, events=rows)[2])
+    assert {tuple(row) for row in found.collect()} == {("r1", "a", at, 2), ("r1", None, None, 3)}
+    assert re.search(r"hashpartitioning\(hash", _plan(found))
+
+
 def test_busiest_rides_are_looked_up_before_any_shuffle(spark):
     _, rides, events = fixture_frames(spark)
     plan = _plan(quality.busiest_event_ride_ids(rides, events, k=3))
