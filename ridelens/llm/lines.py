@@ -259,11 +259,16 @@ def _least_common(x: np.ndarray, y: np.ndarray, similarity: float) -> np.ndarray
 
 
 def marked(keys: DataFrame) -> np.ndarray:
-    """A bit for each of a fixed number of buckets of keys: whether ``keys`` has any."""
-    bits = np.zeros(1 << MARK_BITS, dtype=bool)
-    found = keys.select(F.col("key").bitwiseAND((1 << MARK_BITS) - 1).alias("bit")).distinct().toPandas()
-    bits[found["bit"].to_numpy(np.int64)] = True
-    return bits
+    """A bit for each of a fixed number of buckets of keys: whether ``keys`` has any.
+
+    The bits arrive in bitmaps of 4 KB each, not as rows, of which there may be millions.
+    """
+    bits = np.zeros((1 << MARK_BITS >> 15, 1 << 15), dtype=bool)
+    bucket = F.col("key").bitwiseAND((1 << MARK_BITS) - 1) + 1  # Spark's bitmaps count from 1
+    maps = keys.groupBy(F.bitmap_bucket_number(bucket).alias("map")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bucket)).alias("bits"))
+    for row in maps.collect():
+        bits[row["map"] - 1] = np.unpackbits(np.frombuffer(row["bits"], dtype=np.uint8), bitorder="little")
+    return bits.ravel()
 
 
 def token_sets(texts: DataFrame, shingle: int, common: np.ndarray, wanted: np.ndarray) -> DataFrame:

@@ -114,3 +114,13 @@ def test_odd_rows(odd_docs, no_docs):
     assert sum(r.n_repeated for r in found) == 5
     assert drop_repeated_lines(odd_docs).columns == odd_docs.columns
     assert repeated_lines(no_docs).collect() == []
+
+
+def test_marks_reach_the_driver_as_a_few_bitmaps(spark, monkeypatch):
+    keys = spark.range(-20000, 20000).selectExpr("id * 32767 as key")
+    wanted = np.zeros(1 << lines.MARK_BITS, dtype=bool)
+    wanted[np.arange(-20000, 20000) * 32767 & (1 << lines.MARK_BITS) - 1] = True
+    collect, collected = type(keys).collect, []
+    monkeypatch.setattr(type(keys), "collect", lambda df: collected.append(collect(df)) or collected[-1])
+    assert (lines.marked(keys) == wanted).all()
+    assert [len(rows) <= 128 for rows in collected] == [True]
