@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ridelens.llm.common import slices, unused, utf8, word_lists
 from ridelens.session import checkpointed as saved
+from ridelens.session import checkpointed_round
 
 BITS = 64
 ALL = np.uint64(2**BITS - 1)
@@ -223,7 +224,7 @@ def components(links: DataFrame) -> DataFrame:
         )
         steps.append(step)
         left, right = (step.select(F.col("node").alias(end), F.col("to").alias(f"{end}_to")) for end in "ab")
-        edges = saved(
+        edges = checkpointed_round(
             edges.join(left, "a")
             .join(right, "b")
             .where("a_to <> b_to")
@@ -235,7 +236,7 @@ def components(links: DataFrame) -> DataFrame:
     roots = steps[0].withColumnRenamed("to", "root")
     for step in steps[1:]:
         up = step.select(F.col("node").alias("root"), "to")
-        roots = saved(roots.join(up, "root", "left").select("node", F.coalesce("to", "root").alias("root")))
+        roots = checkpointed_round(roots.join(up, "root", "left").select("node", F.coalesce("to", "root").alias("root")))
     return roots
 
 

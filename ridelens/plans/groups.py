@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.session import checkpointed
+from ridelens.session import checkpointed, checkpointed_round
 
 
 def _links(rides: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         spread = both.join(labels.withColumnRenamed("v", "a"), "a").select(F.col("b").alias("v"), "label")
         nxt = spread.unionByName(labels).groupBy("v").agg(F.min("label").alias("label"))
         hop = nxt.select(F.col("v").alias("label"), F.col("label").alias("hop"))
-        nxt = checkpointed(
+        nxt = checkpointed_round(
             nxt.join(hop, "label", "left").select("v", F.least("label", F.coalesce("hop", "label")).alias("label"))
         )
         changed = nxt.join(labels.withColumnRenamed("label", "old"), "v").filter(F.col("label") != F.col("old"))

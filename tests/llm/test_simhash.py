@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 import xxhash
@@ -77,6 +79,13 @@ def test_components_of_chains_and_stars(spark):
     assert sorted(map(sorted, roots.values())) == [list(range(7, 40)), list(range(100, 161))]
 
 
+def test_size_estimates_do_not_grow_with_the_rounds(spark, capsys):
+    """Estimates with ever more digits, such as 1.2E+300 bytes, would keep long chains from ever being planned."""
+    chain = spark.range(300).selectExpr("id as a", "id + 1 as b")
+    components(chain).explain("cost")
+    assert re.findall(r"sizeInBytes=(\S+ \w+)", capsys.readouterr().out) == ["8.0 EiB"]
+
+
 def test_documents_against_all_comparisons(spark):
     rng = np.random.default_rng(5)
     words = [f"w{i}" for i in range(400)]

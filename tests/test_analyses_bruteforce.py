@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -74,6 +75,12 @@ def test_shared_ride_driver_groups_on_long_made_up_chain(spark):
     assert got["d149"] == ("d000", 150, 1)
 
 
+def test_size_estimates_do_not_grow_with_the_rounds_of_driver_groups(spark, capsys):
+    # Made-up links: a chain of 150 drivers.
+    groups.connected_components(spark.range(149).selectExpr("id as a", "id + 1 as b")).explain("cost")
+    assert re.findall(r"sizeInBytes=(\S+ \w+)", capsys.readouterr().out) == ["8.0 EiB"]
+
+
 def test_shared_ride_driver_groups_on_odd_tables(spark, odd):
     t = load_tables(spark, odd)
     got = {r.driver_id: (r.group_id, r.group_size, r.shared_rides) for r in groups.shared_ride_driver_groups(t.rides).collect()}
