activity_cube: count drivers once per total instead of expanding their days

Symptom: the job spilled to disk and shuffled far more than it read.
Evidence: distinct counts over the cube made 5.9 million rows of 464,005 driver-days, 190 of 440 MB shuffled and 222 MB held by one task over 5.6 million log rows; collecting each ride's roster texts spilled as well.
Fix: mark each driver and driver-day on its first row of every total, sum the marks per week, status and surge, and cube only these sums; keep a flag per ride instead of the roster text.
Effect: at 1 GB of input CPU 902 -> 512 s, shuffle 4.51 -> 2.26 GB, spill 1.32 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 39 -> 11 s, peak JVM execution memory of a task 944 -> 470 MB; at 6 GB of input CPU 4106 -> 1872 s, shuffle 31.47 -> 17.04 GB, spill 8.93 -> 0.28 GB, read 5.57 -> 5.57 GB, longest task 107 -> 22 s, peak JVM execution memory of a task 3523 -> 772 MB; with hot keys, at 1 GB of input CPU 706 -> 480 s, shuffle 4.56 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 923 -> 570 MB.

@@ -4,18 +4,55 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.dates import week_start
 from ridelens.functions.fares import money, round_money
 from ridelens.operators.lifecycle import ride_activity
-from ridelens.operators.roster import attach_roster
+from ridelens.operators.roster import OFF_ROSTER, ON_ROSTER, attach_roster
 from ridelens.session import checkpointed
 
 DIMENSIONS = ["weekly", "onboard_data_flag", "ride_prime_time"]
 
 
+def driver_totals(days: DataFrame) -> DataFrame:
+    """Drivers, driver-days and revenue of the cube, from one row per driver, date and combination.
+
+    A driver has one roster status and a date one week, so a driver recurs only
+    in totals over the week or the surge, and a driver-day only in those over the
+    surge.  Each is marked on its first row in every such total.  The marks add up, so
+    they are summed per combination before the few sums are cubed.  A task sorts the
+    rows of whole drivers; a busy one has no more of them than dates and surge levels.
+    """
+
+    def first(*keys: str, then: list[str]) -> Column:
+        return (F.row_number().over(Window.partitionBy("driver_id", *keys).orderBy(*then)) == 1).cast("int")
+
+    driver, day = F.col("driver_id").isNotNull(), F.col("activity_date").isNotNull()
+    marks = {
+        "driver": (driver, first(then=["weekly", "activity_date", "ride_prime_time"])),
+        "driver_week": (driver, first("weekly", then=["activity_date", "ride_prime_time"])),
+        "day": (driver & day, first("weekly", "activity_date", then=["ride_prime_time"])),
+        "driver_surge": (driver, first("ride_prime_time", then=["weekly", "activity_date"])),
+        "driver_week_surge": (driver, first("ride_prime_time", "weekly", then=["activity_date"])),
+        "day_surge": (driver & day, F.lit(1)),
+    }
+    marked = days.repartition("driver_id").select(*DIMENSIONS, "revenue", *(F.when(*mark).otherwise(0).alias(name) for name, mark in marks.items()))
+    sums = marked.groupBy(*DIMENSIONS).agg(F.sum("revenue").alias("revenue"), *(F.sum(name).alias(name) for name in marks))
+    all_weeks, all_surges = F.grouping("weekly") == 1, F.grouping("ride_prime_time") == 1
+    return sums.cube(*DIMENSIONS).agg(
+        F.grouping_id().cast("int").alias("totalled"),
+        F.when(all_weeks & all_surges, F.sum("driver"))
+        .when(all_weeks, F.sum("driver_surge"))
+        .when(all_surges, F.sum("driver_week"))
+        .otherwise(F.sum("driver_week_surge"))
+        .alias("drivers"),
+        F.when(all_surges, F.sum("day")).otherwise(F.sum("day_surge")).alias("driver_days"),
+        round_money(F.sum("revenue")).alias("revenue"),
+    )
+
+
 def activity_cube(drivers: DataFrame, rides: DataFrame, ride_events: DataFrame) -> DataFrame:
     """Drivers, rides, driver-days and revenue for every combination of the dimensions and all of their subtotals.
 
@@ -24,24 +61,18 @@ def activity_cube(drivers: DataFrame, rides: DataFrame, ride_events: DataFrame)
 
     Distinct counts don't add up over a cube, and expanding every ride into eight
     rows would shuffle eight times the data.  Drivers are therefore counted on their
-    days.  Rides are counted by what their versions cover: nearly all cover one
-    combination, so a few distinct patterns stand for all rides, and only these
-    are expanded.
+    days (see :func:`driver_totals`).  Rides are counted by what their versions
+    cover: nearly all cover one combination, so a few distinct patterns stand for
+    all rides, and only these are expanded.
     """
     activity = attach_roster(ride_activity(rides, ride_events), drivers).withColumn("weekly", week_start("activity_date"))
     cells = checkpointed(activity.select("ride_id", "driver_id", "activity_date", *DIMENSIONS, "ride_cost"))
-    days = cells.groupBy("driver_id", "activity_date", *DIMENSIONS).agg(
-        F.sum(money("ride_cost")).alias("revenue"), F.count("ride_cost").alias("priced")
-    )
-    per_cell = days.cube(*DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("totalled"),
-        F.countDistinct("driver_id").alias("drivers"),
-        F.countDistinct("driver_id", "activity_date").alias("driver_days"),
-        F.when(F.sum("priced") > 0, round_money(F.sum("revenue"))).alias("revenue"),
-    )
+    days = cells.groupBy("driver_id", "activity_date", *DIMENSIONS).agg(F.sum(money("ride_cost")).alias("revenue"))
+    per_cell = driver_totals(days)
+    on_roster = (F.col("onboard_data_flag") == ON_ROSTER).alias("on_roster")  # shorter than the text, which each ride would hold
     patterns = (
         cells.groupBy("ride_id", "weekly")
-        .agg(F.sort_array(F.collect_set(F.struct("onboard_data_flag", "ride_prime_time"))).alias("covers"))
+        .agg(F.sort_array(F.collect_set(F.struct(on_roster, "ride_prime_time"))).alias("covers"))
         .groupBy("weekly", "covers")
         .agg(F.count(F.lit(1)).alias("rides"))
     )
@@ -53,7 +84,7 @@ def activity_cube(drivers: DataFrame, rides: DataFrame, ride_events: DataFrame)
                     F.transform(
                         "covers",
                         lambda cell: F.struct(
-                            total(flag, cell["onboard_data_flag"]).cast("string").alias("flag"),
+                            total(flag, F.when(cell["on_roster"], ON_ROSTER).otherwise(OFF_ROSTER)).cast("string").alias("flag"),
                             total(surge, cell["ride_prime_time"]).cast("bigint").alias("surge"),
                             F.lit(2 * (not flag) + (not surge)).alias("totalled"),
                         ),
