curate_ride_events: shuffle the log once and find repeats by sorting

Symptom: the job spilled to disk while it counted repeated log rows, and shuffled the log twice.
Evidence: few rows repeat (5,645,848 in, 5,571,159 out), so the count before the shuffle held nearly every row in memory; a second shuffle by ride followed for the match with the rides.
Fix: deal the log out by ride and sort it, which puts equal rows side by side for counting and serves the match too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 655 -> 528 s, shuffle 4.97 -> 1.53 GB, spill 0.08 -> 0.00 GB, read 1.66 -> 1.64 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 805 -> 841 MB; at 6 GB of input CPU 2926 -> 2227 s, shuffle 29.96 -> 9.18 GB, spill 0.49 -> 0.26 GB, read 9.98 -> 9.82 GB, longest task 77 -> 117 s, peak JVM execution memory of a task 805 -> 1023 MB; with hot keys, at 1 GB of input CPU 629 -> 509 s, shuffle 4.50 -> 1.51 GB, spill 0.08 -> 0.06 GB, read 1.66 -> 1.63 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 805 -> 975 MB.

@@ -8,7 +8,7 @@ trimming, case folding or time-zone shift.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.dates import to_date
@@ -71,23 +71,39 @@ def ordered_events(events: DataFrame) -> DataFrame:
     return events.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def curate_ride_events(rides: DataFrame, ride_events: DataFrame, curated_root: str, quarantine_root: str) -> DataFrame:
-    """Mend event names, collapse repeats, and set aside the rows that no analysis can use; returns both parts.
+def judged_events(rides: DataFrame, ride_events: DataFrame) -> DataFrame:
+    """Log rows with mended names, equal ones once with their number, and what makes a row unusable, if anything.
 
-    Names lose capitals and surrounding white space.  Each row says how many
-    log rows it stands for, and unusable ones why: no time, no name, or a ride
-    that isn't known.  Either part is written as a new version of its table.
+    Few rows repeat, so counting them by hash would hold nearly the whole log in
+    memory.  It is dealt out and sorted by ride instead, which puts equal rows side by
+    side and serves the match with the rides too.
     """
     name = F.nullif(F.lower(F.btrim("event", F.lit(" \t\r\n"))), F.lit(""))
-    rows = ride_events.groupBy("ride_id", name.alias("event_name"), "timestamp").agg(F.count(F.lit(1)).alias("log_rows"))
+    equal = Window.partitionBy("ride_id", "event_name", "timestamp").orderBy("timestamp")
+    copies = F.count(F.lit(1)).over(equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    rows = (
+        ride_events.select("ride_id", name.alias("event_name"), "timestamp")
+        .repartition("ride_id")
+        .withColumns({"log_rows": copies, "copy": F.row_number().over(equal)})
+        .where("copy = 1")
+    )
     known = rides.select("ride_id").distinct().withColumn("known", F.lit(True))
     problem = (
         F.when(F.col("timestamp").isNull(), "no time")
         .when(F.col("event_name").isNull(), "no name")
         .when(F.col("known").isNull(), "unknown ride")
     )
-    columns = ["ride_id", "event_name", "timestamp", "log_rows", "problem"]
-    judged = checkpointed(rows.join(known, "ride_id", "left").withColumn("problem", problem).select(columns))
+    return rows.join(known, "ride_id", "left").select("ride_id", "event_name", "timestamp", "log_rows", problem.alias("problem"))
+
+
+def curate_ride_events(rides: DataFrame, ride_events: DataFrame, curated_root: str, quarantine_root: str) -> DataFrame:
+    """Mend event names, collapse repeats, and set aside the rows that no analysis can use; returns both parts.
+
+    Names lose capitals and surrounding white space.  Each row says how many
+    log rows it stands for, and unusable ones why: no time, no name, or a ride
+    that isn't known.  Either part is written as a new version of its table.
+    """
+    judged = checkpointed(judged_events(rides, ride_events))
     parts = {curated_root: judged.where("problem is null"), quarantine_root: judged.where("problem is not null")}
     paths = [write_version(part, root) for root, part in parts.items()]
     return ride_events.sparkSession.read.schema(judged.schema).parquet(*paths)
@@ -114,6 +130,7 @@ __all__ = [
     "compacted_events",
     "curate_ride_events",
     "dedup_rides",
+    "judged_events",
     "load_drivers",
     "load_ride_events",
     "load_rides",

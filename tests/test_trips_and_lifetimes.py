@@ -212,6 +212,29 @@ def test_curated_log(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/quarantine/*").where("problem is null").isEmpty()
 
 
+def test_repeated_log_rows_are_counted(spark):
+    at = ts("2024-01-01 08:00:00")
+    log = [("r1", "accepted_at", at)] * 3 + [("r1", None, None)] * 2 + [("r1", "accepted_at", None), ("gone", "", at), ("gone", None, at)]
+    _, rides, events = fixture_frames(spark, events=log)
+    judged = loaders.judged_events(rides.union(rides), events)
+    assert sorted(map(tuple, judged.collect()), key=str) == sorted(
+        [
+            ("r1", "accepted_at", at, 3, None),
+            ("r1", None, None, 2, "no time"),
+            ("r1", "accepted_at", None, 1, "no time"),
+            ("gone", None, at, 2, "no name"),
+        ],
+        key=str,
+    )
+
+
+def test_log_is_shuffled_once_to_be_curated(spark):
+    _, rides, events = fixture_frames(spark)
+    plan = loaders.judged_events(rides, events)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # one for the log, one for the ride ids
+    assert plan.count("HashAggregate") == 2  # of the ride ids alone
+
+
 def test_empty_tables(spark):
     drivers, rides, events = (frame.limit(0) for frame in fixture_frames(spark))
     for found in (
