compact_ride_events: shuffle the log once and drop repeats in written order

Symptom: the job shuffled the log twice and read one of the shuffles twice.
Evidence: repeats were dropped after a shuffle by hash, then the rows were dealt out again by date and ride for writing, with another read to find the ranges; 429 MB written and 642 MB read for a log of 62 MB.
Fix: deal the log out by date and ride first; the sort needed for writing puts equal rows side by side, where repeats are dropped. The ranges now come from a second scan of the log.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 674 -> 567 s, shuffle 4.60 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 2.08 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 738 -> 302 MB; at 6 GB of input CPU 3038 -> 1927 s, shuffle 27.63 -> 9.88 GB, spill 0.00 -> 0.00 GB, read 8.62 -> 12.47 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 738 -> 268 MB; with hot keys, at 1 GB of input CPU 656 -> 468 s, shuffle 4.15 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 2.07 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 738 -> 302 MB.

@@ -26,6 +26,8 @@ from ridelens.sources.tables import (
     require_columns_everywhere,
 )
 
+EVENT_ORDER = ["event_date", "ride_id", "timestamp", "event"]
+
 
 def load_drivers(spark: SparkSession, source: str, table_root: str) -> DataFrame:
     """Read roster files, fail on a repeated driver_id, write the roster table; returns it as written."""
@@ -48,8 +50,14 @@ def load_ride_events(spark: SparkSession, source: str, table_root: str) -> DataF
 
 
 def compacted_events(ride_events: DataFrame) -> DataFrame:
-    """Distinct log rows (nulls equal, exact text) with ``event_date``."""
-    return ride_events.distinct().withColumn("event_date", to_date("timestamp"))
+    """Distinct log rows (nulls equal, exact text) with ``event_date``, in the order of :func:`ordered_events`.
+
+    The order puts equal rows side by side in one partition, so repeats are dropped
+    there and the log is shuffled once.
+    """
+    events = ordered_events(ride_events.withColumn("event_date", to_date("timestamp")))
+    equal = Window.partitionBy(*EVENT_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return events.withColumn("copy", F.count(F.lit(1)).over(equal)).where("copy = 1").drop("copy")
 
 
 def compact_ride_events(spark: SparkSession, source: str, table_root: str) -> DataFrame:
@@ -61,14 +69,13 @@ def compact_ride_events(spark: SparkSession, source: str, table_root: str) -> Da
     ordered by ride id for pruning.  The new version becomes visible only once
     every date has been written.
     """
-    path = write_version(ordered_events(compacted_events(read_ride_events(spark, source))), table_root, ["event_date"])
+    path = write_version(compacted_events(read_ride_events(spark, source)), table_root, ["event_date"])
     return spark.read.parquet(path).select("ride_id", "event", "timestamp", "event_date")
 
 
 def ordered_events(events: DataFrame) -> DataFrame:
     """Log rows dealt out and sorted by date, ride, time and name."""
-    order = ["event_date", "ride_id", "timestamp", "event"]
-    return events.repartitionByRange(*order).sortWithinPartitions(*order)
+    return events.repartitionByRange(*EVENT_ORDER).sortWithinPartitions(*EVENT_ORDER)
 
 
 def judged_events(rides: DataFrame, ride_events: DataFrame) -> DataFrame:

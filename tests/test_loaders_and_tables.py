@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
@@ -14,7 +15,7 @@ from ridelens.operators.roster import RosterNotUnique
 from ridelens.plans import rides as rides_plans
 from ridelens.sources import loaders
 from ridelens.sources.storage import latest_version, list_dirs
-from ridelens.sources.tables import DRIVERS_SCHEMA, load_tables, read_ride_events, read_rides, table_path
+from ridelens.sources.tables import DRIVERS_SCHEMA, RIDE_EVENTS_SCHEMA, load_tables, read_ride_events, read_rides, table_path
 
 
 def fresh():
@@ -63,6 +64,22 @@ def test_compact_ride_events_keeps_every_distinct_row(spark, odd):
     assert any(name.startswith("event_date=") for name in os.listdir(version.replace("file:", "")))
 
 
+def test_compacted_events_drop_only_equal_rows(spark):
+    at, later = dt.datetime(2026, 3, 2, 8), dt.datetime(2026, 3, 2, 9)
+    log = [("r", "accepted_at", at), ("r", "Accepted_at", at), ("r", "accepted_at ", at), ("r", None, at), ("r", "accepted_at", later)]
+    log += [("r", "accepted_at", None), ("r", None, None), (None, None, None), ("", "", at)]
+    events = spark.createDataFrame(log + log[::-1] + log[:4] * 5, RIDE_EVENTS_SCHEMA)
+    found = loaders.compacted_events(events).collect()
+    assert sorted(map(repr, found)) == sorted(repr(Row(ride_id=r, event=e, timestamp=t, event_date=t and t.date())) for r, e, t in log)
+
+
+def test_log_is_shuffled_and_sorted_once_to_be_compacted(spark, odd):
+    events = read_ride_events(spark, table_path(odd, "ride_events"))
+    plan = loaders.compacted_events(events)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning") == 1
+    assert plan.count("Sort [") == 1
+
+
 def test_dedup_rides_counts_versions(spark, odd):
     root = fresh()
     out = loaders.dedup_rides(spark, table_path(odd, "rides"), f"{root}/rides")
